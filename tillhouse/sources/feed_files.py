@@ -1,0 +1,32 @@
+"""Catalog uploads that lie in a folder, one file each."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.sources.files import Location
+
+
+def read_feed_folder(spark: SparkSession, folder: str, first_id: int = 1) -> DataFrame:
+    """Read UTF-8 files as ``feed_id, uploaded_at, content, file_name``, numbered by name.
+
+    Executors read the contents. Spark's readers skip empty files, so the names come from a listing
+    of the folder; an empty file is a feed with empty content and no upload time. Bytes that aren't
+    UTF-8 become replacement characters.
+    """
+    names = list(enumerate(Location(spark, folder).names(), first_id))
+    contents = (
+        spark.read.format("binaryFile")
+        .load(folder)
+        .select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("local_time"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        )
+    )
+    listed = spark.createDataFrame(names, "feed_id bigint, file_name string")
+    return listed.join(contents, "file_name", "left").select(
+        "feed_id",
+        F.convert_timezone(None, F.lit("UTC"), "local_time").alias("uploaded_at"),
+        F.coalesce("content", F.lit("")).alias("content"),
+        "file_name",
+    )

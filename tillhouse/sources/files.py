@@ -1,0 +1,83 @@
+"""Small file operations on whichever file system Spark is set up to reach."""
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop
+        unqualified = self._hadoop.fs.Path(str(path))
+        self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(unqualified)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, leaving out those that Spark treats as hidden."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create this file. An existing one is an error."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def rename_to(self, other: "Location") -> None:
+        """Give this file a name that isn't taken yet."""
+        if other.exists() or not self._system.rename(self._path, other._path):
+            raise FileExistsError(f"Cannot create {other}: it exists or is not writable.")
+
+    def join_from(self, parts: list["Location"]) -> None:
+        """Create this file from ``parts``, end to end. The parts may be used up.
+
+        Where the file system can splice files, as HDFS can, no data moves. Elsewhere the bytes
+        are streamed through a fixed buffer.
+        """
+        first, *rest = parts
+        if rest and self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            paths = self._spark.sparkContext._gateway.new_array(self._hadoop.fs.Path, len(rest))
+            for index, part in enumerate(rest):
+                paths[index] = part._path
+            self._system.concat(first._path, paths)
+            first.rename_to(self)
+            return
+        with closing(self._system.create(self._path, False)) as whole:
+            for part in parts:
+                with closing(self._system.open(part._path)) as piece:
+                    piece.transferTo(whole)
+
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
+    def make_temporary_folder(self) -> "TemporaryFolder":
+        """Create this folder, which must be new, for the life of the application at most."""
+        if self.exists() or not self._system.mkdirs(self._path):
+            raise FileExistsError(f"Cannot create {self}: it exists or is not writable.")
+        self._system.deleteOnExit(self._path)
+        return TemporaryFolder(self._spark, str(self))
+
+
+class TemporaryFolder(Location):
+    """A folder that this application made for itself, and the only kind that it ever removes."""
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,0 +1,19 @@
+"""Input logs, which deliver every entry at least once."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.snapshots import Snapshot
+
+
+def unanswered(entries: DataFrame, key: str, snapshot: Snapshot, outcomes: str) -> DataFrame:
+    """The log entries that have no row yet in the snapshot's table of ``outcomes``.
+
+    Outcomes are published together with their effects, so this is what keeps an entry from being
+    applied twice. Outcomes older than the oldest entry are skipped by their Parquet statistics.
+    """
+    if outcomes not in snapshot:
+        return entries
+    oldest = entries.agg(F.min(key)).first()[0]
+    answered = snapshot[outcomes].where(F.col(key) >= F.lit(oldest)).select(key)
+    return entries.join(answered, key, "left_anti")

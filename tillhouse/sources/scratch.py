@@ -1,0 +1,66 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.files import Location, TemporaryFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    path = f"{shared_folder(spark)}/tillhouse-{uuid4().hex}"
+    return Location(spark, path).make_temporary_folder()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing :func:`scratch_scope` or application ends."""
+    folder = _scope.get()
+    if folder is None:
+        application = (spark.sparkContext.applicationId, shared_folder(spark))
+        if application not in _application_folders:
+            _application_folders[application] = str(_new_folder(spark))
+        folder = _application_folders[application]
+    return f"{folder}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block. Its DataFrames can't be used afterwards."""
+    folder = _new_folder(spark)
+    token = _scope.set(str(folder))
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once into a scratch table, and read it back (in ``spark``, if given).
+
+    This cuts the lineage, pins anything that isn't repeatable, and gives the optimizer the true
+    size of the rows, by which it decides whether they may be broadcast.
+    """
+    spark = spark or frame.sparkSession
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
