@@ -2,6 +2,8 @@
 
 import math
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.model import SCHEMAS
+from tillhouse.operators.skew import MIN_INPUT_BYTES, MIN_SLICE_ROWS
 
 START = datetime(2025, 3, 1)
 
@@ -22,6 +25,37 @@ def supplied_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def skewed_session(spark: SparkSession) -> SparkSession:
+    """A session that treats tiny inputs as a cluster treats huge ones, far from UTC.
+
+    Nothing is broadcast, and a key with a dozen rows counts as hot.
+    """
+    session = spark.newSession()
+    session.conf.set(MIN_INPUT_BYTES, "0")
+    session.conf.set(MIN_SLICE_ROWS, "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    return session
+
+
+def run_all[T, R](work: Callable[[T], R], cases: Iterable[T]) -> dict[T, Future[R]]:
+    """Work through cases several at a time; a job on tiny tables mostly waits for the scheduler."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
+def selected_cases(request, test: Callable) -> list[tuple]:
+    """The parameters of those cases of a parametrized test that this run includes."""
+    items = request.session.items
+    return [tuple(item.callspec.params.values()) for item in items if item.function is test]
+
+
+def local_path(location: str) -> Path:
+    """The local path behind a ``file:`` location."""
+    return Path(location.removeprefix("file:"))
+
+
 def at(**offset: float) -> datetime:
     """A time relative to a fixed start, as in ``at(minutes=30)``."""
     return START + timedelta(**offset)
@@ -85,8 +119,7 @@ def query(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an export."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

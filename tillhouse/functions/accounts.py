@@ -13,7 +13,8 @@ def is_account(text: Column) -> Column:
 
 def account_key(text: Column) -> Column:
     """The form in which accounts compare: lower-cased and without the prefix."""
-    return F.regexp_replace(F.lower(text), r"\A0x", "")
+    lowered = F.lower(text)
+    return F.when(lowered.startswith("0x"), F.substr(lowered, F.lit(3))).otherwise(lowered)
 
 
 def canonical_account(text: Column) -> Column:

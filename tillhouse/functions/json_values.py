@@ -28,9 +28,13 @@ def member(value: Column, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "variant")
 
 
-def elements(value: Column) -> Column:
-    """The elements of an array; null for anything else."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def records(value: Column, *keys: str) -> Column:
+    """The given members of each element of an array; null if the value is no array.
+
+    An element that isn't an object has no members.
+    """
+    fields = ", ".join(f"{key}: variant" for key in keys)
+    return F.try_variant_get(value, "$", f"array<struct<{fields}>>")
 
 
 def positive_integer(value: Column) -> Column:

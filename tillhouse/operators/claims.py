@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
 
-def outbid_claimants(claims: DataFrame) -> DataFrame:
+def outbid_claimants(claims: DataFrame, claims_per_range: int = 500_000) -> DataFrame:
     """The claimants that fail when distinct ``(claimant, item)`` claims apply in claimant order.
 
     A claimant takes all its items unless an earlier, successful one holds any of them; then it
@@ -21,23 +22,25 @@ def outbid_claimants(claims: DataFrame) -> DataFrame:
 
     Items that only one claimant wants are dropped at once. Each pass then cuts the contested claims
     into ranges of claimants, settles all that can be settled inside each range, and removes the
-    winners with their rivals. A pass settles at least the first range and the head of every chain,
-    so the number of passes doesn't grow with the length of a chain.
+    winners with their rivals. A pass settles at least the whole first range and the head of every
+    chain, so even one chain through all the claims takes only a pass per range.
     """
     shared = claims.groupBy("item").count().where(F.col("count") > 1).select("item")
     undecided = materialize(lookup(claims, shared, "item", "left_semi"))
     rivals = undecided.select("claimant").distinct()
     winners = [rivals.limit(0)]
-    while not undecided.isEmpty():
-        won = materialize(_certain_winners(undecided))
+    while remaining := undecided.count():
+        won = materialize(_certain_winners(undecided, ceil(remaining / claims_per_range)))
         winners.append(won)
+        if remaining <= claims_per_range:
+            break
         taken = lookup(undecided, won, "claimant", "left_semi").select("item")
         settled = lookup(undecided, taken, "item", "left_semi").select("claimant").distinct()
         undecided = materialize(lookup(undecided, settled, "claimant", "left_anti"))
     return rivals.join(union_all(*winners), "claimant", "left_anti")
 
 
-def _certain_winners(claims: DataFrame) -> DataFrame:
+def _certain_winners(claims: DataFrame, ranges: int) -> DataFrame:
     """The claimants that win whatever happens in the ranges before their own."""
 
     # Nested, so that it is shipped by value and executors don't need this package.
@@ -61,7 +64,7 @@ def _certain_winners(claims: DataFrame) -> DataFrame:
     return (
         lookup(claims, firsts, "item")
         .select("claimant", "item", "first_claimant")
-        .repartitionByRange("claimant")
+        .repartitionByRange(ranges, "claimant")
         .sortWithinPartitions("claimant")
         .mapInArrow(settle_range, "claimant bigint")
     )

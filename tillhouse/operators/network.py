@@ -56,13 +56,15 @@ def ring_ties(baskets: Baskets) -> DataFrame:
     basket of up to nine items is all of them. Each item spreads the same weight over its ties in
     every basket, so a huge order says no more about an item than a small one does.
     """
-    shuffled = F.transform("items", lambda item: F.struct(F.xxhash64(item, "basket"), item))
+    shuffled = F.transform(
+        "items", lambda item: F.struct(F.xxhash64(item, "basket"), item.alias("item"))
+    )
     length, step = F.size("ring"), F.col("step")
     reach = F.least(F.lit(_RING_REACH), length - 1)
     here, there = F.col("item"), F.get("ring", (F.col("place") + step) % length)
     return (
         baskets.tiles()
-        .select(F.sort_array(shuffled)["col2"].alias("ring"))
+        .select(F.sort_array(shuffled)["item"].alias("ring"))
         .select("ring", F.posexplode("ring").alias("place", "item"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), reach)))
         .select(

@@ -13,6 +13,7 @@ from tillhouse.sources.scratch import materialize
 
 _SLICE = "_slice"
 _ROW = "_row"
+_IS_CUT = "_is_cut"
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -128,7 +129,7 @@ def look_back(
     for folds in steps:
         frame = _with_earlier_slices(frame, by, folds)
         frame = _fold_earlier_rows(frame, [*by, _SLICE], order, folds, carried=True)
-    return frame.drop(_SLICE)
+    return frame.drop(_SLICE, _IS_CUT)
 
 
 def _earlier(by: Sequence[str], order: Sequence[str]):
@@ -150,8 +151,8 @@ def _fold_earlier_rows(
 
 
 def _with_slice(frame: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Find each row's slice by binary search in its group's cuts; -1 in groups that aren't cut."""
-    frame = hot.attach(frame).withColumn(_SLICE, F.when(F.col(CUTS).isNull(), -1).otherwise(0))
+    """Find each row's slice by binary search in its group's cuts; 0 in groups that aren't cut."""
+    frame = hot.attach(frame).withColumns({_IS_CUT: F.col(CUTS).isNotNull(), _SLICE: F.lit(0)})
     for bit in reversed(range(hot.most_cuts.bit_length())):
         further = F.col(_SLICE) + (1 << bit)
         reached = F.get(CUTS, further - 1) <= F.struct(*order)
@@ -165,7 +166,7 @@ def _with_earlier_slices(
     """Add each fold over the slices before the row's own. The probe bounds their number."""
     frame = frame.withColumn("_group", F.struct(*by))
     slices = (
-        frame.where(F.col(_SLICE) >= 0)
+        frame.where(_IS_CUT)
         .groupBy("_group", _SLICE)
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     )

@@ -7,22 +7,24 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 # Inputs below this many stored bytes can't overload a task, and are not probed.
 MIN_INPUT_BYTES = "spark.tillhouse.skew.minInputBytes"
 # The smallest average number of rows in a slice of a hot key.
 MIN_SLICE_ROWS = "spark.tillhouse.skew.minSliceRows"
-_DEFAULTS = {MIN_INPUT_BYTES: 8 << 20, MIN_SLICE_ROWS: 10_000}
+_DEFAULTS = {MIN_INPUT_BYTES: 8 << 20, MIN_SLICE_ROWS: 5_000}
 
 CUTS = "_cuts"
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
-_PROBES_PER_PARTITION = 16
-_PROBES_OF_A_HOT_KEY = 4
+_TILE = "_tile"
+_PROBES_PER_PARTITION = 32
+_PROBES_OF_A_HOT_KEY = 12
 _TILE_ROWS = 256
 
 
@@ -60,7 +62,7 @@ def find_hot_keys(
 ) -> HotKeys | None:
     """Probe a frame for keys that hold a good part of a shuffle partition or more.
 
-    The probe draws at most 16 rows per shuffle partition, whatever the size of the frame. That
+    The probe draws at most 32 rows per shuffle partition, whatever the size of the frame. That
     bounds what is collected and broadcast.
     """
     spark = frame.sparkSession
@@ -81,6 +83,19 @@ def find_hot_keys(
     return HotKeys(keys, spark.createDataFrame(found, hot.schema), most_cuts)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Drop from a large table the keys that ``rows`` lack, if that can be done while scanning it.
+
+    It can when the rows are within Spark's broadcast limit. A later join of a small batch to all of
+    history then shuffles only the part of history that it needs.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    wanted = rows.select(*keys)
+    if is_small(table) or not _will_be_broadcast(wanted):
+        return table
+    return table.join(wanted, keys, "left_semi").select(*table.columns)
+
+
 def lookup(
     facts: DataFrame,
     details: DataFrame,
@@ -100,7 +115,9 @@ def lookup(
     probe = facts if probe is None else probe
     hot = None if is_small(probe) or _will_be_broadcast(details) else find_hot_keys(probe, keys)
     if hot is None:
-        return facts.join(details, keys, how)
+        # In an inner join, Spark broadcasts small facts by itself.
+        relevant = details if how == "inner" else narrowed_to(details, facts, keys)
+        return facts.join(relevant, keys, how)
 
     slices = F.coalesce(F.array_size(CUTS), F.lit(1))
     # The salt comes from the row itself, so a task that runs again sends it the same way.
@@ -128,9 +145,15 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     A key's left rows are cut into tiles of about 256, and each tile meets the key's right rows on
     its own, so that the matches of a single key are produced by many tasks.
     """
-    tiles = left.groupBy(on).agg(F.ceil(F.count("*") / _TILE_ROWS).cast("int").alias("_tiles"))
-    own_tile = F.pmod(F.hash(*left.columns), F.col("_tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    cut = lookup(left, tiles, on).withColumn(_SALT, own_tile).drop("_tiles")
-    repeated = lookup(right, tiles, on).withColumn(_SALT, every_tile).drop("_tiles")
-    return spread(cut, on, _SALT).join(repeated, [on, _SALT]).drop(_SALT)
+    tile_count = F.ceil(F.count("*") / _TILE_ROWS).cast("int").alias("_tiles")
+    large = materialize(left.groupBy(on).agg(tile_count).where(F.col("_tiles") > 1))
+    if large.isEmpty():
+        return left.join(right, on)
+
+    def with_tile(side: DataFrame, tile: Column) -> DataFrame:
+        return lookup(side, large, on, "left").withColumn(_TILE, tile).drop("_tiles")
+
+    tiles = F.coalesce("_tiles", F.lit(1))
+    cut = with_tile(left, F.pmod(F.hash(*left.columns), tiles))
+    repeated = with_tile(right, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return spread(cut, on, _TILE).join(spread(repeated, on, _TILE), [on, _TILE]).drop(_TILE)

@@ -131,7 +131,10 @@ def rejected_feeds(feeds: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def catalog_feed_lines(
-    spark: SparkSession, source: str, target: str | None = None, feed_folder: str | None = None
+    spark: SparkSession,
+    source: str | None = None,
+    target: str | None = None,
+    feed_folder: str | None = None,
 ) -> DataFrame:
     """Publish the uploads as numbered, typed lines, with the faulty lines apart for repair.
 
@@ -139,8 +142,10 @@ def catalog_feed_lines(
     """
     if feed_folder:
         feeds = read_feed_folder(spark, feed_folder)
-    else:
+    elif source:
         feeds = read_snapshot(spark, source)["catalog_feeds"]
+    else:
+        raise ValueError("Name a source or a folder of feeds to read.")
     lines = materialize(split_lines(feeds))
     sound = F.col("problem").isNull()
     draft = open_draft(spark, target)

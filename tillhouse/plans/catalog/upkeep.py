@@ -11,7 +11,7 @@ from tillhouse.operators.typos import close_pairs
 from tillhouse.plans.relations import categories_of, products_of
 from tillhouse.plans.sales.statistics import units_sold
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.snapshots import publish, read_snapshot
+from tillhouse.sources.snapshots import open_draft, read_snapshot
 
 _PAIR = ["product_id", "category_id"]
 
@@ -55,7 +55,7 @@ def find_near_duplicates(products: DataFrame) -> DataFrame:
 def category_link_cleanup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep one link per product and category, and show how repeats inflate the category report.
 
-    The target gets the cleaned ``category_product`` and the ``removed_links`` with their reason.
+    The target gets the store with its links cleaned, and the ``removed_links`` with their reason.
     """
     shop = read_snapshot(spark, source)
     reason = first_that_applies(
@@ -71,12 +71,13 @@ def category_link_cleanup(spark: SparkSession, source: str, target: str | None =
         "copies",
         ((F.col("copies") - 1) * F.zeroifnull("sold")).alias("excess_units"),
     )
-    return publish(
-        target,
+    draft = open_draft(spark, target, base=shop)
+    draft.write(
         category_link_cleanup=report,
         category_product=kept.select("id", *_PAIR),
         removed_links=links.select("id", *_PAIR, "reason").dropna(),
     )
+    return draft.commit()["category_link_cleanup"]
 
 
 def near_duplicate_products(spark: SparkSession, source: str) -> DataFrame:

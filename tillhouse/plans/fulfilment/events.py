@@ -8,11 +8,11 @@ give every event the state that it meets, and no event has to be replayed one at
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.accounts import canonical_account, is_account, is_zero_account
+from tillhouse.functions.accounts import account_key, canonical_account, is_account, is_zero_account
 from tillhouse.functions.checks import first_that_applies, holds, is_blank
 from tillhouse.model import COMPLETE, CREATED, DELIVER, ORDER_ACTIONS, PAY, PENDING, PICK_UP, Tables
 from tillhouse.operators.ordering import look_back, max_of, min_of
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, narrowed_to
 from tillhouse.sources.logs import unanswered
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, publish, read_snapshot
@@ -41,21 +41,23 @@ def _with_stored_state(events: DataFrame, shop: Tables) -> DataFrame:
     """The distinct events with the ``id``, ``status`` and escrow of the order that they name."""
     events = events.where(F.col("action").isin(*ORDER_ACTIONS))
     events = events.withColumn("id", order_number(F.col("order_id")))
-    escrows = shop["escrows"].select(
-        F.col("order_id").alias("id"),
+    named = events.select("id")
+    escrows = narrowed_to(shop["escrows"].withColumnRenamed("order_id", "id"), named, "id").select(
+        "id",
         "customer_account",
-        "courier_account",
         "paid",
         holds(F.col("amount") <= 0).alias("free"),
+        holds(~is_zero_account(F.col("courier_account"))).alias("had_courier"),
     )
-    states = shop["shop_orders"].select("id", "status").join(escrows, "id")
+    orders = narrowed_to(shop["shop_orders"].select("id", "status"), named, "id")
     account = F.col("account")
-    by_customer = canonical_account(account) == canonical_account(F.col("customer_account"))
-    return (
-        lookup(events.distinct(), states, "id", "left", probe=events)
-        .withColumns({"by_customer": holds(by_customer), "well_formed": holds(is_account(account))})
-        .drop("customer_account")
-    )
+    about_account = {
+        "by_customer": holds(account_key(account) == account_key(F.col("customer_account"))),
+        "well_formed": holds(is_account(account)),
+        "is_nobody": is_zero_account(account),
+    }
+    with_state = lookup(events.distinct(), orders.join(escrows, "id"), "id", "left", probe=events)
+    return with_state.withColumns(about_account).drop("customer_account")
 
 
 def judge_events(events: DataFrame, shop: Tables) -> DataFrame:
@@ -67,7 +69,7 @@ def judge_events(events: DataFrame, shop: Tables) -> DataFrame:
     # The state that an event meets, in terms of the three looks below.
     paid = F.col("paid") | holds(F.col("paid_earlier"))
     picked_up = (stored == PENDING) | F.col("pick_up").isNotNull()
-    has_courier = holds(~is_zero_account(F.coalesce("pick_up.account", "courier_account")))
+    has_courier = F.coalesce(~F.col("pick_up.is_nobody"), "had_courier")
     complete = (stored == COMPLETE) | holds(F.col("delivered_earlier"))
 
     takes_order = picks_up & (stored == CREATED) & well_formed & (paid | free)
@@ -76,7 +78,7 @@ def judge_events(events: DataFrame, shop: Tables) -> DataFrame:
         ["id"],
         ["seq"],
         {"paid_earlier": max_of(pays & by_customer)},
-        {"pick_up": min_of(F.when(takes_order, F.struct("seq", "account")))},
+        {"pick_up": min_of(F.when(takes_order, F.struct("seq", "is_nobody")))},
         {"delivered_earlier": max_of(delivers & picked_up & by_customer & has_courier)},
     )
     message = first_that_applies(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import escrow_amount
-from tillhouse.model import CREATED, Tables
+from tillhouse.model import CREATED
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import greatest_ids, with_position
 from tillhouse.plans.orders.requests import judge_orders, rejected_requests
@@ -26,9 +26,8 @@ def _numbered_line(item: Column, index: Column) -> Column:
     )
 
 
-def number_orders(verdicts: DataFrame, shop: Tables) -> DataFrame:
-    """One new order per accepted request. Order and line ids continue from the stored ones."""
-    last_order, last_line = greatest_ids(shop["shop_orders"], shop["order_product"])
+def number_orders(verdicts: DataFrame, last_order: int, last_line: int) -> DataFrame:
+    """One new order per accepted request. Order and line ids continue from the given ones."""
     numbered = with_position(
         verdicts.where("accepted").withColumn("line_count", F.size("items")),
         ["request_id"],
@@ -78,11 +77,24 @@ def _escrow_rows(orders: DataFrame) -> DataFrame:
     )
 
 
+def _vacate_escrows(draft: Draft, first_id: int, last_id: int) -> None:
+    """Set aside escrows without an order that lie on ids which new orders are about to take."""
+    escrows, in_the_way = draft["escrows"], F.col("order_id").between(first_id, last_id)
+    if not escrows.where(in_the_way).isEmpty():
+        draft.append(displaced_escrows=escrows.where(in_the_way))
+        draft.write(escrows=escrows.where(~in_the_way))
+
+
 def apply_requests(draft: Draft, requests: DataFrame) -> DataFrame:
     """Take the order requests that the draft hasn't seen, and return the new orders."""
     requests = unanswered(requests, "request_id", draft, OUTCOMES)
     verdicts = materialize(judge_orders(requests, draft["products"]))
-    orders = number_orders(verdicts, draft)
+    last_order, last_line, last_escrow = greatest_ids(
+        draft["shop_orders"], draft["order_product"], draft["escrows"].selectExpr("order_id AS id")
+    )
+    orders = number_orders(verdicts, last_order, last_line)
+    if last_escrow > last_order:
+        _vacate_escrows(draft, last_order + 1, last_order + orders.count())
     draft.append(
         shop_orders=_order_rows(orders),
         order_product=_line_rows(orders),

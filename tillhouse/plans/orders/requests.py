@@ -43,7 +43,7 @@ def order_entries(requests: DataFrame) -> DataFrame:
 
 
 def _typed_item(item: Column) -> Column:
-    product, quantity = json.member(item, "id"), json.member(item, "quantity")
+    product, quantity = item["id"], item["quantity"]
     missing = first_that_applies((product.isNull(), "no_id"), (quantity.isNull(), "no_quantity"))
     return F.struct(
         json.positive_integer(product).alias("product_id"),
@@ -65,7 +65,7 @@ def parse_orders(requests: DataFrame) -> DataFrame:
         (json.member(document, "address").isNull() | (address == ""), NO_ADDRESS),
         (~holds(is_account(address)), BAD_ADDRESS),
     )
-    items = json.elements(json.member(document, "requests"))
+    items = json.records(json.member(document, "requests"), "id", "quantity")
     with using_settings(spark, json.LAST_KEY_WINS):
         return materialize(
             entries.withColumn("sealed", json.parse_sealed(F.col("body")))
@@ -117,9 +117,8 @@ def judge_orders(requests: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     fault = F.col("fault")
-    item_error = F.printf(
-        F.lit(list(ITEM_MESSAGES.values()))[(fault % kinds).cast("int")], F.floor(fault / kinds)
-    )
+    template = F.get(F.lit(list(ITEM_MESSAGES.values())), (fault % kinds).cast("int"))
+    item_error = F.printf(template, F.floor(fault / kinds))
     message = F.coalesce(F.when(F.col("items").isNull(), NO_ITEMS), item_error, "address_error")
     accepted = F.col("message").isNull()
     price = F.when(F.size("items") == 0, 0).otherwise(F.col("total")).try_cast(PRICE)

@@ -12,6 +12,7 @@ from tillhouse.functions.dates import day_of, in_month, month_label
 from tillhouse.functions.statuses import is_complete
 from tillhouse.model import Tables
 from tillhouse.operators.merging import add_up, rows_from
+from tillhouse.operators.skew import narrowed_to
 from tillhouse.plans.fulfilment.timeline import milestones
 from tillhouse.plans.relations import lines_with
 from tillhouse.plans.sales.statistics import units_by_name
@@ -53,7 +54,9 @@ def _moved_deliveries(load: DataFrame, draft: Draft) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min(day_of("changed_at")).alias("day"))
     )
-    known = draft[DELIVERIES] if DELIVERIES in draft else days.limit(0)
+    known = days.limit(0)
+    if DELIVERIES in draft:
+        known = narrowed_to(draft[DELIVERIES], days, "order_id")
     before = known.groupBy("order_id").agg(F.min("day").alias("day_before"))
     return days.join(before, "order_id", "left").where(~holds(F.col("day_before") <= F.col("day")))
 

@@ -75,7 +75,7 @@ class Database:
     def _count_cells(self, spark: SparkSession, table: str, whole: _IdRange) -> list[_IdRange]:
         width = (whole.high - whole.low) // _CELLS_PER_QUERY + 1
         cells = (
-            f"(SELECT id, FLOOR((id - ({whole.low})) / {width}) AS cell FROM {table}"
+            f"(SELECT id, FLOOR(id / {width}) AS cell FROM {table}"
             f" WHERE id BETWEEN {whole.low} AND {whole.high}) cells GROUP BY cell"
         )
         return self._count(spark, cells)

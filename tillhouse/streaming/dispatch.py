@@ -10,7 +10,9 @@ from tillhouse.functions.checks import holds
 from tillhouse.functions.dates import month_label, within
 from tillhouse.model import COMPLETE, CREATED, PENDING
 from tillhouse.operators.merging import add_up, union_all
+from tillhouse.operators.skew import narrowed_to
 from tillhouse.plans.fulfilment.timeline import first_change_to
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, periods_of
 from tillhouse.streaming.runner import StreamJob
 
@@ -36,6 +38,11 @@ def track_orders(changes: DataFrame) -> DataFrame:
     )
 
 
+def new_changes(changes: DataFrame) -> DataFrame:
+    """Spark's state: the change ids seen, so that each passes once."""
+    return changes.dropDuplicates(["change_id"])
+
+
 def _replace_rows(
     draft: Draft, table: str, stale_keys: DataFrame, rows: DataFrame, period: Column
 ) -> None:
@@ -54,9 +61,10 @@ def _replace_rows(
 def update_backlog(draft: Draft, tracked: DataFrame) -> None:
     """List the changed orders that are created and not picked up, and strike the others."""
     changed = tracked.withColumnRenamed("order_id", "id")
-    waiting = (
+    emails = narrowed_to(draft["shop_orders"].select("id", "email"), changed, "id")
+    waiting = materialize(
         changed.where(F.col("created_at").isNotNull() & F.col("moved_at").isNull())
-        .join(draft["shop_orders"].select("id", "email"), "id", "left")
+        .join(emails, "id", "left")
         .select("id", "email", F.col("created_at").alias("waiting_since"))
     )
     _replace_rows(draft, BACKLOG, changed.select("id"), waiting, month_label("waiting_since"))
@@ -94,11 +102,9 @@ def update_hourly_counts(draft: Draft, changes: DataFrame) -> None:
     draft.append(late_changes=changes.where(~on_time))
 
 
-DELIVERY_BACKLOG = StreamJob("status_changes", BACKLOG, update_backlog, track_orders)
-OVERDUE_PICKUPS = StreamJob("status_changes", ALERTS, update_alerts, track_orders)
-STATUS_WINDOWS = StreamJob(
-    "status_changes", HOURLY, update_hourly_counts, lambda log: log.dropDuplicates(["change_id"])
-)
+DELIVERY_BACKLOG = StreamJob("status_changes", BACKLOG, update_backlog, track=track_orders)
+OVERDUE_PICKUPS = StreamJob("status_changes", ALERTS, update_alerts, track=track_orders)
+STATUS_WINDOWS = StreamJob("status_changes", HOURLY, update_hourly_counts, track=new_changes)
 
 
 def delivery_backlog_stream(

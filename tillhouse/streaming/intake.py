@@ -8,6 +8,7 @@ other jobs can read it and where a key with a third of all entries is still spre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import narrowed_to
 from tillhouse.plans.catalog import importing
 from tillhouse.plans.fulfilment import events
 from tillhouse.plans.orders import intake
@@ -21,12 +22,14 @@ from tillhouse.streaming.runner import StreamJob
 PROGRESS = "order_progress"
 
 
-def _current_orders(draft: Draft) -> dict[str, DataFrame]:
-    """The stored orders and escrows, moved on by the progress of all earlier batches."""
+def _current_orders(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:
+    """The stored orders and escrows, with the batch's moved on by all earlier batches."""
     orders, escrows = draft["shop_orders"], draft["escrows"]
     if PROGRESS in draft:
         steps = ("now_paid", "new_courier", "now_delivered")
-        so_far = draft[PROGRESS].groupBy("order_id").agg(*(F.max(s).alias(s) for s in steps))
+        named = batch.select(events.order_number(F.col("order_id")).alias("order_id"))
+        taken = narrowed_to(draft[PROGRESS], named, "order_id")
+        so_far = taken.groupBy("order_id").agg(*(F.max(step).alias(step) for step in steps))
         orders = events.advance_orders(orders, so_far)
         escrows = events.advance_escrows(escrows, so_far)
     return {"shop_orders": orders, "escrows": escrows}
@@ -35,7 +38,7 @@ def _current_orders(draft: Draft) -> dict[str, DataFrame]:
 def answer_events(draft: Draft, batch: DataFrame) -> None:
     """Judge a batch of events. Orders aren't rewritten; the steps that they take are appended."""
     fresh = unanswered(batch, "seq", draft, events.OUTCOMES)
-    verdicts = materialize(events.judge_events(fresh, _current_orders(draft)))
+    verdicts = materialize(events.judge_events(fresh, _current_orders(draft, batch)))
     draft.append(
         event_outcomes=verdicts.select(*events.AUDIT_COLUMNS),
         order_progress=events.summarize_progress(verdicts),

@@ -15,58 +15,36 @@ from tillhouse.sources.snapshots import Draft, open_draft, read_published, read_
 
 REPLAY_BATCHES = 3
 
-_CHECKPOINT = "checkpoint"
+
+def _unchanged(entries: DataFrame) -> DataFrame:
+    return entries
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A continuous job over one ``log``.
+    """A continuous job over one ``log``, whose answer is the table ``result``.
 
-    ``transform`` is its streaming part, with any state that Spark keeps for it. ``apply`` brings
-    the rows that this emits in one batch into a draft of the target. ``result`` names the table
-    that answers the job's question.
+    ``select`` keeps the entries and columns that the job needs, the log's key among them. ``track``
+    is any part for which Spark keeps state. ``apply`` brings the rows that come out of these in one
+    batch into a draft of the target.
     """
 
     log: str
     result: str
     apply: Callable[[Draft, DataFrame], object]
-    transform: Callable[[DataFrame], DataFrame] = lambda entries: entries
+    select: Callable[[DataFrame], DataFrame] = _unchanged
+    track: Callable[[DataFrame], DataFrame] = _unchanged
 
     def start(
         self, entries: DataFrame, source: str, target: str, every: str | None = None
     ) -> StreamingQuery:
         """Start on any stream of log entries, or resume where the target's last run stopped.
 
-        The target begins as the store in ``source``. With ``every``, like ``"1 minute"``, the query
-        runs until it is stopped; otherwise it takes what has arrived and ends.
+        Tables that the job doesn't write are read from ``source`` afresh in every batch. With
+        ``every``, like ``"1 minute"``, the query runs until it is stopped; otherwise it takes what
+        has arrived and ends.
         """
-        spark = entries.sparkSession
-        published = read_published(spark, target)
-        checkpoint = f"{published.folder}/{_CHECKPOINT}/{self.result}"
-        if checkpoint in published.notes and not Location(spark, checkpoint).exists():
-            raise RuntimeError(f"{checkpoint} is gone, so it is unknown what {target} has seen.")
-
-        def commit_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(spark):
-                # Even a batch that is already committed must run once, for Spark to save its state.
-                rows = materialize(batch, spark)
-                draft = open_draft(spark, target)
-                if batch_id <= draft.notes.get(checkpoint, -1):
-                    return
-                draft.inherit(read_snapshot(spark, source))
-                self.apply(draft, rows)
-                draft.notes[checkpoint] = batch_id
-                draft.commit()
-
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(entries)
-            .writeStream.outputMode("update")
-            .foreachBatch(commit_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        return self._start_selected(self.select(entries), source, target, every)
 
     def follow(
         self,
@@ -78,33 +56,69 @@ class StreamJob:
         files_per_batch: int | None = None,
     ) -> StreamingQuery:
         """Start on the Parquet files that arrive in the folder ``arrivals``, oldest first."""
-        reader = spark.readStream.schema(SCHEMAS[self.log]).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(SCHEMAS[self.log])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self.start(reader.parquet(arrivals), source, target, every)
+        return self.start(reader.parquet(arrivals, recursiveFileLookup=True), source, target, every)
 
     def replay(
         self, spark: SparkSession, source: str, target: str | None, batches: int = REPLAY_BATCHES
     ) -> DataFrame:
         """Feed the source's stored log to the job in order, and return the result table.
 
-        The log is cut into about equal deliveries, which are kept in the target. A replay that was
-        stopped goes on with the first delivery that it hadn't finished.
+        What the job selects from the log is cut into about equal deliveries, which are kept in the
+        target. A later replay finishes those, and goes on with the entries that come after them.
         """
         target = target or scratch_path(spark)
-        log, key = read_snapshot(spark, source)[self.log], F.col(LOG_KEYS[self.log])
+        log, key = self.select(read_snapshot(spark, source)[self.log]), F.col(LOG_KEYS[self.log])
         arrivals = Location(spark, f"{target}/replay/{self.result}")
+
+        def catch_up() -> None:
+            entries = spark.readStream.schema(log.schema).parquet(f"{arrivals}/*")
+            self._start_selected(entries, source, target, None).awaitTermination()
+
         if arrivals.names():
-            self.follow(spark, str(arrivals), source, target).awaitTermination()
+            catch_up()
             delivered = spark.read.schema(log.schema).parquet(f"{arrivals}/*")
             last = delivered.agg(F.max(key)).first()[0]
             log = log if last is None else log.where(key > last)
 
-        shares = [step / batches for step in range(1, batches)] or [1.0]
-        cuts = sorted(set(log.agg(F.approx_percentile(key, shares)).first()[0] or []))
-        for low, high in pairwise([None, *cuts[: batches - 1], None]):
+        shares = [step / batches for step in range(1, batches + 1)]
+        ends = sorted(set(log.agg(F.approx_percentile(key, shares, 100)).first()[0] or []))
+        for low, high in pairwise([None, *ends[:-1], None]):
             delivery = log if low is None else log.where(key > low)
             delivery = delivery if high is None else delivery.where(key <= high)
             delivery.write.parquet(f"{arrivals}/{len(arrivals.names()):08d}")
-            self.follow(spark, str(arrivals), source, target).awaitTermination()
+            catch_up()
         return read_published(spark, target)[self.result]
+
+    def _start_selected(
+        self, selected: DataFrame, source: str, target: str, every: str | None
+    ) -> StreamingQuery:
+        spark = selected.sparkSession
+        published = read_published(spark, target)
+        checkpoint = f"{published.folder}/checkpoint/{self.result}"
+        if checkpoint in published.notes and not Location(spark, checkpoint).exists():
+            raise RuntimeError(f"{checkpoint} is gone, so it is unknown what {target} has seen.")
+
+        def commit_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(spark):
+                # Even a batch that is already committed must run once, for Spark to save its state.
+                rows = materialize(batch, spark)
+                draft = open_draft(spark, target)
+                if batch_id <= draft.notes.get(checkpoint, -1):
+                    return
+                draft.inherit(read_snapshot(spark, source))
+                self.apply(draft, rows)
+                draft.notes[checkpoint] = batch_id
+                draft.commit()
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.track(selected)
+            .writeStream.outputMode("update")
+            .foreachBatch(commit_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )

@@ -13,9 +13,11 @@ from tillhouse.functions.money import payouts
 from tillhouse.functions.statuses import is_complete
 from tillhouse.model import COMPLETE, CREATED
 from tillhouse.operators.merging import add_up
+from tillhouse.operators.skew import narrowed_to
 from tillhouse.plans.fulfilment.timeline import known_changes
 from tillhouse.plans.relations import lines_with
 from tillhouse.plans.sales.statistics import rank_categories, units_by_category_name, units_by_name
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft
 from tillhouse.streaming.runner import StreamJob
 
@@ -33,7 +35,7 @@ def completions(changes: DataFrame) -> DataFrame:
 def _record_new(draft: Draft, table: str, steps: DataFrame, keys: list[str]) -> DataFrame:
     """Append to a table the steps, distinct in their keys, that it lacks, and return those."""
     if table in draft:
-        steps = steps.join(draft[table], keys, "left_anti")
+        steps = steps.join(narrowed_to(draft[table], steps, keys), keys, "left_anti")
     return draft.append(**{table: steps})[table]
 
 
@@ -69,12 +71,12 @@ def update_category_report(draft: Draft, completed: DataFrame) -> None:
 
 def settle_completions(draft: Draft, completed: DataFrame) -> None:
     """Pay out the orders that complete for the first time; set aside those without an escrow."""
-    firsts = (
-        completed.groupBy("order_id")
-        .agg(F.min_by("changed_at", "change_id").alias("settled_at"))
-        .join(draft["escrows"].select("order_id", "amount"), "order_id", "left")
+    firsts = completed.groupBy("order_id").agg(
+        F.min_by("changed_at", "change_id").alias("settled_at")
     )
     new = _record_new(draft, "handled_completions", firsts, ["order_id"])
+    amounts = narrowed_to(draft["escrows"].select("order_id", "amount"), new, "order_id")
+    new = materialize(new.join(amounts, "order_id", "left"))
     paid = new.where(F.col("amount").isNotNull()).withColumns(payouts(F.col("amount")))
     daily = paid.groupBy(day_of("settled_at").alias("day")).agg(
         F.count("*").alias("order_count"),
@@ -91,7 +93,7 @@ PRODUCT_STATISTICS = StreamJob(
     "status_changes",
     PRODUCT_REPORT,
     update_product_report,
-    lambda changes: known_changes(changes).select("order_id", "new_status"),
+    lambda changes: known_changes(changes).select("change_id", "order_id", "new_status"),
 )
 CATEGORY_STATISTICS = StreamJob(
     "status_changes", CATEGORY_REPORT, update_category_report, completions

@@ -22,10 +22,6 @@ TRENDS = "trending_searches"
 _COUNTS = ("requests", "searches", "order_requests")
 
 
-def _new_requests(requests: DataFrame) -> DataFrame:
-    return requests.select("request_id", customer(), "ts", "route").dropDuplicates(["request_id"])
-
-
 def session_pieces(requests: DataFrame) -> DataFrame:
     """Sum up each customer's requests per half hour; no session can break inside one."""
     half_hour = F.window("ts", f"{SESSION_GAP.total_seconds():.0f} seconds")
@@ -70,13 +66,19 @@ def update_sessions(draft: Draft, requests: DataFrame) -> None:
     )
 
 
-def count_terms(requests: DataFrame) -> DataFrame:
-    """Spark's state: the searches seen, and their number per sliding window and term."""
+def searched_terms(requests: DataFrame) -> DataFrame:
+    """The searches for a product name, with the term lower-cased and stripped of spaces."""
     return (
         requests.where(F.col("route") == SEARCH)
         .select("request_id", "ts", F.trim(F.lower("args.name")).alias("term"))
         .where(F.col("term") != "")
-        .dropDuplicates(["request_id"])
+    )
+
+
+def count_terms(searches: DataFrame) -> DataFrame:
+    """Spark's state: the searches seen, and their number per sliding window and term."""
+    return (
+        searches.dropDuplicates(["request_id"])
         .groupBy(F.window("ts", TREND_WINDOW, TREND_SLIDE), "term")
         .agg(F.count("*").alias("searches"))
         .select(F.col("window.start").alias("window_start"), "term", "searches")
@@ -95,8 +97,16 @@ def update_trends(draft: Draft, counts: DataFrame) -> None:
     draft.merge_periods(TRENDS, counts, rank_terms, month_label("window_start"))
 
 
-CUSTOMER_SESSIONS = StreamJob("customer_requests", SESSIONS, update_sessions, _new_requests)
-TRENDING_SEARCHES = StreamJob("customer_requests", TRENDS, update_trends, count_terms)
+CUSTOMER_SESSIONS = StreamJob(
+    "customer_requests",
+    SESSIONS,
+    update_sessions,
+    select=lambda requests: requests.select("request_id", customer(), "ts", "route"),
+    track=lambda requests: requests.dropDuplicates(["request_id"]),
+)
+TRENDING_SEARCHES = StreamJob(
+    "customer_requests", TRENDS, update_trends, select=searched_terms, track=count_terms
+)
 
 
 def customer_sessions_stream(
