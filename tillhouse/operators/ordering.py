@@ -152,12 +152,16 @@ def _fold_earlier_rows(
 
 def _with_slice(frame: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Find each row's slice by binary search in its group's cuts; 0 in groups that aren't cut."""
-    frame = hot.attach(frame).withColumns({_IS_CUT: F.col(CUTS).isNotNull(), _SLICE: F.lit(0)})
-    for bit in reversed(range(hot.most_cuts.bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        reached = F.get(CUTS, further - 1) <= F.struct(*order)
-        frame = frame.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return frame.drop(CUTS)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.get(CUTS, passed + stride - 1) <= F.struct(*order)
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    # One fold, since Spark would inline a column per stride into an exponentially large plan.
+    strides = [1 << bit for bit in reversed(range(hot.most_cuts.bit_length()))]
+    is_cut = F.col(CUTS).isNotNull()
+    found = F.when(is_cut, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+    return hot.attach(frame).withColumns({_IS_CUT: is_cut, _SLICE: found}).drop(CUTS)
 
 
 def _with_earlier_slices(
