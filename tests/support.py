@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.model import SCHEMAS
-from tillhouse.operators.skew import MIN_INPUT_BYTES, MIN_SLICE_ROWS
+from tillhouse.operators.sizes import MIN_INPUT_BYTES
+from tillhouse.operators.skew import MIN_SLICE_ROWS
 
 START = datetime(2025, 3, 1)
 

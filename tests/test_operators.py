@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of
-from tillhouse.operators.claims import outbid_claimants
+from tillhouse.operators.claims import granted_claims
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ordering import (
     exact_quantiles,
@@ -20,7 +20,8 @@ from tillhouse.operators.ordering import (
     sum_of,
     with_position,
 )
-from tillhouse.operators.skew import find_hot_keys, lookup, narrowed_to, tiled_join
+from tillhouse.operators.pruning import in_range_of, narrowed_to
+from tillhouse.operators.skew import find_hot_keys, lookup, tiled_join
 from tillhouse.plans.catalog.upkeep import find_near_duplicates
 
 ROWS = "key string, id long, value long"
@@ -68,6 +69,16 @@ def test_a_table_is_narrowed_only_by_rows_that_can_be_broadcast(skewed):
     assert_rows(narrowed_to(table, rows, "id"), [(0,), (1,), (2,)])
 
 
+def test_the_range_of_a_batch_reaches_the_scan(skewed, tmp_path, capsys):
+    skewed.range(1000).write.parquet(str(tmp_path / "history"))
+    history = skewed.read.parquet(str(tmp_path / "history"))
+    recent = in_range_of(history, frame(skewed, [(997,), (None,), (995,)], "id long"), "id")
+    recent.explain("formatted")
+    assert "GreaterThanOrEqual(id,995), LessThanOrEqual(id,997)" in capsys.readouterr().out
+    assert_rows(recent, [(995,), (996,), (997,)])
+    assert in_range_of(history, skewed.range(0), "id").isEmpty()
+
+
 def test_tiled_join_spreads_the_matches_of_one_key(wide):
     left = wide.range(20_000).select(F.least("id", F.lit(3)).alias("key"), F.col("id").alias("a"))
     right = frame(wide, [(3, 1), (3, 2), (0, 3), (9, 4)], "key long, b long")
@@ -141,13 +152,12 @@ def random_claims(seed: int) -> dict[int, set[int]]:
 def test_claims_are_settled_as_if_one_by_one(skewed, claims):
     taken, expected = set(), []
     for claimant, items in claims.items():
-        if taken & items:
-            expected.append((claimant,))
-        else:
+        if not taken & items:
             taken |= items
+            expected += [(claimant, str(item)) for item in items]
     rows = [(claimant, str(item)) for claimant, items in claims.items() for item in items]
-    losers = outbid_claimants(frame(skewed, rows, "claimant long, item string"), len(rows) // 5)
-    assert_rows(losers, expected)
+    granted = granted_claims(frame(skewed, rows, "claimant long, item string"), len(rows) // 5)
+    assert_rows(granted, expected)
 
 
 def test_components_of_a_long_path_a_star_and_small_groups(skewed):

@@ -14,57 +14,56 @@ from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
 
-def outbid_claimants(claims: DataFrame, claims_per_range: int = 500_000) -> DataFrame:
-    """The claimants that fail when distinct ``(claimant, item)`` claims apply in claimant order.
+def granted_claims(claims: DataFrame, claims_per_range: int = 500_000) -> DataFrame:
+    """The distinct ``claimant, item`` claims that succeed when they apply in claimant order.
 
     A claimant takes all its items unless an earlier, successful one holds any of them; then it
     takes none. Whether it succeeds can so hang on a chain of earlier claimants of any length.
 
-    Items that only one claimant wants are dropped at once. Each pass then cuts the contested claims
-    into ranges of claimants, settles all that can be settled inside each range, and removes the
-    winners with their rivals. A pass settles at least the whole first range and the head of every
-    chain, so even one chain through all the claims takes only a pass per range.
+    Each pass cuts the open claims into ranges of claimants, settles all that can be settled inside
+    each range, and removes the winners with their rivals. A pass settles at least the whole first
+    range and the head of every chain, so even one chain through all claims takes a pass per range.
     """
-    shared = claims.groupBy("item").count().where(F.col("count") > 1).select("item")
-    undecided = materialize(lookup(claims, shared, "item", "left_semi"))
-    rivals = undecided.select("claimant").distinct()
-    winners = [rivals.limit(0)]
+    undecided = materialize(claims)
+    granted = [undecided.limit(0)]
     while remaining := undecided.count():
-        won = materialize(_certain_winners(undecided, ceil(remaining / claims_per_range)))
-        winners.append(won)
+        won = materialize(_certain_claims(undecided, ceil(remaining / claims_per_range)))
+        granted.append(won)
         if remaining <= claims_per_range:
             break
-        taken = lookup(undecided, won, "claimant", "left_semi").select("item")
-        settled = lookup(undecided, taken, "item", "left_semi").select("claimant").distinct()
-        undecided = materialize(lookup(undecided, settled, "claimant", "left_anti"))
-    return rivals.join(union_all(*winners), "claimant", "left_anti")
+        settled = lookup(undecided, won.select("item"), "item", "left_semi").select("claimant")
+        undecided = materialize(lookup(undecided, settled.distinct(), "claimant", "left_anti"))
+    return union_all(*granted)
 
 
-def _certain_winners(claims: DataFrame, ranges: int) -> DataFrame:
-    """The claimants that win whatever happens in the ranges before their own."""
+def _certain_claims(claims: DataFrame, ranges: int) -> DataFrame:
+    """The claims of the claimants that win whatever happens in the ranges before their own."""
 
     # Nested, so that it is shipped by value and executors don't need this package.
     def settle_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        taken, in_doubt, won = set(), set(), []
+        holders, in_doubt = {}, set()
         range_start = None
         for claimant, own in groupby(rows, key=itemgetter(0)):
             range_start = claimant if range_start is None else range_start
             _, items, first_claimants = zip(*own)
-            if not taken.isdisjoint(items):
+            if not holders.keys().isdisjoint(items):
                 continue
             if min(first_claimants) < range_start or not in_doubt.isdisjoint(items):
                 in_doubt.update(items)
             else:
-                taken.update(items)
-                won.append(claimant)
-        yield pa.record_batch({"claimant": pa.array(won, pa.int64())})
+                holders.update(dict.fromkeys(items, claimant))
+        if holders:
+            yield pa.record_batch({"claimant": list(holders.values()), "item": list(holders)})
 
-    firsts = claims.groupBy("item").agg(F.min("claimant").alias("first_claimant"))
+    if ranges == 1:
+        claims = claims.withColumn("first_claimant", F.col("claimant"))
+    else:
+        firsts = claims.groupBy("item").agg(F.min("claimant").alias("first_claimant"))
+        claims = lookup(claims, firsts, "item")
     return (
-        lookup(claims, firsts, "item")
-        .select("claimant", "item", "first_claimant")
+        claims.select("claimant", "item", "first_claimant")
         .repartitionByRange(ranges, "claimant")
         .sortWithinPartitions("claimant")
-        .mapInArrow(settle_range, "claimant bigint")
+        .mapInArrow(settle_range, "claimant bigint, item string")
     )

@@ -18,11 +18,6 @@ def rows_from(*rows: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put the changed rows in place of the stored rows with their keys, and add the new ones."""
-    return stored.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
-
-
 def add_up(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the changes to the stored counters: every column that isn't a key."""
     sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]

@@ -1,15 +1,19 @@
 """The network in which items are tied by the baskets that they share."""
 
+from math import lcm
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import Baskets, pairs_within
 from tillhouse.operators.merging import rows_from, union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
-# How many of the following items in a basket's ring each item is tied to.
-_RING_REACH = 4
+# The items of a basket up to this size are tied to one another, those of a larger one to a hub.
+_LARGEST_CLIQUE = 9
+# Weights are whole numbers, so that sums and the choices made from them never vary between runs.
+_ITEM_WEIGHT = lcm(*range(1, _LARGEST_CLIQUE))
 
 
 def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -49,29 +53,28 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     return items.select("item", "score")
 
 
-def ring_ties(baskets: Baskets) -> DataFrame:
-    """``node, neighbour, weight`` in both directions: a sparse stand-in for the whole network.
+def basket_ties(baskets: Baskets) -> DataFrame:
+    """``node, neighbour, weight`` in both directions, in a size that is linear in the baskets'.
 
-    A basket's items are shuffled into a ring and tied to their nearest neighbours there, which in a
-    basket of up to nine items is all of them. Each item spreads the same weight over its ties in
-    every basket, so a huge order says no more about an item than a small one does.
+    Every item puts the same weight into each of its baskets, so a huge order says no more about an
+    item than a small one does. In a small basket it spreads that weight over the other items. A
+    larger basket is a node of its own, a hub through which all of its items reach one another.
     """
-    shuffled = F.transform(
-        "items", lambda item: F.struct(F.xxhash64(item, "basket"), item.alias("item"))
+    size, first, second = F.col("size"), F.col("first"), F.col("second")
+    small = (
+        baskets.members.where(size.between(2, _LARGEST_CLIQUE))
+        .groupBy("basket", (_ITEM_WEIGHT / (size - 1)).cast("bigint").alias("weight"))
+        .agg(F.collect_list("item").alias("items"))
+    )
+    spokes = baskets.members.where(size > _LARGEST_CLIQUE).select(
+        F.col("item").alias("first"),
+        F.xxhash64("basket").alias("second"),
+        F.lit(_ITEM_WEIGHT).alias("weight"),
     )
-    length, step = F.size("ring"), F.col("step")
-    reach = F.least(F.lit(_RING_REACH), length - 1)
-    here, there = F.col("item"), F.get("ring", (F.col("place") + step) % length)
+    ends = rows_from({"node": first, "neighbour": second}, {"node": second, "neighbour": first})
     return (
-        baskets.tiles()
-        .select(F.sort_array(shuffled)["item"].alias("ring"))
-        .select("ring", F.posexplode("ring").alias("place", "item"))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), reach)))
-        .select(
-            rows_from({"node": here, "neighbour": there}, {"node": there, "neighbour": here}),
-            # Whole numbers, so that sums and the choices made from them never vary between runs.
-            F.floor(F.factorial(F.lit(_RING_REACH)) / reach).alias("weight"),
-        )
+        union_all(pairs_within(small, "items"), spokes)
+        .select(ends, "weight")
         .groupBy("node", "neighbour")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import CUTS, HotKeys, find_hot_keys, is_small, lookup
+from tillhouse.operators.sizes import is_small
+from tillhouse.operators.skew import CUTS, HotKeys, find_hot_keys, lookup
 from tillhouse.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -57,12 +58,6 @@ def with_position(
     return ranges.withColumns(columns).drop(_SLICE, _ROW)
 
 
-def greatest_ids(*tables: DataFrame) -> list[int]:
-    """For each table, the id after which its new rows are numbered; 0 if it is empty."""
-    greatest = (F.zeroifnull(table.agg(F.max("id")).scalar()) for table in tables)
-    return list(tables[0].sparkSession.range(1, numPartitions=1).select(*greatest).first())
-
-
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[str | Column], count: int
 ) -> DataFrame:
@@ -128,7 +123,8 @@ def look_back(
     frame = _with_slice(frame, hot, order)
     for folds in steps:
         frame = _with_earlier_slices(frame, by, folds)
-        frame = _fold_earlier_rows(frame, [*by, _SLICE], order, folds, carried=True)
+        # With the flag among the window's keys, the next summary skips the groups that aren't cut.
+        frame = _fold_earlier_rows(frame, [*by, _SLICE, _IS_CUT], order, folds, carried=True)
     return frame.drop(_SLICE, _IS_CUT)
 
 

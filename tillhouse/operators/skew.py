@@ -5,19 +5,20 @@ A probe only decides how rows are spread over tasks. Results never depend on it.
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.pruning import narrowed_to
+from tillhouse.operators.sizes import is_small, will_be_broadcast
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
-# Inputs below this many stored bytes can't overload a task, and are not probed.
-MIN_INPUT_BYTES = "spark.tillhouse.skew.minInputBytes"
 # The smallest average number of rows in a slice of a hot key.
 MIN_SLICE_ROWS = "spark.tillhouse.skew.minSliceRows"
-_DEFAULTS = {MIN_INPUT_BYTES: 8 << 20, MIN_SLICE_ROWS: 5_000}
+_DEFAULT_MIN_SLICE_ROWS = 5_000
 
 CUTS = "_cuts"
 _KEY_HASH = "_key_hash"
@@ -28,22 +29,6 @@ _PROBES_OF_A_HOT_KEY = 12
 _TILE_ROWS = 256
 
 
-def _setting(frame: DataFrame, key: str) -> int:
-    return int(frame.sparkSession.conf.get(key, str(_DEFAULTS[key])))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that the frame reads is known to be small. Unknown sizes count as large."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
-    return sum(int(str(size)) for size in sizes) < _setting(frame, MIN_INPUT_BYTES)
-
-
-def _will_be_broadcast(frame: DataFrame) -> bool:
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 class HotKeys(NamedTuple):
     """The hot keys of a frame, each with sorted sample rows that cut it into slices."""
 
@@ -66,10 +51,11 @@ def find_hot_keys(
     bounds what is collected and broadcast.
     """
     spark = frame.sparkSession
+    slice_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     place = F.struct(*order) if order else F.lit(0)
     hot = (
         frame.select(F.xxhash64(*keys).alias(_KEY_HASH), place.alias("place"))
-        .sample(1 / _setting(frame, MIN_SLICE_ROWS), seed=1)
+        .sample(1 / slice_rows, seed=1)
         .orderBy(F.rand(seed=1 << 40))
         .limit(_PROBES_PER_PARTITION * shuffle_partitions(spark))
         .groupBy(_KEY_HASH)
@@ -83,17 +69,15 @@ def find_hot_keys(
     return HotKeys(keys, spark.createDataFrame(found, hot.schema), most_cuts)
 
 
-def narrowed_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Drop from a large table the keys that ``rows`` lack, if that can be done while scanning it.
+_probed: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys | None]] = WeakKeyDictionary()
 
-    It can when the rows are within Spark's broadcast limit. A later join of a small batch to all of
-    history then shuffles only the part of history that it needs.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    wanted = rows.select(*keys)
-    if is_small(table) or not _will_be_broadcast(wanted):
-        return table
-    return table.join(wanted, keys, "left_semi").select(*table.columns)
+
+def _probe_once(frame: DataFrame, *keys: str) -> HotKeys | None:
+    """Like :func:`find_hot_keys`, but a frame that is joined again and again is read only once."""
+    known = _probed.setdefault(frame, {})
+    if keys not in known:
+        known[keys] = find_hot_keys(frame, keys)
+    return known[keys]
 
 
 def lookup(
@@ -113,7 +97,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = facts if probe is None else probe
-    hot = None if is_small(probe) or _will_be_broadcast(details) else find_hot_keys(probe, keys)
+    hot = None if is_small(probe) or will_be_broadcast(details) else _probe_once(probe, *keys)
     if hot is None:
         # In an inner join, Spark broadcasts small facts by itself.
         relevant = details if how == "inner" else narrowed_to(details, facts, keys)

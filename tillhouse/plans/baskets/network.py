@@ -7,7 +7,7 @@ from tillhouse.functions.aggregates import ratio
 from tillhouse.model import Tables
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.communities import find_communities
-from tillhouse.operators.network import page_rank, ring_ties
+from tillhouse.operators.network import basket_ties, page_rank
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.baskets.affinity import order_baskets
@@ -32,7 +32,7 @@ def propose_categories(shop: Tables) -> DataFrame:
     """
     lines = lookup(shop["order_product"], products_of(shop), "product_id", "left_semi")
     baskets = order_baskets(lines)
-    found = find_communities(ring_ties(baskets)).toDF("product_id", "community")
+    found = find_communities(basket_ties(baskets)).toDF("product_id", "community")
     members = materialize(
         products_of(shop, "name")
         .join(baskets.frequencies.select(F.col("item").alias("product_id")), "product_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.checks import first_that_applies
 from tillhouse.functions.money import parse_price
-from tillhouse.operators.claims import outbid_claimants
+from tillhouse.operators.claims import granted_claims
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.feed_files import read_feed_folder
@@ -24,6 +24,7 @@ BAD_PRICE = "Incorrect price on line %d."
 NAME_TAKEN = "Product %s already exists."
 
 _FIELDS = 3
+_LINE = ["feed_id", "line_no"]
 
 
 def split_lines(feeds: DataFrame, allow_final_newline: bool = False) -> DataFrame:
@@ -40,7 +41,7 @@ def split_lines(feeds: DataFrame, allow_final_newline: bool = False) -> DataFram
     categories, name, price = (F.when(complete, F.get("fields", at)) for at in range(_FIELDS))
     problem = first_that_applies((~complete, "field_count"), (F.col("price").isNull(), "price"))
     return (
-        lines.repartition("feed_id", "line_no")
+        lines.repartition(*_LINE)
         .withColumns({"line_no": F.col("line_no").cast("bigint"), "fields": F.split("line", ",")})
         .withColumn("field_count", F.size("fields"))
         .withColumns(
@@ -51,77 +52,72 @@ def split_lines(feeds: DataFrame, allow_final_newline: bool = False) -> DataFram
     )
 
 
-def _message(fault: Column) -> Column:
-    return first_that_applies(
-        (fault["problem"] == "field_count", F.format_string(BAD_FIELD_COUNT, fault["line_no"])),
-        (fault["problem"] == "price", F.format_string(BAD_PRICE, fault["line_no"])),
-        (fault.isNotNull(), F.format_string(NAME_TAKEN, fault["name"])),
+def read_lines(feeds: DataFrame, allow_final_newline: bool = False) -> DataFrame:
+    """Split and parse the feeds once, for all the checks that follow."""
+    lines = split_lines(feeds, allow_final_newline).drop("line", "field_count")
+    return materialize(lines.withColumn("name_key", F.lower("name")))
+
+
+def _clashing_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines whose name is ``stored`` or is on another line too. No other name can be taken."""
+    named = lines.select(*_LINE, "name", "name_key").dropna()
+    clashes = (
+        union_all(named, products.select(F.lower("name").alias("name_key")))
+        .groupBy("name_key")
+        .agg(F.count("*").alias("uses"), F.count("feed_id").alias("lines"))
+        .where((F.col("uses") > 1) & (F.col("lines") > 0))
+        .select("name_key", (F.col("uses") > F.col("lines")).alias("stored"))
     )
+    return materialize(lookup(named, clashes, "name_key"))
 
 
-def check_lines(
-    feeds: DataFrame, products: DataFrame, allow_final_newline: bool = False
-) -> DataFrame:
-    """The feeds' lines, marked ``faulty`` if malformed, stored already or repeated in the feed."""
-    lines = split_lines(feeds, allow_final_newline).drop("line", "field_count")
-    lines = materialize(lines.withColumn("name_key", F.lower("name")))
-    firsts = lines.groupBy("feed_id", "name_key").agg(F.min("line_no").alias("line_no"))
-    stored = products.select(F.lower("name").alias("name_key")).distinct()
-    fresh = lookup(firsts, stored, "name_key", "left_anti", probe=lines).select(
-        "feed_id", "line_no", F.lit(True).alias("fresh")
-    )
-    faulty = F.col("problem").isNotNull() | F.col("fresh").isNull()
-    checked = lines.join(fresh, ["feed_id", "line_no"], "left").withColumn("faulty", faulty)
-    return checked.drop("fresh")
+def _own_faults(lines: DataFrame, clashing: DataFrame) -> DataFrame:
+    """The lines that fail whatever other feeds do: malformed, stored or repeated in their feed."""
+    unstored = clashing.where(~F.col("stored"))
+    firsts = unstored.groupBy("feed_id", "name_key").agg(F.min("line_no").alias("line_no"))
+    taken = clashing.join(firsts, _LINE, "left_anti")
+    return union_all(lines.select(*_LINE, "problem").dropna(), taken.select(*_LINE, "name"))
 
 
-def _verdicts(feeds: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per feed, with the message of its first faulty line."""
-    summary = lines.groupBy("feed_id").agg(
-        F.min(F.when(F.col("faulty"), F.struct("line_no", "problem", "name"))).alias("fault"),
-        F.count("*").alias("lines"),
-    )
-    # Only a feed without content has no line.
-    message = F.when(F.col("lines").isNull(), NO_FILE).otherwise(_message(F.col("fault")))
-    accepted = F.col("message").isNull()
+def _verdicts(feeds: DataFrame, faults: DataFrame) -> DataFrame:
+    """One row per feed, with its first fault. On one line, a ``problem`` comes before the name."""
+    problem = F.col("problem")
+    message = first_that_applies(
+        (problem == "field_count", F.format_string(BAD_FIELD_COUNT, "line_no")),
+        (problem == "price", F.format_string(BAD_PRICE, "line_no")),
+    ).otherwise(F.format_string(NAME_TAKEN, "name"))
+    first = F.min(F.struct("line_no", problem.isNull(), message.alias("message"))).alias("fault")
     return (
-        feeds.select("feed_id", "uploaded_at")
-        .join(summary, "feed_id", "left")
-        .withColumn("message", message)
+        feeds.select("feed_id", "uploaded_at", F.col("content").isNull().alias("no_file"))
+        .join(faults.groupBy("feed_id").agg(first), "feed_id", "left")
         .select(
             "feed_id",
             "uploaded_at",
-            accepted.alias("accepted"),
+            (~F.col("no_file") & F.col("fault").isNull()).alias("accepted"),
             "fault.line_no",
-            "message",
-            F.when(accepted, F.col("lines")).otherwise(0).alias("products_added"),
+            F.when(F.col("no_file"), NO_FILE).otherwise(F.col("fault.message")).alias("message"),
         )
     )
 
 
-def judge_alone(
-    feeds: DataFrame, products: DataFrame, allow_final_newline: bool = False
-) -> DataFrame:
+def judge_alone(feeds: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each feed's verdict, as if it were the only one uploaded."""
-    return _verdicts(feeds, check_lines(feeds, products, allow_final_newline))
+    return _verdicts(feeds, _own_faults(lines, _clashing_lines(lines, products)))
 
 
-def judge_in_sequence(feeds: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each feed's verdict when feeds apply by ``feed_id``, given their materialized checked lines.
+def judge_in_sequence(feeds: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each feed's verdict when feeds apply by ``feed_id``.
 
     An accepted feed takes its names from all later ones. A rejected feed leaves them free.
     """
-    unsound = lines.where("faulty").select("feed_id").distinct()
-    claims = materialize(
-        lookup(lines, unsound, "feed_id", "left_anti").select(
-            F.col("feed_id").alias("claimant"), F.col("name_key").alias("item")
-        )
-    )
-    holders = lookup(claims, outbid_claimants(claims), "claimant", "left_anti").select(
-        F.col("item").alias("name_key"), F.col("claimant").alias("holder")
+    clashing = _clashing_lines(lines, products)
+    faults = _own_faults(lines, clashing)
+    sound = lookup(clashing, faults.select("feed_id").distinct(), "feed_id", "left_anti")
+    held = granted_claims(sound.select("feed_id", "name_key").toDF("claimant", "item"))
+    beaten = lookup(clashing, held.withColumnRenamed("item", "name_key"), "name_key").where(
+        F.col("claimant") < F.col("feed_id")
     )
-    faulty = F.col("faulty") | (F.col("holder") < F.col("feed_id"))
-    return _verdicts(feeds, lookup(lines, holders, "name_key", "left").withColumn("faulty", faulty))
+    return _verdicts(feeds, union_all(faults, beaten))
 
 
 def rejected_feeds(feeds: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -160,7 +156,7 @@ def catalog_validation(
     """Check each upload on its own against the stored catalog, and quarantine those that fail."""
     shop = read_snapshot(spark, source)
     feeds = shop["catalog_feeds"]
-    verdicts = judge_alone(feeds, shop["products"], allow_final_newline)
+    verdicts = judge_alone(feeds, read_lines(feeds, allow_final_newline), shop["products"])
     draft = open_draft(spark, target)
     draft.write(catalog_validation=verdicts.select("feed_id", "accepted", "line_no", "message"))
     draft.write(invalid_feeds=rejected_feeds(feeds, draft["catalog_validation"]))
@@ -173,5 +169,10 @@ def catalog_feed_replay(
     """Decide which uploads would load, one after another, without changing the catalog."""
     shop = read_snapshot(spark, source)
     feeds = shop["catalog_feeds"]
-    lines = materialize(check_lines(feeds, shop["products"], allow_final_newline))
-    return judge_in_sequence(feeds, lines).drop("uploaded_at")
+    lines = read_lines(feeds, allow_final_newline)
+    added = F.when(F.col("accepted"), F.col("count")).otherwise(0).alias("products_added")
+    return (
+        judge_in_sequence(feeds, lines, shop["products"])
+        .join(lines.groupBy("feed_id").count(), "feed_id", "left")
+        .select("feed_id", "accepted", "line_no", "message", added)
+    )

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import Tables
 from tillhouse.operators.merging import union_all
-from tillhouse.operators.ordering import greatest_ids, with_position
+from tillhouse.operators.ordering import with_position
 from tillhouse.operators.skew import lookup
-from tillhouse.plans.catalog.feeds import check_lines, judge_in_sequence, rejected_feeds
-from tillhouse.sources.logs import unanswered
+from tillhouse.plans.bookkeeping import greatest_ids, unanswered
+from tillhouse.plans.catalog.feeds import judge_in_sequence, read_lines, rejected_feeds
+from tillhouse.session import together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
@@ -31,35 +31,38 @@ class CatalogImport:
 
     def outcomes(self) -> DataFrame:
         """One row per feed: its verdict, and how many rows of each kind it adds."""
-        links = self.links.groupBy("feed_id").agg(F.count("*").alias("links_added"))
+        loaded = self.products.groupBy("feed_id").agg(
+            F.count("*").alias("products_added"), F.sum("link_count").alias("links_added")
+        )
         created = self.categories.groupBy("feed_id").agg(F.count("*").alias("categories_added"))
         return (
-            self.verdicts.select("feed_id", "accepted", "message", "products_added")
-            .join(links, "feed_id", "left")
+            self.verdicts.select("feed_id", "accepted", "message")
+            .join(loaded, "feed_id", "left")
             .join(created, "feed_id", "left")
             .fillna(0)
         )
 
 
-def plan_import(feeds: DataFrame, shop: Tables, allow_final_newline: bool = False) -> CatalogImport:
+def plan_import(feeds: DataFrame, draft: Draft, allow_final_newline: bool = False) -> CatalogImport:
     """Work out what the feeds add to the catalog. New ids continue from the stored ones."""
-    last_product, last_category, last_link = greatest_ids(
-        shop["products"], shop["categories"], shop["category_product"]
+    lines, (last_product, last_category, last_link) = together(
+        draft.spark,
+        lambda: read_lines(feeds, allow_final_newline),
+        lambda: greatest_ids(draft, "products", "categories", "category_product"),
     )
-    lines = materialize(check_lines(feeds, shop["products"], allow_final_newline))
-    verdicts = materialize(judge_in_sequence(feeds, lines))
+    verdicts = materialize(judge_in_sequence(feeds, lines, draft["products"]))
     accepted = verdicts.where("accepted").select("feed_id")
     loaded = lookup(lines.select(*_LINE, "name", "price", "categories"), accepted, "feed_id")
-    products = with_position(loaded, _LINE, "id", after=last_product)
 
-    mentions = products.select(
-        *_LINE,
-        F.col("id").alias("product_id"),
-        F.posexplode("categories").alias("position", "name"),
-    ).withColumns({"position": F.col("position").cast("bigint"), "name_key": F.lower("name")})
-    stored = _first_by_name(shop["categories"].withColumn("name_key", F.lower("name")), "id")
-    unseen = _first_by_name(mentions, *_MENTION).join(stored, "name_key", "left_anti")
-    created = with_position(unseen, _MENTION, "id", after=last_category)
+    stored = _first_by_name(draft["categories"].withColumn("name_key", F.lower("name")), "id")
+    unseen = _first_by_name(_mentions(loaded), *_MENTION).join(stored, "name_key", "left_anti")
+    counted = loaded.withColumn("link_count", F.size("categories"))
+    so_far = {"links_so_far": "link_count"}
+    products, created = together(
+        draft.spark,
+        lambda: with_position(counted, _LINE, "id", after=last_product, running=so_far),
+        lambda: with_position(unseen, _MENTION, "id", after=last_category),
+    )
 
     known = union_all(stored, created).select(
         "name_key",
@@ -67,9 +70,20 @@ def plan_import(feeds: DataFrame, shop: Tables, allow_final_newline: bool = Fals
         F.col("name").alias("category_name"),
         F.col("feed_id").isNotNull().alias("new_category"),
     )
-    resolved = lookup(mentions.drop("name"), known, "name_key").drop("name_key")
-    links = with_position(resolved, _MENTION, "id", after=last_link)
-    return CatalogImport(verdicts, products, created, links)
+    link_id = last_link + F.col("links_so_far") - F.col("link_count") + F.col("position") + 1
+    mentions = _mentions(products).select(
+        *_MENTION, "name_key", F.col("id").alias("product_id"), link_id.alias("id")
+    )
+    return CatalogImport(verdicts, products, created, lookup(mentions, known, "name_key"))
+
+
+def _mentions(lines: DataFrame) -> DataFrame:
+    """Each line once for every category ``name`` on it, with that name's ``position``."""
+    return (
+        lines.drop("name")
+        .select("*", F.posexplode("categories").alias("position", "name"))
+        .withColumns({"position": F.col("position").cast("bigint"), "name_key": F.lower("name")})
+    )
 
 
 def _first_by_name(named: DataFrame, *order: str) -> DataFrame:

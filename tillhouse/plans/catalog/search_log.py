@@ -14,7 +14,7 @@ from tillhouse.operators.matching import match_terms
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import distinct_entries, memberships
-from tillhouse.session import side_by_side
+from tillhouse.session import together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
@@ -50,14 +50,12 @@ def count_hits(terms: DataFrame, shop: Tables) -> DataFrame:
     )
     links = materialize(memberships(shop).drop("category_name"))
     shelves = links.groupBy("product_id").agg(set_fingerprint("category_id").alias("shelf"))
-    on_shelf, categories, shelf_categories = side_by_side(
+    shelved = lookup(links, shelves, "product_id").select("shelf", "category_id")
+    on_shelf, categories, shelf_categories = together(
         terms.sparkSession,
-        lambda build: materialize(build()),
-        [
-            lambda: _shelf_matches(searches, shop, shelves),
-            lambda: _category_matches(searches, shop),
-            lambda: lookup(links, shelves, "product_id").select("shelf", "category_id").distinct(),
-        ],
+        lambda: materialize(_shelf_matches(searches, shop, shelves)),
+        lambda: materialize(_category_matches(searches, shop)),
+        lambda: materialize(shelved.distinct()),
     )
     no_name, no_category = F.col("search.name").isNull(), F.col("search.category").isNull()
 

@@ -12,8 +12,9 @@ from tillhouse.functions.accounts import account_key, canonical_account, is_acco
 from tillhouse.functions.checks import first_that_applies, holds, is_blank
 from tillhouse.model import COMPLETE, CREATED, DELIVER, ORDER_ACTIONS, PAY, PENDING, PICK_UP, Tables
 from tillhouse.operators.ordering import look_back, max_of, min_of
-from tillhouse.operators.skew import lookup, narrowed_to
-from tillhouse.sources.logs import unanswered
+from tillhouse.operators.pruning import narrowed_to
+from tillhouse.operators.skew import lookup
+from tillhouse.plans.bookkeeping import unanswered
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, publish, read_snapshot
 

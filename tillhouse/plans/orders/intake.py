@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import escrow_amount
 from tillhouse.model import CREATED
 from tillhouse.operators.merging import union_all
-from tillhouse.operators.ordering import greatest_ids, with_position
+from tillhouse.operators.ordering import with_position
+from tillhouse.plans.bookkeeping import greatest_ids, unanswered
 from tillhouse.plans.orders.requests import judge_orders, rejected_requests
-from tillhouse.sources.logs import unanswered
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
@@ -90,7 +90,7 @@ def apply_requests(draft: Draft, requests: DataFrame) -> DataFrame:
     requests = unanswered(requests, "request_id", draft, OUTCOMES)
     verdicts = materialize(judge_orders(requests, draft["products"]))
     last_order, last_line, last_escrow = greatest_ids(
-        draft["shop_orders"], draft["order_product"], draft["escrows"].selectExpr("order_id AS id")
+        draft, "shop_orders", "order_product", "escrows"
     )
     orders = number_orders(verdicts, last_order, last_line)
     if last_escrow > last_order:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import LOG_KEYS, Tables
+from tillhouse.operators.pruning import in_range_of
 from tillhouse.operators.skew import lookup
 
 
@@ -33,8 +34,13 @@ def by_order_id(orders: DataFrame, *columns: str | Column) -> DataFrame:
 
 def lines_with(shop: Tables, per_order: DataFrame) -> DataFrame:
     """``order_id, product_id, quantity`` of the lines of some orders, with their columns."""
-    lines = shop["order_product"].select("id", "order_id", "product_id", "quantity")
-    return lookup(lines, per_order, "order_id").drop("id")
+    return lookup(shop["order_product"], per_order, "order_id").drop("id")
+
+
+def lines_of_batch(shop: Tables, batch: DataFrame) -> DataFrame:
+    """Like :func:`lines_with` for a stored batch of recent orders, without reading older lines."""
+    recent = in_range_of(shop["order_product"], batch, "order_id")
+    return lookup(recent, batch, "order_id").drop("id")
 
 
 def lines_of_orders(shop: Tables, orders: DataFrame, *columns: str | Column) -> DataFrame:

@@ -11,10 +11,10 @@ from tillhouse.functions.checks import holds
 from tillhouse.functions.dates import day_of, in_month, month_label
 from tillhouse.functions.statuses import is_complete
 from tillhouse.model import Tables
-from tillhouse.operators.merging import add_up, rows_from
-from tillhouse.operators.skew import narrowed_to
+from tillhouse.operators.merging import add_up, rows_from, union_all
+from tillhouse.operators.pruning import concerning
 from tillhouse.plans.fulfilment.timeline import milestones
-from tillhouse.plans.relations import lines_with
+from tillhouse.plans.relations import lines_of_batch, lines_with
 from tillhouse.plans.sales.statistics import units_by_name
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.snapshots import Draft, open_draft, periods_of, read_published, read_snapshot
@@ -49,16 +49,17 @@ def product_report_as_of(shop: Tables, dates: Sequence[date]) -> DataFrame:
 
 def _moved_deliveries(load: DataFrame, draft: Draft) -> DataFrame:
     """The orders to which a load gives their first delivery ``day``, or an earlier one."""
-    days = (
-        load.where(is_complete("new_status"))
-        .groupBy("order_id")
-        .agg(F.min(day_of("changed_at")).alias("day"))
-    )
-    known = days.limit(0)
+    completions = load.where(is_complete("new_status"))
+    no_day = F.lit(None).cast("date").alias("day_before")
+    days = completions.select("order_id", day_of("changed_at").alias("day"), no_day)
     if DELIVERIES in draft:
-        known = narrowed_to(draft[DELIVERIES], days, "order_id")
-    before = known.groupBy("order_id").agg(F.min("day").alias("day_before"))
-    return days.join(before, "order_id", "left").where(~holds(F.col("day_before") <= F.col("day")))
+        known = concerning(draft[DELIVERIES], completions, "order_id")
+        days = union_all(days, known.select("order_id", F.col("day").alias("day_before")))
+    return (
+        days.groupBy("order_id")
+        .agg(F.min("day").alias("day"), F.min("day_before").alias("day_before"))
+        .where(F.col("day_before").isNull() | (F.col("day") < F.col("day_before")))
+    )
 
 
 def merge_load(draft: Draft, shop: Tables, load: DataFrame) -> None:
@@ -73,7 +74,7 @@ def merge_load(draft: Draft, shop: Tables, load: DataFrame) -> None:
     )
     bookings = moves.select("order_id", in_and_out).dropna()
     changes = (
-        lines_with(shop, bookings)
+        lines_of_batch(shop, bookings)
         .groupBy("product_id", "day", "order_id", "sign")
         .agg(F.sum(F.col("quantity") * F.col("sign")).alias("units"))
         .select("product_id", "day", "units", F.col("sign").cast("bigint").alias("order_count"))

@@ -10,7 +10,7 @@ from tillhouse.functions.checks import first_that_applies
 from tillhouse.functions.dates import day_of
 from tillhouse.model import Tables
 from tillhouse.operators.merging import union_all
-from tillhouse.plans.catalog.feeds import NAME_TAKEN, judge_alone
+from tillhouse.plans.catalog.feeds import NAME_TAKEN, judge_alone, read_lines
 from tillhouse.plans.fulfilment.events import judge_events
 from tillhouse.plans.orders.requests import judge_orders
 from tillhouse.plans.users.registry import deletes, judge_requests, registers, screen_requests
@@ -28,7 +28,8 @@ def outcome_of(message: Column) -> Column:
 def summarize_outcomes(shop: Tables) -> DataFrame:
     """Entries per day, kind and outcome. Each kind is judged alone against the stored tables."""
     accounts, users = screen_requests(shop["user_requests"]), shop["shop_users"]
-    uploads = judge_alone(shop["catalog_feeds"], shop["products"])
+    feeds = shop["catalog_feeds"]
+    uploads = judge_alone(feeds, read_lines(feeds), shop["products"])
     kinds = [
         (F.lit("upload"), uploads.withColumnRenamed("uploaded_at", "ts")),
         (F.lit("order"), judge_orders(shop["customer_requests"], shop["products"])),

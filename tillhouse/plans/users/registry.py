@@ -11,9 +11,9 @@ from tillhouse.functions.checks import first_that_applies, is_blank
 from tillhouse.functions.emails import is_email
 from tillhouse.model import COURIER, CUSTOMER
 from tillhouse.operators.merging import union_all
-from tillhouse.operators.ordering import greatest_ids, look_back, max_of, with_position
+from tillhouse.operators.ordering import look_back, max_of, with_position
 from tillhouse.operators.skew import flag_matches, lookup
-from tillhouse.sources.logs import unanswered
+from tillhouse.plans.bookkeeping import greatest_ids, unanswered
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
@@ -102,7 +102,8 @@ def apply_account_requests(draft: Draft, screened: DataFrame) -> DataFrame:
     joining, leaving = verdicts.where("accepted").agg(*map(F.count_if, (joins, deletes()))).first()
 
     # The note keeps the id of a deleted user from being given out again.
-    last_id = max(*greatest_ids(stored), draft.notes.get("last_user_id", float("-inf")))
+    (last_stored,) = greatest_ids(draft, "shop_users")
+    last_id = max(last_stored, draft.notes.get("last_user_id", last_stored))
     draft.notes["last_user_id"] = last_id + joining
     joined = with_position(verdicts.where(joins), ["seq"], "id", after=last_id)
     users = union_all(stored, joined.select(*stored.columns, "seq"))

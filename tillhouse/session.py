@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
 from threading import RLock
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,7 +18,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every streaming query compiles all generated code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # State per order is kept for good, so it must not live on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _changing_settings = RLock()
@@ -54,16 +63,20 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                     spark.conf.set(key, value)
 
 
-def side_by_side[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
-    """Run one Spark action per item at the same time, so that small ones share the cluster."""
-    items = list(items)
-    if len(items) <= 1:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that small ones share the cluster."""
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
         ]
         return [future.result() for future in running]
+
+
+def side_by_side[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
+    """Run the same action on each of a few items :func:`together`."""
+    return together(spark, *(partial(action, item) for item in items))

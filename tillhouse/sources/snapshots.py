@@ -13,6 +13,7 @@ has one writer at a time.
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -24,6 +25,8 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_path
 
 _PERIOD = "in_period"
+# This many appended folders are merged into one, and as many merged ones again, and so on.
+MERGE_EVERY = 16
 
 
 class Table(NamedTuple):
@@ -47,6 +50,7 @@ class Snapshot:
     tables: dict[str, Table] = field(default_factory=dict)
     files: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    _opened: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -59,7 +63,11 @@ class Snapshot:
     def _read(self, table: Table) -> DataFrame:
         if not table.folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*table.folders.values())
+        # Opening a table lists all of its files, which is worth doing only once.
+        paths = tuple(table.folders.values())
+        if paths not in self._opened:
+            self._opened[paths] = self.spark.read.schema(table.schema).parquet(*paths)
+        return self._opened[paths]
 
 
 class Draft(Snapshot):
@@ -88,10 +96,14 @@ class Draft(Snapshot):
         self.tables.update(self._store(frames))
 
     def append(self, **frames: DataFrame) -> dict[str, DataFrame]:
-        """Add rows to tables without touching their stored rows, and return the written rows."""
-        added = self._store(frames)
+        """Add rows to tables, and return the written rows.
+
+        Small appends are merged now and then, so a table's number of folders, and the number of
+        times that a row is copied, grow only with the logarithm of the number of appends.
+        """
+        added = self._store(frames, label="appended-0")
         for name, table in added.items():
-            earlier = self.tables[name].folders if name in self else {}
+            earlier = self._merge_appended(name) if name in self else {}
             self.tables[name] = Table(table.schema, earlier | table.folders)
         return {name: self._read(table) for name, table in added.items()}
 
@@ -116,25 +128,24 @@ class Draft(Snapshot):
         """The folder of each period of a table; empty before its first write."""
         return self.tables[name].folders if name in self else {}
 
+    def read_periods(self, name: str, periods: Collection[str]) -> DataFrame:
+        """The rows of some periods of a table. No other folder is even listed."""
+        schema, folders = self.tables[name]
+        return self._read(Table(schema, {key: at for key, at in folders.items() if key in periods}))
+
     def merge_periods(
         self,
         name: str,
         changes: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         period: Column,
-        touched: Collection[str] | None = None,
+        touched: Collection[str],
     ) -> None:
         """Replace the ``touched`` periods of a table by ``merge(their rows, changes)``.
 
-        By default these are the periods in which the changes lie. No other period is read or
-        written, so the cost follows the changes and not the table's history.
+        No other period is read or written, so the cost follows the changes and not the history.
         """
-        if touched is None:
-            touched = periods_of(changes, period)
-        folders = {key: at for key, at in self.periods(name).items() if key in touched}
-        stored = changes.limit(0)
-        if folders:
-            stored = self._read(Table(self.tables[name].schema, folders))
+        stored = self.read_periods(name, touched) if name in self else changes.limit(0)
         self.write_periods(name, merge(stored, changes), period, only=touched)
 
     def commit(self) -> Snapshot:
@@ -145,14 +156,25 @@ class Draft(Snapshot):
         pending.rename_to(_version_file(self.spark, self.folder, self.version))
         return Snapshot(self.spark, self.folder, self.version, self.tables, self.files, self.notes)
 
-    def _store(self, frames: dict[str, DataFrame]) -> dict[str, Table]:
+    def _store(self, frames: dict[str, DataFrame], label: str = "written") -> dict[str, Table]:
         def store(name: str) -> Table:
             path = self.new_path(name)
             frames[name].write.parquet(path)
-            return Table(_schema_of(frames[name]), {path.rpartition("/")[2]: path})
+            return Table(_schema_of(frames[name]), {f"{label}/{path.rpartition('/')[2]}": path})
 
         return dict(zip(frames, side_by_side(self.spark, store, frames)))
 
+    def _merge_appended(self, name: str) -> dict[str, str]:
+        """A table's folders, after merging each full set of appended ones into the next size."""
+        schema, folders = self.tables[name]
+        for size in count():
+            due = {key: at for key, at in folders.items() if key.startswith(f"appended-{size}/")}
+            if len(due) < MERGE_EVERY:
+                return folders
+            merged = self._store({name: self._read(Table(schema, due))}, f"appended-{size + 1}")
+            kept = {key: at for key, at in folders.items() if key not in due}
+            folders = kept | merged[name].folders
+
 
 def _schema_of(frame: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in frame.dtypes)

@@ -10,7 +10,8 @@ from tillhouse.functions.checks import holds
 from tillhouse.functions.dates import month_label, within
 from tillhouse.model import COMPLETE, CREATED, PENDING
 from tillhouse.operators.merging import add_up, union_all
-from tillhouse.operators.skew import narrowed_to
+from tillhouse.operators.pruning import concerning, in_range_of
+from tillhouse.plans.bookkeeping import first_deliveries
 from tillhouse.plans.fulfilment.timeline import first_change_to
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, periods_of
@@ -38,11 +39,6 @@ def track_orders(changes: DataFrame) -> DataFrame:
     )
 
 
-def new_changes(changes: DataFrame) -> DataFrame:
-    """Spark's state: the change ids seen, so that each passes once."""
-    return changes.dropDuplicates(["change_id"])
-
-
 def _replace_rows(
     draft: Draft, table: str, stale_keys: DataFrame, rows: DataFrame, period: Column
 ) -> None:
@@ -50,7 +46,8 @@ def _replace_rows(
     keys = stale_keys.columns
     affected = rows
     if table in draft:
-        affected = union_all(rows, draft[table].join(stale_keys, keys, "left_semi"))
+        recent = in_range_of(draft[table], stale_keys, keys[0])
+        affected = union_all(rows, recent.join(stale_keys, keys, "left_semi"))
 
     def merge(stored: DataFrame, inserted: DataFrame) -> DataFrame:
         return stored.join(stale_keys, keys, "left_anti").unionByName(inserted)
@@ -61,7 +58,7 @@ def _replace_rows(
 def update_backlog(draft: Draft, tracked: DataFrame) -> None:
     """List the changed orders that are created and not picked up, and strike the others."""
     changed = tracked.withColumnRenamed("order_id", "id")
-    emails = narrowed_to(draft["shop_orders"].select("id", "email"), changed, "id")
+    emails = concerning(draft["shop_orders"].select("id", "email"), changed, "id")
     waiting = materialize(
         changed.where(F.col("created_at").isNotNull() & F.col("moved_at").isNull())
         .join(emails, "id", "left")
@@ -88,8 +85,9 @@ def update_alerts(draft: Draft, tracked: DataFrame) -> None:
     draft.write(pickups_not_yet_due=at_risk.where(~due))
 
 
-def update_hourly_counts(draft: Draft, changes: DataFrame) -> None:
+def update_hourly_counts(draft: Draft, batch: DataFrame) -> None:
     """Add new changes to the counts of their hours, and copy the late ones to a side table."""
+    changes = first_deliveries(draft, "counted_changes", batch, "change_id")
     on_time = within(F.col("changed_at"), F.col("logged_at"), ON_TIME_WITHIN)
     counts = (
         changes.groupBy(F.window("changed_at", "1 hour"), "new_status")
@@ -104,7 +102,7 @@ def update_hourly_counts(draft: Draft, changes: DataFrame) -> None:
 
 DELIVERY_BACKLOG = StreamJob("status_changes", BACKLOG, update_backlog, track=track_orders)
 OVERDUE_PICKUPS = StreamJob("status_changes", ALERTS, update_alerts, track=track_orders)
-STATUS_WINDOWS = StreamJob("status_changes", HOURLY, update_hourly_counts, track=new_changes)
+STATUS_WINDOWS = StreamJob("status_changes", HOURLY, update_hourly_counts)
 
 
 def delivery_backlog_stream(

@@ -8,13 +8,13 @@ other jobs can read it and where a key with a third of all entries is still spre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import narrowed_to
+from tillhouse.operators.pruning import narrowed_to
+from tillhouse.plans.bookkeeping import unanswered
 from tillhouse.plans.catalog import importing
 from tillhouse.plans.fulfilment import events
 from tillhouse.plans.orders import intake
 from tillhouse.plans.orders.requests import order_entries
 from tillhouse.plans.users import registry
-from tillhouse.sources.logs import unanswered
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft
 from tillhouse.streaming.runner import StreamJob

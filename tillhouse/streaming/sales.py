@@ -13,9 +13,10 @@ from tillhouse.functions.money import payouts
 from tillhouse.functions.statuses import is_complete
 from tillhouse.model import COMPLETE, CREATED
 from tillhouse.operators.merging import add_up
-from tillhouse.operators.skew import narrowed_to
+from tillhouse.operators.pruning import concerning
+from tillhouse.plans.bookkeeping import record_new
 from tillhouse.plans.fulfilment.timeline import known_changes
-from tillhouse.plans.relations import lines_with
+from tillhouse.plans.relations import lines_of_batch
 from tillhouse.plans.sales.statistics import rank_categories, units_by_category_name, units_by_name
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft
@@ -32,13 +33,6 @@ def completions(changes: DataFrame) -> DataFrame:
     return changes.where(is_complete("new_status")).select("order_id", "change_id", "changed_at")
 
 
-def _record_new(draft: Draft, table: str, steps: DataFrame, keys: list[str]) -> DataFrame:
-    """Append to a table the steps, distinct in their keys, that it lacks, and return those."""
-    if table in draft:
-        steps = steps.join(narrowed_to(draft[table], steps, keys), keys, "left_anti")
-    return draft.append(**{table: steps})[table]
-
-
 def _added_to(draft: Draft, table: str, changes: DataFrame, key: str) -> DataFrame:
     if table not in draft:
         return changes
@@ -49,10 +43,10 @@ def update_product_report(draft: Draft, changes: DataFrame) -> None:
     """An order's units start waiting when it is first heard of, and are sold when it completes."""
     implied = F.array_compact(F.array(F.lit(CREATED), F.when(is_complete("new_status"), COMPLETE)))
     steps = changes.select("order_id", F.explode(implied).alias("status")).distinct()
-    new_steps = _record_new(draft, "counted_steps", steps, ["order_id", "status"])
+    new_steps = record_new(draft, "counted_steps", steps, "order_id", "status", batch=changes)
     ordered, sold = total("quantity", ~is_complete()), total("quantity", is_complete())
     units = (
-        lines_with(draft, new_steps)
+        lines_of_batch(draft, new_steps)
         .groupBy("product_id")
         .agg(sold.alias("sold"), (ordered - sold).alias("waiting"))
     )
@@ -63,8 +57,8 @@ def update_product_report(draft: Draft, changes: DataFrame) -> None:
 def update_category_report(draft: Draft, completed: DataFrame) -> None:
     """Add the units of newly completed orders to their categories, and rank them all again."""
     orders = completed.select("order_id").distinct()
-    lines = lines_with(draft, _record_new(draft, "counted_completions", orders, ["order_id"]))
-    sold = lines.groupBy("product_id").agg(total("quantity").alias("sold"))
+    new = record_new(draft, "counted_completions", orders, "order_id", batch=completed)
+    sold = lines_of_batch(draft, new).groupBy("product_id").agg(total("quantity").alias("sold"))
     units = _added_to(draft, CATEGORY_REPORT, units_by_category_name(sold, draft), "name")
     draft.write(live_category_statistics=rank_categories(units))
 
@@ -74,8 +68,8 @@ def settle_completions(draft: Draft, completed: DataFrame) -> None:
     firsts = completed.groupBy("order_id").agg(
         F.min_by("changed_at", "change_id").alias("settled_at")
     )
-    new = _record_new(draft, "handled_completions", firsts, ["order_id"])
-    amounts = narrowed_to(draft["escrows"].select("order_id", "amount"), new, "order_id")
+    new = record_new(draft, "handled_completions", firsts, "order_id", batch=completed)
+    amounts = concerning(draft["escrows"].select("order_id", "amount"), new, "order_id")
     new = materialize(new.join(amounts, "order_id", "left"))
     paid = new.where(F.col("amount").isNotNull()).withColumns(payouts(F.col("amount")))
     daily = paid.groupBy(day_of("settled_at").alias("day")).agg(

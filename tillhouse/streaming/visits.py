@@ -1,14 +1,16 @@
 """What customers are doing right now: their visits, and what they search for."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_label, month_label, within
+from tillhouse.functions.dates import day_label, within
 from tillhouse.model import ORDER, SEARCH
-from tillhouse.operators.merging import upsert
+from tillhouse.operators.merging import add_up
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.plans.bookkeeping import first_deliveries
 from tillhouse.plans.relations import customer
 from tillhouse.sources.snapshots import Draft, periods_of
 from tillhouse.streaming.runner import StreamJob
@@ -17,6 +19,7 @@ SESSION_GAP = timedelta(minutes=30)
 TREND_WINDOW, TREND_SLIDE, TREND_LENGTH = "24 hours", "6 hours", 10
 
 SESSIONS = "customer_sessions"
+TERM_COUNTS = "search_counts"
 TRENDS = "trending_searches"
 
 _COUNTS = ("requests", "searches", "order_requests")
@@ -53,11 +56,12 @@ def join_sessions(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def update_sessions(draft: Draft, requests: DataFrame) -> None:
+def update_sessions(draft: Draft, batch: DataFrame) -> None:
     """Merge new requests into the stored sessions, which are filed by the day on which they end.
 
     A session that ended more than the gap before the earliest new request can't change.
     """
+    requests = first_deliveries(draft, "session_requests", batch, "request_id")
     reach = F.explode(F.array("ts", F.col("ts") - F.lit(SESSION_GAP))).alias("reach")
     days = periods_of(requests.select(reach), day_label("reach"))
     days += [day for day in draft.periods(SESSIONS) if days and day > days[0]]
@@ -75,38 +79,33 @@ def searched_terms(requests: DataFrame) -> DataFrame:
     )
 
 
-def count_terms(searches: DataFrame) -> DataFrame:
-    """Spark's state: the searches seen, and their number per sliding window and term."""
-    return (
-        searches.dropDuplicates(["request_id"])
-        .groupBy(F.window("ts", TREND_WINDOW, TREND_SLIDE), "term")
-        .agg(F.count("*").alias("searches"))
-        .select(F.col("window.start").alias("window_start"), "term", "searches")
-    )
-
-
-def rank_terms(listed: DataFrame, counts: DataFrame) -> DataFrame:
-    """The new top lists. Counts only grow, so no term outside these two frames can enter one."""
-    contenders = upsert(listed.select(*counts.columns), counts, ["window_start", "term"])
-    top = top_per_group(contenders, ["window_start"], [F.desc("searches"), "term"], TREND_LENGTH)
+def rank_terms(counts: DataFrame) -> DataFrame:
+    """The top list of each window: most searches first, then by term."""
+    top = top_per_group(counts, ["window_start"], [F.desc("searches"), "term"], TREND_LENGTH)
     return top.select("window_start", "position", "term", "searches")
 
 
-def update_trends(draft: Draft, counts: DataFrame) -> None:
-    """Publish the top lists of the windows whose counts changed."""
-    draft.merge_periods(TRENDS, counts, rank_terms, month_label("window_start"))
+def update_trends(draft: Draft, batch: DataFrame) -> None:
+    """Add new searches to the counts of their windows, and publish those windows' lists anew."""
+    in_windows = (
+        first_deliveries(draft, "counted_searches", batch, "request_id")
+        .select(F.window("ts", TREND_WINDOW, TREND_SLIDE), "term")
+        .select(F.col("window.start").alias("window_start"), "term", F.lit(1).alias("searches"))
+    )
+    day = day_label("window_start")
+    days = periods_of(in_windows, day)
+    merge = partial(add_up, keys=["window_start", "term"])
+    draft.merge_periods(TERM_COUNTS, in_windows, merge, day, days)
+    draft.write_periods(TRENDS, rank_terms(draft.read_periods(TERM_COUNTS, days)), day, days)
 
 
 CUSTOMER_SESSIONS = StreamJob(
     "customer_requests",
     SESSIONS,
     update_sessions,
-    select=lambda requests: requests.select("request_id", customer(), "ts", "route"),
-    track=lambda requests: requests.dropDuplicates(["request_id"]),
-)
-TRENDING_SEARCHES = StreamJob(
-    "customer_requests", TRENDS, update_trends, select=searched_terms, track=count_terms
+    lambda requests: requests.select("request_id", customer(), "ts", "route"),
 )
+TRENDING_SEARCHES = StreamJob("customer_requests", TRENDS, update_trends, searched_terms)
 
 
 def customer_sessions_stream(
