@@ -18,9 +18,16 @@ PRODUCT_NAMES = [
     *('The "Big" One', "tab\there", "Crème", "🌿 Rake", "＋ Rake", "竹製 Hose", "a|b", "x" * 46),
     *(f"Item {number}" for number in range(22)),
 ]
-CATEGORY_NAMES = ["Garden", "garden", "Garden", "Kitchen", "Kitchen ", "", "new_in", "🎁", "＋", "y" * 26]
-TERMS = [None, None, "", "%", "_", "lamp", " LAMP ", "o_k%e", "50\\%", "a\\\\b", "oak\\", "🌿", "em 1"]
-PRICES = ["1.50", " 2 ", ".5", "5.", "+1e2", "0.005", "3\r"] * 5 + ["0", "-1", "nan", "1e16", "0.004"]
+CATEGORY_NAMES = [
+    *("Garden", "garden", "Garden", "Kitchen", "Kitchen "),
+    *("", "new_in", "🎁", "＋", "y" * 26),
+]
+TERMS = [
+    *(None, None, "", "%", "_", "lamp", " LAMP "),
+    *("o_k%e", "50\\%", "a\\\\b", "oak\\", "🌿", "em 1"),
+]
+GOOD_PRICES = ["1.50", " 2 ", ".5", "5.", "+1e2", "0.005", "3\r"]
+PRICES = GOOD_PRICES * 5 + ["0", "-1", "nan", "1e16", "0.004"]
 ZERO_ACCOUNT = "0x" + "0" * 40
 FIRST_ORDER = 5_000_000_000
 
@@ -99,7 +106,8 @@ def _stored_tables(random: Random) -> dict[str, list[tuple]]:
 
 def _feed(random: Random) -> str | None:
     def line() -> str:
-        names = random.choices([*CATEGORY_NAMES, "Fresh", "FRESH", "n%", "Other"], k=random.randint(1, 3))
+        offered = [*CATEGORY_NAMES, "Fresh", "FRESH", "n%", "Other"]
+        names = random.choices(offered, k=random.randint(1, 3))
         name = random.choice([f"New {random.randrange(60)}"] * 8 + ["nEW 1", "New 1", "lamp"])
         return f"{'|'.join(names)},{name},{random.choice(PRICES)}"
 
@@ -111,12 +119,13 @@ def _body(random: Random) -> str | None:
     def item() -> object:
         good = {"id": _product_id(random), "quantity": random.randint(1, 100)}
         wrong = random.choice(["1", 1.5, True, None, 0, -1, 2**63, [1]])
-        faults = [{"id": 1}, {"quantity": 1}, None, {**good, "id": wrong}, {**good, "quantity": wrong}]
+        faults = [{"id": 1}, {"quantity": 1}, None, *({**good, key: wrong} for key in good)]
         return good if random.random() < 0.85 else random.choice(faults)
 
     account = _account(random.randrange(5))
     address = random.choice([account] * 6 + [account.upper(), account[2:], "", None, account + " "])
-    text = json.dumps({"requests": [item() for _ in range(random.randrange(4))], "address": address})
+    items = [item() for _ in range(random.randrange(4))]
+    text = json.dumps({"requests": items, "address": address})
     return random.choice([text] * 9 + [None, text[:-1], text + " x", "[]", "{}", "{}", "{}"])
 
 
@@ -139,7 +148,8 @@ def _account_request(random: Random, seq: int) -> tuple:
 
 def _request(random: Random, request_id: int) -> tuple:
     route = random.choice(["order", "order", "search", "search", "status", "other"])
-    terms = {"name": random.choice(TERMS), "category": random.choice([None, None, "", "GARDEN", "_ "])}
+    categories = [None, None, "", "GARDEN", "_ "]
+    terms = {"name": random.choice(TERMS), "category": random.choice(categories)}
     args = random.choice([terms] * 9 + [None])
     return (request_id, _moment(random, 3), random.choice(EMAILS), route, _body(random), args)
 
@@ -148,14 +158,16 @@ def _requests_with_resubmissions(random: Random) -> list[tuple]:
     requests = [_request(random, number * 2) for number in range(450)]
     for request_id in range(900, 1000):
         _, ts, *content = random.choice(requests[-30:])
-        requests.append((request_id, ts + timedelta(seconds=random.choice([0, 40, 60, 61])), *content))
+        pause = timedelta(seconds=random.choice([0, 40, 60, 61]))
+        requests.append((request_id, ts + pause, *content))
     return requests
 
 
 def _change(random: Random, change_id: int) -> tuple:
     changed = _moment(random, random.choice([4, 4, 30]))
     delay = timedelta(minutes=random.choice([0, 1, 60, 61, 60 * 24 * 25]))
-    return (change_id, _order_id(random), random.choice(["CREATED", *STATUSES]), changed, changed + delay)
+    order, status = _order_id(random), random.choice(["CREATED", *STATUSES])
+    return (change_id, order, status, changed, changed + delay)
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:

@@ -75,9 +75,10 @@ def test_communities_recover_planted_groups_despite_a_best_seller(spark, tmp_pat
     baskets = [random.sample(random.choice(groups), 4) for _ in range(600)]
     baskets = [basket + [1] if at % 3 == 0 else basket for at, basket in enumerate(baskets)]
     loner, missing = 7, 8
+    everything = [product for group in groups for product in group]
     source = export(
         tmp_path,
-        order_product=lines_of([*baskets, [loner, missing], [p for group in groups for p in group]]),
+        order_product=lines_of([*baskets, [loner, missing], everything]),
         products=[(at, f"Product {at}", Decimal(1)) for at in range(500) if at != missing],
         category_product=[(at, at, 9) for at in groups[0][:10]],
     )

@@ -112,7 +112,7 @@ def test_terms_match_the_same_names_as_trying_every_one(skewed):
     terms = {text(5) for _ in range(400)} | {name[1:9] for name in names}
     found = match_terms(
         frame(skewed, [(term,) for term in terms], "term string"),
-        frame(skewed, [(at, name.upper()) for at, name in enumerate(names)], "id long, name string"),
+        frame(skewed, list(enumerate(map(str.upper, names))), "id long, name string"),
     )
     expected = [(t, at) for t in terms for at, name in enumerate(names) if fits(f"%{t}%", name)]
     assert_rows(found, expected)

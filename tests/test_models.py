@@ -142,7 +142,8 @@ def test_segments_are_tight(spark, source, tmp_path):
     job, saved = JOBS["customer_segments"], str(tmp_path / "model")
     result = job(spark, source, saved)
     found = result.toPandas()
-    measures = [found.recency_days, np.log1p(found.order_count), np.log1p(found.spend.astype(float))]
+    spend = found.spend.astype(float)
+    measures = [found.recency_days, np.log1p(found.order_count), np.log1p(spend)]
     points = np.column_stack(measures)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(5)])

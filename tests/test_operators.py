@@ -128,10 +128,10 @@ def test_exact_quantiles(skewed):
     groups = defaultdict(list)
     for key, at, _ in rows:
         groups[key or ""].append(at)
-    expected = [
-        (key, len(ids), sum(ids) / len(ids), *(ids[ceil(q * len(ids)) - 1] for q in shares.values()))
-        for key, ids in groups.items()
-    ]
+    expected = []
+    for key, ids in groups.items():
+        quantiles = (ids[ceil(share * len(ids)) - 1] for share in shares.values())
+        expected.append((key, len(ids), sum(ids) / len(ids), *quantiles))
     keyed = frame(skewed, rows, ROWS).fillna("")
     assert_rows(exact_quantiles(keyed, ["key"], "id", shares), expected)
 
@@ -184,7 +184,8 @@ def edit_distance(a: str, b: str) -> int:
 def with_typos(random: Random, text: str) -> str:
     for _ in range(random.randint(0, 3)):
         place = random.randint(0, len(text))
-        text = text[:place] + random.choice(["", "a", "B", "🌿"]) + text[place + random.randint(0, 1) :]
+        inserted, removed = random.choice(["", "a", "B", "🌿"]), random.randint(0, 1)
+        text = text[:place] + inserted + text[place + removed :]
     return text
 
 
@@ -194,7 +195,8 @@ def test_near_duplicates_equal_comparing_all_pairs(skewed, crowded):
     stems = ["".join(random.choices("abcdé 🌿", k=length)) for length in (*range(14), 30, 47)]
     names = [with_typos(random, stem) for stem in stems for _ in range(14)]
     if crowded:
-        names += ["one template for all " + "".join(random.choices("abcdef", k=5)) for _ in range(90)]
+        endings = ("".join(random.choices("abcdef", k=5)) for _ in range(90))
+        names += [f"one template for all {ending}" for ending in endings]
     expected = [
         (a, b, name_a, name_b, distance)
         for (a, name_a), (b, name_b) in combinations(enumerate(names), 2)

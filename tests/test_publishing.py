@@ -124,8 +124,9 @@ def test_cleaning_clean_links_changes_nothing(spark, awkward, tmp_path):
     JOBS["category_link_cleanup"](spark, once, twice)
     assert read_snapshot(spark, twice)["removed_links"].isEmpty()
     assert contents(spark, twice) == contents(spark, once)
-    sold = [JOBS["category_statistics"](spark, at).agg(F.sum("sold")).first() for at in (awkward, once)]
-    assert sold[0][0] - sold[1][0] == excess[0] > 0
+    reports = (JOBS["category_statistics"](spark, source) for source in (awkward, once))
+    before, after = (report.agg(F.sum("sold")).first()[0] for report in reports)
+    assert before - after == excess[0] > 0
 
 
 def test_every_integrity_rule_gets_a_count(spark, awkward, tmp_path):

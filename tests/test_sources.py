@@ -100,7 +100,8 @@ def test_a_folder_of_files_gives_one_feed_each(spark, tmp_path):
 
 def test_a_table_with_the_wrong_shape_is_refused(spark):
     wrong = frame(spark, [("1", Decimal(1), 1)], "id string, price decimal(9,2), extra int")
-    with pytest.raises(SchemaMismatch, match="unexpected column extra.*id is string.*missing column"):
+    problems = "unexpected column extra.*id is string.*missing column"
+    with pytest.raises(SchemaMismatch, match=problems):
         conform("products", wrong)
 
 
@@ -122,12 +123,13 @@ def database(spark, tmp_path_factory) -> Database:
     log = tmp_path_factory.mktemp("derby") / "derby.log"
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     url = "jdbc:derby:memory:shop"
+    order = "(7, 'COMPLETE', 179.0, '2025-03-09 02:30:00', 'a@b.example', '')"
     tables = {
         "products (id INT, name VARCHAR(45), price REAL)": "(1, 'Crème 🌿', 27.34), (2, '', 0.07)",
         "categories (id INT, name VARCHAR(25))": None,
         "category_product (id INT, product INT, category INT)": "(1, 2, 3)",
         "orders (id BIGINT, status VARCHAR(15), price DOUBLE, time TIMESTAMP, email VARCHAR(256),"
-        " contract VARCHAR(256))": "(7, 'COMPLETE', 179.0, '2025-03-09 02:30:00', 'a@b.example', '')",
+        " contract VARCHAR(256))": order,
         "order_product (id BIGINT, quantity INT, productId INT, orderId INT)": ", ".join(
             f"({at}, 2, 1, 7)" for at in SPARSE_IDS
         ),
@@ -151,6 +153,7 @@ def test_sparse_ids_are_read_in_even_ranges(spark, database):
 def test_reports_run_on_a_copy_of_the_database(skewed, database, tmp_path):
     totals = JOBS["database_snapshot"](skewed, target=str(tmp_path), database=database)
     count = len(SPARSE_IDS)
+    key_sum = sum(SPARSE_IDS) + 8 * count
     assert_rows(
         totals,
         [
@@ -158,7 +161,7 @@ def test_reports_run_on_a_copy_of_the_database(skewed, database, tmp_path):
             ("categories", 0, None, None, 0, 0, 0, None),
             ("category_product", 1, 1, 1, 6, 0, 0, None),
             ("shop_orders", 1, 7, 7, 7, 179, 19, datetime(2025, 3, 9, 2, 30)),
-            ("order_product", count, -(2**62), 2**62, sum(SPARSE_IDS) + 8 * count, 2 * count, 0, None),
+            ("order_product", count, -(2**62), 2**62, key_sum, 2 * count, 0, None),
         ],
     )
     assert_rows(JOBS["product_statistics"](skewed, str(tmp_path)), [("Crème 🌿", 2 * count, 0)])

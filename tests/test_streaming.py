@@ -64,7 +64,8 @@ def deliveries(name: str) -> list[list[tuple]]:
     rows = awkward_tables()[LIVE_JOBS[name].log]
     rows.sort(key=lambda row: row[0] if name in IN_SEQUENCE else random.random())
     first, second = len(rows) // 4, 2 * len(rows) // 3
-    return [rows[:first], rows[first:second] + rows[:9], rows[second:] + rows[first - 9 : first + 9]]
+    around_the_cut = rows[first - 9 : first + 9]
+    return [rows[:first], rows[first:second] + rows[:9], rows[second:] + around_the_cut]
 
 
 @pytest.fixture(scope="module")

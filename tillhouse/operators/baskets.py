@@ -143,7 +143,8 @@ class Baskets:
                 F.col("kind").alias("other_kind"), F.col("item").alias("partner")
             )
             overlaps = self.overlaps.withColumnRenamed("in_bulk", "together").where(enough)
-            best = top_per_group(lookup(overlaps, leaders, "other_kind"), ["kind"], order, count + 1)
+            offers = lookup(overlaps, leaders, "other_kind")
+            best = top_per_group(offers, ["kind"], order, count + 1)
             in_bulk = lookup(self.kinds, best, "kind").where(F.col("item") != F.col("partner"))
             candidates = (
                 union_all(candidates, in_bulk)

@@ -65,10 +65,12 @@ def _renamed(
 
 def _move(ties: DataFrame, nodes: DataFrame, total: int, turn: int) -> DataFrame:
     """Let the nodes whose turn it is join the community that suits them best."""
+    may_move = F.pmod(F.xxhash64("node") % _MOVES_PER_LEVEL + turn, F.lit(_MOVES_PER_LEVEL)) != 0
     choices = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("choice"))
+    outward = ties.where(may_move & (F.col("node") != F.col("neighbour")))
     staying = nodes.select("node", F.col("community").alias("choice"), F.lit(0).alias("weight"))
     pulls = (
-        union_all(lookup(ties.where(F.col("node") != F.col("neighbour")), choices, "neighbour"), staying)
+        union_all(lookup(outward, choices, "neighbour", probe=ties), staying)
         .groupBy("node", "choice")
         .agg(F.sum("weight").alias("pull"))
     )
@@ -77,8 +79,5 @@ def _move(ties: DataFrame, nodes: DataFrame, total: int, turn: int) -> DataFrame
 
     stays, degree = F.col("choice") == F.col("community"), F.col("degree")
     by_chance = degree / total * (F.col("volume") - F.when(stays, degree).otherwise(0))
-    may_move = F.pmod(F.xxhash64("node") % _MOVES_PER_LEVEL + turn, F.lit(_MOVES_PER_LEVEL)) != 0
     best = F.max(F.struct(F.col("pull") - by_chance, stays, "choice"))["choice"]
-    return materialize(
-        options.where(stays | may_move).groupBy("node", "degree").agg(best.alias("community"))
-    )
+    return materialize(options.groupBy("node", "degree").agg(best.alias("community")))

@@ -147,17 +147,22 @@ def _fold_earlier_rows(
 
 
 def _with_slice(frame: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Find each row's slice by binary search in its group's cuts; 0 in groups that aren't cut."""
+    """Find each row's slice by binary search in its group's cuts; 0 in groups that aren't cut.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(CUTS, passed + stride - 1) <= F.struct(*order)
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    # One fold, since Spark would inline a column per stride into an exponentially large plan.
-    strides = [1 << bit for bit in reversed(range(hot.most_cuts.bit_length()))]
-    is_cut = F.col(CUTS).isNotNull()
-    found = F.when(is_cut, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
-    return hot.attach(frame).withColumns({_IS_CUT: is_cut, _SLICE: found}).drop(CUTS)
+    The search is unrolled, which keeps it in generated code, where no row copies the cuts.
+    """
+    passed = F.col("_passed")
+    searched = hot.with_cuts(frame).withColumn("_passed", F.lit(0))
+    for bit in reversed(range(hot.most_cuts.bit_length())):
+        further = passed + (1 << bit)
+        reached = F.get(CUTS, further - 1) <= F.struct(*order)
+        searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    # Spark expands a join key into the expression behind it, which here triples with every step.
+    # It stops at a generator.
+    found = F.explode(F.array(passed)).alias(_SLICE)
+    return searched.withColumn(_IS_CUT, F.col(CUTS).isNotNull()).select(
+        *frame.columns, _IS_CUT, found
+    )
 
 
 def _with_earlier_slices(

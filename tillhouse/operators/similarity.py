@@ -92,10 +92,11 @@ def _short_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     opening = F.array(F.get("items", F.col("first")), F.get("items", F.col("second")))
     key = F.xxhash64("opening", F.least(size, other_size), F.greatest(size, other_size))
+    most_shared = F.least(size - F.col("second") + 1, other_size)
     entries = materialize(
         pairs_within(short, "places")
         .withColumn("other_size", F.explode(F.sequence(F.lit(2), F.lit(_SHORT))))
-        .where(_suffices(F.least(size - F.col("second") + 1, other_size), size, other_size, threshold))
+        .where(_suffices(most_shared, size, other_size, threshold))
         .withColumn("opening", opening)
         .select(key.alias("key"), "opening", "basket", "content", "size", "other_size", "items")
     )
@@ -119,8 +120,9 @@ def _long_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     ).select("item", "basket", "content", "size", (size - F.col("place")).alias("left"))
     starts = materialize(placed.where(_suffices(F.col("left"), size, F.col("left"), threshold)))
     possible = _suffices(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b"), threshold)
+    long_starts = starts.where(size > _SHORT)
     candidates = materialize(
-        tiled_join(_side(starts, "a", "item"), _side(starts.where(size > _SHORT), "b", "item"), "item")
+        tiled_join(_side(starts, "a", "item"), _side(long_starts, "b", "item"), "item")
         .where(_in_order() & possible)
         .drop("item", "left_a", "left_b")
         .distinct()

@@ -3,7 +3,7 @@
 A probe only decides how rows are spread over tasks. Results never depend on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -36,10 +36,19 @@ class HotKeys(NamedTuple):
     cuts: DataFrame
     most_cuts: int
 
-    def attach(self, frame: DataFrame) -> DataFrame:
+    def with_cuts(self, frame: DataFrame) -> DataFrame:
         """Add the column :data:`CUTS`, which is null for rows of ordinary keys."""
+        return self._attach(frame, F.col(CUTS))
+
+    def with_salt(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        """Add a salt that is made from the key's number of slices, which is 1 for ordinary keys."""
+        sliced = self._attach(frame, F.size(CUTS).alias("_slices"))
+        return sliced.withColumn(_SALT, salt(F.coalesce("_slices", F.lit(1)))).drop("_slices")
+
+    def _attach(self, frame: DataFrame, column: Column) -> DataFrame:
+        per_key = F.broadcast(self.cuts.select(_KEY_HASH, column))
         hashed = frame.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
-        return hashed.join(F.broadcast(self.cuts), _KEY_HASH, "left").drop(_KEY_HASH)
+        return hashed.join(per_key, _KEY_HASH, "left").drop(_KEY_HASH)
 
 
 def find_hot_keys(
@@ -103,11 +112,10 @@ def lookup(
         relevant = details if how == "inner" else narrowed_to(details, facts, keys)
         return facts.join(relevant, keys, how)
 
-    slices = F.coalesce(F.array_size(CUTS), F.lit(1))
     # The salt comes from the row itself, so a task that runs again sends it the same way.
-    salted = hot.attach(facts).withColumn(_SALT, F.pmod(F.hash(*facts.columns), slices))
-    repeated = hot.attach(details).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop(CUTS).join(repeated.drop(CUTS), [*keys, _SALT], how).drop(_SALT)
+    salted = hot.with_salt(facts, lambda slices: F.pmod(F.hash(*facts.columns), slices))
+    repeated = hot.with_salt(details, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def flag_matches(

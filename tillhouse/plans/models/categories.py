@@ -78,5 +78,7 @@ def category_suggestion(
     products, labels = products_of(shop, "name", "price"), _training_labels(shop)
     labelled = labels.select("product_id").distinct()
     training = products.join(labelled, "product_id", "left_semi")
-    saved = saved_model(spark, model, target, lambda draft: train_suggester(draft, training, labels))
+    saved = saved_model(
+        spark, model, target, lambda draft: train_suggester(draft, training, labels)
+    )
     return suggest_categories(saved, products.join(labelled, "product_id", "left_anti"))

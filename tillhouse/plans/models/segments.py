@@ -81,5 +81,7 @@ def customer_segments(
     With ``model``, the target of an earlier run, its scaling and centres are used as they are.
     """
     profiles = customer_profiles(read_snapshot(spark, source)["shop_orders"])
-    saved = saved_model(spark, model, target, lambda draft: train_segments(draft, profiles, segments))
+    saved = saved_model(
+        spark, model, target, lambda draft: train_segments(draft, profiles, segments)
+    )
     return assign_segments(saved, profiles)

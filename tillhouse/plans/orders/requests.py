@@ -16,6 +16,7 @@ from tillhouse.functions.dates import within
 from tillhouse.functions.money import line_amount
 from tillhouse.model import ORDER, PRICE
 from tillhouse.operators.ordering import look_back, max_of, sum_of
+from tillhouse.operators.pruning import narrowed_to
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import customer, distinct_entries
 from tillhouse.session import using_settings
@@ -134,7 +135,8 @@ def rejected_requests(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rejected order requests with their body, each with its first error."""
     errors = verdicts.where(~F.col("accepted")).select("request_id", "message")
     entries = order_entries(requests).select("request_id", "ts", "email", "body")
-    return lookup(entries, errors, "request_id").distinct()
+    once = narrowed_to(entries, errors, "request_id").dropDuplicates(["request_id"])
+    return once.join(errors, "request_id")
 
 
 def find_resubmissions(requests: DataFrame, gap: timedelta = RESUBMISSION_GAP) -> DataFrame:

@@ -86,8 +86,8 @@ def estimate_heavy_products(shop: Tables) -> DataFrame:
     """The products on at least about 0.5% of a month's order lines, from one summary per month."""
     lines = lines_of_orders(shop, shop["shop_orders"], month_of("created_at").alias("month"))
     # No more products than this can each hold the share.
-    possible = F.lit(int(2 / HEAVY_SHARE))
-    leaders = F.call_function("approx_top_k", F.col("product_id"), possible, F.lit(TRACKED_PRODUCTS))
+    possible = int(2 / HEAVY_SHARE)
+    leaders = F.expr(f"approx_top_k(product_id, {possible}, {TRACKED_PRODUCTS})")
     return (
         lines.groupBy("month")
         .agg(leaders.alias("leaders"), F.count("*").alias("month_lines"))

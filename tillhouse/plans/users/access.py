@@ -49,10 +49,7 @@ def find_ownerless_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
             money_total("price", is_open()).alias("open_value"),
             F.max("created_at").alias("last_order_at"),
         )
-        # Spark would move an anti-join ahead of the grouping, where one e-mail can swamp a task.
-        .join(users.groupBy(customer()).count(), "email", "left")
-        .where(F.col("count").isNull())
-        .drop("count")
+        .join(users.select(customer()).distinct(), "email", "left_anti")
     )
 
 

@@ -88,7 +88,7 @@ def score_callers(profiles: DataFrame) -> DataFrame:
         name: _surprise(F.col(name), F.col(f"{name}_occasions") * (rates[name] or 0) * _TOLERANCE)
         for name in SIGNALS
     }
-    ranked = (F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in surprises.items())
+    ranked = (F.struct(surprises[name].alias("by"), F.lit(name).alias("name")) for name in SIGNALS)
     return profiles.select(
         "email",
         "requests",
