@@ -6,6 +6,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.awkward_shop import awkward_tables
 from tests.support import (
@@ -21,11 +22,10 @@ from tests.support import (
 from tillhouse import read_snapshot
 from tillhouse.definitions import sql_definitions
 from tillhouse.jobs import JOBS
-from tillhouse.model import SCHEMAS
+from tillhouse.model import SCHEMAS, STORED_TABLES
 from tillhouse.plans.store import refresh
 
 DEFINITIONS = sql_definitions()
-STORED = ("products", "categories", "category_product", "shop_orders", "order_product", "escrows")
 
 
 def contents(spark, folder) -> dict[str, list[tuple]]:
@@ -57,7 +57,7 @@ def test_refresh_equals_its_three_jobs_in_a_row(spark, awkward, refreshed, tmp_p
 
 def test_refresh_keeps_ids_unique_and_quarantines_what_it_rejects(spark, refreshed):
     store = read_snapshot(spark, str(refreshed[0]))
-    for name in STORED:
+    for name in STORED_TABLES:
         ids = [row[0] for row in rows_of(store[name])]
         assert len(ids) == len(set(ids))
     for kind, key in (("feed", "feed_id"), ("request", "request_id"), ("event", "seq")):
@@ -88,6 +88,41 @@ def test_logs_that_were_applied_change_nothing_the_second_time(spark, awkward, r
     assert contents(spark, tmp_path) == contents(spark, refreshed[0])
 
 
+def changes_between(before: dict[str, list[tuple]], after: dict[str, list[tuple]]) -> list[tuple]:
+    changes = []
+    for table in STORED_TABLES:
+        names = StructType.fromDDL(SCHEMAS[table]).names
+        old, new = ({row[0]: row for row in state[table]} for state in (before, after))
+        changes += [(table, key, "added", []) for key in new.keys() - old.keys()]
+        changes += [(table, key, "removed", []) for key in old.keys() - new.keys()]
+        for key in old.keys() & new.keys():
+            if differing := [name for name, a, b in zip(names, old[key], new[key]) if a != b]:
+                changes.append((table, key, "changed", differing))
+    return changes
+
+
+def test_store_changes_equal_comparing_all_rows(spark, awkward, refreshed):
+    before, after = contents(spark, awkward), contents(spark, refreshed[0])
+    coming = changes_between(before, after)
+    assert {change[2] for change in coming} == {"added", "changed"}
+    assert_rows(JOBS["store_changes"](spark, awkward), coming)
+    backwards = JOBS["store_changes"](spark, str(refreshed[0]), later=awkward)
+    assert_rows(backwards, changes_between(after, before))
+
+
+def test_anonymizing_keeps_the_figures_and_is_done_once(spark, awkward, tmp_path):
+    renamed = dict(rows_of(JOBS["order_anonymization"](spark, awkward, str(tmp_path))))
+    expected = [
+        (order_id, *middle, renamed.get(order_id, email), contract)
+        for order_id, *middle, email, contract in awkward_tables()["shop_orders"]
+    ]
+    assert renamed
+    assert_rows(read_snapshot(spark, str(tmp_path))["shop_orders"], expected)
+    sales = JOBS["daily_sales"](spark, str(tmp_path))
+    assert_matches_sql(sales, DEFINITIONS["daily_sales"], awkward)
+    assert JOBS["order_anonymization"](spark, str(tmp_path)).isEmpty()
+
+
 def test_intake_appends_lines_and_an_open_escrow_per_order(spark, awkward, tmp_path):
     orders = JOBS["order_intake"](spark, awkward, str(tmp_path)).orderBy("order_id").collect()
     before, after = read_snapshot(spark, awkward), read_snapshot(spark, str(tmp_path))

@@ -11,6 +11,7 @@ import pytest
 from tests.support import START, assert_rows, export, frame, local_path, rows_of
 from tillhouse import read_snapshot
 from tillhouse.jobs import JOBS
+from tillhouse.plans.catalog.corrections import suggest_terms
 from tillhouse.plans.catalog.search import Search, find_categories, find_products
 from tillhouse.plans.fulfilment.events import judge_events
 from tillhouse.plans.orders.requests import judge_orders
@@ -110,6 +111,22 @@ def test_search(spark, store, search, products, categories):
     assert_rows(find_categories(shop, search).select("name"), names)
 
 
+def test_fruitless_searches_get_the_nearest_word(spark):
+    names = ["Oak Lamp", "Tin LAMP lamp", "Ramp", "Crème Pot"]
+    expected = [
+        ("xamp", 1, "lamp", 1, 2),
+        (" ramp ", 1, "ramp", 0, 1),
+        ("creme", 1, "crème", 1, 1),
+        ("crmèe", 1, "crème", 2, 1),
+        ("bicycle", 1, None, None, None),
+        ("lamp" * 2_000, 1, None, None, None),
+    ]
+    terms = [None, "", "l_mp", *(row[0].upper() for row in expected)]
+    searches = [(at, START, EMAIL, "search", None, {"name": term}) for at, term in enumerate(terms)]
+    products = frame(spark, list(enumerate(names)), "id long, name string")
+    assert_rows(suggest_terms(frame(spark, searches * 2, "customer_requests"), products), expected)
+
+
 def test_faulty_orders_get_their_first_error(spark, store):
     good, no_list = {"id": 1, "quantity": 1}, "Field requests is missing."
     not_positive_integers = ["x", "1", 1.0, True, None, 0, -1, 2**63, [1]]

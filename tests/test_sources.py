@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, export, frame, local_path, rows_of
 from tillhouse.jobs import JOBS
+from tillhouse.plans.bookkeeping import greatest_ids
 from tillhouse.plans.store.copying import SchemaMismatch, conform
+from tillhouse.sources import snapshots
 from tillhouse.sources.database import Database
 from tillhouse.sources.documents import read_list_document, write_list_document
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
@@ -52,6 +54,24 @@ def test_rows_outside_the_rewritten_periods_are_refused(spark, tmp_path):
         draft.write_periods("numbers", spark.range(2), F.col("id").cast("string"), only=["0"])
 
 
+def test_many_appends_leave_few_folders_and_earlier_versions_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MERGE_EVERY", 2)
+    for number in range(9):
+        draft = open_draft(spark, str(tmp_path))
+        assert_rows(draft.append(numbers=spark.range(number, number + 1))["numbers"], [(number,)])
+        latest = draft.commit()
+    assert len(latest.tables["numbers"].folders) == 2
+    assert_rows(latest["numbers"], [(number,) for number in range(9)])
+    assert read_published(spark, str(tmp_path), version=4)["numbers"].count() == 4
+
+
+def test_greatest_ids_follow_a_table_that_grows_or_shrinks(spark, tmp_path):
+    draft = open_draft(spark, str(tmp_path))
+    for ids, greatest in (((0, 10), 9), ((0, 20), 19), ((-5, -2), -3), ((0, 0), 0)):
+        draft.write(numbers=spark.range(*ids))
+        assert greatest_ids(draft, "numbers") == [greatest]
+
+
 def test_a_scratch_scope_frees_only_its_own_tables(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
@@ -98,6 +118,23 @@ def test_a_folder_of_files_gives_one_feed_each(spark, tmp_path):
     assert read_published(spark, target)["faulty_feed_lines"].count() == 2
 
 
+def test_a_folder_of_files_loads_in_name_order_and_only_once(spark, tmp_path):
+    files = {"1.csv": "Home,Vase,3", "2.csv": "Home,Bowl,1\nHome,VASE,2", "3.csv": "HOME,Bowl,4"}
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_text(content)
+    source, store = export(tmp_path / "source"), str(tmp_path / "store")
+    alone = JOBS["catalog_validation"](spark, source, feed_folder=str(folder))
+    assert alone.where("accepted").count() == 3
+
+    JOBS["catalog_import"](spark, source, store, feed_folder=str(folder))
+    rejected = read_snapshot(spark, store)["rejected_files"].select("file_name", "message")
+    assert_rows(rejected, [("2.csv", "Product VASE already exists.")])
+    again = JOBS["catalog_import"](spark, store, store, feed_folder=str(folder))
+    assert_rows(again.select("id", "name", "price"), [(1, "Vase", 3), (2, "Bowl", 4)])
+
+
 def test_a_table_with_the_wrong_shape_is_refused(spark):
     wrong = frame(spark, [("1", Decimal(1), 1)], "id string, price decimal(9,2), extra int")
     problems = "unexpected column extra.*id is string.*missing column"

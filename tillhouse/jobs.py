@@ -1,14 +1,14 @@
 """The jobs that the command line offers, by name."""
 
 from tillhouse.plans.baskets import affinity, network
-from tillhouse.plans.catalog import feeds, importing, search, search_log, upkeep
+from tillhouse.plans.catalog import corrections, feeds, importing, search, search_log, upkeep
 from tillhouse.plans.customers import conversion, links, value
-from tillhouse.plans.fulfilment import events, funds, timeline, waiting
+from tillhouse.plans.fulfilment import events, funds, journal, timeline, waiting
 from tillhouse.plans.models import categories, delivery, demand, payment, recommendations, segments
 from tillhouse.plans.orders import history, intake, lines, requests
 from tillhouse.plans.sales import estimates, from_changes, periods, products, statistics
-from tillhouse.plans.store import audits, copying, refresh, rejections
-from tillhouse.plans.users import access, anomalies, registry
+from tillhouse.plans.store import audits, changes, copying, refresh, rejections
+from tillhouse.plans.users import access, anomalies, privacy, registry
 from tillhouse.streaming import dispatch as live_dispatch
 from tillhouse.streaming import intake as live_intake
 from tillhouse.streaming import sales as live_sales
@@ -37,8 +37,10 @@ _JOBS = (
     search.search_categories,
     feeds.catalog_feed_lines,
     search_log.search_request_hits,
+    corrections.search_corrections,
     upkeep.category_link_cleanup,
     upkeep.near_duplicate_products,
+    upkeep.price_outliers,
     requests.order_validation,
     intake.order_intake,
     history.order_history,
@@ -48,9 +50,11 @@ _JOBS = (
     lines.repeated_order_lines,
     requests.double_submitted_orders,
     waiting.orders_to_deliver,
+    waiting.open_order_aging,
     events.order_event_audit,
     events.order_state,
     funds.escrow_settlement,
+    journal.escrow_journal,
     timeline.order_status_history,
     timeline.fulfilment_lead_times,
     timeline.backlog_by_day,
@@ -61,12 +65,14 @@ _JOBS = (
     registry.user_import,
     registry.user_erasure,
     registry.user_request_replay,
+    privacy.order_anonymization,
     access.orders_without_user,
     access.requests_after_erasure,
     access.caller_role_audit,
     anomalies.unusual_callers,
     copying.database_snapshot,
     refresh.store_refresh,
+    changes.store_changes,
     audits.store_integrity_audit,
     audits.order_total_audit,
     audits.escrow_reconciliation,

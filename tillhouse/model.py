@@ -56,6 +56,8 @@ LOG_KEYS = {
     "order_events": "seq",
     "user_requests": "seq",
 }
+# The tables that aren't logs. Each has a unique first column.
+STORED_TABLES = tuple(name for name in SCHEMAS if name not in LOG_KEYS)
 
 
 class Tables(Protocol):

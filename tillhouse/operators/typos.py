@@ -95,14 +95,14 @@ def _segment_meetings(texts: DataFrame) -> DataFrame:
     )
 
 
-def _deletion_meetings(texts: DataFrame) -> DataFrame:
-    """``id, other_id`` of texts that become equal when each loses at most two characters."""
+def _deletion_variants(texts: DataFrame) -> DataFrame:
+    """``key, id``: a hash of each way in which a text can lose up to two characters."""
 
     def without(text: str, at: str) -> Column:
         return F.concat(F.substring(text, 1, F.col(at) - 1), F.substr(text, F.col(at) + 1))
 
     # Deleting the place after the end deletes nothing.
-    variants = materialize(
+    return materialize(
         spread(texts, "id")
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
         .withColumn("shorter", without("text", "first"))
@@ -110,7 +110,31 @@ def _deletion_meetings(texts: DataFrame) -> DataFrame:
         .select(F.xxhash64(without("shorter", "second")).alias("key"), "id")
         .distinct()
     )
+
+
+def _deletion_meetings(texts: DataFrame) -> DataFrame:
+    """``id, other_id`` of texts that become equal when each loses at most two characters."""
+    variants = _deletion_variants(texts)
     repeated = variants.groupBy("key").count().where(F.col("count") > 1)
     shared = materialize(lookup(variants, repeated, "key", "left_semi"))
     meetings = tiled_join(shared, shared.withColumnRenamed("id", "other_id"), "key")
     return meetings.where(F.col("id") < F.col("other_id")).select("id", "other_id")
+
+
+def close_words(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """``typed, known, distance`` for close pairs from two one-column lists of distinct words."""
+
+    def variants(words: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        # A text has its length squared in variants, so one that is too long to match is left out.
+        length = F.length(others.columns[0])
+        near = F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)).alias("length")
+        texts = words.toDF("text").withColumns({"id": F.col("text"), "length": F.length("text")})
+        fitting = texts.join(others.select(near).distinct(), "length", "left_semi")
+        return _deletion_variants(fitting).toDF("key", name)
+
+    return (
+        tiled_join(variants(typed, known, "typed"), variants(known, typed, "known"), "key")
+        .select("typed", "known", F.levenshtein("typed", "known", MAX_EDITS).alias("distance"))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )

@@ -7,7 +7,8 @@ WITH lines AS (
     FROM lines
 ), priced AS (
     SELECT *, CASE WHEN field_count = 3
-                    AND regexp_full_match(number, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                    AND regexp_full_match(
+                        number, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                    THEN try_cast(number AS DECIMAL(18, 2)) END AS amount
     FROM split
 )

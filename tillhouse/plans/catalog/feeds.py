@@ -123,7 +123,7 @@ def judge_in_sequence(feeds: DataFrame, lines: DataFrame, products: DataFrame) -
 def rejected_feeds(feeds: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rejected uploads in full, each with its first error."""
     errors = verdicts.where(~F.col("accepted")).select("feed_id", "line_no", "message")
-    return feeds.select("feed_id", "uploaded_at", "content").join(errors, "feed_id")
+    return feeds.join(errors, "feed_id")
 
 
 def catalog_feed_lines(
@@ -151,11 +151,18 @@ def catalog_feed_lines(
 
 
 def catalog_validation(
-    spark: SparkSession, source: str, target: str | None = None, allow_final_newline: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    feed_folder: str | None = None,
+    allow_final_newline: bool = False,
 ) -> DataFrame:
-    """Check each upload on its own against the stored catalog, and quarantine those that fail."""
+    """Check each upload on its own against the stored catalog, and quarantine those that fail.
+
+    With ``feed_folder``, the uploads are that folder's files and not the source's upload log.
+    """
     shop = read_snapshot(spark, source)
-    feeds = shop["catalog_feeds"]
+    feeds = read_feed_folder(spark, feed_folder) if feed_folder else shop["catalog_feeds"]
     verdicts = judge_alone(feeds, read_lines(feeds, allow_final_newline), shop["products"])
     draft = open_draft(spark, target)
     draft.write(catalog_validation=verdicts.select("feed_id", "accepted", "line_no", "message"))

@@ -11,6 +11,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.plans.bookkeeping import greatest_ids, unanswered
 from tillhouse.plans.catalog.feeds import judge_in_sequence, read_lines, rejected_feeds
 from tillhouse.session import together
+from tillhouse.sources.feed_files import read_feed_folder
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
@@ -92,30 +93,52 @@ def _first_by_name(named: DataFrame, *order: str) -> DataFrame:
     return named.groupBy("name_key").agg(first).select("name_key", "first.*")
 
 
+def _new_rows(added: CatalogImport) -> dict[str, DataFrame]:
+    return {
+        "products": added.products.select("id", "name", "price"),
+        "categories": added.categories.select("id", "name"),
+        "category_product": added.links.select("id", "product_id", "category_id"),
+    }
+
+
 def apply_feeds(draft: Draft, feeds: DataFrame, allow_final_newline: bool = False) -> CatalogImport:
-    """Import the feeds that the draft hasn't seen, and quarantine those that fail."""
+    """Import the logged feeds that the draft hasn't seen, and quarantine those that fail."""
     feeds = unanswered(feeds, "feed_id", draft, OUTCOMES)
     added = plan_import(feeds, draft, allow_final_newline)
-    draft.append(
-        products=added.products.select("id", "name", "price"),
-        categories=added.categories.select("id", "name"),
-        category_product=added.links.select("id", "product_id", "category_id"),
-        rejected_feeds=rejected_feeds(feeds, added.verdicts),
-        feed_outcomes=added.outcomes(),
-    )
+    rejected = rejected_feeds(feeds, added.verdicts)
+    draft.append(**_new_rows(added), rejected_feeds=rejected, feed_outcomes=added.outcomes())
+    return added
+
+
+def apply_feed_files(draft: Draft, folder: str, allow_final_newline: bool = False) -> CatalogImport:
+    """Import a folder's files in the order of their names; list failures in ``rejected_files``.
+
+    A file that was loaded before can't load again, because its product names are taken.
+    """
+    feeds = materialize(read_feed_folder(draft.spark, folder))
+    added = plan_import(feeds, draft, allow_final_newline)
+    draft.append(**_new_rows(added), rejected_files=rejected_feeds(feeds, added.verdicts))
     return added
 
 
 def catalog_import(
-    spark: SparkSession, source: str, target: str | None = None, allow_final_newline: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    feed_folder: str | None = None,
+    allow_final_newline: bool = False,
 ) -> DataFrame:
     """Publish the store with the uploads imported, and return its product table.
 
-    New products carry the ``feed_id`` and ``line_no`` that they came from.
+    New products carry the ``feed_id`` and ``line_no`` that they came from. With ``feed_folder``,
+    the uploads are that folder's files and not the source's upload log.
     """
     shop = read_snapshot(spark, source)
     draft = open_draft(spark, target, base=shop)
-    added = apply_feeds(draft, shop["catalog_feeds"], allow_final_newline)
+    if feed_folder:
+        added = apply_feed_files(draft, feed_folder, allow_final_newline)
+    else:
+        added = apply_feeds(draft, shop["catalog_feeds"], allow_final_newline)
     draft.commit()
     return union_all(shop["products"], added.products.select("id", "name", "price", *_LINE))
 

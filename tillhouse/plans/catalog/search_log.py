@@ -35,6 +35,36 @@ def _category_matches(searches: DataFrame, shop: Tables) -> DataFrame:
     return match_terms(terms, shop["categories"]).toDF("category_term", "category_id")
 
 
+def _product_hits(
+    searches: DataFrame, on_shelf: DataFrame, categories: DataFrame, shelf_categories: DataFrame
+) -> DataFrame:
+    """One row per search and shelf on which it finds products."""
+    no_category, any_name = F.col("search.category").isNull(), F.col("name_term") == ""
+    reached = lookup(shelf_categories, categories, "category_id").select("category_term", "shelf")
+    reached = reached.distinct()
+    # Each search starts from its more selective term, and is then checked against the other.
+    from_category = lookup(reached, searches.where(~no_category & any_name), "category_term")
+    from_name = lookup(on_shelf, searches.where(~no_category & ~any_name), "name_term")
+    return union_all(
+        lookup(on_shelf, searches.where(no_category), "name_term"),
+        from_category.join(on_shelf, ["name_term", "shelf"]),
+        from_name.join(reached, ["category_term", "shelf"], "left_semi"),
+    )
+
+
+def _category_hits(
+    searches: DataFrame, on_shelf: DataFrame, categories: DataFrame, shelf_categories: DataFrame
+) -> DataFrame:
+    """One row per search and category that it finds."""
+    no_name = F.col("search.name").isNull()
+    stocked = lookup(on_shelf, shelf_categories, "shelf").select("name_term", "category_id")
+    from_name = lookup(stocked.distinct(), searches.where(~no_name), "name_term", probe=on_shelf)
+    return union_all(
+        lookup(categories, searches.where(no_name), "category_term"),
+        from_name.join(categories, ["category_term", "category_id"], "left_semi"),
+    )
+
+
 def count_hits(terms: DataFrame, shop: Tables) -> DataFrame:
     """The hits of each distinct ``search``, a struct of the lower-cased ``name`` and ``category``.
 
@@ -57,22 +87,8 @@ def count_hits(terms: DataFrame, shop: Tables) -> DataFrame:
         lambda: materialize(_category_matches(searches, shop)),
         lambda: materialize(shelved.distinct()),
     )
-    no_name, no_category = F.col("search.name").isNull(), F.col("search.category").isNull()
-
-    reached = lookup(shelf_categories, categories, "category_id").select("category_term", "shelf")
-    filtered = lookup(on_shelf, searches.where(~no_category), "name_term")
-    product_hits = union_all(
-        lookup(on_shelf, searches.where(no_category), "name_term"),
-        lookup(filtered, reached.distinct(), ["category_term", "shelf"], "left_semi"),
-    )
-
-    stocked = lookup(on_shelf, shelf_categories, "shelf").select("name_term", "category_id")
-    filtered = lookup(stocked.distinct(), searches.where(~no_name), "name_term", probe=on_shelf)
-    category_hits = union_all(
-        lookup(categories, searches.where(no_name), "category_term"),
-        lookup(filtered, categories, ["category_term", "category_id"], "left_semi"),
-    )
-
+    product_hits = _product_hits(searches, on_shelf, categories, shelf_categories)
+    category_hits = _category_hits(searches, on_shelf, categories, shelf_categories)
     return (
         union_all(product_hits, category_hits)
         .groupBy("search")

@@ -1,4 +1,6 @@
-"""Cleaning the catalog of repeated links and of products that were entered twice."""
+"""Cleaning the catalog of repeated links, products entered twice and mistyped prices."""
+
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.checks import first_that_applies
 from tillhouse.model import Tables
 from tillhouse.operators.merging import union_all
+from tillhouse.operators.ordering import exact_quantiles
 from tillhouse.operators.skew import flag_matches, lookup, tiled_join
 from tillhouse.operators.typos import close_pairs
-from tillhouse.plans.relations import categories_of, products_of
+from tillhouse.plans.relations import categories_of, memberships, products_of
 from tillhouse.plans.sales.statistics import units_sold
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, read_snapshot
@@ -52,6 +55,29 @@ def find_near_duplicates(products: DataFrame) -> DataFrame:
     )
 
 
+def find_price_outliers(shop: Tables, factor: int) -> DataFrame:
+    """The products whose price is off by over ``factor`` from the medians of all their categories.
+
+    A category's median is the lower of the middle prices among its distinct products.
+    """
+    links = shop["category_product"]
+    priced = lookup(memberships(shop), products_of(shop, "price"), "product_id", probe=links)
+    priced = materialize(priced.drop("category_name"))
+    medians = exact_quantiles(priced, ["category_id"], "price", {"median": Fraction(1, 2)})
+    price = F.col("price")
+    finding = first_that_applies(
+        (price > F.col("highest_median") * factor, "too_high"),
+        (price * factor < F.col("lowest_median"), "too_low"),
+    )
+    usual = (
+        lookup(priced, medians, "category_id")
+        .groupBy("product_id")
+        .agg(F.min("median").alias("lowest_median"), F.max("median").alias("highest_median"))
+    )
+    compared = products_of(shop, "name", "price").join(usual, "product_id")
+    return compared.withColumn("finding", finding).dropna(subset="finding")
+
+
 def category_link_cleanup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep one link per product and category, and show how repeats inflate the category report.
 
@@ -83,3 +109,8 @@ def category_link_cleanup(spark: SparkSession, source: str, target: str | None =
 def near_duplicate_products(spark: SparkSession, source: str) -> DataFrame:
     """Find products whose names differ only by a typo, and so passed the unique-name check."""
     return find_near_duplicates(read_snapshot(spark, source)["products"])
+
+
+def price_outliers(spark: SparkSession, source: str, factor: int = 5) -> DataFrame:
+    """Find prices far from the usual in all of a product's categories, as after a slipped point."""
+    return find_price_outliers(read_snapshot(spark, source), factor)

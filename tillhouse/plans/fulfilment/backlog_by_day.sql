@@ -8,5 +8,6 @@ WITH changes AS (
 )
 SELECT day, count(*) FILTER (step = 1) AS awaiting_courier,
        count(*) FILTER (step = 2) AS in_delivery, count(*) FILTER (step = 3) AS completed
-FROM (SELECT day, order_id, max(step) AS step FROM days JOIN changes ON changed <= day GROUP BY 1, 2)
+FROM (SELECT day, order_id, max(step) AS step
+      FROM days JOIN changes ON changed <= day GROUP BY 1, 2)
 GROUP BY day

@@ -7,7 +7,8 @@ WITH trips AS (
 ), loads AS (
     SELECT t.order_id, t.courier_account, t.began, t.ended, count(*) AS carried
     FROM trips t
-    JOIN trips u ON u.courier_account = t.courier_account AND u.began <= t.began AND t.began < u.ended
+    JOIN trips u
+      ON u.courier_account = t.courier_account AND u.began <= t.began AND t.began < u.ended
     GROUP BY ALL
 )
 SELECT courier_account, count(*) AS trips, count(*) FILTER (isinf(ended)) AS open_trips,

@@ -1,9 +1,14 @@
-"""The couriers' work list."""
+"""The orders that are still open: the couriers' work list, and what holds each order up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import CREATED
+from tillhouse.functions.accounts import is_zero_account
+from tillhouse.functions.checks import first_that_applies, holds
+from tillhouse.functions.dates import day_of
+from tillhouse.functions.statuses import is_open
+from tillhouse.model import CREATED, PENDING, Tables
+from tillhouse.plans.relations import by_order_id
 from tillhouse.sources.snapshots import publish, read_snapshot
 
 
@@ -12,7 +17,48 @@ def awaiting_courier(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == CREATED).select("id", "email")
 
 
+def age_open_orders(shop: Tables) -> DataFrame:
+    """Each open order with its ``blocker`` by the escrow rules, and how long it has waited.
+
+    An order that is on its way waits since its pick-up, if the change feed has that; any other
+    since its creation. Days are counted up to the day of the shop's latest order.
+    """
+    orders = shop["shop_orders"]
+    pick_ups = (
+        shop["status_changes"]
+        .where(F.col("new_status") == PENDING)
+        .groupBy("order_id")
+        .agg(F.min("changed_at").alias("picked_up_at"))
+    )
+    on_its_way = F.col("status") == PENDING
+    blocker = first_that_applies(
+        (F.col("amount").isNull(), "no_escrow"),
+        (on_its_way & holds(~is_zero_account(F.col("courier_account"))), "confirmation"),
+        (on_its_way, "undeliverable"),
+        (~F.col("paid") & (F.col("amount") > 0), "payment"),
+    ).otherwise("pick_up")
+    today = orders.agg(F.max(day_of("created_at"))).scalar()
+    return (
+        by_order_id(orders.where(is_open()), "email", "price", "status", "created_at")
+        .join(shop["escrows"], "order_id", "left")
+        .join(pick_ups, "order_id", "left")
+        .select(
+            "order_id",
+            "email",
+            "price",
+            blocker.alias("blocker"),
+            F.coalesce(F.when(on_its_way, F.col("picked_up_at")), "created_at").alias("since"),
+        )
+        .withColumn("days", F.datediff(today, day_of("since")))
+    )
+
+
 def orders_to_deliver(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the list of orders that wait for a courier."""
     orders = read_snapshot(spark, source)["shop_orders"]
     return publish(target, orders_to_deliver=awaiting_courier(orders))
+
+
+def open_order_aging(spark: SparkSession, source: str) -> DataFrame:
+    """Show what each open order waits for and since when, including those that can never finish."""
+    return age_open_orders(read_snapshot(spark, source))

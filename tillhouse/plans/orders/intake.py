@@ -9,6 +9,7 @@ from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import with_position
 from tillhouse.plans.bookkeeping import greatest_ids, unanswered
 from tillhouse.plans.orders.requests import judge_orders, rejected_requests
+from tillhouse.session import together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
@@ -88,9 +89,10 @@ def _vacate_escrows(draft: Draft, first_id: int, last_id: int) -> None:
 def apply_requests(draft: Draft, requests: DataFrame) -> DataFrame:
     """Take the order requests that the draft hasn't seen, and return the new orders."""
     requests = unanswered(requests, "request_id", draft, OUTCOMES)
-    verdicts = materialize(judge_orders(requests, draft["products"]))
-    last_order, last_line, last_escrow = greatest_ids(
-        draft, "shop_orders", "order_product", "escrows"
+    verdicts, (last_order, last_line, last_escrow) = together(
+        draft.spark,
+        lambda: materialize(judge_orders(requests, draft["products"])),
+        lambda: greatest_ids(draft, "shop_orders", "order_product", "escrows"),
     )
     orders = number_orders(verdicts, last_order, last_line)
     if last_escrow > last_order:

@@ -9,7 +9,8 @@ SELECT request_id,
        (SELECT coalesce(max(id), 0) FROM shop_orders) + row_number() OVER (ORDER BY request_id)
            AS order_id,
        email, ts AS created_at, 'CREATED' AS status,
-       try_cast(coalesce(total, 0) AS DECIMAL(18, 2)) AS price, ceil(price)::BIGINT AS escrow_amount,
+       try_cast(coalesce(total, 0) AS DECIMAL(18, 2)) AS price,
+       ceil(price)::BIGINT AS escrow_amount,
        '0x' || lower(right(document ->> '$.address', 40)) AS customer_account,
        coalesce(lines, []) AS lines
 FROM _order_bodies

@@ -1,5 +1,7 @@
 """The shop's whole update: catalog uploads, then orders, then fulfilment events."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.catalog.importing import apply_feeds
@@ -7,7 +9,9 @@ from tillhouse.plans.fulfilment.events import apply_events
 from tillhouse.plans.orders.intake import apply_requests
 from tillhouse.plans.sales.statistics import category_report, product_report, stack_reports
 from tillhouse.sources.scratch import scratch_path, scratch_scope
-from tillhouse.sources.snapshots import open_draft, read_published, read_snapshot
+from tillhouse.sources.snapshots import Snapshot, open_draft, read_published, read_snapshot
+
+_log = logging.getLogger(__name__)
 
 # Each input log, in the order of applying, with the function that applies it to a draft.
 STAGES = {
@@ -17,35 +21,41 @@ STAGES = {
 }
 
 
-def store_refresh(
-    spark: SparkSession, source: str, target: str | None = None, logs: str | None = None
-) -> DataFrame:
-    """Import catalogs, take orders and apply events; publish the new store with both reports.
-
-    The input logs are read from the folder ``logs``, by default the source. With the target as its
-    own source, the store rolls forward from run to run, and entries already applied are skipped.
-
-    Readers keep seeing the earlier store until the end. Meanwhile each finished stage is saved
-    under ``refresh/`` in the target, where a run with the same inputs picks it up after a stop.
-    """
-    store, inputs = read_snapshot(spark, source), read_snapshot(spark, logs or source)
-    latest = read_published(spark, target or scratch_path(spark))
+def apply_logs(store: Snapshot, inputs: Snapshot, stages_folder: str) -> Snapshot:
+    """The store after all stages. Those that the folder holds for the same inputs aren't rerun."""
+    spark = store.spark
     run = [store.folder, store.version, inputs.folder, inputs.version]
-
-    saved = read_published(spark, f"{latest.folder}/refresh/{latest.version + 1:08d}")
+    saved = read_published(spark, stages_folder)
     done = []
     if saved.notes.get("refresh_inputs") == run:
         store, done = saved, saved.notes["refresh_stages"]
+        _log.info("Resuming after %s.", ", ".join(done))
     for log, apply in STAGES.items():
         if log in done:
             continue
-        draft = open_draft(spark, saved.folder, base=store)
+        draft = open_draft(spark, stages_folder, base=store)
         with scratch_scope(spark):
             apply(draft, inputs[log])
         done = [*done, log]
         draft.notes.update(refresh_inputs=run, refresh_stages=done)
         store = draft.commit()
+    return store
+
+
+def store_refresh(
+    spark: SparkSession, source: str, target: str | None = None, logs: str | None = None
+) -> DataFrame:
+    """Import catalogs, take orders and apply events; publish the new store with both reports.
 
+    The input logs are read from the folder ``logs``, by default the source. With the target as its
+    own source, the store rolls forward from run to run, and entries already applied are skipped.
+
+    Readers keep seeing the earlier store until the end. Meanwhile each finished stage is saved
+    under ``refresh/`` in the target, where a run with the same inputs picks it up after a stop.
+    """
+    store, inputs = read_snapshot(spark, source), read_snapshot(spark, logs or source)
+    latest = read_published(spark, target or scratch_path(spark))
+    store = apply_logs(store, inputs, f"{latest.folder}/refresh/{latest.version + 1:08d}")
     draft = open_draft(spark, latest.folder, base=store)
     draft.write(
         product_statistics=product_report(store), category_statistics=category_report(store)

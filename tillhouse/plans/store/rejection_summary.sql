@@ -13,7 +13,8 @@ WITH judged(kind, ts, message) AS (
 ), counted AS (
     SELECT ts::DATE AS day, kind,
            CASE WHEN message IS NULL THEN 'accepted'
-                WHEN kind = 'upload' AND message LIKE 'Product %' THEN 'Product NAME already exists.'
+                WHEN kind = 'upload' AND message LIKE 'Product %'
+                THEN 'Product NAME already exists.'
                 ELSE regexp_replace(message, '[0-9]+', 'N') END AS outcome,
            count(*) AS entries
     FROM judged GROUP BY 1, 2, 3

@@ -26,7 +26,8 @@ WITH checked(table_name, row_id, rules) AS (
     UNION ALL
     SELECT 'shop_orders', id, [
         CASE WHEN status NOT IN ('CREATED', 'PENDING', 'COMPLETE') THEN 'bad_status' END,
-        CASE WHEN price > 0 AND id NOT IN (SELECT order_id FROM order_product) THEN 'lost_lines' END]
+        CASE WHEN price > 0 AND id NOT IN (SELECT order_id FROM order_product)
+             THEN 'lost_lines' END]
     FROM shop_orders
     UNION ALL
     SELECT 'shop_users', id, [

@@ -14,6 +14,7 @@ from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import look_back, max_of, with_position
 from tillhouse.operators.skew import flag_matches, lookup
 from tillhouse.plans.bookkeeping import greatest_ids, unanswered
+from tillhouse.session import together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
@@ -97,12 +98,16 @@ def apply_account_requests(draft: Draft, screened: DataFrame) -> DataFrame:
     Users that these requests added have their registration's ``seq``.
     """
     stored = draft["shop_users"]
-    verdicts = materialize(judge_requests(unanswered(screened, "seq", draft, OUTCOMES), stored))
+    fresh = unanswered(screened, "seq", draft, OUTCOMES)
+    verdicts, (last_stored,) = together(
+        draft.spark,
+        lambda: materialize(judge_requests(fresh, stored)),
+        lambda: greatest_ids(draft, "shop_users"),
+    )
     joins = F.col("accepted") & registers()
     joining, leaving = verdicts.where("accepted").agg(*map(F.count_if, (joins, deletes()))).first()
 
     # The note keeps the id of a deleted user from being given out again.
-    (last_stored,) = greatest_ids(draft, "shop_users")
     last_id = max(last_stored, draft.notes.get("last_user_id", last_stored))
     draft.notes["last_user_id"] = last_id + joining
     joined = with_position(verdicts.where(joins), ["seq"], "id", after=last_id)

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.sources.files import Location
 
 
-def read_feed_folder(spark: SparkSession, folder: str, first_id: int = 1) -> DataFrame:
+def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read UTF-8 files as ``feed_id, uploaded_at, content, file_name``, numbered by name.
 
     Executors read the contents. Spark's readers skip empty files, so the names come from a listing
     of the folder; an empty file is a feed with empty content and no upload time. Bytes that aren't
     UTF-8 become replacement characters.
     """
-    names = list(enumerate(Location(spark, folder).names(), first_id))
+    names = list(enumerate(Location(spark, folder).names(), 1))
     contents = (
         spark.read.format("binaryFile")
         .load(folder)

@@ -11,6 +11,7 @@ has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from itertools import count
@@ -24,6 +25,8 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
 _PERIOD = "in_period"
 # This many appended folders are merged into one, and as many merged ones again, and so on.
 MERGE_EVERY = 16
@@ -60,6 +63,13 @@ class Snapshot:
             raise KeyError(f"{self.folder} has no table {name!r}.")
         return self._read(self.tables[name])
 
+    def read_unshared(self, name: str, other: "Snapshot") -> DataFrame:
+        """The rows of a table that lie in folders which the other snapshot's table doesn't use."""
+        schema, folders = self.tables[name]
+        shared = set(other.tables[name].folders.values())
+        own = {key: at for key, at in folders.items() if at not in shared}
+        return self._read(Table(schema, own))
+
     def _read(self, table: Table) -> DataFrame:
         if not table.folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -154,6 +164,7 @@ class Draft(Snapshot):
         pending = Location(self.spark, f"{self.folder}/versions/_{uuid4().hex}")
         pending.write_text(json.dumps(content, indent=1))
         pending.rename_to(_version_file(self.spark, self.folder, self.version))
+        _log.info("Published version %d of %s.", self.version, self.folder)
         return Snapshot(self.spark, self.folder, self.version, self.tables, self.files, self.notes)
 
     def _store(self, frames: dict[str, DataFrame], label: str = "written") -> dict[str, Table]:

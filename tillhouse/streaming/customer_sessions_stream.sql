@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY email ORDER BY ts) + INTERVAL 30 MINUTE, true)
+    SELECT *,
+           coalesce(ts > lag(ts) OVER (PARTITION BY email ORDER BY ts) + INTERVAL 30 MINUTE, true)
                   AS starts
     FROM (SELECT DISTINCT request_id, ts, lower(email) AS email, route FROM customer_requests)
 )
