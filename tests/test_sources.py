@@ -93,7 +93,7 @@ def test_documents_survive_a_round_trip_in_many_pieces(skewed, tmp_path, copies)
     skewed.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     rows = frame(skewed, list(enumerate(names, 1)), "position long, name string")
     path = tmp_path / "names.json"
-    write_list_document(rows, F.col("name"), "names", str(path))
+    write_list_document(rows, F.col("name"), F.col("position"), "names", str(path))
     assert json.loads(path.read_bytes()) == {"names": names}
     read_back = read_list_document(skewed, str(path), "string", numbered=True)
     assert_rows(read_back.select("position", "element"), list(enumerate(names, 1)))

@@ -15,6 +15,7 @@ from tillhouse.functions.aggregates import set_fingerprint
 from tillhouse.operators.merging import rows_from, union_all
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.skew import lookup, spread, tiled_join
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
 LARGEST_ORDINARY = 512
@@ -39,28 +40,28 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 class Baskets:
     """The baskets that rows of ``basket, item`` form. Repeated rows count once.
 
-    ``members`` has the distinct rows with their basket's ``size``, and ``count`` is the number of
-    baskets, of which ``bulk_count`` are larger than ``largest_ordinary``.
+    ``members`` has the distinct rows with their basket's ``size``, and ``frequencies`` the number
+    of baskets that hold each item. ``count`` is the number of all baskets, of which ``bulk_count``
+    are larger than ``largest_ordinary``.
     """
 
     def __init__(self, rows: DataFrame, largest_ordinary: int = LARGEST_ORDINARY):
         self.largest_ordinary = largest_ordinary
         self._is_bulk = F.col("size") > largest_ordinary
         self._distinct = materialize(rows.toDF("basket", "item").distinct())
-        self.sizes = materialize(
-            self._distinct.groupBy("basket").agg(
-                F.count("*").alias("size"), set_fingerprint("item").alias("content")
-            )
+        size, content = F.count("*").alias("size"), set_fingerprint("item").alias("content")
+        self.sizes, self.frequencies = side_by_side(
+            rows.sparkSession,
+            materialize,
+            [
+                self._distinct.groupBy("basket").agg(size, content),
+                self._distinct.groupBy("item").agg(F.count("*").alias("frequency")),
+            ],
         )
         self.members = lookup(self._distinct, self.sizes.drop("content"), "basket")
         counts = self.sizes.agg(F.count("*"), F.count_if(self._is_bulk))
         self.count, self.bulk_count = counts.first()
 
-    @cached_property
-    def frequencies(self) -> DataFrame:
-        """``item, frequency``: the number of baskets that hold each item."""
-        return materialize(self._distinct.groupBy("item").agg(F.count("*").alias("frequency")))
-
     def with_frequency(self, members: DataFrame) -> DataFrame:
         """Add the item's ``frequency`` to some of the members."""
         return lookup(members, self.frequencies, "item", probe=self._distinct)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.baskets import Baskets, pairs_within
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import look_back, sum_of
-from tillhouse.operators.skew import lookup, tiled_join
+from tillhouse.operators.skew import lookup, spread, tiled_join
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def _short_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     size, other_size = F.col("size"), F.col("other_size")
     last_start = size - F.floor(size * threshold.numerator / threshold.denominator) + 1
     short = (
-        members.where(size <= _SHORT)
+        spread(members.where(size <= _SHORT), "basket")
         .groupBy("basket", "content", "size")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"].alias("items"))
         .withColumn("places", F.sequence(F.lit(0), F.least(last_start, size - 1).cast("int")))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.pruning import narrowed_to
@@ -56,17 +56,20 @@ def find_hot_keys(
 ) -> HotKeys | None:
     """Probe a frame for keys that hold a good part of a shuffle partition or more.
 
-    The probe draws at most 32 rows per shuffle partition, whatever the size of the frame. That
-    bounds what is collected and broadcast.
+    A thin sample is dealt into one lot per shuffle partition, and each lot keeps 32 rows at most.
+    That bounds what is collected and broadcast, whatever the size of the frame.
     """
     spark = frame.sparkSession
     slice_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     place = F.struct(*order) if order else F.lit(0)
+    lots = Window.partitionBy(F.floor("draw")).orderBy("draw")
     hot = (
-        frame.select(F.xxhash64(*keys).alias(_KEY_HASH), place.alias("place"))
+        frame.select(*keys, *order)
         .sample(1 / slice_rows, seed=1)
-        .orderBy(F.rand(seed=1 << 40))
-        .limit(_PROBES_PER_PARTITION * shuffle_partitions(spark))
+        .select(F.xxhash64(*keys).alias(_KEY_HASH), place.alias("place"))
+        .withColumn("draw", F.rand(seed=1 << 40) * shuffle_partitions(spark))
+        .withColumn("in_lot", F.row_number().over(lots))
+        .where(F.col("in_lot") <= _PROBES_PER_PARTITION)
         .groupBy(_KEY_HASH)
         .agg(F.sort_array(F.collect_list("place")).alias(CUTS))
         .where(F.size(CUTS) >= _PROBES_OF_A_HOT_KEY)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merging import union_all
-from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.skew import lookup, spread, tiled_join
 from tillhouse.sources.scratch import materialize
 
@@ -23,12 +22,19 @@ _CROWD = 64
 
 def close_pairs(texts: DataFrame) -> DataFrame:
     """``text_a, text_b, distance``, once for each close pair among distinct ``id, text`` rows."""
-    meetings = materialize(_segment_meetings(texts))
-    crowded = F.col("other_id").isNull()
-    candidates = meetings.where(~crowded)
-    if not meetings.where(crowded).isEmpty():
-        crowd = texts.join(meetings.where(crowded), "id", "left_semi")
-        candidates = union_all(candidates, _deletion_meetings(crowd))
+    keys = _segment_keys(texts)
+    own = keys.where("is_own").select("key", F.col("id").alias("other_id"))
+    crowds = materialize(own.groupBy("key").count().where(F.col("count") > _CROWD))
+    # Spark would take the keys for no larger than the texts, and broadcast them on that guess.
+    uncrowded = own.join(crowds, "key", "left_anti").hint("shuffle_hash")
+    candidates = (
+        keys.join(crowds, "key", "left_anti")
+        .join(uncrowded, "key")
+        .where(F.col("id") != F.col("other_id"))
+    )
+    if not crowds.isEmpty():
+        in_a_crowd = keys.join(crowds, "key", "left_semi").select("id").distinct()
+        candidates = union_all(candidates, _deletion_meetings(texts.join(in_a_crowd, "id")))
 
     pairs = candidates.select(
         F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b")
@@ -58,8 +64,8 @@ def _alignments() -> Column:
     return F.expr(f"array({', '.join(rows)})")
 
 
-def _segment_meetings(texts: DataFrame) -> DataFrame:
-    """``id, other_id`` of texts that agree on four segments; ``other_id`` is null in a crowd."""
+def _segment_keys(texts: DataFrame) -> DataFrame:
+    """``id, key, is_own``: hashes of four segments, as cut in the text itself or in a close one."""
     first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
     length = F.col("length") - growth
 
@@ -74,24 +80,16 @@ def _segment_meetings(texts: DataFrame) -> DataFrame:
         piece(start(first + 1), start(second), shift),
         piece(start(second + 1), length, growth),
     )
-    keys = (
+    return (
         spread(texts, "id")
         .withColumn("length", F.length("text"))
         .select("*", F.inline(_alignments()))
         .where(length >= 0)
-        .withColumn("key", F.xxhash64(length, first, second, *unedited))
-    )
-    own = keys.where((growth == 0) & (shift == 0)).select("key", "id")
-    # One more than the limit is enough to know a crowd, whose members then all go the other way.
-    members = top_per_group(own, ["key"], ["id"], _CROWD + 1)
-    buckets = members.groupBy("key").agg(
-        F.when(F.count("*") <= _CROWD, F.collect_list("id")).alias("ids")
-    )
-    return (
-        lookup(keys.select("key", "id"), buckets, "key")
-        .select("id", F.explode_outer("ids").alias("other_id"))
-        .where(~F.col("other_id").eqNullSafe(F.col("id")))
-        .distinct()
+        .select(
+            "id",
+            F.xxhash64(length, first, second, *unedited).alias("key"),
+            ((growth == 0) & (shift == 0)).alias("is_own"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.baskets.affinity import order_baskets
 from tillhouse.plans.relations import products_of
+from tillhouse.session import together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
@@ -20,8 +21,12 @@ DAMPING = 0.85
 
 def score_centrality(baskets: Baskets, iterations: int = 20) -> DataFrame:
     """``product_id, neighbours, score``: the PageRank of each product that has a neighbour."""
-    scores = page_rank(baskets, iterations, DAMPING)
-    return baskets.partner_counts().join(scores, "item").toDF("product_id", "neighbours", "score")
+    neighbours, scores = together(
+        baskets.members.sparkSession,
+        lambda: materialize(baskets.partner_counts()),
+        lambda: page_rank(baskets, iterations, DAMPING),
+    )
+    return neighbours.join(scores, "item").toDF("product_id", "neighbours", "score")
 
 
 def propose_categories(shop: Tables) -> DataFrame:

@@ -14,9 +14,11 @@ from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import categories_of, lines_of_orders, live_links, products_of
 from tillhouse.session import side_by_side
 from tillhouse.sources.documents import read_list_document, write_list_document
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, publish, read_snapshot
 
 REPORTS = ("products", "categories")
+_DOCUMENT_KEY = "statistics"
 _REPORT_COLUMNS = {"name": "string", "position": "bigint", "sold": "bigint", "waiting": "bigint"}
 
 
@@ -28,14 +30,18 @@ def units_by_name(units: DataFrame, shop: Tables, *by: str) -> DataFrame:
     )
 
 
-def product_report(shop: Tables) -> DataFrame:
-    """``name, sold, waiting``: the units of each ordered product in completed and open orders."""
+def units_ordered(shop: Tables) -> DataFrame:
+    """``product_id, sold, waiting``: each product id's units in completed and in open orders."""
     lines = lines_of_orders(shop, shop["shop_orders"], "status")
-    units = lines.groupBy("product_id").agg(
+    return lines.groupBy("product_id").agg(
         total("quantity", is_complete()).alias("sold"),
         total("quantity", is_open()).alias("waiting"),
     )
-    return units_by_name(units, shop)
+
+
+def product_report(shop: Tables) -> DataFrame:
+    """``name, sold, waiting`` for every product that has been ordered."""
+    return units_by_name(units_ordered(shop), shop)
 
 
 def units_sold(shop: Tables) -> DataFrame:
@@ -90,16 +96,17 @@ def category_statistics(spark: SparkSession, source: str, target: str | None = N
     return publish(target, category_statistics=category_report(read_snapshot(spark, source)))
 
 
-def _product_document(shop: Tables, path: str) -> DataFrame:
-    report = with_position(product_report(shop), ["name"], "position")
-    write_list_document(report, F.struct("name", "sold", "waiting"), "statistics", path)
+def _product_document(units: DataFrame, shop: Tables, path: str) -> DataFrame:
+    report = units_by_name(units, shop)
+    write_list_document(report, F.struct(*report.columns), F.col("name"), _DOCUMENT_KEY, path)
     element = "struct<name: string, sold: bigint, waiting: bigint>"
     return read_list_document(report.sparkSession, path, element).select("element.*")
 
 
-def _category_document(shop: Tables, path: str) -> DataFrame:
-    report = category_report(shop)
-    write_list_document(report, F.col("name"), "statistics", path)
+def _category_document(units: DataFrame, shop: Tables, path: str) -> DataFrame:
+    report = units_by_category_name(units, shop)
+    ranking = F.struct((-F.col("sold")).alias("most_first"), "name")
+    write_list_document(report, F.col("name"), ranking, _DOCUMENT_KEY, path)
     names = read_list_document(report.sparkSession, path, "string", numbered=True)
     return names.withColumnRenamed("element", "name")
 
@@ -119,6 +126,7 @@ def statistics_report(
     shop = read_snapshot(spark, source)
     draft = open_draft(spark, target)
     paths = {name: draft.new_file(name, ".json") for name in reports}
-    contents = side_by_side(spark, lambda name: documents[name](shop, paths[name]), paths)
+    units = materialize(units_ordered(shop))
+    contents = side_by_side(spark, lambda name: documents[name](units, shop, paths[name]), paths)
     draft.commit()
     return stack_reports(**dict(zip(paths, contents)))

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.catalog.importing import apply_feeds
 from tillhouse.plans.fulfilment.events import apply_events
 from tillhouse.plans.orders.intake import apply_requests
-from tillhouse.plans.sales.statistics import category_report, product_report, stack_reports
-from tillhouse.sources.scratch import scratch_path, scratch_scope
+from tillhouse.plans.sales.statistics import (
+    rank_categories,
+    stack_reports,
+    units_by_category_name,
+    units_by_name,
+    units_ordered,
+)
+from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from tillhouse.sources.snapshots import Snapshot, open_draft, read_published, read_snapshot
 
 _log = logging.getLogger(__name__)
@@ -57,8 +63,10 @@ def store_refresh(
     latest = read_published(spark, target or scratch_path(spark))
     store = apply_logs(store, inputs, f"{latest.folder}/refresh/{latest.version + 1:08d}")
     draft = open_draft(spark, latest.folder, base=store)
+    units = materialize(units_ordered(store))
     draft.write(
-        product_statistics=product_report(store), category_statistics=category_report(store)
+        product_statistics=units_by_name(units, store),
+        category_statistics=rank_categories(units_by_category_name(units, store)),
     )
     published = draft.commit()
     return stack_reports(

@@ -14,6 +14,7 @@ from tillhouse.plans.catalog.feeds import NAME_TAKEN, judge_alone, read_lines
 from tillhouse.plans.fulfilment.events import judge_events
 from tillhouse.plans.orders.requests import judge_orders
 from tillhouse.plans.users.registry import deletes, judge_requests, registers, screen_requests
+from tillhouse.session import together
 from tillhouse.sources.snapshots import read_snapshot
 
 
@@ -29,13 +30,20 @@ def summarize_outcomes(shop: Tables) -> DataFrame:
     """Entries per day, kind and outcome. Each kind is judged alone against the stored tables."""
     accounts, users = screen_requests(shop["user_requests"]), shop["shop_users"]
     feeds = shop["catalog_feeds"]
-    uploads = judge_alone(feeds, read_lines(feeds), shop["products"])
+    uploads, orders, events, registrations, deletions = together(
+        feeds.sparkSession,
+        lambda: judge_alone(feeds, read_lines(feeds), shop["products"]),
+        lambda: judge_orders(shop["customer_requests"], shop["products"]),
+        lambda: judge_events(shop["order_events"].drop("email"), shop),
+        lambda: judge_requests(accounts.where(registers()), users),
+        lambda: judge_requests(accounts.where(deletes()), users),
+    )
     kinds = [
         (F.lit("upload"), uploads.withColumnRenamed("uploaded_at", "ts")),
-        (F.lit("order"), judge_orders(shop["customer_requests"], shop["products"])),
-        (F.col("action"), judge_events(shop["order_events"], shop)),
-        (F.lit("register"), judge_requests(accounts.where(registers()), users)),
-        (F.lit("delete"), judge_requests(accounts.where(deletes()), users)),
+        (F.lit("order"), orders),
+        (F.col("action"), events),
+        (F.lit("register"), registrations),
+        (F.lit("delete"), deletions),
     ]
     outcomes = union_all(
         *(verdicts.select("ts", kind.alias("kind"), "message") for kind, verdicts in kinds)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import with_position
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import materialize
 
 _FIRST, _NEXT = "  ", ", "
 
@@ -21,15 +22,19 @@ def _encode(element: Column) -> Column:
     return F.regexp_replace(listed, r"\A\[|\]\z", "")
 
 
-def write_list_document(rows: DataFrame, element: Column, key: str, path: str) -> None:
-    """Write a new file that lists one ``element`` per row, by the rows' ``position`` from 1."""
+def write_list_document(
+    rows: DataFrame, element: Column, order: Column, key: str, path: str
+) -> None:
+    """Write a new file that lists one ``element`` per row, by an ``order`` without ties."""
     spark = rows.sparkSession
-    line = F.concat(F.when(F.col("position") == 1, _FIRST).otherwise(_NEXT), _encode(element))
+    encoded = materialize(rows.select(order.alias("place"), _encode(element).alias("text")))
+    is_first = F.col("place") == encoded.agg(F.min("place")).scalar()
+    line = F.concat(F.when(is_first, _FIRST).otherwise(_NEXT), "text")
     pieces = Location(spark, f"{path}.pieces").make_temporary_folder()
     try:
         head, body, tail = pieces / "head", pieces / "body", pieces / "tail"
         head.write_text(f"{{{json.dumps(key)}: [\n")
-        rows.orderBy("position").select(line).write.text(str(body), compression="none")
+        encoded.orderBy("place").select(line).write.text(str(body), compression="none")
         tail.write_text("]}\n")
         in_order = sorted(body.names(), key=lambda name: (int(name.split("-")[1]), name))
         Location(spark, path).join_from([head, *(body / name for name in in_order), tail])

@@ -41,7 +41,7 @@ class Location:
             stream.write(text.encode())
 
     def rename_to(self, other: "Location") -> None:
-        """Give this file a name that isn't taken yet."""
+        """Give this file or folder a name that isn't taken yet."""
         if other.exists() or not self._system.rename(self._path, other._path):
             raise FileExistsError(f"Cannot create {other}: it exists or is not writable.")
 
@@ -64,9 +64,6 @@ class Location:
                 with closing(self._system.open(part._path)) as piece:
                     piece.transferTo(whole)
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
-
     def make_temporary_folder(self) -> "TemporaryFolder":
         """Create this folder, which must be new, for the life of the application at most."""
         if self.exists() or not self._system.mkdirs(self._path):

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,19 @@ def _unchanged(entries: DataFrame) -> DataFrame:
     return entries
 
 
+def _cut(log: DataFrame, key: Column, count: int, folder: Location) -> list[Location]:
+    """Write a log, in one pass, as up to ``count`` consecutive parts of about equal size."""
+    shares = [step / count for step in range(1, count + 1)]
+    ends = log.agg(F.approx_percentile(key, shares, 100)).first()[0]
+    if ends is None:
+        log.write.parquet(str(folder))
+        return [folder]
+    part = sum(((key > end).cast("int") for end in ends[:-1]), F.lit(0))
+    log.withColumn("part", part).write.partitionBy("part").parquet(str(folder))
+    parts = (folder / f"part={number}" for number in range(count))
+    return [part for part in parts if part.exists()]
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A continuous job over one ``log``, whose answer is the table ``result``.
@@ -72,23 +85,20 @@ class StreamJob:
         target = target or scratch_path(spark)
         log, key = self.select(read_snapshot(spark, source)[self.log]), F.col(LOG_KEYS[self.log])
         arrivals = Location(spark, f"{target}/replay/{self.result}")
+        deliveries = f"{arrivals}/[0-9]*"
 
         def catch_up() -> None:
-            entries = spark.readStream.schema(log.schema).parquet(f"{arrivals}/*")
+            entries = spark.readStream.schema(log.schema).parquet(deliveries)
             self._start_selected(entries, source, target, None).awaitTermination()
 
         if arrivals.names():
             catch_up()
-            delivered = spark.read.schema(log.schema).parquet(f"{arrivals}/*")
+            delivered = spark.read.schema(log.schema).parquet(deliveries)
             last = delivered.agg(F.max(key)).first()[0]
             log = log if last is None else log.where(key > last)
 
-        shares = [step / batches for step in range(1, batches + 1)]
-        ends = sorted(set(log.agg(F.approx_percentile(key, shares, 100)).first()[0] or []))
-        for low, high in pairwise([None, *ends[:-1], None]):
-            delivery = log if low is None else log.where(key > low)
-            delivery = delivery if high is None else delivery.where(key <= high)
-            delivery.write.parquet(f"{arrivals}/{len(arrivals.names()):08d}")
+        for delivery in _cut(log, key, batches, arrivals / f"_staged-{uuid4().hex}"):
+            delivery.rename_to(arrivals / f"{len(arrivals.names()):08d}")
             catch_up()
         return read_published(spark, target)[self.result]
 
