@@ -33,10 +33,11 @@ def test_bulk_baskets_count_like_any_other(spark, tmp_path, job):
     large = [random.sample(range(60), random.randint(9, 30)) for _ in range(9)]
     only_ever_in_bulk = [list(range(100, 110))] * 5
     everything = list(range(200))
-    lines = lines_of([*small, *large, *only_ever_in_bulk, everything, everything[50:]])
+    largest = list(range(15, 300))
+    lines = lines_of([*small, *large, *only_ever_in_bulk, everything, everything[50:], largest])
     source = export(tmp_path, order_product=lines)
     baskets = affinity.order_baskets(read_snapshot(spark, source)["order_product"], 8)
-    assert baskets.bulk_count == 16
+    assert baskets.bulk_count == 17
     assert assert_matches_sql(ANALYSES[job](baskets), DEFINITIONS[job], source)
 
 
@@ -49,6 +50,15 @@ def test_an_order_of_the_whole_catalog_is_never_expanded(spark, tmp_path):
     assert counts == {99_999: 99_999, 100_000: 1, 1: 1}
 
 
+def test_the_largest_order_does_not_pair_up_the_other_bulk_orders(spark, tmp_path):
+    apart = [list(range(start, start + 10)) for start in range(0, 3000, 10)]
+    source = export(tmp_path, order_product=lines_of([*apart, list(range(5, 3000))]))
+    baskets = affinity.order_baskets(read_snapshot(spark, source)["order_product"], 8)
+    assert baskets.overlaps.count() < 2 * len(apart)
+    counts = Counter(count for _, count in rows_of(baskets.partner_counts()))
+    assert counts == {9: 5, 2999: 5, 2994: 2990}
+
+
 def test_similar_orders_of_every_length(skewed, tmp_path):
     random = Random(1)
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.awkward_shop import awkward_tables
 from tests.support import (
     assert_matches_sql,
     export,
@@ -53,3 +54,13 @@ def test_job_matches_its_definition(comparisons, job, shop):
 
 def test_every_definition_belongs_to_a_job():
     assert DEFINITIONS.keys() <= JOBS.keys()
+
+
+def test_orders_count_once_per_category_when_several_products_are_filed_widely(spark, tmp_path):
+    tables = awkward_tables()
+    spans = {1: range(40), 2: range(30, 60), 3: range(55, 80), 4: [0, 35], 5: [90], 41: range(99)}
+    pairs = [(product, category) for product, span in spans.items() for category in span]
+    tables["categories"] = [(at, f"Category {at}") for at in range(100)]
+    tables["category_product"] = [(at, *pair) for at, pair in enumerate(pairs)]
+    source, job = export(tmp_path, **tables), "category_revenue_rollup"
+    assert assert_matches_sql(JOBS[job](spark, source), DEFINITIONS[job], source)

@@ -6,6 +6,7 @@ A job's options are the keyword parameters of its function.
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -98,6 +99,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if not all("=" in setting for setting in settings):
         parser.error("--conf takes KEY=VALUE")
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = spark or build_session(master, dict(setting.split("=", 1) for setting in settings))
     if live:
         LIVE_JOBS[name].follow(spark, **options).awaitTermination()

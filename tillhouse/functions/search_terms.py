@@ -7,14 +7,17 @@ run of characters and ``_`` for exactly one; a backslash makes the next characte
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Finds a wildcard or escape. A term without any is a plain substring.
+SPECIAL_CHARACTER = r"[%_\\]"
+
 
 def _open_ended(term: Column) -> Column:
     return F.concat(F.lower(term), F.lit("%"))
 
 
 def is_plain(term: Column) -> Column:
-    """Whether the term has no wildcard or escape, so that it is a plain substring."""
-    return ~term.rlike(r"[%_\\]")
+    """Whether the term is a plain substring."""
+    return ~term.rlike(SPECIAL_CHARACTER)
 
 
 def term_regex(term: Column) -> Column:

@@ -2,16 +2,18 @@
 
 An *ordinary* basket fits one row, equal ones are merged, and it gives a bounded number of pairs per
 item. A *bulk* basket is never gathered or expanded into pairs of items. Items that lie in the very
-same bulk baskets are interchangeable there and form one *kind*, and only kinds are compared. So a
-basket that holds the whole catalog adds one kind, and not the catalog squared.
+same bulk baskets are interchangeable there and form one *kind*, and only kinds are compared. The
+largest basket, which may hold the whole catalog, isn't even expanded into pairs of kinds: each kind
+just says whether it lies in it.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import set_fingerprint
+from tillhouse.functions.checks import holds
 from tillhouse.operators.merging import rows_from, union_all
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.skew import lookup, spread, tiled_join
@@ -37,6 +39,10 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(directions, "together")
 
 
+def _both_in_largest() -> Column:
+    return holds(F.col("kind.in_largest") & F.col("other_kind.in_largest"))
+
+
 class Baskets:
     """The baskets that rows of ``basket, item`` form. Repeated rows count once.
 
@@ -59,8 +65,10 @@ class Baskets:
             ],
         )
         self.members = lookup(self._distinct, self.sizes.drop("content"), "basket")
-        counts = self.sizes.agg(F.count("*"), F.count_if(self._is_bulk))
-        self.count, self.bulk_count = counts.first()
+        counts = self.sizes.agg(
+            F.count("*"), F.count_if(self._is_bulk), F.max_by("basket", "size"), F.max("size")
+        )
+        self.count, self.bulk_count, self._largest, self._largest_size = counts.first()
 
     def with_frequency(self, members: DataFrame) -> DataFrame:
         """Add the item's ``frequency`` to some of the members."""
@@ -100,16 +108,23 @@ class Baskets:
     @cached_property
     def kinds(self) -> DataFrame:
         """``item, kind`` for the items of bulk baskets."""
-        kind = set_fingerprint("basket").alias("kind")
-        return materialize(self.bulk_members.groupBy("item").agg(kind))
+        kind = F.struct(
+            set_fingerprint("basket").alias("baskets"),
+            F.bool_or(F.col("basket") == self._largest).alias("in_largest"),
+        )
+        return materialize(self.bulk_members.groupBy("item").agg(kind.alias("kind")))
 
     @cached_property
     def overlaps(self) -> DataFrame:
-        """``kind, other_kind, in_bulk``: how many bulk baskets hold both kinds, if any do."""
-        held = lookup(self.bulk_members, self.kinds, "item").select("basket", "kind").distinct()
-        held = materialize(held)
+        """``kind, other_kind, in_bulk``: how many bulk baskets hold both kinds.
+
+        Kinds that share no basket but the largest are left out.
+        """
+        others = self.bulk_members.where(F.col("basket") != self._largest)
+        held = materialize(lookup(others, self.kinds, "item").select("basket", "kind").distinct())
         met = tiled_join(held, held.withColumnRenamed("kind", "other_kind"), "basket")
-        return materialize(met.groupBy("kind", "other_kind").agg(F.count("*").alias("in_bulk")))
+        in_bulk = F.count("*") + _both_in_largest().cast("int")
+        return materialize(met.groupBy("kind", "other_kind").agg(in_bulk.alias("in_bulk")))
 
     def _ordinary_pairs(self, min_frequency: int = 1) -> DataFrame:
         """``first, second, together, in_bulk`` for each pair that shares an ordinary basket."""
@@ -128,12 +143,14 @@ class Baskets:
         )
         return (
             lookup(typed, self.overlaps, ["kind", "other_kind"], "left")
-            .fillna(0, ["in_bulk"])
+            .withColumn("in_bulk", F.coalesce("in_bulk", _both_in_largest().cast("int")))
             .withColumn("together", F.col("together") + F.col("in_bulk"))
         )
 
     def top_partners(self, count: int, min_together: int) -> DataFrame:
         """``item, partner, together, position``: most baskets in common first, then lower id."""
+        if min_together < 2:
+            raise ValueError("Partners must share two baskets or more.")
         order = [F.desc("together"), "partner"]
         enough = F.col("together") >= min_together
         candidates = _both_ways(self._ordinary_pairs(min_together).where(enough))
@@ -160,10 +177,16 @@ class Baskets:
         counts = apart_from_bulk.select("item", F.lit(1).alias("partners"))
         if self.bulk_count:
             kind_sizes = self.kinds.groupBy(F.col("kind").alias("other_kind")).count()
-            reach = (
-                lookup(self.overlaps, kind_sizes, "other_kind")
+            elsewhere = (
+                lookup(self.overlaps.where(~_both_in_largest()), kind_sizes, "other_kind")
                 .groupBy("kind")
-                .agg((F.sum("count") - 1).alias("partners"))
+                .agg(F.sum("count").alias("partners"))
+            )
+            # Exactly one of these two counts takes in the item itself.
+            in_largest = F.when(F.col("kind.in_largest"), self._largest_size).otherwise(0)
+            counts = union_all(
+                counts,
+                lookup(self.kinds, elsewhere, "kind"),
+                self.kinds.withColumn("partners", in_largest - 1),
             )
-            counts = union_all(counts, lookup(self.kinds, reach, "kind"))
         return counts.groupBy("item").agg(F.sum("partners").alias("partners"))

@@ -17,6 +17,8 @@ from tillhouse.sources.scratch import materialize
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """``item_set, baskets`` for every set of 2 to ``max_size`` items in enough baskets."""
+    if min_baskets < 2:
+        raise ValueError("A frequent set must lie in two baskets or more.")
     no_prefix = F.array().cast("array<bigint>")
     sightings = _extend(baskets.ordinary(min_baskets).withColumn("prefix", no_prefix))
     if baskets.bulk_count >= min_baskets:

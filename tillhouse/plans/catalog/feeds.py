@@ -12,6 +12,7 @@ from tillhouse.functions.checks import first_that_applies
 from tillhouse.functions.money import parse_price
 from tillhouse.operators.claims import granted_claims
 from tillhouse.operators.merging import union_all
+from tillhouse.operators.pruning import narrowed_to
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.feed_files import read_feed_folder
 from tillhouse.sources.scratch import materialize
@@ -61,8 +62,9 @@ def read_lines(feeds: DataFrame, allow_final_newline: bool = False) -> DataFrame
 def _clashing_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines whose name is ``stored`` or is on another line too. No other name can be taken."""
     named = lines.select(*_LINE, "name", "name_key").dropna()
+    stored = narrowed_to(products.select(F.lower("name").alias("name_key")), named, "name_key")
     clashes = (
-        union_all(named, products.select(F.lower("name").alias("name_key")))
+        union_all(named, stored)
         .groupBy("name_key")
         .agg(F.count("*").alias("uses"), F.count("feed_id").alias("lines"))
         .where((F.col("uses") > 1) & (F.col("lines") > 0))

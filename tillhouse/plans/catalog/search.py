@@ -4,13 +4,14 @@ An absent term sets no condition. An empty one does: it matches every name, but
 link between a product and a category.
 """
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.search_terms import term_regex
+from tillhouse.functions.search_terms import SPECIAL_CHARACTER, term_regex
 from tillhouse.model import Tables
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
@@ -39,6 +40,8 @@ def _matching(named: DataFrame, term: str | None) -> DataFrame:
     """The rows whose ``name`` matches the term."""
     if not term:
         return named
+    if not re.search(SPECIAL_CHARACTER, term):
+        return named.where(F.lower("name").contains(F.lower(F.lit(term))))
     # As a constant, the pattern is compiled once per task and not once per row.
     one_row = named.sparkSession.range(1, numPartitions=1)
     return named.where(F.lower("name").rlike(one_row.select(term_regex(F.lit(term))).first()[0]))

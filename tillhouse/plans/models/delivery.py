@@ -47,7 +47,7 @@ def _features(usual: float) -> dict[str, Column]:
 
 def train_delivery_model(draft: Draft, trips: DataFrame) -> None:
     """Learn from finished trips, and save the couriers' records and the weights in the draft."""
-    trips = materialize(trips.dropna(subset="actual_hours"))
+    trips = trips.dropna(subset="actual_hours")
     log_hours = F.log("actual_hours")
     usual = trips.agg(F.zeroifnull(F.avg(log_hours))).first()[0]
     draft.write(
@@ -82,7 +82,7 @@ def delivery_time_model(
 
     With ``model``, the target of an earlier run, nothing is trained.
     """
-    trips = timed_trips(read_snapshot(spark, source))
+    trips = materialize(timed_trips(read_snapshot(spark, source)))
     finished = trips.where(F.col("completed_at") < start_of(cutoff))
     saved = saved_model(spark, model, target, lambda draft: train_delivery_model(draft, finished))
     later = trips.where(F.col("picked_up_at") >= start_of(cutoff))

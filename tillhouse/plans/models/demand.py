@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import ratio
 from tillhouse.functions.dates import day_of
 from tillhouse.model import Tables
-from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import categories_of, lines_of_orders, memberships
+from tillhouse.plans.sales.coverage import count_orders
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
@@ -25,11 +25,8 @@ SHARE_HALF_LIFE_DAYS = 42
 def daily_demand(shop: Tables) -> DataFrame:
     """``category_id, day, actual``: the orders with a product of the category, where any are."""
     lines = lines_of_orders(shop, shop["shop_orders"], day_of("created_at").alias("day"))
-    return (
-        lookup(lines, memberships(shop), "product_id", probe=shop["order_product"])
-        .groupBy("category_id", "day")
-        .agg(F.count_distinct("order_id").alias("actual"))
-    )
+    demand = count_orders(lines, "day", memberships(shop), shop)
+    return demand.withColumnRenamed("order_count", "actual")
 
 
 def continue_series(recent: list[int], days: int) -> list[float]:

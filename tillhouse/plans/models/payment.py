@@ -47,7 +47,6 @@ def _features(unpaid_share: float) -> dict[str, Column]:
 
 def train_payment_model(draft: Draft, orders: DataFrame) -> None:
     """Learn from payable orders, and save the customers' records and the weights in the draft."""
-    orders = materialize(orders)
     counts = (F.count("*").alias("orders"), F.count_if("unpaid").alias("unpaid_orders"))
     overall = orders.agg(*counts).first()
     unpaid_share = (overall.unpaid_orders + 1) / (overall.orders + 2)
@@ -83,7 +82,7 @@ def unpaid_order_model(
 
     With ``model``, the target of an earlier run, nothing is trained.
     """
-    orders = payable_orders(read_snapshot(spark, source))
+    orders = materialize(payable_orders(read_snapshot(spark, source)))
     earlier = F.col("created_at") < start_of(cutoff)
     saved = saved_model(
         spark, model, target, lambda draft: train_payment_model(draft, orders.where(earlier))

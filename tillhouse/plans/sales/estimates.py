@@ -9,6 +9,7 @@ from tillhouse.model import Tables
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import lines_of_orders, memberships
+from tillhouse.plans.sales.coverage import split_off_broad
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import publish, read_snapshot
 
@@ -34,12 +35,17 @@ def sketch_buyers(shop: Tables) -> DataFrame:
         F.xxhash64(F.lower("email")).alias("buyer"),
         month_of("created_at").alias("month"),
     )
-    return (
-        lookup(lines, memberships(shop), "product_id", probe=shop["order_product"])
-        .groupBy("category_id", "month")
-        .agg(F.hll_sketch_agg("buyer", BUYER_SKETCH_BITS).alias("sketch"))
-        .select("category_id", month_label("month").alias("period"), "sketch")
-    )
+    usual, broad = split_off_broad(memberships(shop), shop)
+    sketch = F.hll_sketch_agg("buyer", BUYER_SKETCH_BITS).alias("sketch")
+    filed = lookup(lines, usual, "product_id", probe=shop["order_product"])
+    sketches = filed.groupBy("category_id", "month").agg(sketch)
+    if broad is not None:
+        products = broad.select("product_id").distinct()
+        held = lookup(lines, products, "product_id", "left_semi", probe=shop["order_product"])
+        shared = lookup(broad, held.groupBy("product_id", "month").agg(sketch), "product_id")
+        merged = F.hll_union_agg("sketch").alias("sketch")
+        sketches = union_all(sketches, shared).groupBy("category_id", "month").agg(merged)
+    return sketches.select("category_id", month_label("month").alias("period"), "sketch")
 
 
 def estimate_buyers(sketches: DataFrame) -> DataFrame:

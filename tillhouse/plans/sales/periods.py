@@ -19,6 +19,7 @@ from tillhouse.plans.relations import (
     memberships,
     products_of,
 )
+from tillhouse.plans.sales.coverage import count_orders
 from tillhouse.plans.sales.statistics import units_by_category
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
@@ -42,20 +43,21 @@ def sales_by_day(orders: DataFrame) -> DataFrame:
 
 
 def _monthly_category_sales(shop: Tables) -> DataFrame:
-    """Sales per category and month. A null category stands for the whole catalog."""
-    prices = products_of(shop, "price")
-    linked = lookup(memberships(shop), prices, "product_id", probe=shop["category_product"])
-    shelves = union_all(linked.drop("category_name"), prices)
+    """Rows that add up to the sales per category and month. No category means the whole catalog."""
+    links = shop["category_product"]
+    pairs = lookup(memberships(shop), products_of(shop), "product_id", "left_semi", probe=links)
+    pairs = pairs.drop("category_name")
     completed = shop["shop_orders"].where(is_complete())
     lines = lines_of_orders(shop, completed, month_of("created_at").alias("month"))
-    return (
-        lookup(lines, shelves, "product_id", probe=shop["order_product"])
-        .groupBy("category_id", "month")
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("revenue"),
-        )
+    sales = (
+        lines.groupBy("product_id", "month")
+        .agg(F.sum("quantity").alias("units"))
+        .join(products_of(shop, "price"), "product_id")
+        .withColumn("revenue", line_amount(F.col("units"), F.col("price")))
+    )
+    shelves = union_all(pairs, products_of(shop))
+    return union_all(
+        lookup(shelves, sales, "product_id", probe=links), count_orders(lines, "month", pairs, shop)
     )
 
 

@@ -8,7 +8,7 @@ other jobs can read it and where a key with a third of all entries is still spre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.pruning import narrowed_to
+from tillhouse.operators.pruning import concerning, in_range_of
 from tillhouse.plans.bookkeeping import unanswered
 from tillhouse.plans.catalog import importing
 from tillhouse.plans.fulfilment import events
@@ -23,12 +23,13 @@ PROGRESS = "order_progress"
 
 
 def _current_orders(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:
-    """The stored orders and escrows, with the batch's moved on by all earlier batches."""
-    orders, escrows = draft["shop_orders"], draft["escrows"]
+    """The orders and escrows that the batch may name, as all earlier batches left them."""
+    named = batch.select(events.order_number(F.col("order_id")).alias("order_id"))
+    orders = in_range_of(draft["shop_orders"], named.toDF("id"), "id")
+    escrows = in_range_of(draft["escrows"], named, "order_id")
     if PROGRESS in draft:
         steps = ("now_paid", "new_courier", "now_delivered")
-        named = batch.select(events.order_number(F.col("order_id")).alias("order_id"))
-        taken = narrowed_to(draft[PROGRESS], named, "order_id")
+        taken = concerning(draft[PROGRESS], named, "order_id")
         so_far = taken.groupBy("order_id").agg(*(F.max(step).alias(step) for step in steps))
         orders = events.advance_orders(orders, so_far)
         escrows = events.advance_escrows(escrows, so_far)
