@@ -126,6 +126,14 @@ def test_a_stream_leaves_the_same_tables_as_its_batch_job(
     assert runs[stream].result() == runs[batch].result()
 
 
+def test_the_batch_job_takes_over_where_the_event_stream_stopped(spark, awkward, tmp_path):
+    feeder = Feeder(spark, "order_event_stream", awkward, tmp_path)
+    feeder.result_after(*(event for event in awkward_tables()["order_events"] if event[0] < 700))
+    state = JOBS["order_state"](spark, str(feeder.target)).drop("accepted_events", "last_seq")
+    in_one_go = f"SELECT {', '.join(state.columns)} FROM ({DEFINITIONS['order_state']})"
+    assert_matches_sql(state, in_one_go, awkward)
+
+
 def change(change_id: int, order_id: int, status: str, hours: float, late: float = 0) -> tuple:
     return (change_id, order_id, status, at(hours=hours), at(hours=hours + late))
 

@@ -29,9 +29,9 @@ def term_regex(term: Column) -> Column:
 
     def translate(token: Column) -> Column:
         literal = F.regexp_replace(F.right(token, F.lit(1)), r"(\p{Punct})", r"\\$1")
-        return F.when(token == "%", ")(?>.*?").when(token == "_", ".").otherwise(literal)
+        return F.when(token.startswith("%"), ")(?>.*?").when(token == "_", ".").otherwise(literal)
 
-    tokens = F.regexp_extract_all(_open_ended(term), F.lit(r"(?s)\\.|."), 0)
+    tokens = F.regexp_extract_all(_open_ended(term), F.lit(r"(?s)\\.|%+|."), 0)
     body = F.array_join(F.transform(tokens, translate), "")
     return F.concat(F.lit(r"(?s)\A(?>.*?"), body, F.lit(r"\z)"))
 

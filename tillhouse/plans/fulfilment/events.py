@@ -30,6 +30,8 @@ NOT_THE_CUSTOMER = "Invalid customer account."
 NO_COURIER = "Delivery not complete."
 
 OUTCOMES = "event_outcomes"
+# Steps that the continuous job has accepted, and that the orders and escrows don't show yet.
+PROGRESS = "order_progress"
 AUDIT_COLUMNS = ("seq", "order_id", "action", "accepted", "message")
 
 
@@ -118,33 +120,42 @@ def summarize_progress(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def advance_orders(orders: DataFrame, progress: DataFrame) -> DataFrame:
-    """``shop_orders`` with the statuses that the progress leads to."""
+def advance(shop: Tables, progress: DataFrame) -> dict[str, DataFrame]:
+    """``shop_orders`` and ``escrows`` after some progress, in any number of rows per order."""
+    steps = ("now_paid", "new_courier", "now_delivered")
+    taken = progress.groupBy("order_id").agg(*(F.max(step).alias(step) for step in steps))
     status = first_that_applies(
         (F.col("now_delivered"), COMPLETE), (F.col("new_courier").isNotNull(), PENDING)
     ).otherwise(F.col("status"))
-    joined = orders.join(progress.withColumnRenamed("order_id", "id"), "id", "left")
-    return joined.withColumn("status", status).select(*orders.columns)
 
-
-def advance_escrows(escrows: DataFrame, progress: DataFrame) -> DataFrame:
-    """``escrows`` with the payments, couriers and settlements that the progress brings."""
-    changes = {
-        "paid": F.col("paid") | holds(F.col("now_paid")),
-        "courier_account": F.coalesce("new_courier", "courier_account"),
-        "closed": F.col("closed") | holds(F.col("now_delivered")),
+    def changed(table: str, key: str, **columns: Column) -> DataFrame:
+        joined = shop[table].join(taken.toDF(key, *steps), key, "left")
+        return joined.withColumns(columns).select(*shop[table].columns)
+
+    return {
+        "shop_orders": changed("shop_orders", "id", status=status),
+        "escrows": changed(
+            "escrows",
+            "order_id",
+            paid=F.col("paid") | holds(F.col("now_paid")),
+            courier_account=F.coalesce("new_courier", "courier_account"),
+            closed=F.col("closed") | holds(F.col("now_delivered")),
+        ),
     }
-    return escrows.join(progress, "order_id", "left").withColumns(changes).select(*escrows.columns)
 
 
 def apply_events(draft: Draft, events: DataFrame) -> DataFrame:
-    """Apply the events that the draft hasn't seen, and return the progress of their orders."""
-    verdicts = materialize(judge_events(unanswered(events, "seq", draft, OUTCOMES), draft))
+    """Apply the events that the draft hasn't seen, and return the progress of their orders.
+
+    Any steps that the continuous job has left in the draft are written into the tables as well.
+    """
+    current: Tables = draft
+    if PROGRESS in draft:
+        current = advance(draft, draft[PROGRESS])
+        del draft.tables[PROGRESS]
+    verdicts = materialize(judge_events(unanswered(events, "seq", draft, OUTCOMES), current))
     progress = materialize(summarize_progress(verdicts))
-    draft.write(
-        shop_orders=advance_orders(draft["shop_orders"], progress),
-        escrows=advance_escrows(draft["escrows"], progress),
-    )
+    draft.write(**advance(current, progress))
     draft.append(
         event_outcomes=verdicts.select(*AUDIT_COLUMNS),
         rejected_events=verdicts.where(~F.col("accepted")).drop("id", "accepted"),

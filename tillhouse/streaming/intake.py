@@ -19,21 +19,17 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft
 from tillhouse.streaming.runner import StreamJob
 
-PROGRESS = "order_progress"
-
 
 def _current_orders(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:
     """The orders and escrows that the batch may name, as all earlier batches left them."""
     named = batch.select(events.order_number(F.col("order_id")).alias("order_id"))
-    orders = in_range_of(draft["shop_orders"], named.toDF("id"), "id")
-    escrows = in_range_of(draft["escrows"], named, "order_id")
-    if PROGRESS in draft:
-        steps = ("now_paid", "new_courier", "now_delivered")
-        taken = concerning(draft[PROGRESS], named, "order_id")
-        so_far = taken.groupBy("order_id").agg(*(F.max(step).alias(step) for step in steps))
-        orders = events.advance_orders(orders, so_far)
-        escrows = events.advance_escrows(escrows, so_far)
-    return {"shop_orders": orders, "escrows": escrows}
+    stored = {
+        "shop_orders": in_range_of(draft["shop_orders"], named.toDF("id"), "id"),
+        "escrows": in_range_of(draft["escrows"], named, "order_id"),
+    }
+    if events.PROGRESS not in draft:
+        return stored
+    return events.advance(stored, concerning(draft[events.PROGRESS], named, "order_id"))
 
 
 def answer_events(draft: Draft, batch: DataFrame) -> None:
@@ -67,7 +63,11 @@ def order_intake_stream(spark: SparkSession, source: str, target: str | None = N
 
 
 def order_event_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Accept or reject payments, pick-ups and deliveries as they arrive."""
+    """Accept or reject payments, pick-ups and deliveries as they arrive.
+
+    Accepted steps go to the table ``order_progress``. Running ``order_state`` or ``store_refresh``
+    on the target writes them into the orders and escrows.
+    """
     return ORDER_EVENTS.replay(spark, source, target)
 
 
