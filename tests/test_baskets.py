@@ -120,4 +120,4 @@ def test_communities_of_the_supplied_orders_have_high_modularity(spark):
         volumes[labels[product]] += weight
     inside = sum(weight for a, b, weight in ties if labels[a] == labels[b]) / volumes.total()
     by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
-    assert inside - by_chance > 0.3
+    assert inside - by_chance > 0.35

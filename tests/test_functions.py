@@ -122,7 +122,7 @@ def test_a_term_full_of_wildcards_does_not_backtrack(spark):
     def matches(term):
         return F.regexp_like(F.lit("a" * 200), term_regex(term))
 
-    check(spark, matches, {"a%" * 100 + "b": False, "a%" * 100: True})
+    check(spark, matches, {"a%" * 100 + "b": False, "a%" * 100: True, "%" * 50_000: True})
 
 
 def test_dates_ignore_the_session_time_zone(skewed):

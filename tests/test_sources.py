@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from contextlib import closing
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -161,8 +162,12 @@ def database(spark, tmp_path_factory) -> Database:
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     url = "jdbc:derby:memory:shop"
     order = "(7, 'COMPLETE', 179.0, '2025-03-09 02:30:00', 'a@b.example', '')"
+    # The password is made up for the test.
+    user = "(3, 'a@b.example', 'made-up-secret', 'Ann', 'Lee', 'courier')"
     tables = {
         "products (id INT, name VARCHAR(45), price REAL)": "(1, 'Crème 🌿', 27.34), (2, '', 0.07)",
+        "users (id INT, email VARCHAR(256), password VARCHAR(256), forename VARCHAR(256),"
+        " surname VARCHAR(256), user_type VARCHAR(10))": user,
         "categories (id INT, name VARCHAR(25))": None,
         "category_product (id INT, product INT, category INT)": "(1, 2, 3)",
         "orders (id BIGINT, status VARCHAR(15), price DOUBLE, time TIMESTAMP, email VARCHAR(256),"
@@ -202,3 +207,12 @@ def test_reports_run_on_a_copy_of_the_database(skewed, database, tmp_path):
         ],
     )
     assert_rows(JOBS["product_statistics"](skewed, str(tmp_path)), [("Crème 🌿", 2 * count, 0)])
+
+
+def test_users_are_copied_without_their_passwords(spark, database, tmp_path):
+    target = str(tmp_path / "copy")
+    # Derby reserves the table's usual name.
+    users = replace(database, tables={"shop_users": "users"})
+    JOBS["database_snapshot"](spark, export(tmp_path / "source"), target, user_database=users)
+    files = read_snapshot(spark, target)["shop_users"].inputFiles()
+    assert_rows(spark.read.parquet(*files), [(3, "a@b.example", "Ann", "Lee", "courier")])

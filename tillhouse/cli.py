@@ -31,13 +31,18 @@ _HELP = {
     "source": "folder to read: an export, or the target of an earlier job",
     "target": "folder to publish in; without it, the first rows are only shown",
     "database": "JSON file with the keys url, properties, connections and tables",
+    "user_database": "the same kind of file for the database of users",
+    "feed_folder": "folder of UTF-8 catalog files to read in place of the upload log",
+    "allow_final_newline": "don't take a newline at the end of a file for an empty line",
+    "logs": "folder with the input logs; by default the source",
+    "model": "target of an earlier run, whose saved model is used without training",
 }
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     """How argparse should read one parameter of a job."""
     if parameter.annotation is bool:
-        return {"action": "store_true"}
+        return {"action": "store_true", "help": _HELP.get(parameter.name)}
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     required = parameter.default is inspect.Parameter.empty
     default = None if parameter.default is None else f"default: {parameter.default}"

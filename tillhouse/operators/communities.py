@@ -2,12 +2,10 @@
 
 Nodes move to the neighbouring community that gains most, then communities collapse into nodes and
 move in their turn, as in Blondel et al., "Fast unfolding of communities in large networks" (2008).
-Here all nodes decide at once, and a changing share of them waits so that neighbours don't just
-swap places.
+Here all nodes decide at once. So that neighbours don't just swap places, a lone node only joins a
+heavier community, and from the second move on a changing share of the nodes waits.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,59 +13,71 @@ from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
-_MOVES_PER_LEVEL = 3
-_FINAL_MOVES = 2
-# Collapsing goes on while it leaves less than this share of the nodes.
-_WORTH_COLLAPSING = 0.5
+_FIRST_MOVES = 3
+_LATER_MOVES = 2
+_ONE_WAITS_IN = 5
+# Collapsing goes on while it leaves less than this share of the communities.
+_WORTH_COLLAPSING = 0.25
 
 
 def find_communities(ties: DataFrame) -> DataFrame:
-    """``node, community`` for ties ``node, neighbour, weight``, which are given both ways."""
-    ties = level_ties = materialize(ties)
-    nodes = labels = _alone(ties)
-    node_count, total = nodes.agg(F.count("*"), F.sum("degree")).first()
-    if not node_count:
-        return labels.select("node", "community")
-
-    turns = count()
-    while True:
-        for _ in range(_MOVES_PER_LEVEL):
-            nodes = _move(level_ties, nodes, total, next(turns))
-        merged = nodes.select("node", "community")
-        labels = nodes if level_ties is ties else materialize(_renamed(labels, "community", merged))
-        left = merged.select("community").distinct().count()
-        if left > node_count * _WORTH_COLLAPSING:
-            break
-        level_ties = materialize(
-            _renamed(_renamed(level_ties, "node", merged), "neighbour", merged, probe=level_ties)
-            .groupBy("node", "neighbour")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        nodes, node_count = _alone(level_ties), left
-
-    # Single nodes that were carried along by their community get to choose again.
-    for _ in range(_FINAL_MOVES):
-        labels = _move(ties, labels, total, next(turns))
-    return labels.select("node", "community")
+    """``node, community`` for ties ``node, neighbour, weight``, which are given both ways.
+
+    After communities have merged, the single nodes that were carried along get to choose again.
+    """
+    ties = materialize(ties)
+    total = ties.agg(F.sum("weight")).first()[0]
+    nodes = _alone(ties)
+    if total:
+        nodes = _settle(ties, nodes, total, _FIRST_MOVES)
+        nodes, _ = _merge_communities(ties, nodes, total, _FIRST_MOVES)
+        nodes = _settle(ties, nodes, total, _FIRST_MOVES)
+        share_left = 0.0
+        while share_left < _WORTH_COLLAPSING:
+            nodes, share_left = _merge_communities(ties, nodes, total, _LATER_MOVES)
+        nodes = _settle(ties, nodes, total, _LATER_MOVES)
+    return nodes.select("node", "community")
 
 
 def _alone(ties: DataFrame) -> DataFrame:
+    """``node, degree, community``, with every node in a community of its own."""
     degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
     return materialize(degrees.withColumn("community", F.col("node")))
 
 
-def _renamed(
-    frame: DataFrame, column: str, names: DataFrame, probe: DataFrame | None = None
-) -> DataFrame:
-    renamed = lookup(frame, names.toDF(column, "new_name"), column, probe=probe)
+def _by_community(frame: DataFrame, column: str, nodes: DataFrame, probe: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their communities."""
+    names = nodes.select("node", "community").toDF(column, "new_name")
+    renamed = lookup(frame, names, column, probe=probe)
     return renamed.drop(column).withColumnRenamed("new_name", column)
 
 
+def _merge_communities(
+    ties: DataFrame, nodes: DataFrame, total: int, moves: int
+) -> tuple[DataFrame, float]:
+    """Move whole communities; return the nodes, and the share of the communities that is left."""
+    collapsed = materialize(
+        _by_community(_by_community(ties, "node", nodes, ties), "neighbour", nodes, ties)
+        .groupBy("node", "neighbour")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    merged = _settle(collapsed, _alone(collapsed), total, moves)
+    share_left = merged.agg(F.count_distinct("community") / F.count("*")).first()[0]
+    return materialize(_by_community(nodes, "community", merged, nodes)), share_left
+
+
+def _settle(ties: DataFrame, nodes: DataFrame, total: int, moves: int) -> DataFrame:
+    for turn in range(moves):
+        nodes = _move(ties, nodes, total, turn)
+    return nodes
+
+
 def _move(ties: DataFrame, nodes: DataFrame, total: int, turn: int) -> DataFrame:
     """Let the nodes whose turn it is join the community that suits them best."""
-    may_move = F.pmod(F.xxhash64("node") % _MOVES_PER_LEVEL + turn, F.lit(_MOVES_PER_LEVEL)) != 0
+    outward = ties.where(F.col("node") != F.col("neighbour"))
+    if turn:
+        outward = outward.where(F.pmod(F.xxhash64("node"), F.lit(_ONE_WAITS_IN)) != turn)
     choices = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("choice"))
-    outward = ties.where(may_move & (F.col("node") != F.col("neighbour")))
     staying = nodes.select("node", F.col("community").alias("choice"), F.lit(0).alias("weight"))
     pulls = (
         union_all(lookup(outward, choices, "neighbour", probe=ties), staying)
@@ -79,5 +89,8 @@ def _move(ties: DataFrame, nodes: DataFrame, total: int, turn: int) -> DataFrame
 
     stays, degree = F.col("choice") == F.col("community"), F.col("degree")
     by_chance = degree / total * (F.col("volume") - F.when(stays, degree).otherwise(0))
-    best = F.max(F.struct(F.col("pull") - by_chance, stays, "choice"))["choice"]
-    return materialize(options.groupBy("node", "degree").agg(best.alias("community")))
+    offer = F.struct(F.col("pull") - by_chance, stays, "choice")
+    no_lighter = F.struct("volume", "choice") >= F.struct("degree", "community")
+    is_lone = F.bool_or(stays & (F.col("volume") == degree))
+    best = F.when(is_lone, F.max(F.when(no_lighter, offer))).otherwise(F.max(offer))
+    return materialize(options.groupBy("node", "degree").agg(best["choice"].alias("community")))

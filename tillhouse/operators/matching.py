@@ -1,6 +1,6 @@
 """Matching many search terms against many names, without trying every term on every name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.search_terms import is_plain, literal_pieces, term_regex
@@ -11,9 +11,17 @@ from tillhouse.sources.scratch import materialize
 _GRAM_LENGTHS = (0, 1, 3, 6)
 
 
-def _grams(text: Column, length: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.substring(text, start, length))
+def _with_grams(texts: DataFrame, text: str) -> DataFrame:
+    """Repeat each row for every distinct substring, ``gram``, of the row's ``length``."""
+    length, start = F.col("length"), F.col("start")
+    last_start = F.when(length == 0, 1).otherwise(F.length(text) - length + 1)
+    return (
+        texts.where(F.length(text) >= length)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("gram", F.substring(text, start, length))
+        .where(F.instr(text, F.col("gram")) == start)
+        .drop("length", "start")
+    )
 
 
 def _term_grams(terms: DataFrame) -> DataFrame:
@@ -21,12 +29,10 @@ def _term_grams(terms: DataFrame) -> DataFrame:
     pieces = F.array_append(literal_pieces(F.col("term")), "")
     longest = F.array_max(F.transform("pieces", lambda piece: F.length(piece)))
     length = F.array_max(F.filter(F.lit(list(_GRAM_LENGTHS)), lambda size: size <= longest))
-    return (
-        terms.select("term", pieces.alias("pieces"))
-        .select("term", length.alias("length"), F.explode("pieces").alias("piece"))
-        .where(F.length("piece") >= F.col("length"))
-        .select("term", F.explode(_grams(F.col("piece"), F.col("length"))).alias("gram"))
+    each_piece = terms.select("term", pieces.alias("pieces")).select(
+        "term", length.alias("length"), F.explode("pieces").alias("piece")
     )
+    return _with_grams(each_piece, "piece").select("term", "gram")
 
 
 def match_terms(terms: DataFrame, named: DataFrame) -> DataFrame:
@@ -36,15 +42,13 @@ def match_terms(terms: DataFrame, named: DataFrame) -> DataFrame:
     """
     term_grams = materialize(_term_grams(terms))
     name = F.col("name")
-    all_grams = F.concat(*(_grams(name, F.lit(length)) for length in _GRAM_LENGTHS))
-    name_grams = spread(named.select("id", F.lower(name).alias("name")), "id").withColumn(
-        "gram", F.explode(F.array_distinct(all_grams))
-    )
-    wanted = term_grams.select("gram").distinct()
-    postings = materialize(lookup(name_grams, wanted, "gram", "left_semi"))
+    names = spread(named.select("id", F.lower(name).alias("name")), "id")
+    lengths = F.explode(F.lit(list(_GRAM_LENGTHS)))
+    postings = _with_grams(names.withColumn("length", lengths), "name")
+    wanted = lookup(postings, term_grams.select("gram").distinct(), "gram", "left_semi")
 
     anchors = (
-        lookup(term_grams, postings.groupBy("gram").count(), "gram")
+        lookup(term_grams, wanted.groupBy("gram").count(), "gram")
         .groupBy("term")
         .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
         .withColumn("regex", F.when(~is_plain(F.col("term")), term_regex(F.col("term"))))

@@ -1,7 +1,6 @@
 """The joins between the shop's tables that many jobs need.
 
-Tables are exported one by one, so any reference may name a row that isn't there. Such a reference
-joins to nothing.
+Tables are exported one by one, so any id may name a row that isn't there. It joins to nothing.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -74,10 +74,12 @@ def database_snapshot(
     source: str | None = None,
     target: str | None = None,
     database: Database | None = None,
+    user_database: Database | None = None,
 ) -> DataFrame:
     """Copy the five shop tables into one typed snapshot, and return the copy's control totals.
 
-    They come from ``database`` if one is given, otherwise from the files in ``source``.
+    They come from ``database`` if one is given, otherwise from the files in ``source``. Users live
+    in a database of their own; with ``user_database`` they are copied too, without passwords.
     """
     if database:
         originals = {name: database.read(spark, name) for name in DATABASE_TABLES}
@@ -90,7 +92,9 @@ def database_snapshot(
         }
     else:
         raise ValueError("Name a database or a source folder to copy from.")
+    if user_database:
+        originals["shop_users"] = user_database.read(spark, "shop_users").drop("password")
     draft = open_draft(spark, target)
     draft.write(**{name: conform(name, rows) for name, rows in originals.items()})
     copy = draft.commit()
-    return union_all(*(control_totals(name, copy[name]) for name in DATABASE_TABLES))
+    return union_all(*(control_totals(name, copy[name]) for name in originals))

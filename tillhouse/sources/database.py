@@ -9,11 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 # The operational schema's names for tables and columns, where they differ from ours.
-OPERATIONAL_TABLES = {"shop_orders": "orders"}
+OPERATIONAL_TABLES = {"shop_orders": "orders", "shop_users": "user"}
 OPERATIONAL_COLUMNS = {
     "category_product": {"product": "product_id", "category": "category_id"},
     "shop_orders": {"time": "created_at"},
     "order_product": {"productid": "product_id", "orderid": "order_id"},
+    "shop_users": {"user_type": "role"},
 }
 
 _CELLS_PER_QUERY = 64
