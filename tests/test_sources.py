@@ -21,6 +21,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.documents import read_list_document, write_list_document
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tillhouse.sources.snapshots import open_draft, publish, read_published, read_snapshot
+from tillhouse.sources.uploads import folder_uploads
 
 
 def test_tables_appear_together_or_not_at_all(spark, tmp_path):
@@ -119,6 +120,21 @@ def test_a_folder_of_files_gives_one_feed_each(spark, tmp_path):
     assert read_published(spark, target)["faulty_feed_lines"].count() == 2
 
 
+@pytest.mark.parametrize("allow_final_newline", [False, True])
+def test_files_read_in_pieces_equal_files_read_whole(skewed, tmp_path, allow_final_newline):
+    long = "\n".join(f"Décor,Vase {number},3\r" * (number % 4) for number in range(2000))
+    texts = ["", "\n", "\n\n", "a", "a\r", "a\n", long, long + "\n"]
+    # The last content is corrupted on purpose.
+    contents = [*((mark + text).encode() for text in texts for mark in ("", "\ufeff")), b"a\xffb\n"]
+    expected = []
+    for feed_id, content in enumerate(contents, 1):
+        (tmp_path / f"{feed_id:02d} a+b%20.csv").write_bytes(content)
+        text = content.decode(errors="replace").removesuffix("\n" if allow_final_newline else "")
+        expected += [(feed_id, *line) for line in enumerate(text.split("\n"))]
+    skewed.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    assert_rows(folder_uploads(skewed, str(tmp_path), allow_final_newline).lines, expected)
+
+
 def test_a_folder_of_files_loads_in_name_order_and_only_once(spark, tmp_path):
     files = {"1.csv": "Home,Vase,3", "2.csv": "Home,Bowl,1\nHome,VASE,2", "3.csv": "HOME,Bowl,4"}
     folder = tmp_path / "feeds"

@@ -14,9 +14,9 @@ from tillhouse.operators.claims import granted_claims
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.pruning import narrowed_to
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.feed_files import read_feed_folder
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, read_snapshot
+from tillhouse.sources.uploads import Uploads, folder_uploads, logged_uploads
 
 # What the uploader is told, word for word.
 NO_FILE = "Field file is missing."
@@ -28,22 +28,17 @@ _FIELDS = 3
 _LINE = ["feed_id", "line_no"]
 
 
-def split_lines(feeds: DataFrame, allow_final_newline: bool = False) -> DataFrame:
-    """One typed row per line, with its ``problem``: ``field_count``, ``price`` or null.
-
-    A final newline ends in an empty line, which is faulty, unless ``allow_final_newline`` is set.
-    The lines of a huge feed are spread over all tasks before they are parsed.
-    """
-    content = F.col("content")
-    if allow_final_newline:
-        content = F.regexp_replace(content, r"\n\z", "")
-    lines = feeds.select("feed_id", F.posexplode(F.split(content, "\n")).alias("line_no", "line"))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Type the lines, and add a ``problem``: ``no_file``, ``field_count``, ``price`` or null."""
     complete = F.col("field_count") == _FIELDS
     categories, name, price = (F.when(complete, F.get("fields", at)) for at in range(_FIELDS))
-    problem = first_that_applies((~complete, "field_count"), (F.col("price").isNull(), "price"))
+    problem = first_that_applies(
+        (F.col("line").isNull(), "no_file"),
+        (~complete, "field_count"),
+        (F.col("price").isNull(), "price"),
+    )
     return (
-        lines.repartition(*_LINE)
-        .withColumns({"line_no": F.col("line_no").cast("bigint"), "fields": F.split("line", ",")})
+        lines.withColumn("fields", F.split("line", ","))
         .withColumn("field_count", F.size("fields"))
         .withColumns(
             {"categories": F.split(categories, r"\|"), "name": name, "price": parse_price(price)}
@@ -53,9 +48,9 @@ def split_lines(feeds: DataFrame, allow_final_newline: bool = False) -> DataFram
     )
 
 
-def read_lines(feeds: DataFrame, allow_final_newline: bool = False) -> DataFrame:
-    """Split and parse the feeds once, for all the checks that follow."""
-    lines = split_lines(feeds, allow_final_newline).drop("line", "field_count")
+def read_lines(uploads: Uploads) -> DataFrame:
+    """Parse the uploads once, for all the checks that follow."""
+    lines = parse_lines(uploads.lines).drop("line", "field_count")
     return materialize(lines.withColumn("name_key", F.lower("name")))
 
 
@@ -78,27 +73,21 @@ def _own_faults(lines: DataFrame, clashing: DataFrame) -> DataFrame:
     unstored = clashing.where(~F.col("stored"))
     firsts = unstored.groupBy("feed_id", "name_key").agg(F.min("line_no").alias("line_no"))
     taken = clashing.join(firsts, _LINE, "left_anti")
-    return union_all(lines.select(*_LINE, "problem").dropna(), taken.select(*_LINE, "name"))
+    malformed = lines.where(F.col("problem").isNotNull())
+    return union_all(malformed.select(*_LINE, "problem"), taken.select(*_LINE, "name"))
 
 
 def _verdicts(feeds: DataFrame, faults: DataFrame) -> DataFrame:
     """One row per feed, with its first fault. On one line, a ``problem`` comes before the name."""
     problem = F.col("problem")
     message = first_that_applies(
+        (problem == "no_file", NO_FILE),
         (problem == "field_count", F.format_string(BAD_FIELD_COUNT, "line_no")),
         (problem == "price", F.format_string(BAD_PRICE, "line_no")),
     ).otherwise(F.format_string(NAME_TAKEN, "name"))
     first = F.min(F.struct("line_no", problem.isNull(), message.alias("message"))).alias("fault")
-    return (
-        feeds.select("feed_id", "uploaded_at", F.col("content").isNull().alias("no_file"))
-        .join(faults.groupBy("feed_id").agg(first), "feed_id", "left")
-        .select(
-            "feed_id",
-            "uploaded_at",
-            (~F.col("no_file") & F.col("fault").isNull()).alias("accepted"),
-            "fault.line_no",
-            F.when(F.col("no_file"), NO_FILE).otherwise(F.col("fault.message")).alias("message"),
-        )
+    return feeds.join(faults.groupBy("feed_id").agg(first), "feed_id", "left").select(
+        "feed_id", F.col("fault").isNull().alias("accepted"), "fault.line_no", "fault.message"
     )
 
 
@@ -128,6 +117,16 @@ def rejected_feeds(feeds: DataFrame, verdicts: DataFrame) -> DataFrame:
     return feeds.join(errors, "feed_id")
 
 
+def _read_uploads(
+    spark: SparkSession, source: str | None, folder: str | None, allow_final_newline: bool = False
+) -> Uploads:
+    if folder:
+        return folder_uploads(spark, folder, allow_final_newline)
+    if source:
+        return logged_uploads(read_snapshot(spark, source)["catalog_feeds"], allow_final_newline)
+    raise ValueError("Name a source or a folder of feeds to read.")
+
+
 def catalog_feed_lines(
     spark: SparkSession,
     source: str | None = None,
@@ -138,13 +137,8 @@ def catalog_feed_lines(
 
     With ``feed_folder``, the uploads are that folder's files and not the source's upload log.
     """
-    if feed_folder:
-        feeds = read_feed_folder(spark, feed_folder)
-    elif source:
-        feeds = read_snapshot(spark, source)["catalog_feeds"]
-    else:
-        raise ValueError("Name a source or a folder of feeds to read.")
-    lines = materialize(split_lines(feeds))
+    uploads = _read_uploads(spark, source, feed_folder)
+    lines = materialize(parse_lines(uploads.lines.dropna()))
     sound = F.col("problem").isNull()
     draft = open_draft(spark, target)
     draft.write(sound_feed_lines=lines.where(sound), faulty_feed_lines=lines.where(~sound))
@@ -163,12 +157,11 @@ def catalog_validation(
 
     With ``feed_folder``, the uploads are that folder's files and not the source's upload log.
     """
-    shop = read_snapshot(spark, source)
-    feeds = read_feed_folder(spark, feed_folder) if feed_folder else shop["catalog_feeds"]
-    verdicts = judge_alone(feeds, read_lines(feeds, allow_final_newline), shop["products"])
+    uploads = _read_uploads(spark, source, feed_folder, allow_final_newline)
+    products = read_snapshot(spark, source)["products"]
     draft = open_draft(spark, target)
-    draft.write(catalog_validation=verdicts.select("feed_id", "accepted", "line_no", "message"))
-    draft.write(invalid_feeds=rejected_feeds(feeds, draft["catalog_validation"]))
+    draft.write(catalog_validation=judge_alone(uploads.feeds, read_lines(uploads), products))
+    draft.write(invalid_feeds=rejected_feeds(uploads.feeds, draft["catalog_validation"]))
     return draft.commit()["catalog_validation"]
 
 
@@ -178,7 +171,7 @@ def catalog_feed_replay(
     """Decide which uploads would load, one after another, without changing the catalog."""
     shop = read_snapshot(spark, source)
     feeds = shop["catalog_feeds"]
-    lines = read_lines(feeds, allow_final_newline)
+    lines = read_lines(logged_uploads(feeds, allow_final_newline))
     added = F.when(F.col("accepted"), F.col("count")).otherwise(0).alias("products_added")
     return (
         judge_in_sequence(feeds, lines, shop["products"])

@@ -11,9 +11,9 @@ from tillhouse.operators.skew import lookup
 from tillhouse.plans.bookkeeping import greatest_ids, unanswered
 from tillhouse.plans.catalog.feeds import judge_in_sequence, read_lines, rejected_feeds
 from tillhouse.session import together
-from tillhouse.sources.feed_files import read_feed_folder
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
+from tillhouse.sources.uploads import Uploads, folder_uploads, logged_uploads
 
 OUTCOMES = "feed_outcomes"
 
@@ -44,14 +44,14 @@ class CatalogImport:
         )
 
 
-def plan_import(feeds: DataFrame, draft: Draft, allow_final_newline: bool = False) -> CatalogImport:
+def plan_import(uploads: Uploads, draft: Draft) -> CatalogImport:
     """Work out what the feeds add to the catalog. New ids continue from the stored ones."""
     lines, (last_product, last_category, last_link) = together(
         draft.spark,
-        lambda: read_lines(feeds, allow_final_newline),
+        lambda: read_lines(uploads),
         lambda: greatest_ids(draft, "products", "categories", "category_product"),
     )
-    verdicts = materialize(judge_in_sequence(feeds, lines, draft["products"]))
+    verdicts = materialize(judge_in_sequence(uploads.feeds, lines, draft["products"]))
     accepted = verdicts.where("accepted").select("feed_id")
     loaded = lookup(lines.select(*_LINE, "name", "price", "categories"), accepted, "feed_id")
 
@@ -104,7 +104,7 @@ def _new_rows(added: CatalogImport) -> dict[str, DataFrame]:
 def apply_feeds(draft: Draft, feeds: DataFrame, allow_final_newline: bool = False) -> CatalogImport:
     """Import the logged feeds that the draft hasn't seen, and quarantine those that fail."""
     feeds = unanswered(feeds, "feed_id", draft, OUTCOMES)
-    added = plan_import(feeds, draft, allow_final_newline)
+    added = plan_import(logged_uploads(feeds, allow_final_newline), draft)
     rejected = rejected_feeds(feeds, added.verdicts)
     draft.append(**_new_rows(added), rejected_feeds=rejected, feed_outcomes=added.outcomes())
     return added
@@ -115,9 +115,9 @@ def apply_feed_files(draft: Draft, folder: str, allow_final_newline: bool = Fals
 
     A file that was loaded before can't load again, because its product names are taken.
     """
-    feeds = materialize(read_feed_folder(draft.spark, folder))
-    added = plan_import(feeds, draft, allow_final_newline)
-    draft.append(**_new_rows(added), rejected_files=rejected_feeds(feeds, added.verdicts))
+    uploads = folder_uploads(draft.spark, folder, allow_final_newline)
+    added = plan_import(uploads, draft)
+    draft.append(**_new_rows(added), rejected_files=rejected_feeds(uploads.feeds, added.verdicts))
     return added
 
 

@@ -16,6 +16,7 @@ from tillhouse.plans.orders.requests import judge_orders
 from tillhouse.plans.users.registry import deletes, judge_requests, registers, screen_requests
 from tillhouse.session import together
 from tillhouse.sources.snapshots import read_snapshot
+from tillhouse.sources.uploads import logged_uploads
 
 
 def outcome_of(message: Column) -> Column:
@@ -32,14 +33,14 @@ def summarize_outcomes(shop: Tables) -> DataFrame:
     feeds = shop["catalog_feeds"]
     uploads, orders, events, registrations, deletions = together(
         feeds.sparkSession,
-        lambda: judge_alone(feeds, read_lines(feeds), shop["products"]),
+        lambda: judge_alone(feeds, read_lines(logged_uploads(feeds)), shop["products"]),
         lambda: judge_orders(shop["customer_requests"], shop["products"]),
         lambda: judge_events(shop["order_events"].drop("email"), shop),
         lambda: judge_requests(accounts.where(registers()), users),
         lambda: judge_requests(accounts.where(deletes()), users),
     )
     kinds = [
-        (F.lit("upload"), uploads.withColumnRenamed("uploaded_at", "ts")),
+        (F.lit("upload"), uploads.join(feeds.withColumnRenamed("uploaded_at", "ts"), "feed_id")),
         (F.lit("order"), orders),
         (F.col("action"), events),
         (F.lit("register"), registrations),

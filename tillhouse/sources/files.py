@@ -24,12 +24,15 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each entry in this folder, leaving out those that Spark treats as hidden."""
+        entries = self._system.listStatus(self._path)
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
     def names(self) -> list[str]:
-        """The sorted names in this folder, leaving out those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        """The sorted names of those entries; none if the folder doesn't exist."""
+        return sorted(self.sizes()) if self.exists() else []
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
