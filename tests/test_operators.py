@@ -171,6 +171,12 @@ def test_components_of_a_long_path_a_star_and_small_groups(skewed):
     assert sorted(found.values(), key=min) == [set(path), set(star), *map(set, pairs)]
 
 
+def test_nodes_that_differ_only_after_a_nul_stay_apart(spark):
+    edges = frame(spark, [("a", "b"), ("a\0", "c"), ("a\0x", "d")], "a string, b string")
+    sizes = connected_components(edges).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(2,)] * 3
+
+
 def edit_distance(a: str, b: str) -> int:
     above = list(range(len(b) + 1))
     for row, left in enumerate(a, 1):

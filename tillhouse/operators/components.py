@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,27 +49,34 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """``node, root`` for the components of each task's own edges."""
 
     # Nested, so that they are shipped by value and executors don't need this package.
-    def contract(chunk: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([chunk["a"], chunk["b"]]).to_numpy())
-        # Every task ranks the nodes alike, so neighbouring tasks tend to pick the same root.
-        by_rank = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
-        a, b = np.split(np.argsort(by_rank)[ends], 2)
-        root = np.arange(len(nodes))
+    def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        def stacked(*columns: str) -> pa.Array:
+            return pa.concat_arrays([batch[column] for column in columns for batch in batches])
+
+        ends = stacked("a", "b").dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices.to_numpy()] = stacked("rank_a", "rank_b").to_numpy()
+        by_rank = np.argsort(ranks)
+        a, b = np.split(np.argsort(by_rank)[ends.indices.to_numpy()], 2)
+        root = np.arange(len(ranks))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes[by_rank], "root": nodes[by_rank[root]]})
+        nodes = ends.dictionary.take(by_rank)
+        return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    def contract_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= _EDGES_AT_ONCE:
-                yield contract(pd.concat(held))
+                yield contract(held)
                 held = []
         if held:
-            yield contract(pd.concat(held))
+            yield contract(held)
 
+    # Every task ranks the nodes alike, so neighbouring tasks tend to pick the same root.
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     kind = edges.schema["a"].dataType.simpleString()
-    return edges.mapInPandas(contract_all, f"node {kind}, root {kind}")
+    return ranked.mapInArrow(contract_all, f"node {kind}, root {kind}")
