@@ -16,10 +16,10 @@ from tests.support import assert_rows, export, frame, local_path, rows_of
 from tillhouse.jobs import JOBS
 from tillhouse.plans.bookkeeping import greatest_ids
 from tillhouse.plans.store.copying import SchemaMismatch, conform
+from tillhouse.scratch import materialize, scratch_scope, shared_folder
 from tillhouse.sources import snapshots
 from tillhouse.sources.database import Database
 from tillhouse.sources.documents import read_list_document, write_list_document
-from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tillhouse.sources.snapshots import open_draft, publish, read_published, read_snapshot
 from tillhouse.sources.uploads import folder_uploads
 

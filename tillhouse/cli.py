@@ -15,9 +15,9 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import JOBS, LIVE_JOBS
+from tillhouse.scratch import scratch_scope
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
-from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.snapshots import publish, read_published
 
 

@@ -17,8 +17,8 @@ from tillhouse.functions.checks import holds
 from tillhouse.operators.merging import rows_from, union_all
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.skew import lookup, spread, tiled_join
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize
 
 LARGEST_ORDINARY = 512
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def granted_claims(claims: DataFrame, claims_per_range: int = 500_000) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # A task contracts this many edges at a time at most, which bounds its memory.
 _EDGES_AT_ONCE = 1_000_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.baskets import Baskets, pairs_within
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup, spread, tiled_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:

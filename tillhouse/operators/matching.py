@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.search_terms import is_plain, literal_pieces, term_regex
 from tillhouse.operators.skew import lookup, spread
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # Terms and names meet on substrings of these lengths. The empty one serves terms without any text.
 _GRAM_LENGTHS = (0, 1, 3, 6)

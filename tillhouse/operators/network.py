@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.baskets import Baskets, pairs_within
 from tillhouse.operators.merging import rows_from, union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # The items of a basket up to this size are tied to one another, those of a larger one to a hub.
 _LARGEST_CLIQUE = 9

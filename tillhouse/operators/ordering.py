@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import is_small
 from tillhouse.operators.skew import CUTS, HotKeys, find_hot_keys, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 _SLICE = "_slice"
 _ROW = "_row"

@@ -16,8 +16,8 @@ from tillhouse.operators.baskets import Baskets, pairs_within
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import look_back, sum_of
 from tillhouse.operators.skew import lookup, spread, tiled_join
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize
 
 # Baskets up to this size are many and alike, so they have to agree on two items to meet.
 _SHORT = 32

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.pruning import narrowed_to
 from tillhouse.operators.sizes import is_small, will_be_broadcast
+from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
 
 # The smallest average number of rows in a slice of a hot key.
 MIN_SLICE_ROWS = "spark.tillhouse.skew.minSliceRows"

@@ -12,8 +12,8 @@ from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.baskets.affinity import order_baskets
 from tillhouse.plans.relations import products_of
+from tillhouse.scratch import materialize
 from tillhouse.session import together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 DAMPING = 0.85

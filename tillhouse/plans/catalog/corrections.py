@@ -8,8 +8,8 @@ from tillhouse.operators.matching import match_terms
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.typos import close_words
 from tillhouse.plans.relations import distinct_entries
+from tillhouse.scratch import materialize
 from tillhouse.session import together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 # Anything shorter than four letters is two edits away from too much.

@@ -14,7 +14,7 @@ from tillhouse.operators.claims import granted_claims
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.pruning import narrowed_to
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, read_snapshot
 from tillhouse.sources.uploads import Uploads, folder_uploads, logged_uploads
 

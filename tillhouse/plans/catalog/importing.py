@@ -10,8 +10,8 @@ from tillhouse.operators.ordering import with_position
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.bookkeeping import greatest_ids, unanswered
 from tillhouse.plans.catalog.feeds import judge_in_sequence, read_lines, rejected_feeds
+from tillhouse.scratch import materialize
 from tillhouse.session import together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 from tillhouse.sources.uploads import Uploads, folder_uploads, logged_uploads
 

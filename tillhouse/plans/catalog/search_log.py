@@ -14,8 +14,8 @@ from tillhouse.operators.matching import match_terms
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import distinct_entries, memberships
+from tillhouse.scratch import materialize
 from tillhouse.session import together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 

@@ -13,7 +13,7 @@ from tillhouse.operators.skew import flag_matches, lookup, tiled_join
 from tillhouse.operators.typos import close_pairs
 from tillhouse.plans.relations import categories_of, memberships, products_of
 from tillhouse.plans.sales.statistics import units_sold
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, read_snapshot
 
 _PAIR = ["product_id", "category_id"]

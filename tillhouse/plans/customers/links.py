@@ -8,7 +8,7 @@ from tillhouse.functions.aggregates import total
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import by_order_id, customer
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 

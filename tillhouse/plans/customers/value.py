@@ -13,7 +13,7 @@ from tillhouse.operators.calendar import each_month
 from tillhouse.operators.merging import rows_from
 from tillhouse.operators.ordering import exact_quantiles
 from tillhouse.plans.relations import customer, lines_of_orders
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 TOP_SCORE = 5

@@ -15,7 +15,7 @@ from tillhouse.operators.ordering import look_back, max_of, min_of
 from tillhouse.operators.pruning import narrowed_to
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.bookkeeping import unanswered
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, publish, read_snapshot
 
 # What the caller is told, word for word.

@@ -13,7 +13,7 @@ from tillhouse.model import COMPLETE, PENDING, Tables
 from tillhouse.operators.ordering import look_back, sum_of
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import by_order_id
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import publish, read_snapshot
 
 

@@ -9,7 +9,7 @@ from tillhouse.model import DELIVER, PAY, Tables
 from tillhouse.operators.merging import rows_from
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.fulfilment.events import judge_events, summarize_progress
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import publish, read_snapshot
 
 

@@ -14,7 +14,7 @@ from tillhouse.operators.regression import log_size
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.models.saved import saved_model
 from tillhouse.plans.relations import memberships, products_of
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import Draft, Snapshot, read_snapshot
 
 SUGGESTIONS = 3

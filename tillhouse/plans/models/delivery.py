@@ -16,7 +16,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.plans.fulfilment.timeline import courier_trips
 from tillhouse.plans.models.saved import saved_model
 from tillhouse.plans.relations import with_order_sizes
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import Draft, Snapshot, read_snapshot
 
 MODEL = "delivery_time_model"

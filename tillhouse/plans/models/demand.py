@@ -15,7 +15,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.model import Tables
 from tillhouse.plans.relations import categories_of, lines_of_orders, memberships
 from tillhouse.plans.sales.coverage import count_orders
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 TREND_WEEKS = 16

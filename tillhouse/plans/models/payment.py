@@ -15,7 +15,7 @@ from tillhouse.operators.regression import fit_weights, linear_term, log_size
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.models.saved import saved_model
 from tillhouse.plans.relations import by_order_id, customer, with_order_sizes
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import Draft, Snapshot, read_snapshot
 
 MODEL = "unpaid_order_model"

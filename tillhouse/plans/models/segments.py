@@ -9,8 +9,8 @@ from tillhouse.functions.dates import day_of
 from tillhouse.operators.regression import log_size
 from tillhouse.plans.customers.value import purchase_totals
 from tillhouse.plans.models.saved import saved_model
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, Snapshot, read_snapshot
 
 MODEL = "customer_segments"

@@ -7,7 +7,7 @@ from tillhouse.functions.dates import iso_seconds
 from tillhouse.model import STATUS, Tables
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import by_order_id, customer, products_of, with_categories
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, publish, read_snapshot
 
 _PRODUCT_FIELDS = ("categories", "name", "price", "quantity")

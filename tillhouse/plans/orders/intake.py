@@ -9,8 +9,8 @@ from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import with_position
 from tillhouse.plans.bookkeeping import greatest_ids, unanswered
 from tillhouse.plans.orders.requests import judge_orders, rejected_requests
+from tillhouse.scratch import materialize
 from tillhouse.session import together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
 OUTCOMES = "request_outcomes"

@@ -19,8 +19,8 @@ from tillhouse.operators.ordering import look_back, max_of, sum_of
 from tillhouse.operators.pruning import narrowed_to
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import customer, distinct_entries
+from tillhouse.scratch import materialize
 from tillhouse.session import using_settings
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, read_snapshot
 
 # What the customer is told, word for word. Items are numbered from 0.

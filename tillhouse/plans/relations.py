@@ -32,14 +32,17 @@ def by_order_id(orders: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def lines_with(shop: Tables, per_order: DataFrame) -> DataFrame:
-    """``order_id, product_id, quantity`` of the lines of some orders, with their columns."""
-    return lookup(shop["order_product"], per_order, "order_id").drop("id")
+    """``line_id, order_id, product_id, quantity`` of the lines of some orders, with their columns.
+
+    The id lets a later join salt lines that are otherwise equal. If none does, it is never read.
+    """
+    return lookup(shop["order_product"], per_order, "order_id").withColumnRenamed("id", "line_id")
 
 
 def lines_of_batch(shop: Tables, batch: DataFrame) -> DataFrame:
     """Like :func:`lines_with` for a stored batch of recent orders, without reading older lines."""
     recent = in_range_of(shop["order_product"], batch, "order_id")
-    return lookup(recent, batch, "order_id").drop("id")
+    return lookup(recent, batch, "order_id").withColumnRenamed("id", "line_id")
 
 
 def lines_of_orders(shop: Tables, orders: DataFrame, *columns: str | Column) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.functions.aggregates import set_fingerprint
 from tillhouse.model import Tables
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # A product with more category links than this is broad.
 MANY_LINKS = 16
@@ -36,7 +36,7 @@ def count_orders(lines: DataFrame, period: str, pairs: DataFrame, shop: Tables)
     one by one in the further categories that their other products bring.
     """
     usual, broad = split_off_broad(pairs, shop)
-    lines, stored = lines.select("order_id", period, "product_id"), shop["order_product"]
+    stored = shop["order_product"]
     counted = (
         lookup(lines, usual, "product_id", probe=stored)
         .select("order_id", period, "category_id", F.lit(1).alias("count"))
@@ -45,7 +45,7 @@ def count_orders(lines: DataFrame, period: str, pairs: DataFrame, shop: Tables)
     if broad is not None:
         products = broad.select("product_id").distinct()
         held = lookup(lines, products, "product_id", "left_semi", probe=stored)
-        held = materialize(held.distinct())
+        held = materialize(held.select("order_id", period, "product_id").distinct())
         mix = set_fingerprint("product_id").alias("mix")
         mixes = materialize(held.groupBy("order_id", period).agg(mix))
         contents = lookup(held, mixes.drop(period), "order_id").select("mix", "product_id")

@@ -10,7 +10,7 @@ from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import lines_of_orders, memberships
 from tillhouse.plans.sales.coverage import split_off_broad
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import publish, read_snapshot
 
 # 2^14 registers: at most 16 KiB per summary, for a standard error of 0.8%.

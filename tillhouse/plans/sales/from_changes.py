@@ -16,7 +16,7 @@ from tillhouse.operators.pruning import concerning
 from tillhouse.plans.fulfilment.timeline import milestones
 from tillhouse.plans.relations import lines_of_batch, lines_with
 from tillhouse.plans.sales.statistics import units_by_name
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.scratch import scratch_path
 from tillhouse.sources.snapshots import Draft, open_draft, periods_of, read_published, read_snapshot
 
 QUARTER_STARTS = (date(2025, 1, 1), date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1))

@@ -21,7 +21,7 @@ from tillhouse.plans.relations import (
 )
 from tillhouse.plans.sales.coverage import count_orders
 from tillhouse.plans.sales.statistics import units_by_category
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 

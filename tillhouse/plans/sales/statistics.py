@@ -12,9 +12,9 @@ from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import categories_of, lines_of_orders, live_links, products_of
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
 from tillhouse.sources.documents import read_list_document, write_list_document
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, publish, read_snapshot
 
 REPORTS = ("products", "categories")

@@ -7,7 +7,7 @@ from tillhouse.functions.checks import first_that_applies
 from tillhouse.model import STORED_TABLES
 from tillhouse.operators.merging import union_all
 from tillhouse.plans.store.refresh import apply_logs
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.scratch import scratch_path
 from tillhouse.sources.snapshots import Snapshot, read_snapshot
 
 

@@ -14,7 +14,7 @@ from tillhouse.plans.sales.statistics import (
     units_by_name,
     units_ordered,
 )
-from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from tillhouse.scratch import materialize, scratch_path, scratch_scope
 from tillhouse.sources.snapshots import Snapshot, open_draft, read_published, read_snapshot
 
 _log = logging.getLogger(__name__)

@@ -15,7 +15,7 @@ from tillhouse.operators.ordering import look_back, max_of
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import customer
 from tillhouse.plans.users.registry import deletes, judge_requests, screen_requests
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 # What each role may do, and how long a login stays valid.

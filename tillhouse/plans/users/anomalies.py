@@ -16,7 +16,7 @@ from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.fulfilment.events import order_number
 from tillhouse.plans.relations import by_order_id, customer, distinct_entries
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
 SIGNALS = ("retries", "unknown_orders", "foreign_orders", "wrong_accounts")

@@ -14,8 +14,8 @@ from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import look_back, max_of, with_position
 from tillhouse.operators.skew import flag_matches, lookup
 from tillhouse.plans.bookkeeping import greatest_ids, unanswered
+from tillhouse.scratch import materialize
 from tillhouse.session import together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
 REGISTRATIONS = {"register_customer": CUSTOMER, "register_courier": COURIER}

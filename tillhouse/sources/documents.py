@@ -9,9 +9,9 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Location
 from tillhouse.operators.ordering import with_position
-from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 _FIRST, _NEXT = "  ", ", "
 

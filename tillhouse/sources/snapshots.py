@@ -20,10 +20,10 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillhouse.files import Location
 from tillhouse.model import SCHEMAS
+from tillhouse.scratch import scratch_path
 from tillhouse.session import side_by_side
-from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 

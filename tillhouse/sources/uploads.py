@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Location
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 _BYTE_ORDER_MARK = "\ufeff"
 

@@ -13,7 +13,7 @@ from tillhouse.operators.merging import add_up, union_all
 from tillhouse.operators.pruning import concerning, in_range_of
 from tillhouse.plans.bookkeeping import first_deliveries
 from tillhouse.plans.fulfilment.timeline import first_change_to
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import Draft, periods_of
 from tillhouse.streaming.runner import StreamJob
 

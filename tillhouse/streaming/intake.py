@@ -15,7 +15,7 @@ from tillhouse.plans.fulfilment import events
 from tillhouse.plans.orders import intake
 from tillhouse.plans.orders.requests import order_entries
 from tillhouse.plans.users import registry
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import Draft
 from tillhouse.streaming.runner import StreamJob
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.files import Location
 from tillhouse.model import LOG_KEYS, SCHEMAS
-from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from tillhouse.scratch import materialize, scratch_path, scratch_scope
 from tillhouse.sources.snapshots import Draft, open_draft, read_published, read_snapshot
 
 REPLAY_BATCHES = 3

@@ -18,7 +18,7 @@ from tillhouse.plans.bookkeeping import record_new
 from tillhouse.plans.fulfilment.timeline import known_changes
 from tillhouse.plans.relations import lines_of_batch
 from tillhouse.plans.sales.statistics import rank_categories, units_by_category_name, units_by_name
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import Draft
 from tillhouse.streaming.runner import StreamJob
 
