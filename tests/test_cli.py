@@ -23,6 +23,14 @@ def test_a_report_is_published_under_its_name(spark, awkward, tmp_path):
     assert set(rows_of(published, "as_of")) == {(date(2025, 3, 12),)}
 
 
+def test_a_target_can_be_listed_and_shown(spark, awkward, tmp_path, capsys):
+    main(["orders_to_deliver", "--source", awkward, "--target", str(tmp_path)], spark)
+    main(["show", str(tmp_path)], spark)
+    assert "table orders_to_deliver" in capsys.readouterr().out
+    main(["show", str(tmp_path), "orders_to_deliver", "--version", "1"], spark)
+    assert "bulk@shop.example" in capsys.readouterr().out
+
+
 def test_without_a_target_rows_are_shown(spark, awkward, capsys):
     main(["search_products", "--source", awkward, "--name", "KETTLE"], spark)
     shown = capsys.readouterr().out

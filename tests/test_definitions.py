@@ -1,4 +1,7 @@
-"""Every job that has a SQL definition returns exactly what it says."""
+"""Every job returns its documented columns, and exactly the rows of any SQL definition."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +18,8 @@ from tillhouse.definitions import sql_definitions
 from tillhouse.jobs import JOBS, LIVE_JOBS
 
 DEFINITIONS = sql_definitions()
+MANUAL = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+COLUMNS = dict(re.findall(r"^### (\w+)$.*?^- Returns: `(.+?)`$", MANUAL, re.MULTILINE | re.DOTALL))
 
 # The continuous jobs meet the awkward shop in their own tests, in shuffled batches.
 CASES = [
@@ -36,6 +41,7 @@ def comparisons(request, spark, awkward, tmp_path_factory):
         job, shop = case
         session = skewed_session(spark) if shop == "awkward" else spark.newSession()
         result = JOBS[job](session, folders[shop])
+        assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == COLUMNS[job]
         if job not in DEFINITIONS:
             return result.count()
         return assert_matches_sql(result, DEFINITIONS[job], folders[shop])
@@ -53,7 +59,7 @@ def test_job_matches_its_definition(comparisons, job, shop):
 
 
 def test_every_definition_belongs_to_a_job():
-    assert DEFINITIONS.keys() <= JOBS.keys()
+    assert DEFINITIONS.keys() <= JOBS.keys() == COLUMNS.keys()
 
 
 def test_orders_count_once_per_category_when_several_products_are_filed_widely(spark, tmp_path):

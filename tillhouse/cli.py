@@ -1,6 +1,6 @@
 """The command line: ``tillhouse JOB --source FOLDER --target FOLDER [options]``.
 
-A job's options are the keyword parameters of its function.
+A job's options are the keyword parameters of its function. ``tillhouse show`` looks into a target.
 """
 
 import argparse
@@ -60,6 +60,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    show = commands.add_parser("show", help="List what a target holds, or show one of its tables.")
+    show.add_argument("folder", help="the target of an earlier job")
+    show.add_argument("table", nargs="?")
+    show.add_argument("--version", type=int, help="by default the latest")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
@@ -79,6 +83,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _show(spark: SparkSession, folder: str, table: str | None, version: int | None) -> None:
+    published = read_published(spark, folder, version)
+    if table:
+        published[table].show(truncate=60)
+        return
+    print(f"{published.folder}, version {published.version}")
+    for name, stored in sorted(published.tables.items()):
+        print(f"table {name}", *stored.folders.values(), sep="\n    ")
+    for name, path in sorted(published.files.items()):
+        print(f"file {name}", path, sep="\n    ")
+
+
 def _run_to_the_end(
     spark: SparkSession, job: Callable[..., DataFrame], target: str | None = None, **options: Any
 ) -> None:
@@ -107,10 +123,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = spark or build_session(master, dict(setting.split("=", 1) for setting in settings))
-    if live:
+    if name == "show":
+        _show(spark, **options)
+    elif live:
         LIVE_JOBS[name].follow(spark, **options).awaitTermination()
     else:
         _run_to_the_end(spark, JOBS[name], **options)
-    if "target" in options:
-        published = read_published(spark, options["target"])
-        print(f"{published.folder} is at version {published.version}.")

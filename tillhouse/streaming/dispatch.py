@@ -14,6 +14,7 @@ from tillhouse.operators.pruning import concerning, in_range_of
 from tillhouse.plans.bookkeeping import first_deliveries
 from tillhouse.plans.fulfilment.timeline import first_change_to
 from tillhouse.scratch import materialize
+from tillhouse.session import together
 from tillhouse.sources.snapshots import Draft, periods_of
 from tillhouse.streaming.runner import StreamJob
 
@@ -81,8 +82,12 @@ def update_alerts(draft: Draft, tracked: DataFrame) -> None:
     )
     if NOT_YET_DUE in draft:
         at_risk = union_all(at_risk, draft[NOT_YET_DUE].join(changed, "order_id", "left_anti"))
-    _replace_rows(draft, ALERTS, changed, at_risk.where(due), month_label("created_at"))
-    draft.write(pickups_not_yet_due=at_risk.where(~due))
+    month = month_label("created_at")
+    together(
+        draft.spark,
+        lambda: _replace_rows(draft, ALERTS, changed, at_risk.where(due), month),
+        lambda: draft.write(pickups_not_yet_due=at_risk.where(~due)),
+    )
 
 
 def update_hourly_counts(draft: Draft, batch: DataFrame) -> None:
@@ -96,8 +101,11 @@ def update_hourly_counts(draft: Draft, batch: DataFrame) -> None:
     )
     merge = partial(add_up, keys=["window_start", "new_status"])
     months = periods_of(changes, month_label("changed_at"))
-    draft.merge_periods(HOURLY, counts, merge, month_label("window_start"), touched=months)
-    draft.append(late_changes=changes.where(~on_time))
+    together(
+        draft.spark,
+        lambda: draft.merge_periods(HOURLY, counts, merge, month_label("window_start"), months),
+        lambda: draft.append(late_changes=changes.where(~on_time)),
+    )
 
 
 DELIVERY_BACKLOG = StreamJob("status_changes", BACKLOG, update_backlog, track=track_orders)

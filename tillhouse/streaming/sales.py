@@ -19,6 +19,7 @@ from tillhouse.plans.fulfilment.timeline import known_changes
 from tillhouse.plans.relations import lines_of_batch
 from tillhouse.plans.sales.statistics import rank_categories, units_by_category_name, units_by_name
 from tillhouse.scratch import materialize
+from tillhouse.session import together
 from tillhouse.sources.snapshots import Draft
 from tillhouse.streaming.runner import StreamJob
 
@@ -76,11 +77,12 @@ def settle_completions(draft: Draft, completed: DataFrame) -> None:
         F.count("*").alias("order_count"),
         *(F.sum(name).alias(name) for name in paid.drop("order_id", "settled_at").columns),
     )
-    draft.append(
-        payout_ledger=paid,
-        completions_without_escrow=new.where(F.col("amount").isNull()).drop("amount"),
+    unpayable = new.where(F.col("amount").isNull()).drop("amount")
+    together(
+        draft.spark,
+        lambda: draft.append(payout_ledger=paid, completions_without_escrow=unpayable),
+        lambda: draft.write(daily_payouts=_added_to(draft, DAILY_PAYOUTS, daily, "day")),
     )
-    draft.write(daily_payouts=_added_to(draft, DAILY_PAYOUTS, daily, "day"))
 
 
 PRODUCT_STATISTICS = StreamJob(
