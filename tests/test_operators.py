@@ -21,6 +21,7 @@ from tillhouse.operators.ordering import (
     with_position,
 )
 from tillhouse.operators.pruning import in_range_of, narrowed_to
+from tillhouse.operators.sizes import useful_partitions
 from tillhouse.operators.skew import find_hot_keys, lookup, tiled_join
 from tillhouse.plans.catalog.upkeep import find_near_duplicates
 
@@ -44,6 +45,14 @@ def wide(skewed):
     return skewed
 
 
+def test_only_small_frames_get_fewer_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    small, large = session.range(10), session.range(10**9)
+    assert useful_partitions(small) == session.sparkContext.defaultParallelism
+    assert useful_partitions(small, large) == 20000
+
+
 def test_an_even_frame_has_no_hot_keys(skewed):
     assert find_hot_keys(skewed.range(5000), ["id"]) is None
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import shuffle_partitions
+
 # Inputs below this many stored bytes can't overload a task, and are neither probed nor pruned.
 MIN_INPUT_BYTES = "spark.tillhouse.skew.minInputBytes"
 _DEFAULT_MIN_INPUT_BYTES = 8 << 20
@@ -19,3 +21,11 @@ def will_be_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is within the session's own limit for broadcasting a side of a join."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def useful_partitions(*frames: DataFrame) -> int:
+    """The session's shuffle partitions; for small frames, no more than can run at once."""
+    spark = frames[0].sparkSession
+    if all(map(is_small, frames)):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)

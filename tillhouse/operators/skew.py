@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.pruning import narrowed_to
-from tillhouse.operators.sizes import is_small, will_be_broadcast
+from tillhouse.operators.sizes import is_small, useful_partitions, will_be_broadcast
 from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
 
@@ -131,7 +131,7 @@ def flag_matches(
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over all tasks ahead of a step that costs far more than their size suggests."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+    return frame.repartition(useful_partitions(frame), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -151,4 +151,5 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     tiles = F.coalesce("_tiles", F.lit(1))
     cut = with_tile(left, F.pmod(F.hash(*left.columns), tiles))
     repeated = with_tile(right, F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return spread(cut, on, _TILE).join(spread(repeated, on, _TILE), [on, _TILE]).drop(_TILE)
+    count, keys = useful_partitions(left, right), [on, _TILE]
+    return cut.repartition(count, *keys).join(repeated.repartition(count, *keys), keys).drop(_TILE)

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.files import Location
 from tillhouse.model import LOG_KEYS, SCHEMAS
+from tillhouse.operators.sizes import useful_partitions
 from tillhouse.scratch import materialize, scratch_path, scratch_scope
+from tillhouse.session import using_settings
 from tillhouse.sources.snapshots import Draft, open_draft, read_published, read_snapshot
 
 REPLAY_BATCHES = 3
@@ -82,14 +84,18 @@ class StreamJob:
         What the job selects from the log is cut into about equal deliveries, which are kept in the
         target. A later replay finishes those, and goes on with the entries that come after them.
         """
-        target = target or scratch_path(spark)
         log, key = self.select(read_snapshot(spark, source)[self.log]), F.col(LOG_KEYS[self.log])
+        # A checkpoint fixes the number of state partitions, so only a scratch one is sized to fit.
+        sizing = {} if target else {"spark.sql.shuffle.partitions": str(useful_partitions(log))}
+        target = target or scratch_path(spark)
         arrivals = Location(spark, f"{target}/replay/{self.result}")
         deliveries = f"{arrivals}/[0-9]*"
 
         def catch_up() -> None:
             entries = spark.readStream.schema(log.schema).parquet(deliveries)
-            self._start_selected(entries, source, target, None).awaitTermination()
+            with using_settings(spark, sizing):
+                query = self._start_selected(entries, source, target, None)
+            query.awaitTermination()
 
         if arrivals.names():
             catch_up()
