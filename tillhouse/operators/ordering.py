@@ -30,6 +30,26 @@ def with_position(
     """Number all rows ``after + 1, after + 2, ...`` by ``order``, which must have no ties.
 
     ``running`` maps further new columns to the columns that they sum up to and including the row.
+    A small frame is sorted in one task, and any other by :func:`position_in_ranges`.
+    """
+    if not is_small(frame):
+        return position_in_ranges(frame, order, name, after=after, running=running)
+    in_order = Window.partitionBy(F.lit(0)).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    sums = {result: F.sum(column).over(so_far) for result, column in (running or {}).items()}
+    return materialize(frame.withColumns({name: F.count("*").over(so_far) + after, **sums}))
+
+
+def position_in_ranges(
+    frame: DataFrame,
+    order: Sequence[str | Column],
+    name: str,
+    *,
+    after: int = 0,
+    running: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Like :func:`with_position`, with one plan for every size.
+
     Rows are sorted in ranges, and each range adds the totals of the ranges before it. Only those
     totals, one row per range, are collected.
     """
