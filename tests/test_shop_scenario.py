@@ -112,12 +112,14 @@ def test_search(spark, store, search, products, categories):
 
 
 def test_fruitless_searches_get_the_nearest_word(spark):
-    names = ["Oak Lamp", "Tin LAMP lamp", "Ramp", "Crème Pot"]
+    names = ["Oak Lamp", "Tin LAMP lamp", "Ramp", "Crème Pot", "Comb", "Cot"]
     expected = [
         ("xamp", 1, "lamp", 1, 2),
         (" ramp ", 1, "ramp", 0, 1),
         ("creme", 1, "crème", 1, 1),
         ("crmèe", 1, "crème", 2, 1),
+        ("cots", 1, "cot", 1, 1),
+        ("oal", 1, "oak", 1, 1),
         ("bicycle", 1, None, None, None),
         ("lamp" * 2_000, 1, None, None, None),
     ]

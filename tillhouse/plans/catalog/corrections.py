@@ -12,8 +12,7 @@ from tillhouse.scratch import materialize
 from tillhouse.session import together
 from tillhouse.sources.snapshots import read_snapshot
 
-# Anything shorter than four letters is two edits away from too much.
-_WORD = r"\p{L}{4,}"
+_WORD = r"\p{L}+"
 
 
 def fruitless_terms(requests: DataFrame, products: DataFrame) -> DataFrame:

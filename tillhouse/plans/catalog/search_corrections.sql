@@ -6,7 +6,7 @@ WITH terms AS (
     ANTI JOIN (SELECT lower(name) AS name FROM products) ON name LIKE '%' || term || '%' ESCAPE '\'
 ), words AS (
     SELECT word, count(DISTINCT id) AS products
-    FROM (SELECT id, unnest(regexp_extract_all(lower(name), '\p{L}{4,}')) AS word FROM products)
+    FROM (SELECT id, unnest(regexp_extract_all(lower(name), '\p{L}+')) AS word FROM products)
     GROUP BY word
 ), measured AS (
     -- levenshtein() counts bytes, so each character stands in as its first place in the pair.

@@ -22,7 +22,7 @@ from tillhouse.sources.snapshots import read_snapshot
 def _shelf_matches(searches: DataFrame, shop: Tables, shelves: DataFrame) -> DataFrame:
     """How many products match each name term on each shelf. Unlinked products have no shelf."""
     terms = searches.select(F.col("name_term").alias("term")).distinct()
-    matches = match_terms(terms, shop["products"]).toDF("name_term", "product_id")
+    matches = materialize(match_terms(terms, shop["products"]).toDF("name_term", "product_id"))
     return (
         lookup(matches, shelves, "product_id", "left")
         .groupBy("name_term", "shelf")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import Tables
-from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.regression import log_size
 from tillhouse.operators.skew import lookup
@@ -22,10 +21,9 @@ SUGGESTIONS = 3
 HELD_OUT_EVERY = 5
 
 _PRIOR_PRODUCTS = 3
-_MIN_SHARE = 0.05
 # Weights are whole numbers of this part of 1, so that sums and ties never vary between runs.
 _UNIT = 10**9
-# The clue that every product has. It votes for the largest categories.
+# The clue that every product has. It votes for each category by its size.
 _ANY_PRODUCT = "#any"
 
 
@@ -42,13 +40,9 @@ def train_suggester(draft: Draft, products: DataFrame, labels: DataFrame) -> Non
     bearers = clues.groupBy("clue").agg(F.count("*").alias("bearers"))
     filed = lookup(labels, clues, "product_id").groupBy("clue", "category_id").count()
     share = F.col("count") / (F.col("bearers") + _PRIOR_PRODUCTS)
-    votes = materialize(lookup(filed, bearers, "clue", probe=clues).withColumn("share", share))
-
-    general = F.col("clue") == _ANY_PRODUCT
-    largest = votes.where(general).orderBy(F.desc("share"), "category_id").limit(SUGGESTIONS)
-    telling = votes.where(~general & (F.col("share") >= _MIN_SHARE))
-    weight = (F.col("share") ** 2 * _UNIT).cast("bigint").alias("weight")
-    draft.write(category_votes=union_all(telling, largest).select("clue", "category_id", weight))
+    weight = (share**2 * _UNIT).cast("bigint").alias("weight")
+    votes = lookup(filed, bearers, "clue", probe=clues)
+    draft.write(category_votes=votes.select("clue", "category_id", weight))
 
 
 def suggest_categories(model: Snapshot, products: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ categories together. Each category then gets its recent share of that curve.
 """
 
 from datetime import date, timedelta
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tillhouse.plans.sales.coverage import count_orders
 from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
-TREND_WEEKS = 16
+TREND_HALF_LIFE_WEEKS = 8
 SHARE_HALF_LIFE_DAYS = 42
 
 
@@ -29,22 +30,29 @@ def daily_demand(shop: Tables) -> DataFrame:
     return demand.withColumnRenamed("order_count", "actual")
 
 
-def continue_series(recent: list[int], days: int) -> list[float]:
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.quantile(values, 0.5, axis=0, weights=weights, method="inverted_cdf")
+
+
+def continue_series(totals: list[int], days: int) -> list[float]:
     """Continue whole weeks of daily totals by a straight trend times a weekday profile.
 
-    Medians throughout keep sale days and outages from bending either.
+    Every week counts, and recent ones most. Medians throughout keep sale days and outages from
+    bending either part.
     """
-    weeks = np.array(recent, dtype=float).reshape(-1, 7)
+    weeks = np.array(totals, dtype=float).reshape(-1, 7)
     numbers = np.flatnonzero(weeks.any(axis=1))
     if not numbers.size:
         return [0.0] * days
+    weights = 0.5 ** ((numbers[-1] - numbers) / TREND_HALF_LIFE_WEEKS)
     levels = weeks[numbers].mean(axis=1)
-    profile = np.median(weeks[numbers] / levels[:, None], axis=0)
+    profile = _weighted_median(weeks[numbers] / levels[:, None], weights)
     earlier, later = np.triu_indices(numbers.size, 1)
     slopes = (levels[later] - levels[earlier]) / (numbers[later] - numbers[earlier])
-    slope = np.median(slopes) if slopes.size else 0.0
+    pair_weights = weights[earlier] * weights[later]
+    slope = _weighted_median(slopes, pair_weights) if pair_weights.any() else 0.0
     ahead = np.arange(days)
-    trend = np.median(levels - slope * numbers) + slope * (len(weeks) + ahead // 7)
+    trend = _weighted_median(levels - slope * numbers, weights) + slope * (len(weeks) + ahead // 7)
     return np.maximum(trend * profile[ahead % 7], 0).tolist()
 
 
@@ -53,10 +61,10 @@ def forecast_demand(shop: Tables, start: date, days: int) -> DataFrame:
     demand = materialize(daily_demand(shop))
     history = demand.where(F.col("day") < F.lit(start))
 
-    recent_days = [start - timedelta(back) for back in range(7 * TREND_WEEKS, 0, -1)]
-    recent = history.where(F.col("day") >= F.lit(recent_days[0])).groupBy("day").sum("actual")
-    totals = dict(recent.collect())
-    curve = continue_series([totals.get(day, 0) for day in recent_days], days)
+    totals = dict(history.groupBy("day").sum("actual").collect())
+    weeks = ceil((start - min(totals, default=start)).days / 7)
+    series = [totals.get(start - timedelta(back), 0) for back in range(7 * weeks, 0, -1)]
+    curve = continue_series(series, days)
 
     # Whole numbers, so that the sums don't depend on the order of the rows.
     freshness = F.ceil(2**20 * 0.5 ** (F.datediff(F.lit(start), "day") / SHARE_HALF_LIFE_DAYS))
