@@ -153,8 +153,8 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """
     codec = BytePairCodec(vocabulary_path)
     # Behind a generator, the optimizer can't copy the encoding into each of its three readers.
-    encoded = docs.select("doc_id", F.explode(F.array(codec.encode(whole_text()))).alias("token_ids"))
-    return encoded.select(
+    token_ids = F.explode(F.array(codec.encode(whole_text())))
+    return docs.select("doc_id", token_ids.alias("token_ids")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",

@@ -19,7 +19,7 @@ from tillhouse.llm.corpus import (
     whole_text,
     word_count,
 )
-from tillhouse.operators.ordering import with_position
+from tillhouse.operators.ordering import position_in_ranges
 from tillhouse.scratch import materialize
 
 
@@ -82,12 +82,12 @@ def _training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     sources = _source_targets(sized, curriculum)
     # One running total over all sources is cut into even ranges, however large a source is.
     shuffled = ["origin", F.xxhash64(F.lit(curriculum.seed), KEY), KEY]
-    queued = materialize(with_position(sized, shuffled, "row", running={"through": "size"}))
+    queued = materialize(position_in_ranges(sized, shuffled, "row", running={"through": "size"}))
     queued = join_to_groups(queued, sources, "origin", "documents")
     uses = _uses(queued, curriculum.max_repeats)
     moment = _moment_when_due(F.try_divide("offset", "target")).alias("moment")
     timed = materialize(uses.select("row", KEY, "size", "source_size", "target", moment))
-    ordered = with_position(timed, [F.asc_nulls_last("moment"), "row"], "position")
+    ordered = position_in_ranges(timed, [F.asc_nulls_last("moment"), "row"], "position")
     return ordered.withColumn("position", F.when(F.col("moment").isNotNull(), F.col("position")))
 
 
@@ -108,7 +108,7 @@ def _uses(queued: DataFrame, max_repeats: int) -> DataFrame:
 
     fits = F.col("through") - F.col("words_before") <= F.try_mod("target", "source_size")
     last_round = ["origin", F.when(fits, -1).otherwise(F.col("size")), "row"]
-    requeued = with_position(queued, last_round, "last_row", running={"last_through": "size"})
+    requeued = position_in_ranges(queued, last_round, "last_row", running={"last_through": "size"})
     offsets = F.array(*map(offset, range(max_repeats)))
     due = F.filter(offsets, lambda at: (at < F.col("target")) & (F.col("size") > 0))
     return requeued.withColumn("offset", F.explode_outer(due))
@@ -119,7 +119,8 @@ def _source_targets(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     totals = sized.groupBy("origin").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
-    ranked = with_position(totals, ["origin"], "source_rank", running={"through": "source_size"})
+    running = {"through": "source_size"}
+    ranked = position_in_ranges(totals, ["origin"], "source_rank", running=running)
     weights = F.transform(
         F.coalesce(curriculum.schedule.cast("array<double>"), F.array(F.lit(0.0))),
         lambda weight: F.greatest(weight, F.lit(0.0)),
@@ -159,7 +160,7 @@ def _words_per_weight(sources: DataFrame, budget_share: float) -> float:
     richest_first = [(F.col("supply") / F.col("weight")).desc(), "origin"]
     running = {"open_supply": "supply", "open_weight": "weight"}
     left = budget_share * words - (supply - F.col("open_supply"))
-    rates = with_position(wanted, richest_first, "place", running=running)
+    rates = position_in_ranges(wanted, richest_first, "place", running=running)
     return rates.agg(F.max(left / F.col("open_weight"))).first()[0]
 
 
