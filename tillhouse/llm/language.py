@@ -172,12 +172,16 @@ def _spherical_k_means(packed: pa.ChunkedArray, most: int) -> np.ndarray:
         sums = np.zeros((count, _BUCKETS), np.float32)
         for cluster, (buckets, weights) in zip(clusters, vectors):
             sums[cluster][buckets] += weights
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-9)
-        nearest = [(centroids.take(at, axis=1) @ weights).argmax() for at, weights in vectors]
+        squares = (sums**2).sum(axis=1)
+        products = np.array([sums.take(buckets, axis=1) @ weights for buckets, weights in vectors])
+        # A text is compared with its own cluster as that would be without it, or it never leaves.
+        own = np.eye(count)[clusters]
+        lengths = np.sqrt((squares - own * (2 * products - 1)).clip(min=1))
+        nearest = ((products - own) / lengths).argmax(axis=1).tolist()
         if nearest == clusters:
             break
         clusters = nearest
-    return centroids[sorted(set(clusters))]
+    return sums[squares > 0] / np.sqrt(squares[squares > 0, None])
 
 
 def _least_cosines(

@@ -117,10 +117,11 @@ def host_reputations(
         judged = children.withColumns(prior).drop("all_pages", "all_bad")
 
     share = bad / pages
+    bound = F.least(share, _lower_bound(bad, pages - bad, confidence))
     return judged.select(
         *hosts.columns,
         F.round(share, 6).alias("bad_share"),
-        F.round(_lower_bound(share, pages, confidence), 6).alias("bad_share_bound"),
+        F.round(bound, 6).alias("bad_share_bound"),
     )
 
 
@@ -169,11 +170,19 @@ def _correlation(parents: DataFrame) -> float:
     return min(max(round(estimate, 9), _CORRELATIONS[0]), _CORRELATIONS[1])
 
 
-def _lower_bound(share: Column, pages: Column, confidence: float) -> Column:
-    """A low quantile of a beta distribution, by Wilson's formula on its pseudo-counts."""
+def _lower_bound(bad: Column, good: Column, confidence: float) -> Column:
+    """A low quantile of a beta distribution, by the Cornish-Fisher expansion of its log-odds."""
+
+    def cumulants(shape: Column) -> tuple[Column, Column, Column]:
+        """Those of the logarithm of a gamma variable: the first three polygamma functions."""
+        near = shape + 0.5
+        return F.log(near) - 1 / shape, 1 / near + shape**-2, -(near**-2) - 2 * shape**-3
+
     z = NormalDist().inv_cdf(confidence)
-    margin = z * F.sqrt(pages * share * (1 - share) + z * z / 4)
-    return (pages * share + z * z / 2 - margin) / (pages + z * z)
+    (mean_a, variance_a, skew_a), (mean_b, variance_b, skew_b) = cumulants(bad), cumulants(good)
+    variance = variance_a + variance_b
+    lean = (z * z - 1) * (skew_a - skew_b) / (6 * variance)
+    return 1 / (1 + F.exp(mean_b - mean_a + z * F.sqrt(variance) - lean))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
