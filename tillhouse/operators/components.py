@@ -15,16 +15,18 @@ from tillhouse.scratch import materialize
 _EDGES_AT_ONCE = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """``node, component`` for the nodes of edges ``a, b``. A component is named by any one node.
 
     Each pass collapses what is connected within each task into a root drawn at random. Only roots
     that share a node stay in the graph, so it shrinks by a constant factor per pass, however long
-    its paths are and however many edges meet in one node.
+    its paths are and however many edges meet in one node. Tasks get about ``edges_per_task``
+    edges each, so the last passes aren't spread too thinly to find anything connected.
     """
-    levels = []
+    levels, edges = [], materialize(edges)
     for seed in count():
-        stars = materialize(_local_stars(edges.repartition("a", "b"), seed))
+        tasks = edges.count() // edges_per_task + 1
+        stars = materialize(_local_stars(edges.repartition(tasks), seed))
         labels = materialize(stars.groupBy("node").agg(F.min("root").alias("component")))
         levels.append(labels)
         edges = materialize(
