@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import queries
 from tillhouse.llm.bpe import encode_and_decode
-from tillhouse.llm.corpus import read_table
+from tillhouse.llm.corpus import read_table, use_small_batches
 from tillhouse.llm.language import drop_unidentified
 from tillhouse.llm.mixing import mix_documents
 from tillhouse.llm.pii import fit_personal_data_model, redact
@@ -20,16 +20,19 @@ from tillhouse.scratch import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are far from all languages of the corpus."""
+    use_small_batches(spark)
     return drop_unidentified(docs, queries.language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates or repeated rows."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags and count the characters anew. Every row stays."""
+    use_small_batches(spark)
     masked = redact(docs, fit_personal_data_model(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -41,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, token_ids, decoded`` for every row; a null text has no tokens."""
+    use_small_batches(spark)
     return encode_and_decode(docs, queries.tokenizer_path(queries.WORD_VOCABULARY))
 
 

@@ -17,6 +17,7 @@ KEY = "document_key"
 
 # A group is hot when it would fill more than this part of a shuffle partition.
 _HOT_GROUPS_PER_PARTITION = 4
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +25,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    A batch is copied several times on its way, all outside the executors' heap.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "2m"))
+
+
 def whole_text() -> Column:
     """The column ``text``, with null as empty and broken UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import encode_and_decode
-from tillhouse.llm.corpus import in_fold, read_table
+from tillhouse.llm.corpus import in_fold, read_table, use_small_batches
 from tillhouse.llm.language import LanguageModel, fit_language_model, identify_languages
 from tillhouse.llm.mixing import Curriculum, plan_mix
 from tillhouse.llm.pii import find_personal_data, fit_personal_data_model
@@ -64,6 +64,11 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _documents(spark: SparkSession, source: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, source, "documents")
+
+
 def language_model(docs: DataFrame) -> LanguageModel:
     """The language model of a corpus, learned from its documents outside the held-out fold."""
     return fit_language_model(docs.where(~in_fold(*LANGUAGE_HOLDOUT)))
@@ -91,7 +96,7 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long")
 
-    docs = read_table(spark, source, "documents")
+    docs = _documents(spark, source)
     matches = F.filter("spans", lambda span: span["by_pattern"])
     return find_personal_data(docs, fit_personal_data_model(docs)).select(
         "doc_id",
@@ -103,7 +108,7 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Give each document its SimHash and the least id among its near duplicates."""
-    docs = read_table(spark, source, "documents")
+    docs = _documents(spark, source)
     groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -116,7 +121,7 @@ def encoded_documents(
     def pack(lists: pa.Array) -> pa.Array:
         return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], "binary")
 
-    docs = read_table(spark, source, "documents")
+    docs = _documents(spark, source)
     return encode_and_decode(docs, tokenizer_path(WORD_VOCABULARY, tokenizer_dir)).select(
         "doc_id",
         "n_tokens",
@@ -127,7 +132,7 @@ def encoded_documents(
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Name the language of each document, and mark those that are in none of the known ones."""
-    docs = read_table(spark, source, "documents")
+    docs = _documents(spark, source)
     held_out = in_fold(*LANGUAGE_HOLDOUT).alias("held_out")
     found = identify_languages(docs, language_model(docs))
     return found.select("doc_id", held_out, "lang_pred", "score", "rejected")
@@ -137,7 +142,7 @@ def document_token_counts(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Count each document's bytes and tokens, and mark those too long for one context."""
-    docs = read_table(spark, source, "documents")
+    docs = _documents(spark, source)
     counted = count_tokens(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
@@ -160,12 +165,12 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Measure each document, and keep it unless it is short, repetitive or mostly boilerplate."""
-    return apply_quality_rules(read_table(spark, source, "documents")).drop("clean_text")
+    return apply_quality_rules(_documents(spark, source)).drop("clean_text")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score each document's quality, as learned from the labels outside the held-out fold."""
-    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    docs, labels = _documents(spark, source), read_table(spark, source, "labels")
     held_out = in_fold(*QUALITY_HOLDOUT)
     scored = score_quality(docs, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
