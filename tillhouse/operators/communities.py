@@ -2,46 +2,55 @@
 
 Nodes move to the neighbouring community that gains most, then communities collapse into nodes and
 move in their turn, as in Blondel et al., "Fast unfolding of communities in large networks" (2008).
-Here all nodes decide at once. So that neighbours don't just swap places, a lone node only joins a
-heavier community, and from the second move on a changing share of the nodes waits.
+Here many nodes decide at once, so neighbours might just swap places. The two sides of the network
+therefore take turns, and a move that gains nothing is repeated with half as many nodes.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import total
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.scratch import materialize
+from tillhouse.scratch import discard, materialize
+
+# The search has converged when all moves left promise less modularity than this together.
+TOLERANCE = 0.002
+# Collapsed communities have no sides, so a changing share of them waits instead.
+_MOVING_WITHOUT_SIDES = 0.8
+_NODE = ("node", "side", "degree")
 
-_FIRST_MOVES = 3
-_LATER_MOVES = 2
-_ONE_WAITS_IN = 5
-# Collapsing goes on while it leaves less than this share of the communities.
-_WORTH_COLLAPSING = 0.25
+
+class _Split(NamedTuple):
+    nodes: DataFrame
+    modularity: float
+    promise: float
 
 
 def find_communities(ties: DataFrame) -> DataFrame:
-    """``node, community`` for ties ``node, neighbour, weight``, which are given both ways.
+    """``node, community`` for ties ``node, side, neighbour, weight``, which are given both ways.
 
-    After communities have merged, the single nodes that were carried along get to choose again.
+    Every tie joins a node of ``side`` 0 to one of side 1. Moving single nodes and merging whole
+    communities take turns until neither gains any more.
     """
     ties = materialize(ties)
-    total = ties.agg(F.sum("weight")).first()[0]
-    nodes = _alone(ties)
-    if total:
-        nodes = _settle(ties, nodes, total, _FIRST_MOVES)
-        nodes, _ = _merge_communities(ties, nodes, total, _FIRST_MOVES)
-        nodes = _settle(ties, nodes, total, _FIRST_MOVES)
-        share_left = 0.0
-        while share_left < _WORTH_COLLAPSING:
-            nodes, share_left = _merge_communities(ties, nodes, total, _LATER_MOVES)
-        nodes = _settle(ties, nodes, total, _LATER_MOVES)
-    return nodes.select("node", "community")
+    weight = ties.agg(F.sum("weight")).first()[0]
+    if not weight:
+        return _alone(ties).select("node", "community")
+    split = _settle(ties, _alone(ties), weight)
+    while True:
+        merged = _merge_communities(ties, split.nodes, weight)
+        if merged.modularity < split.modularity + TOLERANCE:
+            return merged.nodes.select("node", "community")
+        split = _settle(ties, merged.nodes, weight)
 
 
 def _alone(ties: DataFrame) -> DataFrame:
-    """``node, degree, community``, with every node in a community of its own."""
-    degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
+    """``node, side, degree, community``, with every node in a community of its own."""
+    degrees = ties.groupBy("node", "side").agg(F.sum("weight").alias("degree"))
     return materialize(degrees.withColumn("community", F.col("node")))
 
 
@@ -52,45 +61,65 @@ def _by_community(frame: DataFrame, column: str, nodes: DataFrame, probe: DataFr
     return renamed.drop(column).withColumnRenamed("new_name", column)
 
 
-def _merge_communities(
-    ties: DataFrame, nodes: DataFrame, total: int, moves: int
-) -> tuple[DataFrame, float]:
-    """Move whole communities; return the nodes, and the share of the communities that is left."""
+def _merge_communities(ties: DataFrame, nodes: DataFrame, weight: int) -> _Split:
+    """Move whole communities, as the nodes of a smaller network."""
     collapsed = materialize(
         _by_community(_by_community(ties, "node", nodes, ties), "neighbour", nodes, ties)
         .groupBy("node", "neighbour")
         .agg(F.sum("weight").alias("weight"))
+        .withColumn("side", F.lit(None).cast("int"))
     )
-    merged = _settle(collapsed, _alone(collapsed), total, moves)
-    share_left = merged.agg(F.count_distinct("community") / F.count("*")).first()[0]
-    return materialize(_by_community(nodes, "community", merged, nodes)), share_left
-
-
-def _settle(ties: DataFrame, nodes: DataFrame, total: int, moves: int) -> DataFrame:
-    for turn in range(moves):
-        nodes = _move(ties, nodes, total, turn)
-    return nodes
-
-
-def _move(ties: DataFrame, nodes: DataFrame, total: int, turn: int) -> DataFrame:
-    """Let the nodes whose turn it is join the community that suits them best."""
-    outward = ties.where(F.col("node") != F.col("neighbour"))
-    if turn:
-        outward = outward.where(F.pmod(F.xxhash64("node"), F.lit(_ONE_WAITS_IN)) != turn)
+    merged = _settle(collapsed, _alone(collapsed), weight)
+    discard(collapsed)
+    regrouped = _by_community(nodes, "community", merged.nodes, nodes)
+    return merged._replace(nodes=materialize(regrouped.select(*_NODE, "community")))
+
+
+def _settle(ties: DataFrame, nodes: DataFrame, weight: int) -> _Split:
+    """Move nodes until too little is left to gain. The modularity only ever rises."""
+    best, share = _weigh_moves(ties, nodes, weight), 1.0
+    for turn in count():
+        if best.promise * share < TOLERANCE:
+            return best
+        chance = F.coalesce((F.col("side") == turn % 2).cast("int"), F.lit(_MOVING_WITHOUT_SIDES))
+        moves = F.xxhash64("node", F.lit(turn)) / 2.0**64 + 0.5 < share * chance
+        community = F.when(moves, F.col("wish")).otherwise(F.col("community")).alias("community")
+        tried = _weigh_moves(ties, best.nodes.select(*_NODE, community), weight)
+        if tried.modularity > best.modularity:
+            best, tried, share = tried, best, 1.0
+        else:
+            share /= 2
+        discard(tried.nodes)
+
+
+def _weigh_moves(ties: DataFrame, nodes: DataFrame, weight: int) -> _Split:
+    """A split's modularity, each node's ``wish``, and what the wishes promise, taken one by one."""
     choices = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("choice"))
-    staying = nodes.select("node", F.col("community").alias("choice"), F.lit(0).alias("weight"))
+    staying = nodes.select("node", F.col("community").alias("choice"))
+    is_loop = F.col("node") == F.col("neighbour")
     pulls = (
-        union_all(lookup(outward, choices, "neighbour", probe=ties), staying)
+        union_all(lookup(ties, choices, "neighbour"), staying)
         .groupBy("node", "choice")
-        .agg(F.sum("weight").alias("pull"))
+        .agg(total("weight", ~is_loop).alias("pull"), total("weight", is_loop).alias("loop"))
     )
     volumes = nodes.groupBy(F.col("community").alias("choice")).agg(F.sum("degree").alias("volume"))
     options = lookup(lookup(pulls, nodes, "node", probe=ties), volumes, "choice", probe=choices)
 
     stays, degree = F.col("choice") == F.col("community"), F.col("degree")
-    by_chance = degree / total * (F.col("volume") - F.when(stays, degree).otherwise(0))
-    offer = F.struct(F.col("pull") - by_chance, stays, "choice")
+    gain = F.col("pull") - degree / weight * (F.col("volume") - F.when(stays, degree).otherwise(0))
+    offer = F.struct(gain.alias("gain"), stays, "choice")
+    # Without sides, a lone node only joins a heavier community, so two of them never swap.
     no_lighter = F.struct("volume", "choice") >= F.struct("degree", "community")
-    is_lone = F.bool_or(stays & (F.col("volume") == degree))
+    is_lone = F.bool_or(stays & (F.col("volume") == degree) & F.col("side").isNull())
     best = F.when(is_lone, F.max(F.when(no_lighter, offer))).otherwise(F.max(offer))
-    return materialize(options.groupBy("node", "degree").agg(best["choice"].alias("community")))
+    now = F.max(F.when(stays, gain))
+    weighed = materialize(
+        options.groupBy(*_NODE, "community").agg(
+            best["choice"].alias("wish"),
+            (now + F.sum("loop") - degree / weight * degree).alias("fit"),
+            (2 * (best["gain"] - now)).alias("promise"),
+        )
+    )
+    # As decimals, so that the sums don't depend on the order of the rows.
+    sums = weighed.agg(*(F.sum(F.col(name).cast("decimal(28,6)")) for name in ("fit", "promise")))
+    return _Split(weighed, *(float(value) / weight for value in sums.first()))

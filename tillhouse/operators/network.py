@@ -1,19 +1,12 @@
 """The network in which items are tied by the baskets that they share."""
 
-from math import lcm
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import Baskets, pairs_within
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.merging import rows_from, union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.scratch import materialize
-
-# The items of a basket up to this size are tied to one another, those of a larger one to a hub.
-_LARGEST_CLIQUE = 9
-# Weights are whole numbers, so that sums and the choices made from them never vary between runs.
-_ITEM_WEIGHT = lcm(*range(1, _LARGEST_CLIQUE))
+from tillhouse.scratch import discard, materialize
 
 
 def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -33,7 +26,7 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     items = items.withColumn("score", F.lit(even_share))
     per_tie = F.col("score") / F.col("weight")
 
-    for _ in range(iterations):
+    for iteration in range(iterations):
         pooled = (
             lookup(members, items.select("item", per_tie.alias("flow")), "item")
             .groupBy("basket")
@@ -41,6 +34,7 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
         )
         received = lookup(tiles, pooled, "basket").select(F.explode("items").alias("item"), "flow")
         own_part = items.withColumn("flow", -F.col("baskets") * per_tie)
+        earlier = items
         items = materialize(
             union_all(own_part, received)
             .groupBy("item")
@@ -50,31 +44,20 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
                 ((1 - damping) * even_share + damping * F.sum("flow")).alias("score"),
             )
         )
+        if iteration:
+            discard(earlier)
     return items.select("item", "score")
 
 
 def basket_ties(baskets: Baskets) -> DataFrame:
-    """``node, neighbour, weight`` in both directions, in a size that is linear in the baskets'.
+    """``node, side, neighbour, weight`` in both directions, in a size linear in the baskets'.
 
-    Every item puts the same weight into each of its baskets, so a huge order says no more about an
-    item than a small one does. In a small basket it spreads that weight over the other items. A
-    larger basket is a node of its own, a hub through which all of its items reach one another.
+    Every basket with two items or more is a node of its own, a hub through which its items reach
+    one another. All ties weigh 1, so a huge order says no more about an item than a small one does.
     """
-    size, first, second = F.col("size"), F.col("first"), F.col("second")
-    small = (
-        baskets.members.where(size.between(2, _LARGEST_CLIQUE))
-        .groupBy("basket", (_ITEM_WEIGHT / (size - 1)).cast("bigint").alias("weight"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    spokes = baskets.members.where(size > _LARGEST_CLIQUE).select(
-        F.col("item").alias("first"),
-        F.xxhash64("basket").alias("second"),
-        F.lit(_ITEM_WEIGHT).alias("weight"),
-    )
-    ends = rows_from({"node": first, "neighbour": second}, {"node": second, "neighbour": first})
-    return (
-        union_all(pairs_within(small, "items"), spokes)
-        .select(ends, "weight")
-        .groupBy("node", "neighbour")
-        .agg(F.sum("weight").alias("weight"))
+    item, hub = F.col("item"), F.xxhash64("basket")
+    ends = rows_from(
+        {"node": hub, "side": F.lit(0), "neighbour": item},
+        {"node": item, "side": F.lit(1), "neighbour": hub},
     )
+    return baskets.members.where(F.col("size") > 1).select(ends, F.lit(1).alias("weight"))
