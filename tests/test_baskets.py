@@ -6,12 +6,21 @@ from fractions import Fraction
 from random import Random
 
 import pytest
-
-from tests.support import assert_matches_sql, export, query_rows, rows_of, supplied_tables
+from pyarrow.dataset import dataset
+
+from tests.support import (
+    assert_matches_sql,
+    export,
+    local_path,
+    query_rows,
+    rows_of,
+    supplied_tables,
+)
 from tillhouse import read_snapshot
 from tillhouse.definitions import sql_definitions
 from tillhouse.operators.similarity import similar_baskets
 from tillhouse.plans.baskets import affinity, network
+from tillhouse.scratch import scratch_path, scratch_scope
 
 DEFINITIONS = sql_definitions()
 ANALYSES = {
@@ -54,11 +63,23 @@ def test_the_largest_order_does_not_pair_up_the_other_bulk_orders(spark, tmp_pat
     apart = [list(range(start, start + 10)) for start in range(0, 3000, 10)]
     source = export(tmp_path, order_product=lines_of([*apart, list(range(5, 3000))]))
     baskets = affinity.order_baskets(read_snapshot(spark, source)["order_product"], 8)
-    assert baskets.overlaps.count() < 2 * len(apart)
+    assert baskets.overlaps().count() < 2 * len(apart)
     counts = Counter(count for _, count in rows_of(baskets.partner_counts()))
     assert counts == {9: 5, 2999: 5, 2994: 2990}
 
 
+@pytest.mark.parametrize("job", ["products_bought_together", "product_centrality"])
+def test_overlapping_bulk_orders_store_no_pairs(spark, tmp_path, job):
+    random = Random(1)
+    lines = lines_of([random.sample(range(300), 120) for _ in range(20)] + [[1, 2], [2, 400]])
+    source = export(tmp_path, order_product=lines)
+    with scratch_scope(spark):
+        baskets = affinity.order_baskets(read_snapshot(spark, source)["order_product"], 8)
+        assert assert_matches_sql(ANALYSES[job](baskets), DEFINITIONS[job], source)
+        tables = local_path(scratch_path(spark)).parent.iterdir()
+        assert max(dataset(table).count_rows() for table in tables) <= len(lines)
+
+
 def test_similar_orders_of_every_length(skewed, tmp_path):
     random = Random(1)
 
@@ -79,10 +100,11 @@ def test_a_threshold_that_one_shared_item_could_meet_is_refused():
         similar_baskets(None, Fraction(1, 4), min_size=4)
 
 
-def test_communities_recover_planted_groups_despite_a_best_seller(spark, tmp_path):
+@pytest.mark.parametrize("sizes", [[4], range(3, 15)])
+def test_communities_recover_planted_groups_despite_a_best_seller(spark, tmp_path, sizes):
     random = Random(1)
     groups = [range(start, start + 25) for start in (100, 200, 300, 400)]
-    baskets = [random.sample(random.choice(groups), 4) for _ in range(600)]
+    baskets = [random.sample(random.choice(groups), random.choice(sizes)) for _ in range(600)]
     baskets = [basket + [1] if at % 3 == 0 else basket for at, basket in enumerate(baskets)]
     loner, missing = 7, 8
     everything = [product for group in groups for product in group]

@@ -1,10 +1,11 @@
 """Which items share baskets, counted exactly for baskets of every size.
 
 An *ordinary* basket fits one row, equal ones are merged, and it gives a bounded number of pairs per
-item. A *bulk* basket is never gathered or expanded into pairs of items. Items that lie in the very
-same bulk baskets are interchangeable there and form one *kind*, and only kinds are compared. The
-largest basket, which may hold the whole catalog, isn't even expanded into pairs of kinds: each kind
-just says whether it lies in it.
+item. A *bulk* basket is never gathered. Items that lie in the very same bulk baskets are
+interchangeable there and form one *kind*, and only kinds are compared. With many overlapping bulk
+baskets that is still quadratic work, but it is spread in tiles and its pairs are never stored. The
+largest basket, which may hold the whole catalog, pairs up nothing: each kind just says whether it
+lies in it.
 """
 
 from functools import cached_property
@@ -115,16 +116,58 @@ class Baskets:
         return materialize(self.bulk_members.groupBy("item").agg(kind.alias("kind")))
 
     @cached_property
-    def overlaps(self) -> DataFrame:
+    def _held(self) -> DataFrame:
+        """``basket, kind`` for all bulk baskets but the largest."""
+        others = self.bulk_members.where(F.col("basket") != self._largest)
+        return materialize(lookup(others, self.kinds, "item").select("basket", "kind").distinct())
+
+    def overlaps(self, about: DataFrame | None = None) -> DataFrame:
         """``kind, other_kind, in_bulk``: how many bulk baskets hold both kinds.
 
-        Kinds that share no basket but the largest are left out.
+        Kinds that share no basket but the largest are left out. Any ``about``, which has a ``kind``
+        and one more column, adds that column for the other kind. Each pair is counted in one
+        direction only. There may still be very many, so callers reduce them before storing any.
         """
-        others = self.bulk_members.where(F.col("basket") != self._largest)
-        held = materialize(lookup(others, self.kinds, "item").select("basket", "kind").distinct())
-        met = tiled_join(held, held.withColumnRenamed("kind", "other_kind"), "basket")
-        in_bulk = F.count("*") + _both_in_largest().cast("int")
-        return materialize(met.groupBy("kind", "other_kind").agg(in_bulk.alias("in_bulk")))
+        held = self._held if about is None else materialize(lookup(self._held, about, "kind"))
+        details = [] if about is None else about.drop("kind").columns
+        left, right = (
+            held.select("basket", F.struct("kind", *details).alias(side)) for side in ("a", "b")
+        )
+        a, b = F.col("a"), F.col("b")
+        ways = F.when(a["kind"] == b["kind"], F.array(F.array(a, b))).otherwise(
+            F.array(F.array(a, b), F.array(b, a))
+        )
+        own, other = F.col("way")[0], F.col("way")[1]
+        return (
+            tiled_join(left, right, "basket")
+            .where(a["kind"] <= b["kind"])
+            .groupBy("a", "b")
+            .agg(F.count("*").alias("in_bulk"))
+            .select("in_bulk", F.explode(ways).alias("way"))
+            .select(
+                own["kind"].alias("kind"),
+                other["kind"].alias("other_kind"),
+                "in_bulk",
+                *(other[name].alias(name) for name in details),
+            )
+            .withColumn("in_bulk", F.col("in_bulk") + _both_in_largest().cast("int"))
+        )
+
+    def _with_bulk_counts(self, pairs: DataFrame) -> DataFrame:
+        """Add ``in_bulk`` to stored pairs of items. Only their own pairs of kinds are counted."""
+        typed = lookup(pairs, self.kinds.toDF("first", "kind"), "first", "left")
+        others = self.kinds.toDF("second", "other_kind")
+        typed = materialize(lookup(typed, others, "second", "left", probe=pairs))
+        keys = ["kind", "other_kind"]
+        asked = materialize(typed.select(*keys).dropna().distinct())
+        shared = (
+            tiled_join(asked, self._held, "kind")
+            .join(self._held.toDF("basket", "other_kind"), ["basket", "other_kind"], "left_semi")
+            .groupBy(*keys)
+            .count()
+        )
+        in_bulk = F.zeroifnull("count") + _both_in_largest().cast("int")
+        return lookup(typed, shared, keys, "left").select(*pairs.columns, in_bulk.alias("in_bulk"))
 
     def _ordinary_pairs(self, min_frequency: int = 1) -> DataFrame:
         """``first, second, together, in_bulk`` for each pair that shares an ordinary basket."""
@@ -136,16 +179,8 @@ class Baskets:
         )
         if not self.bulk_count:
             return pairs.withColumn("in_bulk", F.lit(0))
-        pairs = materialize(pairs)
-        typed = lookup(pairs, self.kinds.toDF("first", "kind"), "first", "left")
-        typed = lookup(
-            typed, self.kinds.toDF("second", "other_kind"), "second", "left", probe=pairs
-        )
-        return (
-            lookup(typed, self.overlaps, ["kind", "other_kind"], "left")
-            .withColumn("in_bulk", F.coalesce("in_bulk", _both_in_largest().cast("int")))
-            .withColumn("together", F.col("together") + F.col("in_bulk"))
-        )
+        counted = self._with_bulk_counts(materialize(pairs))
+        return counted.withColumn("together", F.col("together") + F.col("in_bulk"))
 
     def top_partners(self, count: int, min_together: int) -> DataFrame:
         """``item, partner, together, position``: most baskets in common first, then lower id."""
@@ -157,12 +192,15 @@ class Baskets:
         if self.bulk_count:
             # Partners met only in bulk tie within a kind, so only its lowest ids can place. One
             # more than needed is taken, because one of them may be the item itself.
-            leaders = top_per_group(self.kinds, ["kind"], ["item"], count + 1).select(
-                F.col("kind").alias("other_kind"), F.col("item").alias("partner")
+            leaders = top_per_group(self.kinds, ["kind"], ["item"], count + 1)
+            about = leaders.groupBy("kind").agg(F.sort_array(F.collect_list("item")).alias("ids"))
+            offers = (
+                self.overlaps(about)
+                .withColumnRenamed("in_bulk", "together")
+                .where(enough)
+                .select("kind", "together", F.explode("ids").alias("partner"))
             )
-            overlaps = self.overlaps.withColumnRenamed("in_bulk", "together").where(enough)
-            offers = lookup(overlaps, leaders, "other_kind")
-            best = top_per_group(offers, ["kind"], order, count + 1)
+            best = materialize(top_per_group(offers, ["kind"], order, count + 1))
             in_bulk = lookup(self.kinds, best, "kind").where(F.col("item") != F.col("partner"))
             candidates = (
                 union_all(candidates, in_bulk)
@@ -176,9 +214,9 @@ class Baskets:
         apart_from_bulk = _both_ways(self._ordinary_pairs().where(F.col("in_bulk") == 0))
         counts = apart_from_bulk.select("item", F.lit(1).alias("partners"))
         if self.bulk_count:
-            kind_sizes = self.kinds.groupBy(F.col("kind").alias("other_kind")).count()
-            elsewhere = (
-                lookup(self.overlaps.where(~_both_in_largest()), kind_sizes, "other_kind")
+            elsewhere = materialize(
+                self.overlaps(self.kinds.groupBy("kind").count())
+                .where(~_both_in_largest())
                 .groupBy("kind")
                 .agg(F.sum("count").alias("partners"))
             )

@@ -73,7 +73,7 @@ def _frequent_in_bulk(baskets: Baskets, min_baskets: int) -> DataFrame:
     ranked = baskets.kinds.join(baskets.frequencies, "item").select(
         "kind", F.struct("frequency", "item")
     )
-    often = baskets.overlaps.where(F.col("in_bulk") >= min_baskets)
+    often = materialize(baskets.overlaps().where(F.col("in_bulk") >= min_baskets))
     pairs = tiled_join(ranked.toDF("kind", "first"), often, "kind")
     pairs = tiled_join(ranked.toDF("other_kind", "last"), pairs, "other_kind")
     sets = pairs.where(F.col("first") < F.col("last")).select(
