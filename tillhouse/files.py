@@ -1,10 +1,16 @@
 """Small file operations on whichever file system Spark is set up to reach."""
 
 from contextlib import closing
+from itertools import filterfalse
 
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
@@ -24,15 +30,19 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def sizes(self) -> dict[str, int]:
-        """The bytes of each entry in this folder, leaving out those that Spark treats as hidden."""
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each regular file in this folder."""
         entries = self._system.listStatus(self._path)
-        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
-        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
     def names(self) -> list[str]:
-        """The sorted names of those entries; none if the folder doesn't exist."""
-        return sorted(self.sizes()) if self.exists() else []
+        """The sorted names in this folder that aren't hidden; none if it doesn't exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(filterfalse(is_hidden, (entry.getPath().getName() for entry in entries)))
+
+    def depth(self) -> int:
+        """The number of names in this path."""
+        return self._path.depth()
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:

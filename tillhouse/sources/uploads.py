@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import Location
+from tillhouse.files import Location, is_hidden
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.skew import lookup
@@ -42,11 +42,18 @@ def folder_uploads(spark: SparkSession, folder: str, allow_final_newline: bool =
     """Read a folder's UTF-8 files as feeds ``feed_id, file_name``, numbered from 1 by name.
 
     A large file is read by many tasks. Bytes that aren't UTF-8 become replacement characters.
+    Subfolders are no feeds. A file that Spark would pass over, like ``_a.csv``, is an error.
     """
-    sizes = Location(spark, folder).sizes()
+    location = Location(spark, folder)
+    sizes = location.file_sizes()
+    if hidden := sorted(filter(is_hidden, sizes)):
+        raise ValueError(f"Rename or remove these files in {folder}, which Spark hides: {hidden}")
     listing = [(feed_id, name, sizes[name]) for feed_id, name in enumerate(sorted(sizes), 1)]
     files = spark.createDataFrame(listing, "feed_id bigint, file_name string, size bigint")
-    text = spark.read.text(folder, lineSep="\n").select(
+    # Unless the lookup is recursive, a subfolder named like a partition replaces the files.
+    everything = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
+    text = everything.where(F.regexp_count(path, F.lit("/")) == location.depth() + 1).select(
         F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
