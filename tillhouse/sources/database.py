@@ -31,34 +31,39 @@ class Database:
     """How to reach the database.
 
     ``properties`` go to the JDBC connection, ``connections`` is how many may read one table at
-    once, and ``tables`` maps our table names to the database's.
+    once, and ``tables`` maps our table names to the database's. Each query asks for about
+    ``rows_per_slice`` rows at most.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     tables: Mapping[str, str] = field(default_factory=OPERATIONAL_TABLES.copy)
+    rows_per_slice: int = 1_000_000
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A table under our column names, read in id ranges with about equally many rows."""
         table = self.tables.get(name, name)
         rows = spark.read.jdbc(
-            self.url, table, predicates=self._predicates(spark, table), properties=self._options()
-        )
+            self.url, table, predicates=self.slices(spark, table), properties=self.options()
+        ).coalesce(self.connections)
         renamed = OPERATIONAL_COLUMNS.get(name, {})
         return rows.toDF(*(renamed.get(column.lower(), column.lower()) for column in rows.columns))
 
-    def _options(self) -> dict[str, str]:
-        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+    def options(self) -> dict[str, str]:
+        """The connection's properties. MySQL heeds the fetch size only when it uses a cursor."""
+        cursor = {"useCursorFetch": "true"} if self.url.startswith("jdbc:mysql:") else {}
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **cursor, **self.properties}
 
-    def _predicates(self, spark: SparkSession, table: str) -> list[str]:
+    def slices(self, spark: SparkSession, table: str) -> list[str]:
         """Conditions on ``id`` that cover every possible row exactly once.
 
         Ranges of equal width would leave most rows to one connection when ids are sparse, so the
         database counts rows per range, and crowded ranges are counted again in finer steps.
         """
         pending = self._count(spark, table)
-        share = ceil(sum(cell.rows for cell in pending) / self.connections)
+        rows = sum(cell.rows for cell in pending)
+        share = min(ceil(rows / self.connections), self.rows_per_slice)
         cuts, passed = [], 0
         while pending:
             cell = pending.pop(0)
@@ -83,5 +88,5 @@ class Database:
 
     def _count(self, spark: SparkSession, rows: str) -> list[_IdRange]:
         query = f"(SELECT MIN(id) AS low_id, MAX(id) AS high_id, COUNT(*) AS n FROM {rows}) ids"
-        found = spark.read.jdbc(self.url, query, properties=self._options()).collect()
+        found = spark.read.jdbc(self.url, query, properties=self.options()).collect()
         return sorted(_IdRange(*map(int, row)) for row in found if row[2])
