@@ -62,6 +62,47 @@ def test_recommendations_beat_best_sellers(spark, source, tmp_path):
     assert rows_of(job(spark, source, model=saved)) == result
 
 
+def test_purchases_far_apart_in_a_history_influence_one_another(spark, tmp_path):
+    # Two circles buy their own first and last products, with fifty common ones in between.
+    histories = [[*range(100 + n % 2, 140, 2), *range(50), 200 + n % 2] for n in range(40)]
+    histories += [history[:-1] for history in histories[:2]]
+    bought = [(n, *each) for n, history in enumerate(histories) for each in enumerate(history)]
+    source = export(
+        tmp_path,
+        products=[(at, str(at), Decimal(1)) for at in range(202)],
+        shop_orders=[
+            (at, "COMPLETE", Decimal(1), START + timedelta(day), f"user{n}", "")
+            for at, (n, day, _) in enumerate(bought)
+        ],
+        order_product=[(at, at, product, 1) for at, (*_, product) in enumerate(bought)],
+    )
+    best = JOBS["product_recommendations"](spark, source).where("position = 1")
+    assert {("user40", 200), ("user41", 201)} <= set(rows_of(best, "email", "product_id"))
+
+
+def test_a_word_votes_for_every_category_that_it_is_seen_in(spark, tmp_path):
+    names = ["Plain"] * 240 + ["Rare"] * 30
+    source = export(
+        tmp_path,
+        products=[(0, "Rare", Decimal(1))] + [(5 * n + 1, name, 1) for n, name in enumerate(names)],
+        categories=[(at, str(at)) for at in range(150)],
+        category_product=[(n, 5 * n + 1, n // 2 if n < 240 else n - 120) for n in range(270)],
+    )
+    suggested = rows_of(JOBS["category_suggestion"](spark, source), "category_id")
+    assert suggested == [(120,), (121,), (122,)]
+
+
+def test_demand_from_long_ago_still_counts(spark, tmp_path):
+    source = export(
+        tmp_path,
+        categories=[(1, "Home")],
+        category_product=[(1, 1, 1)],
+        shop_orders=[(at, "COMPLETE", 1, START + timedelta(at), "", "") for at in range(70)],
+        order_product=[(at, at, 1, 1) for at in range(70)],
+    )
+    assert set(rows_of(JOBS["category_demand_forecast"](spark, source), "forecast")) == {(1.0,)}
+
+
 def test_category_suggestions_find_held_out_links(spark, source, tmp_path):
     job, saved = JOBS["category_suggestion"], str(tmp_path / "model")
     result = rows_of(job(spark, source, saved))
@@ -81,6 +122,11 @@ def test_category_suggestions_find_held_out_links(spark, source, tmp_path):
 def test_unpaid_orders_get_higher_probabilities(spark, source, tmp_path):
     job, saved = JOBS["unpaid_order_model"], str(tmp_path / "model")
     result = job(spark, source, saved)
+    truth = """
+        SELECT id, NOT paid FROM shop_orders JOIN escrows ON order_id = id
+        WHERE created_at >= '2025-09-01' AND amount > 0
+    """
+    assert_rows(result.select("order_id", "unpaid"), query_rows(source, truth))
     scored = result.toPandas()
     unpaid, paid = (scored.probability[scored.unpaid == flag].to_numpy() for flag in (True, False))
     assert (np.sign(unpaid[:, None] - paid).mean() + 1) / 2 > 0.67
@@ -98,6 +144,14 @@ def test_unpaid_orders_get_higher_probabilities(spark, source, tmp_path):
 def test_delivery_times_beat_the_median(spark, source, tmp_path):
     job, saved = JOBS["delivery_time_model"], str(tmp_path / "model")
     result = job(spark, source, saved)
+    truth = """
+        SELECT order_id, CASE WHEN ended > began THEN epoch(ended - began) / 3600 END
+        FROM (SELECT order_id, min(changed_at) FILTER (new_status = 'PENDING') AS began,
+                     min(changed_at) FILTER (new_status = 'COMPLETE') AS ended
+              FROM status_changes GROUP BY order_id) JOIN escrows USING (order_id)
+        WHERE began >= '2025-09-01' AND courier_account IS NOT NULL
+    """
+    assert_rows(result.select("order_id", "actual_hours"), query_rows(source, truth))
     trips = result.toPandas()
     assert (trips.predicted_hours > 0).all() and trips.actual_hours.isna().any()
     error = (trips.predicted_hours - trips.actual_hours).abs().mean()
@@ -141,6 +195,13 @@ def test_a_sale_day_bends_neither_trend_nor_weekdays():
 def test_segments_are_tight(spark, source, tmp_path):
     job, saved = JOBS["customer_segments"], str(tmp_path / "model")
     result = job(spark, source, saved)
+    truth = """
+        SELECT lower(email), max(max(created_at)) OVER ()::DATE - max(created_at)::DATE,
+               count(*), sum(price)
+        FROM shop_orders WHERE status = 'COMPLETE' GROUP BY 1
+    """
+    measured = result.select("email", "recency_days", "order_count", "spend")
+    assert_rows(measured, query_rows(source, truth))
     found = result.toPandas()
     spend = found.spend.astype(float)
     measures = [found.recency_days, np.log1p(found.order_count), np.log1p(spend)]
@@ -183,19 +244,36 @@ def test_scoring_needs_a_saved_model(spark, awkward, tmp_path):
 def test_planted_abusers_outscore_a_busy_honest_customer(spark, tmp_path):
     # Made-up callers: the reseller and 100 customers each pay their own orders, once.
     owners = {at: "reseller" if at >= 100 else f"customer{at}" for at in range(600)}
-    account = "0x" + "a" * 40
+    owners |= dict.fromkeys(range(600, 630), "forger")
+    account, other = "0x" + "a" * 40, "0x" + "b" * 40
     calls = [(str(order), owner) for order, owner in owners.items()]
     calls += [("5", "customer5")] * 30
     calls += [(str(10_000 + at), "prober") for at in range(30)]
     calls += [(str(at), "thief") for at in range(30)]
+    paces = [("reseller", "search", 20), ("poller", "status", 0.01), ("scraper", "search", 0.01)]
+    asked = [(n * pause, who, route) for who, route, pause in paces for n in range(5000)]
     source = export(
         tmp_path,
         shop_orders=[(at, "CREATED", Decimal(1), START, who, "") for at, who in owners.items()],
         escrows=[(at, account, None, 1, False, False) for at in owners],
-        order_events=[(n, START, at, "pay", account, who) for n, (at, who) in enumerate(calls)],
-    )
-    flagged = JOBS["unusual_callers"](spark, source).where("score > 3")
-    assert_rows(
-        flagged.select("email", "reason"),
-        [("customer5", "retries"), ("prober", "unknown_orders"), ("thief", "foreign_orders")],
+        order_events=[
+            (n, START + timedelta(minutes=n), at, "pay", other if who == "forger" else account, who)
+            for n, (at, who) in enumerate(calls)
+        ],
+        customer_requests=[
+            (n, START + timedelta(seconds=second), who, route, None, None)
+            for n, (second, who, route) in enumerate(asked)
+        ],
+        user_requests=[(n, START, "register_customer", "owner", "A", "B", None) for n in range(40)],
     )
+    scored = JOBS["unusual_callers"](spark, source)
+    assert dict(rows_of(scored.where("score > 3"), "email", "reason")) == {
+        "customer5": "retries",
+        "prober": "unknown_orders",
+        "thief": "foreign_orders",
+        "forger": "wrong_accounts",
+        "poller": "bursts",
+        "scraper": "bursts",
+        "owner": "targeted",
+    }
+    assert rows_of(scored.where("email = 'owner'"), "requests", "retries") == [(0, 0)]

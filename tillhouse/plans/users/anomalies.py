@@ -2,7 +2,8 @@
 
 Each signal counts one kind of suspect request, and compares the count with what the shop-wide rate
 would give for the caller's own occasions to commit it. Sheer volume, like a reseller's, therefore
-scores nothing.
+scores nothing. ``targeted`` is no act of the caller: it counts the repeated attempts, by anyone, to
+register the address.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,27 +12,34 @@ from pyspark.sql import functions as F
 from tillhouse.functions.accounts import account_key
 from tillhouse.functions.aggregates import total
 from tillhouse.functions.checks import holds
+from tillhouse.functions.dates import epoch_seconds
 from tillhouse.model import DELIVER, ORDER, PAY, Tables
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.fulfilment.events import order_number
 from tillhouse.plans.relations import by_order_id, customer, distinct_entries
+from tillhouse.plans.users.registry import registers
 from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import read_snapshot
 
-SIGNALS = ("retries", "unknown_orders", "foreign_orders", "wrong_accounts")
+_EVENT_SIGNALS = ("unknown_orders", "foreign_orders", "wrong_accounts")
+SIGNALS = ("retries", "bursts", *_EVENT_SIGNALS, "targeted")
 
 # Callers differ even when all is well, so only counts above this multiple of the usual rate score.
 _TOLERANCE = 1.5
+# The usual rates assume this many further, blameless callers, so a lone abuser can't set them.
+_BLAMELESS_CALLERS = 10
+# A caller may send this many requests in any minute, and this many times their own average more.
+_FREE_PER_MINUTE, _PEAK_FACTOR = 10, 10
+_SHORTEST_SPAN_MINUTES = 24 * 60
 
 
 def _event_calls(shop: Tables) -> DataFrame:
     """The order events, with each signal true, false, or null where it had no occasion."""
     log = shop["order_events"]
     named = order_number(F.col("order_id")).alias("order_id")
-    events = distinct_entries(
-        log, customer(), "action", "account", named, F.xxhash64("action", "order_id").alias("aim")
-    )
+    aim = F.xxhash64("action", "order_id").alias("aim")
+    events = distinct_entries(log, customer(), "ts", "action", "account", named, aim)
     orders = by_order_id(shop["shop_orders"], F.lower("email").alias("owner")).join(
         shop["escrows"].select("order_id", "customer_account"), "order_id", "left"
     )
@@ -40,6 +48,7 @@ def _event_calls(shop: Tables) -> DataFrame:
     wrong_account = ~holds(account_key(F.col("account")) == payer)
     return lookup(events, orders, "order_id", "left", probe=log.select(named)).select(
         "email",
+        "ts",
         "aim",
         F.col("owner").isNull().alias("unknown_orders"),
         F.when(as_customer, F.col("owner") != F.col("email")).alias("foreign_orders"),
@@ -47,29 +56,46 @@ def _event_calls(shop: Tables) -> DataFrame:
     )
 
 
+def _burst_counts(calls: DataFrame) -> DataFrame:
+    """Per e-mail and minute, the ``bursts``: the requests beyond what its own pace explains."""
+    minute = F.floor(epoch_seconds("ts") / 60).cast("bigint").alias("minute")
+    minutes = materialize(calls.groupBy("email", minute).count())
+    first, last = minutes.agg(F.min("minute"), F.max("minute")).fillna(0).first()
+    pace = F.sum("count") / max(last - first, _SHORTEST_SPAN_MINUTES)
+    allowed = F.ceil(_FREE_PER_MINUTE + _PEAK_FACTOR * pace).alias("allowed")
+    busy = minutes.where(F.col("count") > _FREE_PER_MINUTE)
+    beyond = F.greatest(F.col("count") - F.col("allowed"), F.lit(0)).alias("bursts")
+    return lookup(busy, minutes.groupBy("email").agg(allowed), "email").select("email", beyond)
+
+
 def profile_callers(shop: Tables) -> DataFrame:
     """Per e-mail, its ``requests``, and each signal's count and ``<signal>_occasions``."""
     # Requests with the same aim repeat one another. Searches and status checks have none.
     order_aim = F.when(F.col("route") == ORDER, F.xxhash64("route", "body"))
-    calls = union_all(
-        _event_calls(shop),
-        distinct_entries(shop["customer_requests"], customer(), order_aim.alias("aim")),
-        distinct_entries(shop["user_requests"], customer(), F.xxhash64("action").alias("aim")),
+    accounts = distinct_entries(shop["user_requests"], customer(), "ts", "action")
+    calls = materialize(
+        union_all(
+            _event_calls(shop),
+            distinct_entries(shop["customer_requests"], customer(), "ts", order_aim.alias("aim")),
+            accounts.where(~registers()).withColumn("aim", F.xxhash64("action")),
+        ).select("email", "ts", "aim", *_EVENT_SIGNALS)
     )
     counts = {
         "requests": F.count("*"),
+        "bursts_occasions": F.count("*"),
         "retries": F.greatest(F.count("aim") - 1, F.lit(0)),
         "retries_occasions": F.count("aim"),
     }
-    for signal in SIGNALS[1:]:
+    for signal in _EVENT_SIGNALS:
         counts |= {signal: F.count_if(signal), f"{signal}_occasions": F.count(signal)}
-    return (
-        calls.where(F.col("email") != "")
-        .groupBy("email", "aim")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .groupBy("email")
-        .agg(*(total(name).alias(name) for name in counts))
+    attempts = (F.count("*") - 1).alias("targeted"), F.count("*").alias("targeted_occasions")
+    parts = union_all(
+        calls.groupBy("email", "aim").agg(*(count.alias(name) for name, count in counts.items())),
+        accounts.where(registers()).groupBy("email").agg(*attempts),
+        _burst_counts(calls),
     )
+    totals = (total(name).alias(name) for name in parts.drop("email", "aim").columns)
+    return parts.where(F.col("email") != "").groupBy("email").agg(*totals)
 
 
 def _surprise(seen: Column, expected: Column) -> Column:
@@ -78,12 +104,16 @@ def _surprise(seen: Column, expected: Column) -> Column:
     return F.when(seen > expected, F.greatest(deviance, F.lit(0.0))).otherwise(0.0)
 
 
+def _usual_rate(signal: str) -> Column:
+    """The mean of the callers' own rates. Each counts once, so one storm can't hide another."""
+    rate = F.try_divide(signal, f"{signal}_occasions").cast("decimal(10,9)")
+    return F.sum(rate).cast("double") / (F.count(rate) + _BLAMELESS_CALLERS)
+
+
 def score_callers(profiles: DataFrame) -> DataFrame:
     """The callers with their counts, a ``score`` in standard deviations and its main ``reason``."""
     profiles = materialize(profiles)
-    rates = profiles.agg(
-        *(F.try_divide(total(name), total(f"{name}_occasions")).alias(name) for name in SIGNALS)
-    ).first()
+    rates = profiles.agg(*(_usual_rate(name).alias(name) for name in SIGNALS)).first()
     surprises = {
         name: _surprise(F.col(name), F.col(f"{name}_occasions") * (rates[name] or 0) * _TOLERANCE)
         for name in SIGNALS
