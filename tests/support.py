@@ -23,18 +23,20 @@ START = datetime(2025, 3, 1)
 
 def supplied_tables(scale: str) -> str:
     """The folder of the supplied tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the export {scale}.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def skewed_session(spark: SparkSession) -> SparkSession:
+def skewed_session(spark: SparkSession, broadcast_bytes: int = -1) -> SparkSession:
     """A session that treats tiny inputs as a cluster treats huge ones, far from UTC.
 
-    Nothing is broadcast, and a key with a dozen rows counts as hot.
+    By default nothing is broadcast, and a key with a dozen rows counts as hot.
     """
     session = spark.newSession()
     session.conf.set(MIN_INPUT_BYTES, "0")
     session.conf.set(MIN_SLICE_ROWS, "1")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session

@@ -6,6 +6,8 @@ from itertools import accumulate, combinations, pairwise
 from math import ceil
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +90,20 @@ def test_the_range_of_a_batch_reaches_the_scan(skewed, tmp_path, capsys):
     assert in_range_of(history, skewed.range(0), "id").isEmpty()
 
 
+def test_old_and_unknown_keys_open_only_their_own_ranges(skewed, tmp_path):
+    path, ids = tmp_path / "history.parquet", pa.table({"id": range(200_000)})
+    pq.write_table(ids, path, row_group_size=1000)
+    history = skewed.read.parquet(str(path))
+    keys = [(5,), (199_990,), (199_991,), (2**63 - 1,), (-(2**63),)]
+    found = in_range_of(history, frame(skewed, keys, "id long"), "id")
+    assert sorted(found.collect()) == keys[:3]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2000
+
+    scattered = history.where("id % 7 = 0").selectExpr("id * id AS id")
+    assert in_range_of(history, scattered, "id").join(scattered, "id").count() == 64
+
+
 def test_tiled_join_spreads_the_matches_of_one_key(wide):
     left = wide.range(20_000).select(F.least("id", F.lit(3)).alias("key"), F.col("id").alias("a"))
     right = frame(wide, [(3, 1), (3, 2), (0, 3), (9, 4)], "key long, b long")
@@ -124,7 +140,9 @@ def test_look_back_copes_with_the_many_slices_of_a_large_cluster(skewed):
     assert result.where("earlier = id AND coalesce(before, -1) = id - 1").count() == 100_000
 
 
-def test_with_position_numbers_across_ranges(wide):
+@pytest.mark.parametrize("small", [False, True])
+def test_with_position_numbers_across_ranges(spark, wide, small):
+    wide = spark if small else wide
     rows = sorted(skewed_rows(), key=lambda row: (-row[2], row[1]))
     order = [F.desc("value"), "id"]
     result = with_position(frame(wide, rows, ROWS), order, "n", after=10, running={"sum": "value"})
@@ -175,7 +193,7 @@ def test_components_of_a_long_path_a_star_and_small_groups(skewed):
     edges = [*pairwise(path), *((star[-1], leaf) for leaf in star[:-1]), *pairs]
     found = defaultdict(set)
     named = frame(skewed, [(str(a), str(b)) for a, b in edges], "a string, b string")
-    for node, component in rows_of(connected_components(named)):
+    for node, component in rows_of(connected_components(named, edges_per_task=200)):
         found[component].add(int(node))
     assert sorted(found.values(), key=min) == [set(path), set(star), *map(set, pairs)]
 

@@ -152,6 +152,33 @@ def test_a_folder_of_files_loads_in_name_order_and_only_once(spark, tmp_path):
     assert_rows(again.select("id", "name", "price"), [(1, "Vase", 3), (2, "Bowl", 4)])
 
 
+@pytest.mark.parametrize("job", ["catalog_feed_lines", "catalog_validation", "catalog_import"])
+def test_subfolders_are_no_feeds_and_hidden_files_are_named(spark, tmp_path, job):
+    folder, source = tmp_path / "feeds", export(tmp_path / "source")
+    for name in ("done", "day=1", "empty"):
+        (folder / name).mkdir(parents=True)
+    for name in ("a.csv", "done/a.csv", "day=1/b.csv"):
+        (folder / name).write_text(f"Home,{name},3")
+    assert JOBS[job](spark, source, feed_folder=str(folder)).count() == 1
+
+    for name in ("_b.csv", ".c.csv"):
+        (folder / name).write_text("Home,Bowl,1")
+    with pytest.raises(ValueError, match=r"'\.c\.csv', '_b\.csv'"):
+        JOBS[job](spark, source, feed_folder=str(folder))
+
+
+def test_superseded_paths_are_those_that_only_earlier_versions_need(spark, tmp_path):
+    def write(numbers: range, only=None) -> set[str]:
+        draft, rows = open_draft(spark, str(tmp_path)), spark.range(numbers.start, numbers.stop)
+        draft.write(whole=rows)
+        draft.write_periods("filed", rows, F.col("id").cast("string"), only)
+        return {at for table in draft.commit().tables.values() for at in table.folders.values()}
+
+    first, second = write(range(2)), write(range(1, 2), only=["1"])
+    assert len(first - second) == 2
+    assert set(snapshots.superseded_paths(spark, str(tmp_path))) == first - second
+
+
 def test_a_table_with_the_wrong_shape_is_refused(spark):
     wrong = frame(spark, [("1", Decimal(1), 1)], "id string, price decimal(9,2), extra int")
     problems = "unexpected column extra.*id is string.*missing column"
@@ -208,6 +235,15 @@ def test_sparse_ids_are_read_in_even_ranges(spark, database):
     assert max(sizes.values()) < len(SPARSE_IDS) / 3
 
 
+def test_slices_grow_with_the_rows_and_share_the_connections(spark, database):
+    finely = replace(database, connections=2, rows_per_slice=20)
+    assert len(finely.slices(spark, "order_product")) >= len(SPARSE_IDS) // 20
+    lines = finely.read(spark, "order_product")
+    assert_rows(lines.select("id"), [(at,) for at in SPARSE_IDS])
+    assert len(set(rows_of(lines.select(F.spark_partition_id())))) == 2
+    assert Database("jdbc:mysql://db.example/shop").options()["useCursorFetch"] == "true"
+
+
 def test_reports_run_on_a_copy_of_the_database(skewed, database, tmp_path):
     totals = JOBS["database_snapshot"](skewed, target=str(tmp_path), database=database)
     count = len(SPARSE_IDS)

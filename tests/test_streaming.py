@@ -2,7 +2,8 @@
 
 import os
 from dataclasses import replace
-from itertools import count
+from decimal import Decimal
+from itertools import count, product
 from random import Random
 
 import pytest
@@ -19,6 +20,7 @@ from tests.support import (
     rows_of,
     run_all,
     selected_cases,
+    skewed_session,
     write_table,
 )
 from tillhouse import read_snapshot
@@ -73,10 +75,10 @@ def troubled_runs(request, spark, awkward, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
     def run(case):
-        (name,) = case
-        session = spark.newSession()
+        name, plan = case
+        session = spark.newSession() if plan == "small" else skewed_session(spark, 2000)
         session.conf.set("spark.sql.session.timeZone", "America/New_York")
-        feeder = Feeder(session, name, awkward, root / name)
+        feeder = Feeder(session, name, awkward, root / plan / name)
         first, second, third = deliveries(name)
         feeder.deliver(first)
         feeder.run()
@@ -98,9 +100,9 @@ def troubled_runs(request, spark, awkward, tmp_path_factory):
     return run_all(run, selected_cases(request, test_result_survives_repeats_disorder_and_stops))
 
 
-@pytest.mark.parametrize("name", LIVE_JOBS)
-def test_result_survives_repeats_disorder_and_stops(troubled_runs, awkward, name):
-    published = troubled_runs[name,].result()
+@pytest.mark.parametrize(("name", "plan"), list(product(LIVE_JOBS, ["small", "large"])))
+def test_result_survives_repeats_disorder_and_stops(troubled_runs, awkward, name, plan):
+    published = troubled_runs[name, plan].result()
     assert published.version == 3
     defined = query(awkward, DEFINITIONS[name]).column_names
     result = published[LIVE_JOBS[name].result].select(*defined)
@@ -147,6 +149,44 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_pick_up(spark,
     assert_rows(feeder.result_after(change(5, 1, "PENDING", 72, late=30)), [])
 
 
+def rewritten_folders(feeder: Feeder, table: str, *rows: tuple) -> tuple[int, int]:
+    """How many of a table's folders one more batch replaces, and how many there were."""
+    before = set(feeder.run().tables[table].folders.values())
+    feeder.deliver(list(rows))
+    return len(before - set(feeder.run().tables[table].folders.values())), len(before)
+
+
+def test_a_batch_with_one_product_rewrites_one_bucket(spark, tmp_path):
+    source = export(
+        tmp_path / "source",
+        products=[(n, f"Product {n}", Decimal(1)) for n in range(40)],
+        order_product=[(n, n, n, 1) for n in range(40)],
+    )
+    feeder = Feeder(spark, "product_statistics_stream", source, tmp_path)
+    feeder.deliver([change(n, n, "CREATED", 0) for n in range(40)])
+    assert rewritten_folders(feeder, feeder.job.result, change(40, 7, "COMPLETE", 1)) == (1, 4)
+
+
+def test_a_deletion_rewrites_one_bucket_and_the_last_user_stays_deleted(spark, tmp_path):
+    def deletion(seq: int, user: int) -> tuple:
+        return (seq, at(), "delete", f"USER{user}@shop.example", None, None, None)
+
+    users = [(n, f"user{n}@shop.example", "A", "B", "customer") for n in range(40)]
+    source = export(tmp_path / "source", shop_users=users)
+    feeder = Feeder(spark, "user_registry_stream", source, tmp_path)
+    feeder.deliver([deletion(0, 0)])
+    assert rewritten_folders(feeder, "shop_users", deletion(1, 1)) == (1, 4)
+    feeder.deliver([deletion(n, n) for n in range(2, 40)])
+    assert rows_of(feeder.result_after(deletion(40, 5)).where("NOT accepted"), "seq") == [(40,)]
+
+
+def test_order_state_stays_off_the_heap_on_a_plain_session(spark, tmp_path):
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    feeder = Feeder(spark, "delivery_backlog_stream", export(tmp_path / "source"), tmp_path)
+    feeder.result_after(change(1, 1, "CREATED", 0))
+    assert "RocksDBStateStore" in next(feeder.target.glob("checkpoint/*/offsets/0")).read_text()
+
+
 def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     def request(request_id: int, minutes: int) -> tuple:
         return (request_id, at(minutes=minutes), "ann@shop.example", "search", None, None)

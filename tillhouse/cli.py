@@ -18,7 +18,7 @@ from tillhouse.jobs import JOBS, LIVE_JOBS
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
-from tillhouse.sources.snapshots import publish, read_published
+from tillhouse.sources.snapshots import publish, read_published, superseded_paths
 
 
 def _read_database_settings(path: str) -> Database:
@@ -30,7 +30,7 @@ _CONVERTERS = {date: date.fromisoformat, Database: _read_database_settings}
 _HELP = {
     "source": "folder to read: an export, or the target of an earlier job",
     "target": "folder to publish in; without it, the first rows are only shown",
-    "database": "JSON file with the keys url, properties, connections and tables",
+    "database": "JSON file with the keys url, properties, connections, rows_per_slice and tables",
     "user_database": "the same kind of file for the database of users",
     "feed_folder": "folder of UTF-8 catalog files to read in place of the upload log",
     "allow_final_newline": "don't take a newline at the end of a file for an empty line",
@@ -64,6 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("folder", help="the target of an earlier job")
     show.add_argument("table", nargs="?")
     show.add_argument("--version", type=int, help="by default the latest")
+    superseded = commands.add_parser(
+        "superseded", help="List the paths in a target that only its earlier versions need."
+    )
+    superseded.add_argument("folder", help="the target of an earlier job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
@@ -125,6 +129,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session(master, dict(setting.split("=", 1) for setting in settings))
     if name == "show":
         _show(spark, **options)
+    elif name == "superseded":
+        for path in superseded_paths(spark, **options):
+            print(path)
     elif live:
         LIVE_JOBS[name].follow(spark, **options).awaitTermination()
     else:

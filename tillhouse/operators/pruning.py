@@ -2,22 +2,48 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import is_small, will_be_broadcast
 
+# At most this many buckets of keys are collected, and this many ranges are given to a scan.
+_MOST_BUCKETS = 20_000
+_MOST_RANGES = 256
+
 
 def in_range_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Keep of a large table only the keys between the least and the greatest of ``rows``.
+    """Keep of a large table only the ranges of an integer key in which ``rows`` have any.
 
-    Ids rise with time, so for recent rows the scan skips nearly everything by Parquet statistics.
-    The rows are read once to find the range, and should come straight from stored data.
+    Parquet statistics let the scan skip the rest of a table that is :func:`clustered` by that key,
+    as those with ids that rise with time are. An old or unknown key adds only its own range. The
+    rows are read to find the ranges, and should come straight from stored data.
     """
     if is_small(table):
         return table
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(low), F.lit(high)))
+    ranges = (f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in _key_ranges(rows, key))
+    return table.where(" OR ".join(ranges) or "false")
+
+
+def _key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Few ranges that cover all keys: their buckets, joined across all but the widest gaps."""
+    for bits in range(4, 64, 8):
+        buckets = rows.dropna(subset=key).groupBy(F.shiftright(key, bits))
+        ends = buckets.agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        found = ends.limit(_MOST_BUCKETS + 1).toArrow().sort_by("low")
+        if len(found) <= _MOST_BUCKETS:
+            break
+    if not len(found):
+        return []
+    lows, highs = (found[end].to_numpy().astype(object) for end in ("low", "high"))
+    gaps = np.sort(np.argsort(highs[:-1] - lows[1:])[: _MOST_RANGES - 1])
+    return list(zip(lows[np.append(0, gaps + 1)], highs[np.append(gaps, -1)]))
+
+
+def clustered(table: DataFrame) -> DataFrame:
+    """A large table in the order of its first column, so that later scans can skip by that."""
+    return table if is_small(table) else table.orderBy(table.columns[0])
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -4,14 +4,20 @@ Logs deliver every entry at least once. These records are published together wit
 effects, and that is what keeps an entry from being applied twice.
 """
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merging import union_all
-from tillhouse.operators.pruning import concerning
-from tillhouse.sources.snapshots import Draft, Snapshot
+from tillhouse.operators.pruning import concerning, in_range_of
+from tillhouse.operators.sizes import is_small
+from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.snapshots import Draft, Snapshot, periods_of
 
 _GREATEST_IDS = "greatest_ids"
+_BUCKETS_OF_A_SMALL_TABLE = 4
 
 
 def unanswered(entries: DataFrame, key: str, snapshot: Snapshot, outcomes: str) -> DataFrame:
@@ -44,16 +50,68 @@ def first_deliveries(draft: Draft, table: str, batch: DataFrame, key: str) -> Da
     return record_new(draft, table, batch.distinct(), key, batch=batch)
 
 
+def unread_entries(
+    shop: Snapshot, log: str, target: Snapshot, record: str
+) -> tuple[DataFrame, DataFrame]:
+    """The entries in a log's new or changed files, and a list of those files.
+
+    Once the entries are merged, the list is to be appended to the target's table ``record``.
+    """
+    files = shop.list_files(log)
+    if record not in target:
+        return shop[log], files
+    files = materialize(files.subtract(target[record]))
+    # Spark takes paths for patterns, and holds all of them in one place to plan the scan anyway.
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.collect()]
+    entries = shop.spark.read.schema(shop[log].schema).parquet(*paths)
+    return entries, files
+
+
+def replace_rows(
+    draft: Draft, table: str, stale_keys: DataFrame, rows: DataFrame, period: Column
+) -> None:
+    """Delete a table's rows with the stale keys and insert ``rows``, in the periods concerned."""
+    keys = stale_keys.columns
+    affected = rows
+    if table in draft:
+        recent = in_range_of(draft[table], stale_keys, keys[0])
+        affected = union_all(rows, recent.join(stale_keys, keys, "left_semi"))
+
+    def merge(stored: DataFrame, inserted: DataFrame) -> DataFrame:
+        return stored.join(stale_keys, keys, "left_anti").unionByName(inserted)
+
+    draft.merge_periods(table, rows, merge, period, touched=periods_of(affected, period))
+
+
+def keep_in_buckets(draft: Draft, table: str, key: Column) -> Column:
+    """See that a table has one folder per hash bucket of ``key``, and return a row's bucket.
+
+    A change then reads and rewrites only the buckets of its keys. Rows that lie elsewhere, because
+    another job wrote them or the table has outgrown its buckets, are filed anew.
+    """
+    small = table not in draft or is_small(draft[table])
+    count = _BUCKETS_OF_A_SMALL_TABLE if small else shuffle_partitions(draft.spark)
+    bucket = F.format_string(f"%d-of-{count}", F.pmod(F.xxhash64(key), F.lit(count)))
+    if elsewhere := [name for name in draft.periods(table) if not name.endswith(f"-of-{count}")]:
+        rows = draft.read_periods(table, elsewhere)
+        touched = [*elsewhere, *periods_of(rows, bucket)]
+        draft.write_periods(table, draft.read_periods(table, touched), bucket, only=touched)
+    return bucket
+
+
 def greatest_ids(draft: Draft, *tables: str) -> list[int]:
     """The greatest value in each table's first column, after which new rows are numbered.
 
-    An empty table gives 0. The draft remembers the values, so the next call skips all older rows.
+    A name like ``order_product.order_id`` asks for another column. An empty table gives 0. The
+    draft remembers the values, so the next call skips all older rows.
     """
 
     def search(floors: dict[str, int | None]) -> dict[str, int]:
         ids = []
         for name, floor in floors.items():
-            rows = draft[name].select(F.lit(name), draft[name].columns[0]).toDF("name", "id")
+            table, _, column = name.partition(".")
+            key = F.col(column or draft[table].columns[0])
+            rows = draft[table].select(F.lit(name).alias("name"), key.alias("id"))
             ids.append(rows if floor is None else rows.where(F.col("id") >= floor))
         greatest = (F.max(F.when(F.col("name") == name, F.col("id"))) for name in floors)
         found = zip(floors, union_all(*ids).agg(*greatest).first())

@@ -12,7 +12,7 @@ from tillhouse.functions.accounts import account_key, canonical_account, is_acco
 from tillhouse.functions.checks import first_that_applies, holds, is_blank
 from tillhouse.model import COMPLETE, CREATED, DELIVER, ORDER_ACTIONS, PAY, PENDING, PICK_UP, Tables
 from tillhouse.operators.ordering import look_back, max_of, min_of
-from tillhouse.operators.pruning import narrowed_to
+from tillhouse.operators.pruning import clustered, narrowed_to
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.bookkeeping import unanswered
 from tillhouse.scratch import materialize
@@ -155,7 +155,7 @@ def apply_events(draft: Draft, events: DataFrame) -> DataFrame:
         del draft.tables[PROGRESS]
     verdicts = materialize(judge_events(unanswered(events, "seq", draft, OUTCOMES), current))
     progress = materialize(summarize_progress(verdicts))
-    draft.write(**advance(current, progress))
+    draft.write(**{name: clustered(rows) for name, rows in advance(current, progress).items()})
     draft.append(
         event_outcomes=verdicts.select(*AUDIT_COLUMNS),
         rejected_events=verdicts.where(~F.col("accepted")).drop("id", "accepted"),

@@ -13,10 +13,10 @@ from tillhouse.model import COURIER, CUSTOMER
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.ordering import look_back, max_of, with_position
 from tillhouse.operators.skew import flag_matches, lookup
-from tillhouse.plans.bookkeeping import greatest_ids, unanswered
+from tillhouse.plans.bookkeeping import greatest_ids, keep_in_buckets, unanswered
 from tillhouse.scratch import materialize
 from tillhouse.session import together
-from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
+from tillhouse.sources.snapshots import Draft, open_draft, periods_of, read_snapshot
 
 REGISTRATIONS = {"register_customer": CUSTOMER, "register_courier": COURIER}
 DELETE = "delete"
@@ -98,6 +98,33 @@ def apply_account_requests(draft: Draft, screened: DataFrame) -> DataFrame:
     Users that these requests added have their registration's ``seq``.
     """
     stored = draft["shop_users"]
+    verdicts, joined, leaving = _answer(draft, screened, stored)
+    users = union_all(stored, joined)
+    if leaving:
+        users = _survivors(users, verdicts)
+        draft.write(shop_users=users.drop("seq"))
+    else:
+        draft.append(shop_users=joined.drop("seq"))
+    return users
+
+
+def merge_account_requests(draft: Draft, screened: DataFrame) -> None:
+    """Apply a small, stored batch. Only the buckets of users with its e-mails are touched."""
+    bucket = keep_in_buckets(draft, "shop_users", F.lower("email"))
+    concerned = draft.read_periods("shop_users", periods_of(screened, bucket))
+    verdicts, joined, _ = _answer(draft, screened, concerned)
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _survivors(union_all(stored, new), verdicts).drop("seq")
+
+    touched = periods_of(verdicts.where("accepted"), bucket)
+    draft.merge_periods("shop_users", joined, merge, bucket, touched)
+
+
+def _answer(
+    draft: Draft, screened: DataFrame, stored: DataFrame
+) -> tuple[DataFrame, DataFrame, int]:
+    """Record the outcomes; return the verdicts, the new users and the number of deletions."""
     fresh = unanswered(screened, "seq", draft, OUTCOMES)
     verdicts, (last_stored,) = together(
         draft.spark,
@@ -111,13 +138,6 @@ def apply_account_requests(draft: Draft, screened: DataFrame) -> DataFrame:
     last_id = max(last_stored, draft.notes.get("last_user_id", last_stored))
     draft.notes["last_user_id"] = last_id + joining
     joined = with_position(verdicts.where(joins), ["seq"], "id", after=last_id)
-    users = union_all(stored, joined.select(*stored.columns, "seq"))
-
-    if leaving:
-        users = _survivors(users, verdicts)
-        draft.write(shop_users=users.drop("seq"))
-    else:
-        draft.append(shop_users=joined.select(*stored.columns))
     outcomes = union_all(joined, verdicts.where(~joins)).withColumnRenamed("id", "user_id")
     draft.append(
         account_outcomes=outcomes.select(
@@ -127,7 +147,7 @@ def apply_account_requests(draft: Draft, screened: DataFrame) -> DataFrame:
             "seq", "ts", "action", "email", "forename", "surname", "message"
         ),
     )
-    return users
+    return verdicts, joined.select(*stored.columns, "seq"), leaving
 
 
 def _update_users(

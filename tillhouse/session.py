@@ -21,11 +21,6 @@ RECOMMENDED_SETTINGS = {
     # With isolation, every streaming query compiles all generated code afresh.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # State per order is kept for good, so it must not live on the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _changing_settings = RLock()

@@ -70,6 +70,12 @@ class Snapshot:
         own = {key: at for key, at in folders.items() if at not in shared}
         return self._read(Table(schema, own))
 
+    def list_files(self, *names: str) -> DataFrame:
+        """``path, length, modificationTime`` of the files of those of the tables that exist."""
+        folders = (at for name in names for at in self.tables[name].folders.values())
+        found = [at for at in folders if Location(self.spark, at).exists()]
+        return self.spark.read.load(found, "binaryFile", recursiveFileLookup=True).drop("content")
+
     def _read(self, table: Table) -> DataFrame:
         if not table.folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -88,7 +94,8 @@ class Draft(Snapshot):
         own = {
             name: table
             for name, table in self.tables.items()
-            if any(path.startswith(f"{self.folder}/") for path in table.folders.values())
+            if not table.folders
+            or any(path.startswith(f"{self.folder}/") for path in table.folders.values())
         }
         self.tables = self.tables | base.tables | own
 
@@ -122,7 +129,9 @@ class Draft(Snapshot):
     ) -> None:
         """Replace a table that has one folder per period, or ``only`` some of its periods."""
         path = self.new_path(name)
-        frame.withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(path)
+        # Rebalancing gives a period as many files as its size needs, and not one per task.
+        filed = frame.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
+        filed.write.partitionBy(_PERIOD).parquet(path)
         written = {
             folder.removeprefix(f"{_PERIOD}="): f"{path}/{folder}"
             for folder in Location(self.spark, path).names()
@@ -182,7 +191,9 @@ class Draft(Snapshot):
             due = {key: at for key, at in folders.items() if key.startswith(f"appended-{size}/")}
             if len(due) < MERGE_EVERY:
                 return folders
-            merged = self._store({name: self._read(Table(schema, due))}, f"appended-{size + 1}")
+            rows = self._read(Table(schema, due))
+            # In the order of their key, so that a search for a few keys skips most of them.
+            merged = self._store({name: rows.orderBy(rows.columns[0])}, f"appended-{size + 1}")
             kept = {key: at for key, at in folders.items() if key not in due}
             folders = kept | merged[name].folders
 
@@ -192,7 +203,7 @@ def _schema_of(frame: DataFrame) -> str:
 
 
 def periods_of(frame: DataFrame, period: Column) -> list[str]:
-    """The calendar periods in which a frame has rows."""
+    """The periods, or buckets, in which a frame has rows."""
     return sorted(row[0] for row in frame.select(period).distinct().dropna().collect())
 
 
@@ -223,6 +234,26 @@ def read_snapshot(spark: SparkSession, folder: str, version: int | None = None)
     return snapshot
 
 
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What was written in a target's ``data`` folders, but is no part of its latest version.
+
+    Erased rows stay readable there until the target's owner deletes these paths. That is safe when
+    no job is writing to the target, and no other target was built on an earlier version.
+    """
+    latest = read_published(spark, folder)
+    used = {at for table in latest.tables.values() for at in table.folders.values()}
+    used.update(latest.files.values())
+    partly_used = {at.rpartition("/")[0] for at in used}
+
+    def inside(parent: str) -> list[str]:
+        return [f"{parent}/{name}" for name in Location(spark, parent).names()]
+
+    roots = [latest.folder, *inside(f"{latest.folder}/refresh")] if latest.version else []
+    writes = (at for root in roots for table in inside(f"{root}/data") for at in inside(table))
+    parts = (part for at in writes for part in (inside(at) if at in partly_used else [at]))
+    return [part for part in parts if part not in used]
+
+
 def open_draft(spark: SparkSession, target: str | None, base: Snapshot | None = None) -> Draft:
     """Begin a target's next version, starting from ``base`` or else from its latest version.
 

@@ -3,15 +3,15 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checks import holds
 from tillhouse.functions.dates import month_label, within
 from tillhouse.model import COMPLETE, CREATED, PENDING
 from tillhouse.operators.merging import add_up, union_all
-from tillhouse.operators.pruning import concerning, in_range_of
-from tillhouse.plans.bookkeeping import first_deliveries
+from tillhouse.operators.pruning import concerning
+from tillhouse.plans.bookkeeping import first_deliveries, replace_rows
 from tillhouse.plans.fulfilment.timeline import first_change_to
 from tillhouse.scratch import materialize
 from tillhouse.session import together
@@ -40,22 +40,6 @@ def track_orders(changes: DataFrame) -> DataFrame:
     )
 
 
-def _replace_rows(
-    draft: Draft, table: str, stale_keys: DataFrame, rows: DataFrame, period: Column
-) -> None:
-    """Delete a table's rows with the stale keys and insert ``rows``, in the periods concerned."""
-    keys = stale_keys.columns
-    affected = rows
-    if table in draft:
-        recent = in_range_of(draft[table], stale_keys, keys[0])
-        affected = union_all(rows, recent.join(stale_keys, keys, "left_semi"))
-
-    def merge(stored: DataFrame, inserted: DataFrame) -> DataFrame:
-        return stored.join(stale_keys, keys, "left_anti").unionByName(inserted)
-
-    draft.merge_periods(table, rows, merge, period, touched=periods_of(affected, period))
-
-
 def update_backlog(draft: Draft, tracked: DataFrame) -> None:
     """List the changed orders that are created and not picked up, and strike the others."""
     changed = tracked.withColumnRenamed("order_id", "id")
@@ -65,7 +49,7 @@ def update_backlog(draft: Draft, tracked: DataFrame) -> None:
         .join(emails, "id", "left")
         .select("id", "email", F.col("created_at").alias("waiting_since"))
     )
-    _replace_rows(draft, BACKLOG, changed.select("id"), waiting, month_label("waiting_since"))
+    replace_rows(draft, BACKLOG, changed.select("id"), waiting, month_label("waiting_since"))
 
 
 def update_alerts(draft: Draft, tracked: DataFrame) -> None:
@@ -85,7 +69,7 @@ def update_alerts(draft: Draft, tracked: DataFrame) -> None:
     month = month_label("created_at")
     together(
         draft.spark,
-        lambda: _replace_rows(draft, ALERTS, changed, at_risk.where(due), month),
+        lambda: replace_rows(draft, ALERTS, changed, at_risk.where(due), month),
         lambda: draft.write(pickups_not_yet_due=at_risk.where(~due)),
     )
 

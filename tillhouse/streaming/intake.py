@@ -48,7 +48,7 @@ ORDER_EVENTS = StreamJob(
     "order_events", events.OUTCOMES, answer_events, lambda log: log.drop("ts", "email")
 )
 USER_REGISTRY = StreamJob(
-    "user_requests", registry.OUTCOMES, registry.apply_account_requests, registry.screen_requests
+    "user_requests", registry.OUTCOMES, registry.merge_account_requests, registry.screen_requests
 )
 
 

@@ -17,6 +17,14 @@ from tillhouse.sources.snapshots import Draft, open_draft, read_published, read_
 
 REPLAY_BATCHES = 3
 
+# State is kept for good, so unless the session says otherwise, it stays off the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _unchanged(entries: DataFrame) -> DataFrame:
     return entries
@@ -130,11 +138,13 @@ class StreamJob:
                 draft.commit()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.track(selected)
             .writeStream.outputMode("update")
             .foreachBatch(commit_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        chosen = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        with using_settings(spark, chosen):
+            return writer.start()

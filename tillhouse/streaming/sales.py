@@ -4,6 +4,8 @@ Changes come late, twice and out of order. Each job first reduces them to the st
 takes for the first time, and only those move its figures.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ from tillhouse.functions.statuses import is_complete
 from tillhouse.model import COMPLETE, CREATED
 from tillhouse.operators.merging import add_up
 from tillhouse.operators.pruning import concerning
-from tillhouse.plans.bookkeeping import record_new
+from tillhouse.plans.bookkeeping import keep_in_buckets, record_new
 from tillhouse.plans.fulfilment.timeline import known_changes
 from tillhouse.plans.relations import lines_of_batch
 from tillhouse.plans.sales.statistics import rank_categories, units_by_category_name, units_by_name
 from tillhouse.scratch import materialize
 from tillhouse.session import together
-from tillhouse.sources.snapshots import Draft
+from tillhouse.sources.snapshots import Draft, periods_of
 from tillhouse.streaming.runner import StreamJob
 
 PRODUCT_REPORT = "live_product_statistics"
@@ -51,8 +53,14 @@ def update_product_report(draft: Draft, changes: DataFrame) -> None:
         .groupBy("product_id")
         .agg(sold.alias("sold"), (ordered - sold).alias("waiting"))
     )
-    report = _added_to(draft, PRODUCT_REPORT, units_by_name(units, draft), "name")
-    draft.write(live_product_statistics=report)
+    changed = units_by_name(units, draft)
+    bucket = keep_in_buckets(draft, PRODUCT_REPORT, F.col("name"))
+    if PRODUCT_REPORT not in draft:
+        draft.write_periods(PRODUCT_REPORT, changed, bucket)
+        return
+    changed = materialize(changed)
+    merge = partial(add_up, keys=["name"])
+    draft.merge_periods(PRODUCT_REPORT, changed, merge, bucket, periods_of(changed, bucket))
 
 
 def update_category_report(draft: Draft, completed: DataFrame) -> None:
