@@ -4,41 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.statuses import is_open
+from tillhouse.operators.pruning import clustered
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.relations import by_order_id, customer
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, read_snapshot
 
 # Made from the customer's first order id, so it says nothing about the e-mail that it replaces.
 PSEUDONYM = "customer-%d@erased.invalid"
+_IS_PSEUDONYM = r"\Acustomer--?[0-9]+@erased\.invalid\z"
+# The pseudonyms that open orders will get. The table has order ids, and no e-mail.
+RESERVED = "reserved_pseudonyms"
 
 
-def assign_pseudonyms(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """``order_id, pseudonym`` for the orders of customers without account and without open order.
+def assign_pseudonyms(
+    orders: DataFrame, users: DataFrame, reserved: DataFrame | None = None
+) -> DataFrame:
+    """``order_id, status, pseudonym`` for the orders with the e-mail of someone without an account.
 
-    A customer keeps one pseudonym over all their orders, so figures per customer stay as they are.
-    Orders that carry it already are left out.
+    A customer has one pseudonym over all their orders: the one that is ``reserved`` for any of
+    them, or else a new one.
     """
+    named = by_order_id(orders, customer(), "status").where(~F.col("email").rlike(_IS_PSEUDONYM))
+    promised = named.withColumn("pseudonym", F.lit(None).cast("string"))
+    if reserved is not None:
+        promised = named.join(reserved, "order_id", "left")
+    pseudonym = F.coalesce(F.min("pseudonym"), F.format_string(PSEUDONYM, F.min("order_id")))
     gone = (
-        orders.groupBy(customer())
-        .agg(F.min("id").alias("first_order"), F.bool_or(is_open()).alias("still_served"))
-        .where(~F.col("still_served"))
+        promised.groupBy("email")
+        .agg(pseudonym.alias("pseudonym"))
         .join(users.select(customer()).distinct(), "email", "left_anti")
-        .withColumn("pseudonym", F.format_string(PSEUDONYM, "first_order"))
-        .where(F.col("email") != F.col("pseudonym"))
     )
-    return lookup(by_order_id(orders, customer()), gone, "email").select("order_id", "pseudonym")
+    return lookup(named, gone, "email").select("order_id", "status", "pseudonym")
 
 
 def order_anonymization(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the store with pseudonyms on the orders of deleted users, once none of them is open.
+    """Publish the store with pseudonyms on the finished orders of deleted users.
 
-    Only ``shop_orders`` changes. The request logs and earlier versions still hold the e-mails.
+    An open order keeps its e-mail until a run finds it finished, and then gets the same pseudonym
+    as the others. The request logs and earlier versions still hold the e-mails.
     """
     shop = read_snapshot(spark, source)
-    orders = shop["shop_orders"]
+    orders, reserved = shop["shop_orders"], shop[RESERVED] if RESERVED in shop else None
+    assigned = materialize(assign_pseudonyms(orders, shop["shop_users"], reserved))
+    finished = assigned.where(~is_open()).drop("status")
+    marked = orders.join(finished.toDF("id", "pseudonym"), "id", "left")
+    renamed = marked.withColumn("email", F.coalesce("pseudonym", "email")).drop("pseudonym")
     draft = open_draft(spark, target, base=shop)
-    draft.write(anonymized_orders=assign_pseudonyms(orders, shop["shop_users"]))
-    marked = orders.join(draft["anonymized_orders"].toDF("id", "pseudonym"), "id", "left")
-    renamed = marked.withColumn("email", F.coalesce("pseudonym", "email"))
-    draft.write(shop_orders=renamed.drop("pseudonym"))
+    draft.write(
+        anonymized_orders=finished,
+        reserved_pseudonyms=assigned.where(is_open()).drop("status"),
+        shop_orders=clustered(renamed),
+    )
     return draft.commit()["anonymized_orders"]
