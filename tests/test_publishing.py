@@ -1,6 +1,7 @@
 """What the jobs leave in their targets, and what happens when they stop or run again."""
 
 import json
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -18,12 +19,14 @@ from tests.support import (
     query,
     query_rows,
     rows_of,
+    write_table,
 )
 from tillhouse import read_snapshot
 from tillhouse.definitions import sql_definitions
 from tillhouse.jobs import JOBS
 from tillhouse.model import SCHEMAS, STORED_TABLES
 from tillhouse.plans.store import refresh
+from tillhouse.sources.snapshots import open_draft
 
 DEFINITIONS = sql_definitions()
 
@@ -82,6 +85,19 @@ def test_a_stopped_refresh_resumes_after_its_last_stage(
     assert contents(spark, tmp_path) == contents(spark, refreshed[0])
 
 
+def test_a_stopped_refresh_starts_over_when_its_logs_have_changed(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    feeds = [(1, at(), "Home,Vase,3"), (2, at(), "Garden,Rake,4")]
+    source, target = export(tmp_path / "source", catalog_feeds=feeds[:1]), str(tmp_path / "store")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setitem(refresh.STAGES, "customer_requests", stop)
+        refresh.store_refresh(spark, source, target)
+    write_table(tmp_path / "source" / "catalog_feeds.parquet", "catalog_feeds", feeds)
+    assert rows_of(refresh.store_refresh(spark, source, target), "name") == [("Garden",), ("Home",)]
+
+
 def test_logs_that_were_applied_change_nothing_the_second_time(spark, awkward, refreshed, tmp_path):
     again = refresh.store_refresh(spark, str(refreshed[0]), str(tmp_path), logs=awkward)
     assert rows_of(again) == refreshed[1]
@@ -123,6 +139,20 @@ def test_anonymizing_keeps_the_figures_and_is_done_once(spark, awkward, tmp_path
     assert JOBS["order_anonymization"](spark, str(tmp_path)).isEmpty()
 
 
+def test_an_open_order_delays_only_its_own_pseudonym(spark, tmp_path):
+    statuses, email = {1: "COMPLETE", 2: "PENDING", 3: "COMPLETE"}, "gone@shop.example"
+    orders = [(n, status, Decimal(1), at(), email, "") for n, status in statuses.items()]
+    source, store = export(tmp_path / "source", shop_orders=orders), str(tmp_path / "store")
+    pseudonym = "customer-1@erased.invalid"
+    assert_rows(JOBS["order_anonymization"](spark, source, store), [(1, pseudonym), (3, pseudonym)])
+
+    draft = open_draft(spark, store)
+    draft.write(shop_orders=draft["shop_orders"].withColumn("status", F.lit("COMPLETE")))
+    draft.commit()
+    assert_rows(JOBS["order_anonymization"](spark, store, store), [(2, pseudonym)])
+    assert set(rows_of(read_snapshot(spark, store)["shop_orders"], "email")) == {(pseudonym,)}
+
+
 def test_intake_appends_lines_and_an_open_escrow_per_order(spark, awkward, tmp_path):
     orders = JOBS["order_intake"](spark, awkward, str(tmp_path)).orderBy("order_id").collect()
     before, after = read_snapshot(spark, awkward), read_snapshot(spark, str(tmp_path))
@@ -135,6 +165,10 @@ def test_intake_appends_lines_and_an_open_escrow_per_order(spark, awkward, tmp_p
     lines = sorted(rows_of(after["order_product"].exceptAll(before["order_product"])))
     ordered = [(o.order_id, line.product_id, line.quantity) for o in orders for line in o.lines]
     assert [line[1:] for line in lines] == ordered
+    of_new_orders = F.col("order_id").between(orders[0].order_id, orders[-1].order_id)
+    orphans = rows_of(before["order_product"].where(of_new_orders))
+    assert orphans and rows_of(after["displaced_lines"]) == orphans
+    assert sorted(rows_of(after["order_product"].where(of_new_orders))) == lines
 
 
 @pytest.mark.parametrize("job", ["user_import", "user_request_replay", "user_registry_stream"])
@@ -213,6 +247,27 @@ def test_late_changes_merge_into_the_status_history(spark, awkward, tmp_path):
     assert_matches_sql(history, DEFINITIONS["order_status_history"], awkward)
 
 
+def test_a_history_merge_reads_new_files_and_rewrites_their_months(skewed, tmp_path):
+    def merged() -> dict[str, str]:
+        JOBS["order_status_history"](skewed, str(tmp_path), str(tmp_path / "history"))
+        tables = read_snapshot(skewed, str(tmp_path / "history")).tables
+        return tables["order_status_history"].folders
+
+    feed, april = tmp_path / "status_changes.parquet", at(days=35)
+    created = [(1, 1, "CREATED", at(), at()), (2, 2, "CREATED", april, april)]
+    write_table(feed / "first.parquet", "status_changes", created)
+    before = merged()
+    assert merged() == before
+
+    # The first file is corrupted on purpose, keeping its size and time: reading it would fail.
+    status = (feed / "first.parquet").stat()
+    (feed / "first.parquet").write_bytes(bytes(status.st_size))
+    os.utime(feed / "first.parquet", ns=(status.st_atime_ns, status.st_mtime_ns))
+    later = [created[0], (3, 2, "PENDING", april, april)]
+    write_table(feed / "second [1].parquet", "status_changes", later)
+    assert [month for month, folder in merged().items() if folder != before[month]] == ["2025-04"]
+
+
 def test_a_late_load_moves_a_delivery_to_its_earlier_day(spark, tmp_path):
     march, april, may = at(days=5), at(days=35), at(days=65)
     source = export(

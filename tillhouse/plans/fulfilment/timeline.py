@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checks import holds
-from tillhouse.functions.dates import day_of, month_of, seconds_between
+from tillhouse.functions.dates import day_of, month_label, month_of, seconds_between
 from tillhouse.functions.statuses import status_step
 from tillhouse.model import COMPLETE, CREATED, PENDING, STATUSES, Tables
 from tillhouse.operators.calendar import fill_days
 from tillhouse.operators.merging import rows_from, union_all
 from tillhouse.operators.ordering import exact_quantiles, look_back, sum_of
+from tillhouse.operators.pruning import in_range_of
+from tillhouse.plans.bookkeeping import replace_rows, unread_entries
+from tillhouse.scratch import materialize
 from tillhouse.sources.snapshots import open_draft, read_snapshot
 
 HISTORY = "order_status_history"
+MERGED_FILES = "history_feed_files"
 
 STAGES = {
     "to_pick_up": ("created_at", "picked_up_at"),
@@ -70,14 +74,14 @@ def status_intervals(changes: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def extend_intervals(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge further changes, however late or repeated, into a history of intervals."""
+def revised_intervals(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The intervals that stored changes, however late or repeated, add to a history or alter."""
     changed = changes.select("order_id").distinct()
-    reopened = history.join(changed, "order_id", "left_semi").select(
+    stored = in_range_of(history, changes, "order_id").join(changed, "order_id", "left_semi")
+    reopened = stored.select(
         "order_id", F.col("status").alias("new_status"), F.col("valid_from").alias("changed_at")
     )
-    untouched = history.join(changed, "order_id", "left_anti")
-    return union_all(untouched, status_intervals(union_all(reopened, changes)))
+    return status_intervals(union_all(reopened, changes)).subtract(stored)
 
 
 def lead_times(changes: DataFrame) -> DataFrame:
@@ -163,13 +167,19 @@ def peak_loads(shop: Tables) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish when each order held each status, merging the feed into any earlier history."""
-    changes = read_snapshot(spark, source)["status_changes"]
-    draft = open_draft(spark, target)
+    """Publish when each order held each status, merging the feed into any earlier history.
+
+    A merge reads only the feed's new files, and rewrites only the months in which intervals change.
+    """
+    draft, month = open_draft(spark, target), month_label("valid_from")
+    shop = read_snapshot(spark, source)
+    changes, files = unread_entries(shop, "status_changes", draft, MERGED_FILES)
     if HISTORY in draft:
-        draft.write(order_status_history=extend_intervals(draft[HISTORY], changes))
+        revised = materialize(revised_intervals(draft[HISTORY], changes))
+        replace_rows(draft, HISTORY, revised.select("order_id", "status"), revised, month)
     else:
-        draft.write(order_status_history=status_intervals(changes))
+        draft.write_periods(HISTORY, status_intervals(changes), month)
+    draft.append(**{MERGED_FILES: files})
     return draft.commit()[HISTORY]
 
 

@@ -14,6 +14,8 @@ from tillhouse.session import together
 from tillhouse.sources.snapshots import Draft, open_draft, read_snapshot
 
 OUTCOMES = "request_outcomes"
+# Where stored rows go that name an order before it exists, and so can't belong to it.
+DISPLACED = {"escrows": "displaced_escrows", "order_product": "displaced_lines"}
 
 # A new order's escrow is found by the order's id, so it needs no address of its own.
 _NO_CONTRACT = ""
@@ -78,25 +80,27 @@ def _escrow_rows(orders: DataFrame) -> DataFrame:
     )
 
 
-def _vacate_escrows(draft: Draft, first_id: int, last_id: int) -> None:
-    """Set aside escrows without an order that lie on ids which new orders are about to take."""
-    escrows, in_the_way = draft["escrows"], F.col("order_id").between(first_id, last_id)
-    if not escrows.where(in_the_way).isEmpty():
-        draft.append(displaced_escrows=escrows.where(in_the_way))
-        draft.write(escrows=escrows.where(~in_the_way))
+def _vacate(draft: Draft, table: str, first_id: int, last_id: int) -> None:
+    """Quarantine a table's rows without an order that name ids which new orders are to take."""
+    rows, in_the_way = draft[table], F.col("order_id").between(first_id, last_id)
+    if not rows.where(in_the_way).isEmpty():
+        draft.append(**{DISPLACED[table]: rows.where(in_the_way)})
+        draft.write(**{table: rows.where(~in_the_way)})
 
 
 def apply_requests(draft: Draft, requests: DataFrame) -> DataFrame:
     """Take the order requests that the draft hasn't seen, and return the new orders."""
     requests = unanswered(requests, "request_id", draft, OUTCOMES)
-    verdicts, (last_order, last_line, last_escrow) = together(
+    references = [f"{table}.order_id" for table in DISPLACED]
+    verdicts, (last_order, last_line, *last_named) = together(
         draft.spark,
         lambda: materialize(judge_orders(requests, draft["products"])),
-        lambda: greatest_ids(draft, "shop_orders", "order_product", "escrows"),
+        lambda: greatest_ids(draft, "shop_orders", "order_product", *references),
     )
     orders = number_orders(verdicts, last_order, last_line)
-    if last_escrow > last_order:
-        _vacate_escrows(draft, last_order + 1, last_order + orders.count())
+    for table, last in zip(DISPLACED, last_named):
+        if last > last_order:
+            _vacate(draft, table, last_order + 1, last_order + orders.count())
     draft.append(
         shop_orders=_order_rows(orders),
         order_product=_line_rows(orders),
@@ -113,7 +117,8 @@ def apply_requests(draft: Draft, requests: DataFrame) -> DataFrame:
 def order_intake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the store with the valid order requests added as priced orders, and return those.
 
-    Each gets an unpaid escrow for its total, rounded up. Rejected requests are quarantined.
+    Each gets an unpaid escrow for its total, rounded up. Rejected requests are quarantined, and so
+    are stored escrows and lines that already name a new order's id.
     """
     shop = read_snapshot(spark, source)
     draft = open_draft(spark, target, base=shop)

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tillhouse.functions.statuses import is_complete
 from tillhouse.model import Tables
 from tillhouse.operators.merging import add_up, rows_from, union_all
 from tillhouse.operators.pruning import concerning
+from tillhouse.plans.bookkeeping import unread_entries
 from tillhouse.plans.fulfilment.timeline import milestones
 from tillhouse.plans.relations import lines_of_batch, lines_with
 from tillhouse.plans.sales.statistics import units_by_name
@@ -24,6 +27,7 @@ QUARTER_STARTS = (date(2025, 1, 1), date(2025, 4, 1), date(2025, 7, 1), date(202
 SALES = "product_sales"
 DELIVERIES = "delivery_days"
 MERGED_LOADS = "merged_loads"
+MERGED_FILES = "sales_feed_files"
 _SALES_SCHEMA = "product_id bigint, day date, units bigint, order_count bigint"
 
 
@@ -100,20 +104,27 @@ def product_sales_incremental(
     """Keep the units delivered per product and day current, one month of the feed at a time.
 
     A load is the changes logged in one calendar month. Each is committed together with a record of
-    its size, so a later run takes up only the loads that are new or have grown, oldest first.
-    ``load``, like ``2025-03``, merges just that one.
+    its size. A later run looks for loads only in the feed's new files, and takes up those that are
+    new or have grown, oldest first. ``load``, like ``2025-03``, reads and merges just that one.
     """
     shop = read_snapshot(spark, source)
-    feed = shop["status_changes"]
-    sizes = dict(feed.groupBy(month_label("logged_at")).count().collect())
     published = read_published(spark, target or scratch_path(spark))
+    months, files = [load], None
+    if not load:
+        unread, files = unread_entries(shop, "status_changes", published, MERGED_FILES)
+        months = periods_of(unread, month_label("logged_at"))
+    wanted = reduce(or_, (in_month("logged_at", month) for month in months), F.lit(False))
+    feed = shop["status_changes"]
+    sizes = dict(feed.where(wanted).groupBy(month_label("logged_at")).count().collect())
     merged = published.notes.get(MERGED_LOADS, {})
-    due = [load] if load else [name for name in sorted(sizes) if merged.get(name) != sizes[name]]
+    due = [month for month in months if load or merged.get(month) != sizes[month]]
 
     for month in due:
         draft = open_draft(spark, published.folder)
         merge_load(draft, shop, feed.where(in_month("logged_at", month)))
         merged = draft.notes[MERGED_LOADS] = {**merged, month: sizes.get(month, 0)}
+        if files is not None and month == due[-1]:
+            draft.append(**{MERGED_FILES: files})
         published = draft.commit()
     if SALES not in published:
         return spark.createDataFrame([], _SALES_SCHEMA)

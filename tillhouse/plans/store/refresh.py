@@ -1,9 +1,13 @@
 """The shop's whole update: catalog uploads, then orders, then fulfilment events."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import set_fingerprint
+from tillhouse.model import STORED_TABLES
 from tillhouse.plans.catalog.importing import apply_feeds
 from tillhouse.plans.fulfilment.events import apply_events
 from tillhouse.plans.orders.intake import apply_requests
@@ -27,10 +31,16 @@ STAGES = {
 }
 
 
+def _identity(snapshot: Snapshot, tables: Iterable[str]) -> list:
+    """What tells one state of some tables from another. An export has no versions, only files."""
+    files = snapshot.list_files(*tables).select(F.struct("*").alias("file"))
+    return [snapshot.folder, snapshot.version, files.agg(set_fingerprint("file")).first()[0]]
+
+
 def apply_logs(store: Snapshot, inputs: Snapshot, stages_folder: str) -> Snapshot:
     """The store after all stages. Those that the folder holds for the same inputs aren't rerun."""
     spark = store.spark
-    run = [store.folder, store.version, inputs.folder, inputs.version]
+    run = [_identity(store, STORED_TABLES), _identity(inputs, STAGES)]
     saved = read_published(spark, stages_folder)
     done = []
     if saved.notes.get("refresh_inputs") == run:
