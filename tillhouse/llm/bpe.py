@@ -22,10 +22,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.merges import MergeTable, merge_words
 
-# A stretch ends where a space or newline follows something visible. No word reaches across that.
-_STRETCH = re.compile(r"\s*+\S*+(?:[^\S \n]\s*+\S*+)*+")
+# Common Latin, Greek and Cyrillic letters, which are normalized one by one.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿΑ-ΡΣ-Ωά-ώЀ-џ]++")
+# No word reaches across the end of a stretch: a space or newline after something visible, or
+# punctuation after a plain word.
+_STRETCH = re.compile(rf"{_PLAIN_WORD.pattern}(?=[ !-&(-/:-?])|\s*+\S*+(?:[^\S \n]\s*+\S*+)*+")
 _CHARACTERS_AT_ONCE = 2_000_000
-_REMEMBERED_CHARACTERS = 6_000_000
+_REMEMBERED_CHARACTERS = 5_000_000
 _ID = np.dtype("<i4")
 
 
@@ -37,9 +40,10 @@ class BytePairCodec:
         settings, steps = json.loads(content), Tokenizer.from_str(content)
         model, added = settings["model"], settings["added_tokens"]
         self._normalizer, self._pre_tokenizer = steps.normalizer, steps.pre_tokenizer
-        self._decoder = steps.decoder
+        self._decoder, self._plain_spelling = steps.decoder, None
         if not self._supports(model, added):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary.")
+        self._plain_spelling = self._learn_plain_spelling()
 
         ids = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -61,38 +65,54 @@ class BytePairCodec:
         """The token ids of a text; none for null. Special tokens count where it spells them out."""
         known: dict[str, bytes] = {}
 
-        def encode_batch(texts: pa.Array) -> pa.Array:
-            packed = [ids for some in _in_portions(texts) for ids in self._encode(some, known)]
-            offsets = np.cumsum([0, *map(len, packed)]) // _ID.itemsize
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), _ID))
+        def encode(texts: pa.Array) -> pa.Array:
+            return self._encode_batch(texts, known)
 
-        return F.arrow_udf(encode_batch, "array<int>")(text)
+        return F.arrow_udf(encode, "array<int>")(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of token ids, special ones included. Null and unknown ids are skipped.
 
         If the file names no decoder, that is the tokens' names with spaces between.
         """
-        names, decoder = self._names, self._decoder
 
-        def decode_batch(lists: pa.Array) -> pa.Array:
-            flat = pc.list_flatten(lists).fill_null(-1).to_numpy()
-            tokens = names.take(pa.array(flat, mask=(flat < 0) | (flat >= len(names))))
-            ends = np.cumsum(np.append(0, pc.list_value_length(lists).fill_null(0)))
-            skipped = np.searchsorted(pc.indices_nonzero(tokens.is_null()), ends)
-            named = pa.ListArray.from_arrays(ends - skipped, tokens.drop_null())
-            if decoder is None:
-                return pc.binary_join(named, " ")
-            return pa.array([decoder.decode(row.as_py()) for row in named], pa.string())
+        def decode(lists: pa.Array) -> pa.Array:
+            return self._decode_batch(lists)
 
-        return F.arrow_udf(decode_batch, "string")(ids)
+        return F.arrow_udf(decode, "string")(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``token_ids`` and their ``decoded`` text, from one Python worker."""
+        known: dict[str, bytes] = {}
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = self._encode_batch(texts, known)
+            decoded = self._decode_batch(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        return F.arrow_udf(round_trip, "token_ids array<int>, decoded string")(text)
+
+    def _encode_batch(self, texts: pa.Array, known: dict[str, bytes]) -> pa.Array:
+        packed = [ids for some in _in_portions(texts) for ids in self._encode(some, known)]
+        offsets = np.cumsum([0, *map(len, packed)]) // _ID.itemsize
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), _ID))
+
+    def _decode_batch(self, lists: pa.Array) -> pa.Array:
+        flat = pc.list_flatten(lists).fill_null(-1).to_numpy()
+        tokens = self._names.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._names))))
+        ends = np.cumsum(np.append(0, pc.list_value_length(lists).fill_null(0)))
+        skipped = np.searchsorted(pc.indices_nonzero(tokens.is_null()), ends)
+        named = pa.ListArray.from_arrays(ends - skipped, tokens.drop_null())
+        if self._decoder is None:
+            return pc.binary_join(named, " ")
+        return pa.array([self._decoder.decode(row.as_py()) for row in named], pa.string())
 
     def _supports(self, model: dict, added: list[dict]) -> bool:
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
         flags = ["single_word", "lstrip", "rstrip", *(["normalized"] if self._normalizer else [])]
         if model.get("type") != "BPE" or any(map(model.get, options)) or not self._pre_tokenizer:
             return False
-        probe = "One,  two\nthree \n 4 "
+        probe = "One,  two\nthree.\nfour-five \n 6 "
         in_stretches = list(chain.from_iterable(map(self._words, _STRETCH.findall(probe))))
         return (
             in_stretches == self._words(probe)
@@ -100,7 +120,21 @@ class BytePairCodec:
             and not any(token[flag] for token in added for flag in flags)
         )
 
+    def _learn_plain_spelling(self) -> dict[int, str] | None:
+        """What the file's steps make of each sign of a plain word, if they keep such words whole.
+
+        Looking that up is many times faster than running the steps on every new word.
+        """
+        letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500))))
+        spelling = {ord(letter): "".join(self._words(letter)) for letter in letters}
+        spelling[ord(" ")] = "".join(self._words(" a")).removesuffix("a")
+        probes = letters, f" {letters[::-1]}", "ΟΔΟΣ"
+        fits = all(self._words(probe) == [probe.translate(spelling)] for probe in probes)
+        return spelling if fits else None
+
     def _words(self, stretch: str) -> list[str]:
+        if self._plain_spelling and _PLAIN_WORD.fullmatch(stretch):
+            return [stretch.translate(self._plain_spelling)]
         if self._normalizer is not None:
             stretch = self._normalizer.normalize_str(stretch)
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(stretch)]
@@ -151,12 +185,6 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     A null or empty text has no tokens and decodes to the empty text. Nothing is cut or padded,
     and a word may have any length.
     """
-    codec = BytePairCodec(vocabulary_path)
-    # Behind a generator, the optimizer can't copy the encoding into each of its three readers.
-    token_ids = F.explode(F.array(codec.encode(whole_text())))
-    return docs.select("doc_id", token_ids.alias("token_ids")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        codec.decode(F.col("token_ids")).alias("decoded"),
-    )
+    both = BytePairCodec(vocabulary_path).round_trip(whole_text())
+    n_tokens = F.size("both.token_ids").cast("long").alias("n_tokens")
+    return docs.select("doc_id", both.alias("both")).select("doc_id", n_tokens, "both.*")
