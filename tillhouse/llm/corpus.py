@@ -48,6 +48,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def draw(*columns: Column | str) -> Column:
+    """A number between 0 and 1 that looks random, but depends only on the given columns."""
+    return (F.xxhash64(*columns) / 2.0**64 + 0.5).alias("draw")
+
+
 def document_key(*content: Column) -> Column:
     """A key that only repeated rows share. It is never null, and sorts by id, null ids last."""
     return F.struct(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import per_text, whole_text
+from tillhouse.llm.corpus import draw, per_text, whole_text
 from tillhouse.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -80,7 +80,7 @@ def fit_language_model(
     rows = labelled.select(
         F.col("lang").cast("string"),
         whole_text().alias("text"),
-        (F.xxhash64("doc_id", whole_text()) / 2.0**64 + 0.5).alias("draw"),
+        draw("doc_id", whole_text()),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = dict(rows.groupBy("lang").count().take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:

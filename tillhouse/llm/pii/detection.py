@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import draw, whole_text
 from tillhouse.llm.pii import field
 from tillhouse.llm.pii.examples import with_planted_data
 from tillhouse.llm.pii.mentions import (
@@ -31,6 +31,8 @@ from tillhouse.llm.pii.patterns import KINDS, Span, in_reading_order, pattern_sp
 
 _LABELS = (None, *KINDS)
 _MENTIONS_AT_ONCE = 5_000
+# Examples are sought among this many times as many documents, and not among each task's best.
+_DRAWS_PER_EXAMPLE = 10
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32", "by_pattern": "bool"})
 
@@ -105,7 +107,8 @@ def fit_personal_data_model(
     """
     marked = F.col(annotations) if annotations else F.lit(None)
     sample = (
-        docs.select(F.xxhash64("doc_id").alias("draw"), whole_text().alias("text"), marked)
+        docs.select(draw("doc_id"), whole_text().alias("text"), marked)
+        .where(F.col("draw") * docs.count() <= _DRAWS_PER_EXAMPLE * examples)
         .where(F.length("text") <= longest_example)
         .orderBy("draw", "text")
         .take(examples)
