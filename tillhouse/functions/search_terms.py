@@ -40,3 +40,8 @@ def literal_pieces(term: Column) -> Column:
     """The stretches of plain text between the term's wildcards. A match contains them all."""
     pieces = F.regexp_extract_all(_open_ended(term), F.lit(r"(?s)(?:[^%_\\]++|\\.)++"), 0)
     return F.transform(pieces, lambda piece: F.regexp_replace(piece, r"(?s)\\(.)", "$1"))
+
+
+def least_length(term: Column) -> Column:
+    """For a term of wildcards only, the length from which it matches every name; otherwise null."""
+    return F.when(term.rlike(r"\A[%_]*\z"), F.length(F.replace(term, F.lit("%"))))

@@ -39,6 +39,7 @@ def match_terms(terms: DataFrame, named: DataFrame) -> DataFrame:
     """``term, id`` for each distinct, lower-cased ``term`` and each row whose ``name`` it matches.
 
     Every term is anchored on its rarest substring, and is tried only on the names that contain it.
+    A term without any text meets every name, so large tables are better asked by name length.
     """
     term_grams = materialize(_term_grams(terms))
     name = F.col("name")

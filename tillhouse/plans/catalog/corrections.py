@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.checks import holds
+from tillhouse.functions.search_terms import least_length
 from tillhouse.model import SEARCH
 from tillhouse.operators.matching import match_terms
 from tillhouse.operators.ordering import top_per_group
@@ -20,7 +22,10 @@ def fruitless_terms(requests: DataFrame, products: DataFrame) -> DataFrame:
     named = requests.where((F.col("route") == SEARCH) & F.col("args.name").isNotNull())
     searches = distinct_entries(named, F.lower("args.name").alias("term"))
     terms = materialize(searches.groupBy("term").agg(F.count("*").alias("searches")))
-    return terms.join(match_terms(terms, products).select("term").distinct(), "term", "left_anti")
+    least = least_length(F.col("term"))
+    found = match_terms(terms.where(least.isNull()), products).select("term").distinct()
+    longest = products.agg(F.max(F.length(F.lower("name")))).scalar()
+    return terms.where(~holds(least <= longest)).join(found, "term", "left_anti")
 
 
 def catalog_words(products: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import set_fingerprint
+from tillhouse.functions.search_terms import least_length
 from tillhouse.model import SEARCH, Tables
 from tillhouse.operators.matching import match_terms
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.plans.relations import distinct_entries, memberships
+from tillhouse.plans.relations import distinct_entries, memberships, products_of
 from tillhouse.scratch import materialize
 from tillhouse.session import together
 from tillhouse.sources.snapshots import read_snapshot
@@ -22,12 +23,24 @@ from tillhouse.sources.snapshots import read_snapshot
 def _shelf_matches(searches: DataFrame, shop: Tables, shelves: DataFrame) -> DataFrame:
     """How many products match each name term on each shelf. Unlinked products have no shelf."""
     terms = searches.select(F.col("name_term").alias("term")).distinct()
-    matches = materialize(match_terms(terms, shop["products"]).toDF("name_term", "product_id"))
-    return (
-        lookup(matches, shelves, "product_id", "left")
-        .groupBy("name_term", "shelf")
-        .agg(F.count("*").alias("products"), F.min("product_id").alias("product_id"))
+    terms = terms.withColumn("least", least_length(F.col("term")))
+    matches = match_terms(terms.where(F.col("least").isNull()), shop["products"])
+    tally = F.sum("products").alias("products"), F.min("product_id").alias("product_id")
+
+    def tallied(found: DataFrame, key: str) -> DataFrame:
+        shelved = lookup(found, shelves, "product_id", "left").withColumn("products", F.lit(1))
+        return shelved.groupBy(key, "shelf").agg(*tally)
+
+    # Terms of wildcards only are answered from the counts per name length, and meet no product.
+    by_length = (
+        tallied(products_of(shop, F.length(F.lower("name")).alias("length")), "length")
+        .withColumn("least", F.explode(F.sequence(F.lit(0), "length")))
+        .join(terms, "least")
+        .groupBy("term", "shelf")
+        .agg(*tally)
     )
+    by_text = tallied(materialize(matches.toDF("term", "product_id")), "term")
+    return by_text.union(by_length).withColumnRenamed("term", "name_term")
 
 
 def _category_matches(searches: DataFrame, shop: Tables) -> DataFrame:
