@@ -12,11 +12,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, export, frame, local_path, rows_of
+from tests.support import assert_rows, export, frame, local_path, rows_of, run_all
 from tillhouse.jobs import JOBS
 from tillhouse.plans.bookkeeping import greatest_ids
 from tillhouse.plans.store.copying import SchemaMismatch, conform
 from tillhouse.scratch import materialize, scratch_scope, shared_folder
+from tillhouse.session import using_settings
 from tillhouse.sources import snapshots
 from tillhouse.sources.database import Database
 from tillhouse.sources.documents import read_list_document, write_list_document
@@ -83,6 +84,17 @@ def test_a_scratch_scope_frees_only_its_own_tables(spark):
     assert kept.count() == 3
 
 
+def test_overlapping_settings_blocks_do_not_wait_and_restore_the_callers_value(spark):
+    session, key = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
+    first, second = (using_settings(session, {key: "true"}) for _ in range(2))
+    first.__enter__()
+    run_all(lambda block: block.__enter__(), [second])
+    first.__exit__(None, None, None)
+    assert session.conf.get(key) == "true"
+    second.__exit__(None, None, None)
+    assert session.conf.get(key, None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    own = Location(spark, f"file:{tempfile.gettempdir()}/tillhouse-{uuid4().hex}")
+    context.setCheckpointDir(str(own.make_temporary_folder()))
     return context.getCheckpointDir()
 
 

@@ -1,12 +1,14 @@
 """Spark session settings."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
-from threading import RLock
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,7 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_changing_settings = RLock()
+_changing_settings = Lock()
+_replaced: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
 
 
 def build_session(
@@ -43,16 +46,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore the caller's."""
+    """Apply SQL settings for the length of a block.
+
+    Blocks may overlap without waiting for one another. The last to end restores the caller's value.
+    """
     with _changing_settings:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
+        replaced = _replaced.setdefault(spark, defaultdict(list))
+        for key, value in settings.items():
+            replaced[key].append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            for key in settings:
+                if (value := replaced[key].pop()) is None:
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
