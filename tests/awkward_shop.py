@@ -170,8 +170,20 @@ def _change(random: Random, change_id: int) -> tuple:
     return (change_id, order, status, changed, changed + delay)
 
 
+def _login(random: Random, seq: int) -> tuple:
+    ts = _moment(random, random.choice([1, 3])) + timedelta(minutes=random.choice([0, 0, 0, 10]))
+    email = random.choice([*EMAILS, *EMAILS[:9], None, "no-at-sign"])
+    return (seq, ts, email, random.random() < 0.9, random.choice([True, True, False, None]))
+
+
+def _exported_products(random: Random, products: list[tuple]) -> list[tuple]:
+    rows = [(at, random.choice([name, None, f"{name} "]), cost) for at, name, cost in products]
+    rows = [*rows[2:], (99, "New", Decimal(1)), (3, "Lamp", Decimal(77))]
+    return [(entry, "products", *row, *[None] * 16) for entry, row in enumerate(rows)]
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """The rows of all twelve tables."""
+    """The rows of all tables."""
     random = Random(seed)
     logs = {
         "status_changes": [_change(random, number) for number in range(330)],
@@ -179,8 +191,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "order_events": [_event(random, number * 2) for number in range(700)],
         "user_requests": [_account_request(random, number) for number in range(200)],
     }
-    return {
+    tables = {
         **_stored_tables(random),
         **{name: _with_repeats(random, rows) for name, rows in logs.items()},
         "catalog_feeds": [(number * 5, _moment(random, 3), _feed(random)) for number in range(70)],
+        "login_attempts": _with_repeats(random, [_login(random, number) for number in range(600)]),
     }
+    return tables | {"later_export": _exported_products(random, tables["products"])}

@@ -8,8 +8,9 @@ from tillhouse.plans.models import categories, delivery, demand, payment, recomm
 from tillhouse.plans.orders import history, intake, lines, requests
 from tillhouse.plans.sales import estimates, from_changes, periods, products, statistics
 from tillhouse.plans.store import audits, changes, copying, refresh, rejections
-from tillhouse.plans.users import access, anomalies, privacy, registry
+from tillhouse.plans.users import access, anomalies, logins, privacy, registry
 from tillhouse.streaming import dispatch as live_dispatch
+from tillhouse.streaming import guessing as live_guessing
 from tillhouse.streaming import intake as live_intake
 from tillhouse.streaming import sales as live_sales
 from tillhouse.streaming import visits as live_visits
@@ -70,9 +71,12 @@ _JOBS = (
     access.requests_after_erasure,
     access.caller_role_audit,
     anomalies.unusual_callers,
+    logins.login_audit,
+    logins.request_authorization,
     copying.database_snapshot,
     refresh.store_refresh,
     changes.store_changes,
+    changes.export_changes,
     audits.store_integrity_audit,
     audits.order_total_audit,
     audits.escrow_reconciliation,
@@ -106,6 +110,7 @@ _JOBS = (
     live_dispatch.overdue_pickups_stream,
     live_visits.customer_sessions_stream,
     live_visits.trending_searches_stream,
+    live_guessing.password_guessing_stream,
 )
 JOBS = {job.__name__: job for job in _JOBS}
 
@@ -123,4 +128,5 @@ LIVE_JOBS = {
     "status_windows_stream": live_dispatch.STATUS_WINDOWS,
     "customer_sessions_stream": live_visits.CUSTOMER_SESSIONS,
     "trending_searches_stream": live_visits.TRENDING_SEARCHES,
+    "password_guessing_stream": live_guessing.PASSWORD_GUESSING,
 }

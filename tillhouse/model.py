@@ -46,6 +46,17 @@ SCHEMAS = {
         "seq bigint, ts timestamp_ntz, action string, email string, forename string,"
         " surname string, password string"
     ),
+    "login_attempts": (
+        "seq bigint, ts timestamp_ntz, email string, password_sent boolean,"
+        " password_matched boolean"
+    ),
+    "later_export": (
+        f"entry_id bigint, table_name string, row_id bigint, name string, price {PRICE},"
+        " product_id bigint, category_id bigint, email string, forename string, surname string,"
+        " role string, status string, created_at timestamp_ntz, contract string, order_id bigint,"
+        " quantity bigint, customer_account string, courier_account string, amount bigint,"
+        " paid boolean, closed boolean"
+    ),
 }
 
 # The column that orders each log. Entries that are equal in it are copies of one another.
@@ -55,6 +66,8 @@ LOG_KEYS = {
     "customer_requests": "request_id",
     "order_events": "seq",
     "user_requests": "seq",
+    "login_attempts": "seq",
+    "later_export": "entry_id",
 }
 # The tables that aren't logs. Each has a unique first column.
 STORED_TABLES = tuple(name for name in SCHEMAS if name not in LOG_KEYS)

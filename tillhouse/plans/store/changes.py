@@ -47,6 +47,25 @@ def compare_stores(before: Snapshot, after: Snapshot) -> DataFrame:
     return union_all(*map(compare, STORED_TABLES))
 
 
+def exported_table(entries: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """One table out of an export that holds them all. Of a row's entries, the last counts."""
+    key, *others = columns
+    last = F.max_by(F.struct(*others), "entry_id").alias("last")
+    rows = entries.where(F.col("table_name") == name).groupBy(F.col("row_id").alias(key))
+    return rows.agg(last).select(key, "last.*")
+
+
+def export_changes(spark: SparkSession, source: str) -> DataFrame:
+    """List the rows and columns in which the later export differs from the stored tables."""
+    shop = read_snapshot(spark, source)
+
+    def compare(name: str) -> DataFrame:
+        later = exported_table(shop["later_export"], name, shop[name].columns)
+        return compare_tables(shop[name], later).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(*map(compare, STORED_TABLES))
+
+
 def store_changes(spark: SparkSession, source: str, later: str | None = None) -> DataFrame:
     """List the rows that a refresh would add or change, without publishing it.
 

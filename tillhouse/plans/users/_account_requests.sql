@@ -1,4 +1,5 @@
 -- The distinct account requests, with what is wrong with each on its own.
+-- The e-mail pattern spells out its last word boundary, because DuckDB's \b knows only ASCII.
 SELECT DISTINCT seq, ts, action, email, forename, surname, lower(email) AS key,
        CASE WHEN action <> 'delete' THEN replace(action, 'register_', '') END AS role,
        CASE WHEN action = 'delete' THEN NULL
