@@ -95,6 +95,14 @@ def test_harmless_numbers_and_capitals_stay(spark, model):
     assert masked(spark, model, *texts) == texts
 
 
+@pytest.mark.parametrize("learned_from", ["false", "doc_id < 60", "doc_id % 2 = 0"])
+def test_clean_documents_stay_clean_whatever_the_sample(spark, learned_from):
+    docs = read_table(spark, supplied_tables("sf0.01"), "documents")
+    model = fit_personal_data_model(docs.where(learned_from))
+    private = F.col("text").rlike(r"@|555-|[0-9a-fA-F]{16}|[0-9]\.[0-9]+\.[0-9]")
+    assert docs.where(private != (F.size(model.spans(F.col("text"))) > 0)).isEmpty()
+
+
 def test_only_skip_edges_carry_a_label_to_a_distant_mention(spark, model):
     cases = {
         f"we met Mrs Okafor there{FILLER} until Okafor left": "until [NAME] left",

@@ -94,7 +94,7 @@ def _training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
 def _uses(queued: DataFrame, max_repeats: int) -> DataFrame:
     """One row per use, with the ``offset`` of its middle word among those that the source serves.
 
-    A source's last round stops at the first document that doesn't fit. The gap is closed with the
+    A source's last pass stops at the first document that doesn't fit. The gap is closed with the
     shortest ones left, so that one long document can't throw the source off its target.
     """
 
@@ -107,8 +107,8 @@ def _uses(queued: DataFrame, max_repeats: int) -> DataFrame:
         return F.when(is_full, middle("through", turn)).otherwise(middle("last_through", turn))
 
     fits = F.col("through") - F.col("words_before") <= F.try_mod("target", "source_size")
-    last_round = ["origin", F.when(fits, -1).otherwise(F.col("size")), "row"]
-    requeued = position_in_ranges(queued, last_round, "last_row", running={"last_through": "size"})
+    last_pass = ["origin", F.when(fits, -1).otherwise(F.col("size")), "row"]
+    requeued = position_in_ranges(queued, last_pass, "last_row", running={"last_through": "size"})
     offsets = F.array(*map(offset, range(max_repeats)))
     due = F.filter(offsets, lambda at: (at < F.col("target")) & (F.col("size") > 0))
     return requeued.withColumn("offset", F.explode_outer(due))

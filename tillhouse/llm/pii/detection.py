@@ -6,8 +6,7 @@ mistyped or local numbers, and bare repeats of what is announced elsewhere in th
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import cycle, islice
-from random import Random
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import draw, whole_text
 from tillhouse.llm.pii import field
-from tillhouse.llm.pii.examples import with_planted_data
+from tillhouse.llm.pii.examples import planted_examples
 from tillhouse.llm.pii.mentions import (
     EDGE_KINDS,
     EVIDENCE,
@@ -41,6 +40,7 @@ class _Reading(NamedTuple):
     text: str
     matches: list[Span]
     mentions: list[Mention]
+    edges: list[tuple[int, int, int]]
 
 
 @dataclass(frozen=True)
@@ -116,8 +116,7 @@ def fit_personal_data_model(
     if annotations:
         annotated = [(text, [Span(*span[:3]) for span in spans or ()]) for _, text, spans in sample]
     else:
-        random, carriers = Random(0), cycle([row.text for row in sample] or [""])
-        annotated = [with_planted_data(text, random) for text in islice(carriers, examples)]
+        annotated = planted_examples([row.text for row in sample], examples)
     return _fit(annotated)
 
 
@@ -153,16 +152,17 @@ def _fit(annotated: list[tuple[str, list[Span]]]) -> PersonalDataModel:
 
 def _read(text: str) -> _Reading:
     matches = pattern_spans(text)
-    return _Reading(text, matches, find_mentions(text, matches))
+    mentions = find_mentions(text, matches)
+    return _Reading(text, matches, mentions, find_edges(text, mentions))
 
 
 def _joint_graph(readings: Iterable[_Reading], number_of: Callable[[str], int]) -> field.Graph:
     """Several documents side by side in one graph, with no edge between them."""
     features, edges = [], []
-    for text, _, mentions in readings:
+    for reading in readings:
         first = len(features)
-        edges += [(first + a, first + b, kind) for a, b, kind in find_edges(text, mentions)]
-        features += [tuple(map(number_of, mention.features)) for mention in mentions]
+        edges += [(first + a, first + b, kind) for a, b, kind in reading.edges]
+        features += [tuple(map(number_of, mention.features)) for mention in reading.mentions]
     return field.Graph(np.array(features, int), np.array(edges, int).reshape(-1, 3))
 
 

@@ -1,10 +1,12 @@
 """Training examples for a corpus that has no annotations.
 
-A real text supplies the harmless tokens and the pattern matches. Made-up names, numbers and keys
-are planted in it, both announced and bare, among look-alikes that are no personal data. What tells
-a bare one from its look-alike is only its tie to a distant mention, so the field must learn that.
+A real text supplies the harmless tokens. Made-up names, numbers and keys are planted in it, both
+announced and bare, among look-alikes that are no personal data. What tells a bare one from its
+look-alike is only its tie to a distant mention, so the field must learn that.
 """
 
+import re
+from itertools import cycle, filterfalse, islice
 from random import Random
 from string import ascii_letters, digits
 
@@ -23,17 +25,30 @@ _HARMLESS_NUMBERS = (
     *("9.9", "9.99.9", "99.99", "999.99", "9999-99-99", "99.99.9999", "9999-9999", "9 999 999"),
     *("999-9-99-999999-9", "9999 9999", "99 99 99", "9.9999999", "999.999.999.999"),
 )
+_LONG_NUMBER = re.compile(r"[0-9](?:\S{6}|[0-9 ]{8})")
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 
 
-def with_planted_data(text: str, random: Random) -> tuple[str, list[Span]]:
+def planted_examples(texts: list[str], count: int) -> list[tuple[str, list[Span]]]:
+    """So many annotated texts, made from the given ones in turn; without any, from nothing.
+
+    A text with a long number or code is passed over, since nobody knows what that is.
+    """
+    random, harmless = Random(0), list(filterfalse(_LONG_NUMBER.search, texts))
+    return [_with_planted_data(text, random) for text in islice(cycle(harmless or [""]), count)]
+
+
+def _with_planted_data(text: str, random: Random) -> tuple[str, list[Span]]:
     """A text with a few phrases put between its words, and the spans of their personal data."""
     stories = random.sample([_person, _mailbox, _phone, _card, _secret, _address], 3)
     phrases = [phrase for story in (*stories, _look_alikes) for phrase in story(random)]
     parts: list[Phrase] = [("", word, None) for word in text.split(" ")]
     for phrase in phrases:
         at = random.randint(0, len(parts))
-        parts[at:at] = [("", _word(random), None), phrase, ("", _word(random), None)]
+        after = _word(random)
+        if phrase[2] != "name" and random.random() < 0.2:
+            after = after.title()
+        parts[at:at] = [("", _word(random), None), phrase, ("", after, None)]
     planted, spans = "", []
     for lead_in, value, kind in parts:
         planted += lead_in
@@ -126,7 +141,10 @@ def _look_alikes(random: Random) -> list[Phrase]:
     value = random.choice([_number(random, *_LOCAL_PHONES), _code(random, 3), number])
     any_cue = _cue(random, random.choice(list(CUES)))
     other_cue = _cue(random, random.choice(["secret", "phone", "card", "harmless"]))
+    words = random.choices([_word(random) for _ in range(6)], k=random.choice([2, 3, 4, 12]))
+    heading = random.choice([str.title, str.upper])(random.choice([" ", " ", ", "]).join(words))
     return [
+        ("", heading, None),
         ("", _number(random, *_HARMLESS_NUMBERS), None),
         (random.choice(["", "", _cue(random, "harmless")]), value, None),
         *_repeats(random, value, None),

@@ -11,8 +11,8 @@ import numpy as np
 # A fixed number, so that a document's labels don't depend on the others in its batch.
 _SWEEPS = 8
 _DAMPING = 0.25
-_TRAINING_STEPS = 70
-_LEARNING_RATE = 0.6
+_TRAINING_STEPS = 120
+_LEARNING_RATE = 0.8
 _RIDGE = 0.05
 
 
@@ -44,7 +44,8 @@ def train(graph: Graph, truth: np.ndarray, start: Potentials) -> Potentials:
     np.add.at(true_edges, (kinds, truth[first], truth[second]), 1)
 
     squares = [np.full_like(values, 1.0) for values in potentials]
-    for _ in range(_TRAINING_STEPS):
+    # The steps shrink to nothing, since potentials on loops swing between extremes otherwise.
+    for rate in _LEARNING_RATE * np.linspace(1, 0, _TRAINING_STEPS, endpoint=False) ** 2:
         beliefs, cavities = _pass_messages(potentials, graph)
         errors = true_nodes - beliefs
         unary = sum(_sum_into(slot, errors, features) for slot in graph.features.T)
@@ -56,7 +57,7 @@ def train(graph: Graph, truth: np.ndarray, start: Potentials) -> Potentials:
             slope -= _RIDGE * values
             square *= 0.9
             square += slope**2
-            values += _LEARNING_RATE * slope / np.sqrt(square + 1e-3)
+            values += rate * slope / np.sqrt(square + 1e-3)
     return potentials
 
 

@@ -95,7 +95,7 @@ def find_edges(text: str, mentions: list[Mention]) -> list[tuple[int, int, int]]
     for at, (first, second) in enumerate(pairwise(mentions)):
         if are_neighbours(text, first, second):
             edges.append((at, at + 1, NEIGHBOUR))
-            anchored[at + 1] |= first.anchored
+            anchored[at + 1] |= first.anchored and not first.matched
     alike = defaultdict(list)
     for at, mention in enumerate(mentions):
         for key in _likenesses(mention.word):
