@@ -120,7 +120,9 @@ def changes_between(before: dict[str, list[tuple]], after: dict[str, list[tuple]
 def test_store_changes_equal_comparing_all_rows(spark, awkward, refreshed):
     before, after = contents(spark, awkward), contents(spark, refreshed[0])
     coming = changes_between(before, after)
-    assert {change[2] for change in coming} == {"added", "changed"}
+    assert {change[2] for change in coming} == {"added", "changed", "removed"}
+    quarantined = rows_of(read_snapshot(spark, str(refreshed[0]))["displaced_lines"], "id")
+    assert_rows([(key,) for _, key, change, _ in coming if change == "removed"], quarantined)
     assert_rows(JOBS["store_changes"](spark, awkward), coming)
     backwards = JOBS["store_changes"](spark, str(refreshed[0]), later=awkward)
     assert_rows(backwards, changes_between(after, before))
