@@ -16,8 +16,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        unqualified = self._hadoop.fs.Path(str(path))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        unqualified = self._path_class(str(path))
         self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(unqualified)
 
@@ -66,7 +66,7 @@ class Location:
         """
         first, *rest = parts
         if rest and self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            paths = self._spark.sparkContext._gateway.new_array(self._hadoop.fs.Path, len(rest))
+            paths = self._spark.sparkContext._gateway.new_array(self._path_class, len(rest))
             for index, part in enumerate(rest):
                 paths[index] = part._path
             self._system.concat(first._path, paths)

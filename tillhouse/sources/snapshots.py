@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.files import Location
 from tillhouse.model import SCHEMAS
+from tillhouse.operators.sizes import is_small
 from tillhouse.scratch import scratch_path
 from tillhouse.session import side_by_side
 
@@ -130,7 +131,8 @@ class Draft(Snapshot):
         """Replace a table that has one folder per period, or ``only`` some of its periods."""
         path = self.new_path(name)
         # Rebalancing gives a period as many files as its size needs, and not one per task.
-        filed = frame.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
+        filed = frame.withColumn(_PERIOD, period)
+        filed = filed if is_small(frame) else filed.hint("rebalance", _PERIOD)
         filed.write.partitionBy(_PERIOD).parquet(path)
         written = {
             folder.removeprefix(f"{_PERIOD}="): f"{path}/{folder}"
