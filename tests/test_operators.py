@@ -100,6 +100,7 @@ def test_old_and_unknown_keys_open_only_their_own_ranges(skewed, tmp_path):
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 2000
 
+    skewed.conf.set("spark.sql.codegen.fallback", "false")
     scattered = history.where("id % 7 = 0").selectExpr("id * id AS id")
     assert in_range_of(history, scattered, "id").join(scattered, "id").count() == 64
 

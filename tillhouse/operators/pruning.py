@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import is_small, will_be_broadcast
 
-# At most this many buckets of keys are collected, and this many ranges are given to a scan.
+# At most this many buckets of keys are collected, and this many ranges are given to a scan. Many
+# more would overflow the method that Spark generates for the filter.
 _MOST_BUCKETS = 20_000
-_MOST_RANGES = 256
+_MOST_RANGES = 32
 
 
 def in_range_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Keep of a large table only the ranges of an integer key in which ``rows`` have any.
 
     Parquet statistics let the scan skip the rest of a table that is :func:`clustered` by that key,
-    as those with ids that rise with time are. An old or unknown key adds only its own range. The
-    rows are read to find the ranges, and should come straight from stored data.
+    as those with ids that rise with time are. A few old or unknown keys add only their own ranges.
+    The rows are read to find the ranges, and should come straight from stored data.
     """
     if is_small(table):
         return table

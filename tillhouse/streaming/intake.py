@@ -8,7 +8,8 @@ other jobs can read it and where a key with a third of all entries is still spre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.pruning import concerning, in_range_of
+from tillhouse.operators.pruning import concerning
+from tillhouse.operators.sizes import is_small
 from tillhouse.plans.bookkeeping import unanswered
 from tillhouse.plans.catalog import importing
 from tillhouse.plans.fulfilment import events
@@ -23,10 +24,14 @@ from tillhouse.streaming.runner import StreamJob
 def _current_orders(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:
     """The orders and escrows that the batch may name, as all earlier batches left them."""
     named = batch.select(events.order_number(F.col("order_id")).alias("order_id"))
-    stored = {
-        "shop_orders": in_range_of(draft["shop_orders"], named.toDF("id"), "id"),
-        "escrows": in_range_of(draft["escrows"], named, "order_id"),
-    }
+
+    def part(table: str, key: str) -> DataFrame:
+        if is_small(draft[table]):
+            return draft[table]
+        # Stored, or Spark would test every event against the ranges too, parsing its id each time.
+        return materialize(concerning(draft[table], materialize(named.toDF(key)), key))
+
+    stored = {"shop_orders": part("shop_orders", "id"), "escrows": part("escrows", "order_id")}
     if events.PROGRESS not in draft:
         return stored
     return events.advance(stored, concerning(draft[events.PROGRESS], named, "order_id"))
