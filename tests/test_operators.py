@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, local_path, rows_of
+from tillhouse.operators import claims as claiming
 from tillhouse.operators.claims import granted_claims
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ordering import (
@@ -26,6 +27,7 @@ from tillhouse.operators.pruning import in_range_of, narrowed_to
 from tillhouse.operators.sizes import useful_partitions
 from tillhouse.operators.skew import find_hot_keys, lookup, tiled_join
 from tillhouse.plans.catalog.upkeep import find_near_duplicates
+from tillhouse.scratch import materialize
 
 ROWS = "key string, id long, value long"
 
@@ -188,6 +190,22 @@ def test_claims_are_settled_as_if_one_by_one(skewed, claims):
     assert_rows(granted, expected)
 
 
+def test_a_claimant_with_very_many_items_is_settled_by_many_tasks(skewed, monkeypatch):
+    written, settle = [], claiming._unopposed_claims
+
+    def watched(claims, ranges):
+        found = materialize(settle(claims, ranges))
+        written.extend(pq.read_metadata(local_path(part)).num_rows for part in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(claiming, "_unopposed_claims", watched)
+    claims = {1: [299], 2: range(300), 3: [0], 4: range(1, 299), 5: [150, 300], 6: [300]}
+    rows = [(claimant, str(item)) for claimant, items in claims.items() for item in items]
+    granted = granted_claims(frame(skewed, rows, "claimant long, item string"), 100)
+    assert_rows(granted, [row for row in rows if row[0] in (1, 3, 4, 6)])
+    assert max(written) < 150
+
+
 def test_components_of_a_long_path_a_star_and_small_groups(skewed):
     path = Random(1).sample(range(1000), 1000)
     star, pairs = range(1000, 1500), [(at, at + 1) for at in range(2000, 2040, 2)]

@@ -20,9 +20,10 @@ def granted_claims(claims: DataFrame, claims_per_range: int = 500_000) -> DataFr
     A claimant takes all its items unless an earlier, successful one holds any of them; then it
     takes none. Whether it succeeds can so hang on a chain of earlier claimants of any length.
 
-    Each pass cuts the open claims into ranges of claimants, settles all that can be settled inside
-    each range, and removes the winners with their rivals. A pass settles at least the whole first
-    range and the head of every chain, so even one chain through all claims takes a pass per range.
+    Each pass cuts the open claims into even ranges, settles all that can be settled inside each
+    range, and removes the winners with their rivals. A pass settles at least the claimants within
+    the first range and the head of every chain, so even one chain through all claims takes about a
+    pass per range. A claimant with very many items is spread over many ranges.
     """
     undecided = materialize(claims)
     granted = [undecided.limit(0)]
@@ -38,32 +39,48 @@ def granted_claims(claims: DataFrame, claims_per_range: int = 500_000) -> DataFr
 
 def _certain_claims(claims: DataFrame, ranges: int) -> DataFrame:
     """The claims of the claimants that win whatever happens in the ranges before their own."""
+    if ranges == 1:
+        alone = claims.withColumns({"first_claimant": F.col("claimant"), "size": F.lit(0)})
+        return _unopposed_claims(alone, ranges)
+    firsts = claims.groupBy("item").agg(F.min("claimant").alias("first_claimant"))
+    sizes = materialize(claims.groupBy("claimant").agg(F.count("*").alias("size")))
+    described = lookup(lookup(claims, firsts, "item"), sizes, "claimant", probe=claims)
+    unopposed = materialize(_unopposed_claims(described, ranges))
+    counted = unopposed.groupBy("claimant").agg(F.count("*").alias("size"))
+    whole = materialize(counted.intersect(sizes).select("claimant"))
+    return lookup(unopposed, whole, "claimant", "left_semi").select("claimant", "item")
+
+
+def _unopposed_claims(claims: DataFrame, ranges: int) -> DataFrame:
+    """A claimant's claims in each range in which no earlier one can hold any of its items.
+
+    One that has fewer than its ``size`` in a range may still fail elsewhere, so that it leaves its
+    rivals in doubt.
+    """
 
     # Nested, so that it is shipped by value and executors don't need this package.
     def settle_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        holders, in_doubt = {}, set()
-        range_start = None
+        unopposed, held, in_doubt = {}, set(), set()
+        is_whole = False
         for claimant, own in groupby(rows, key=itemgetter(0)):
-            range_start = claimant if range_start is None else range_start
-            _, items, first_claimants = zip(*own)
-            if not holders.keys().isdisjoint(items):
+            # The range knows all claims only from the claimant after one that is cut.
+            if not is_whole:
+                known_from = claimant
+            _, items, first_claimants, sizes = zip(*own)
+            is_whole = len(items) >= sizes[0]
+            if not held.isdisjoint(items):
                 continue
-            if min(first_claimants) < range_start or not in_doubt.isdisjoint(items):
-                in_doubt.update(items)
-            else:
-                holders.update(dict.fromkeys(items, claimant))
-        if holders:
-            yield pa.record_batch({"claimant": list(holders.values()), "item": list(holders)})
+            is_clear = min(first_claimants) >= known_from and in_doubt.isdisjoint(items)
+            if is_clear:
+                unopposed.update(dict.fromkeys(items, claimant))
+            (held if is_clear and is_whole else in_doubt).update(items)
+        if unopposed:
+            yield pa.record_batch({"claimant": list(unopposed.values()), "item": list(unopposed)})
 
-    if ranges == 1:
-        claims = claims.withColumn("first_claimant", F.col("claimant"))
-    else:
-        firsts = claims.groupBy("item").agg(F.min("claimant").alias("first_claimant"))
-        claims = lookup(claims, firsts, "item")
     return (
-        claims.select("claimant", "item", "first_claimant")
-        .repartitionByRange(ranges, "claimant")
+        claims.select("claimant", "item", "first_claimant", "size")
+        .repartitionByRange(ranges, "claimant", "item")
         .sortWithinPartitions("claimant")
         .mapInArrow(settle_range, "claimant bigint, item string")
     )
