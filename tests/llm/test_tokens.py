@@ -67,6 +67,16 @@ def test_counts_equal_the_librarys_whatever_is_common(skewed, rows, common_pre_t
     assert_rows(count_tokens(corpus(skewed, rows), path, common_pre_tokens), expected)
 
 
+def test_a_long_pre_token_that_all_documents_share_is_salted(skewed, capsys):
+    path, random = tokenizer_path(PIECE_MODEL), Random(1)
+    library = SentencePieceProcessor(model_file=path)
+    texts = [(at, f"{prose(random, 1)} {'=' * 80}") for at in range(200)]
+    counted = count_tokens(corpus(skewed, texts), path)
+    assert_rows(counted, [(at, len(text), len(library.encode(text))) for at, text in texts])
+    counted.explain()
+    assert "_salt" in capsys.readouterr().out
+
+
 def test_the_reports_on_the_supplied_documents(spark):
     words = Tokenizer.from_file(tokenizer_path(WORD_VOCABULARY))
     pieces = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.corpus import per_text, whole_text
+from tillhouse.operators.skew import lookup
 from tillhouse.scratch import materialize
 
 # Spaces, and then either letters or other signs.
@@ -71,8 +72,8 @@ def count_tokens(docs: DataFrame, model_path: str, common_pre_tokens: int = 300_
     No begin or end token is counted, and their spellings in a text are ordinary text.
 
     The counts of up to ``common_pre_tokens`` short pre-tokens are sent to every task and joined
-    there, which keeps the hot keys and most rows out of the shuffle. All others meet their counts
-    in an ordinary join. Which ones are common doesn't change the result.
+    there, which keeps most rows out of the shuffle. All others meet their counts in a join that
+    salts its hot keys, such as a long ruler. Which ones are common doesn't change the result.
     """
     model = PieceModel(model_path)
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -90,7 +91,7 @@ def count_tokens(docs: DataFrame, model_path: str, common_pre_tokens: int = 300_
     rare = tallies.select("row", F.explode("tally.rare").alias("pre_token", "frequency"))
     pieces = rare.groupBy("pre_token").agg(model.count_pieces(F.col("pre_token")).alias("pieces"))
     sums = (
-        rare.join(pieces, "pre_token")
+        lookup(rare, pieces, "pre_token")
         .groupBy("row")
         .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("remaining"))
     )
