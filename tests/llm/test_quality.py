@@ -67,6 +67,17 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(skewed):
     assert_rows(found, [(at, *case[2:]) for at, case in rows])
 
 
+def test_a_line_goes_by_its_own_count_however_large_the_host(skewed):
+    random = Random(1)
+    footer, notice, quote = (prose(random, 30) for _ in range(3))
+    bodies = ["little else", *(prose(random, 20) for _ in range(9_999))]
+    shared = [footer] * 50 + [notice] * 5 + [quote] * 4
+    texts = [f"{body}\n{line}" for body, line in zip(bodies, shared)] + bodies[len(shared) :]
+    docs = corpus(skewed, [(at, text, "en", "large") for at, text in enumerate(texts)])
+    found = apply_quality_rules(docs).select("doc_id", "kept", "clean_text")
+    assert_rows(found, [(at, at > 0, text) for at, text in enumerate(bodies[:55] + texts[55:])])
+
+
 def test_held_out_labels_are_predicted_without_being_learned_from(spark, tmp_path):
     source = supplied_tables("sf0.01")
     truth = dict(supplied_rows("labels", "doc_id", "quality", scale="sf0.01"))

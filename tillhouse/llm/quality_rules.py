@@ -22,12 +22,11 @@ _WINDOW_WORDS = 5
 
 @dataclass(frozen=True)
 class Limits:
-    """A line is removed when it is above both of its limits, which count distinct texts."""
+    """A line is removed when more than ``line_documents`` distinct texts of its host have it."""
 
     min_words: int = 10
     max_repeated_percent: int = 20
     line_documents: int = 4
-    line_share: float = 0.01
     min_remaining_share: float = 0.3
 
 
@@ -111,14 +110,9 @@ def _removals(texts: DataFrame, limits: Limits) -> DataFrame:
             word_count(F.col("raw")).alias("words"),
         )
     )
-
-    def distinct_texts(name: str, *keys: str) -> DataFrame:
-        once = lines.select(*keys, f"{KEY}.content").distinct()
-        counted = once.groupBy(*keys).agg(F.count("*").alias(name))
-        return materialize(counted.where(F.col(name) > limits.line_documents))
-
-    shared = lookup(distinct_texts("texts", "site", "line"), distinct_texts("all", "site"), "site")
-    frequent = shared.where(F.col("texts") > limits.line_share * F.col("all"))
+    once = lines.select("site", "line", f"{KEY}.content").distinct()
+    shared = once.groupBy("site", "line").agg(F.count("*").alias("texts"))
+    frequent = shared.where(F.col("texts") > limits.line_documents)
     return (
         lookup(lines, materialize(frequent.select("site", "line")), ["site", "line"])
         .select(KEY, "position", "words")
