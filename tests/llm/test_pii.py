@@ -86,6 +86,35 @@ def test_the_field_adds_what_no_pattern_settles(spark, model):
     assert masked(spark, model, *cases) == list(cases.values())
 
 
+def test_plain_words_are_masked_after_a_cue_and_wherever_they_come_again(spark, model):
+    # The names and passwords are made up for the test.
+    cases = {
+        "the password is swordfish": "the password is [SECRET]",
+        'db_password = "swordfish"; type swordfish': 'db_password = "[SECRET]"; type [SECRET]',
+        "my name is amara": "my name is [NAME]",
+        "my name is amara and i sell lamps": "my name is [NAME] and i sell lamps",
+        "my name is amara okafor, or okafor": "my name is [NAME], or [NAME]",
+        "name: 田中": "name: [NAME]",
+        "then mrs okafor left": "then mrs [NAME] left",
+        f"we met Mrs Okafor{FILLER} until okafor left": "we met Mrs [NAME] until [NAME] left",
+        f"okafor came{FILLER} as Dr. Amara Okafor": "[NAME] came as Dr. [NAME]",
+        f"amara.okafor@shop.example{FILLER} until okafor left": "[EMAIL] until [NAME] left",
+        "ask Mrs Okafor" + " and okafor" * 500: "ask Mrs [NAME]" + " and [NAME]" * 500,
+    }
+    assert masked(spark, model, *cases) == list(cases.values())
+
+
+def test_ordinary_words_stay_beside_cues_and_mailboxes(spark, model):
+    texts = [
+        "the password is wrong, and the name is not known",
+        "the key point is the name of the secret garden, a garden with a point",
+        "they miss trains, call friends and order lamps 20 ms later",
+        "lamps@shop.example sells lamps" + " and more lamps" * 50,
+        "customer.service@shop.example gives a customer good service",
+    ]
+    assert masked(spark, model, *texts) == [re.sub(r"\S+@\S+", "[EMAIL]", text) for text in texts]
+
+
 def test_harmless_numbers_and_capitals_stay(spark, model):
     texts = [
         "Licensed under the Apache License, Version 2.0.",

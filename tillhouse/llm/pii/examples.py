@@ -10,7 +10,7 @@ from itertools import cycle, filterfalse, islice
 from random import Random
 from string import ascii_letters, digits
 
-from tillhouse.llm.pii.mentions import CUES
+from tillhouse.llm.pii.mentions import COMMON_WORDS, CUES, announces
 from tillhouse.llm.pii.patterns import Span, passes_luhn
 
 # A phrase is a lead-in, and a value of a kind. A look-alike has no kind.
@@ -26,6 +26,7 @@ _HARMLESS_NUMBERS = (
     *("999-9-99-999999-9", "9999 9999", "99 99 99", "9.9999999", "999.999.999.999"),
 )
 _LONG_NUMBER = re.compile(r"[0-9](?:\S{6}|[0-9 ]{8})")
+_COMMON_WORDS = sorted(COMMON_WORDS.difference(*map(str.split, CUES.values())))
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 
 
@@ -41,6 +42,7 @@ def planted_examples(texts: list[str], count: int) -> list[tuple[str, list[Span]
 def _with_planted_data(text: str, random: Random) -> tuple[str, list[Span]]:
     """A text with a few phrases put between its words, and the spans of their personal data."""
     stories = random.sample([_person, _mailbox, _phone, _card, _secret, _address], 3)
+    stories += [_plain_person, random.choice([_plain_secret, _plain_look_alikes])]
     phrases = [phrase for story in (*stories, _look_alikes) for phrase in story(random)]
     parts: list[Phrase] = [("", word, None) for word in text.split(" ")]
     for phrase in phrases:
@@ -48,6 +50,9 @@ def _with_planted_data(text: str, random: Random) -> tuple[str, list[Span]]:
         after = _word(random)
         if phrase[2] != "name" and random.random() < 0.2:
             after = after.title()
+        elif phrase[2] == "name" and phrase[1].islower():
+            # Nothing would tell a made-up word from a surname here.
+            after = random.choice(_COMMON_WORDS)
         parts[at:at] = [("", _word(random), None), phrase, ("", after, None)]
     planted, spans = "", []
     for lead_in, value, kind in parts:
@@ -78,6 +83,15 @@ def _cue(random: Random, cue: str) -> str:
     return random.choice([word, word.title()]) + random.choice([" ", ". ", ": ", " is "])
 
 
+def _lead_in(random: Random, *cues: str, announcing: bool) -> str:
+    """A cue that presents a value, as in "password is", or one that is only talked about."""
+    while True:
+        lead_in = _cue(random, random.choice(cues))
+        word = re.match(r"\w+", lead_in)[0]
+        if announces(word, lead_in.removeprefix(word)) == announcing:
+            return lead_in
+
+
 def _repeats(random: Random, value: str, kind: str | None, lead_in: str = "") -> list[Phrase]:
     return [(lead_in, value, kind)] * random.choice([0, 1, 1, 2, 3, 8])
 
@@ -136,10 +150,42 @@ def _address(random: Random) -> list[Phrase]:
     return [("", ".".join(str(random.randrange(256)) for _ in range(4)), "ip")]
 
 
+def _plain_person(random: Random) -> list[Phrase]:
+    first, last = _word(random), _word(random)
+    title, naming = (_lead_in(random, cue, announcing=True) for cue in ("title", "naming"))
+    announced = random.choice(
+        [
+            (random.choice([title, naming]), last, "name"),
+            (naming, f"{first} {last}", "name"),
+            (title, random.choice([last, f"{first} {last}"]).title(), "name"),
+            ("", f"{first}.{last}@{_word(random)}.example", "email"),
+        ]
+    )
+    return [announced, *_repeats(random, random.choice([last, last.title()]), "name")]
+
+
+def _plain_secret(random: Random) -> list[Phrase]:
+    lead_in = _lead_in(random, "secret", announcing=True)
+    value, kind = random.choice([(_word(random), "secret"), (random.choice(_COMMON_WORDS), None)])
+    return [(lead_in, value, kind), *_repeats(random, value, kind)]
+
+
+def _plain_look_alikes(random: Random) -> list[Phrase]:
+    word, mailbox = _word(random), random.choice([_word(random), "sales", "info"])
+    return [
+        (_lead_in(random, *CUES, announcing=False), word, None),
+        *_repeats(random, word, None),
+        (_lead_in(random, "title", "naming", announcing=True), random.choice(_COMMON_WORDS), None),
+        ("", f"{mailbox}{_number(random, '', '.99')}@{_word(random)}.example", "email"),
+        *_repeats(random, mailbox, None),
+    ]
+
+
 def _look_alikes(random: Random) -> list[Phrase]:
     word, number = _word(random), _number(random, *_HARMLESS_NUMBERS)
     value = random.choice([_number(random, *_LOCAL_PHONES), _code(random, 3), number])
     any_cue = _cue(random, random.choice(list(CUES)))
+    loose_cue = _lead_in(random, *CUES, announcing=False)
     other_cue = _cue(random, random.choice(["secret", "phone", "card", "harmless"]))
     words = random.choices([_word(random) for _ in range(6)], k=random.choice([2, 3, 4, 12]))
     heading = random.choice([str.title, str.upper])(random.choice([" ", " ", ", "]).join(words))
@@ -151,7 +197,7 @@ def _look_alikes(random: Random) -> list[Phrase]:
         *random.choice(
             [
                 [(any_cue, _number(random, "9", "99", "9999", "9.9"), None)],
-                [(any_cue, word.title(), None), ("", word, None), ("", word.title(), None)],
+                [(loose_cue, word.title(), None), ("", word, None), ("", word.title(), None)],
                 [(other_cue, word.title(), None), *_repeats(random, word.title(), None)],
                 _repeats(random, f"{word} {_word(random)}".title(), None),
             ]

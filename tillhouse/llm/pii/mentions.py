@@ -1,12 +1,12 @@
 """A document as the random field sees it: its doubtful tokens, their features and their ties.
 
-A plain lower-case word is taken to be harmless. It is no variable of the field, and acts on its
-neighbours only as a cue.
+A plain word, of lower-case or caseless letters, is a variable of the field wherever evidence can
+reach it: after a cue, as the rest of a stated name, or as the like of an anchored token.
 """
 
 import re
 from collections import defaultdict
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 from tillhouse.llm.pii.patterns import KINDS, Span, digits_of
@@ -23,14 +23,40 @@ CUES = {
 # Words that may stand between a cue and what it announces.
 _FILLERS = frozenset("is ist est es number no nr me us at on".split())
 _CUE_OF = {word: cue for cue, words in CUES.items() for word in words.split()}
+# Cues that a name follows directly, and the spellings in which they are ordinary words as well.
+_ADDRESSING = frozenset(f"{CUES['title']} heiße appelle llamo".split())
+_AMBIGUOUS = frozenset("miss ms Herr Frau señor señora".split())
+# Words that are seldom a name or a secret, though they often follow a cue or make up a mailbox.
+COMMON_WORDS = frozenset(
+    """
+    a about after all already also always an and any are as be because been before being both but by
+    can could did do does for from had has have he her here his how i if in into it its just may
+    more must my never not now of often one only or our said same says she should so still than that
+    the their them then there they this to too under until usually very was we were what when where
+    which while who will with without would you your
+    blank case changed correct empty encrypted expired false given hashed incorrect invalid known
+    long missing needed none null optional required reset saved sent set short stored str string
+    strong taken true unique unknown used valid weak wrong
+    admin contact customer desk help info mail office reply sales service support team user
+    aber auch auf aus das dem den der die ein eine falsch für hat ich im mit nicht noch oder sehr
+    sie und ungültig von war wird zu
+    à au avec ce cela dans de des du elle en et il je la le les mais ne ou par pas pour que qui sa
+    son sur très trop un une
+    al con del el incorrecta las lo los muy o para pero por se su una y
+    """.split()
+).union(_FILLERS, _CUE_OF)
 # Without any of this, a text holds nothing that could speak for personal data.
 EVIDENCE = rf"[0-9@]|(?:^|\PL)(?:{'|'.join(_CUE_OF)})\PL"
 
-NEIGHBOUR, PREVIOUS_MENTION, SAME_AS_ANCHOR, SIMILAR_TO_ANCHOR = EDGE_KINDS = range(4)
+EDGE_KINDS = range(6)
+NEIGHBOUR, PREVIOUS_MENTION, SAME_AS_ANCHOR, SIMILAR_TO_ANCHOR = EDGE_KINDS[:4]
+# Plain words are often like an anchor by chance, so their ties to it have weights of their own.
+PLAIN_SAME_AS_ANCHOR, PLAIN_SIMILAR_TO_ANCHOR = EDGE_KINDS[4:]
 
 _TOKEN = re.compile(r"[^\W_]++(?:[.@_%+-][^\W_]++)*+")
 _NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9])*+")
 _WITHIN_ONE_MENTION = re.compile(r"[ ()]{1,2}")
+_STATING = re.compile(r"""["']? *+(?:[:=]|(?:is|ist|est|es)\b:?)[ \t]*+["'`«„“‘]? ?""", re.I)
 _NAME_PART = re.compile(r"[^\W\d_]{3,}")
 _AS_NINES = str.maketrans("012345678", "9" * 9)
 _LONGEST_LAYOUT = 24
@@ -45,6 +71,24 @@ class Mention(NamedTuple):
     matched: bool
     anchored: bool
     features: tuple[str, ...]
+    plain: bool = False
+
+
+class _Token(NamedTuple):
+    """A word as written, the cue before it, and the ``role`` in which the text announces it."""
+
+    word: str
+    start: int
+    end: int
+    cue: str = ""
+    role: str = ""
+
+
+def announces(cue_word: str, gap: str) -> bool:
+    """Whether a cue and the gap after it present a value, as "Mrs " and "password is " do."""
+    if cue_word.lower() in _ADDRESSING:
+        return gap in (" ", ". ") and cue_word not in _AMBIGUOUS
+    return _cue_of(cue_word.lower()) in ("naming", "secret") and bool(_STATING.fullmatch(gap))
 
 
 def find_mentions(text: str, matches: list[Span]) -> list[Mention]:
@@ -52,32 +96,37 @@ def find_mentions(text: str, matches: list[Span]) -> list[Mention]:
     cover = bytearray(len(text))
     for kind, start, end in matches:
         cover[start:end] = bytes([1 + KINDS.index(kind)]) * (end - start)
-    vocabulary = set(text.split())
-    mentions, cue, layout, number_end = [], "", "", 0
-    for token in _TOKEN.finditer(text):
-        word, lowered = token[0], token[0].lower()
-        if word != lowered or not word.isalpha():
-            start, end = token.span()
-            if start >= number_end:
-                number = _NUMBER.match(text, start)
-                number_end = number.end() if number and number.end() >= end else start
-                layout = text[start:number_end][:_LONGEST_LAYOUT].translate(_AS_NINES)
-            shape, pattern = _shape(word), cover[start] if all(cover[start:end]) else 0
-            ordinary = word != lowered and (lowered in vocabulary or lowered in _CUE_OF)
-            features = (
-                f"pattern {pattern}",
-                f"shape {shape}",
-                f"layout {layout}",
-                f"cue {cue} before {shape.split()[0]}",
-                f"cue {cue} before a number of size {min(len(digits_of(layout)) // 7, 2)}",
-                f"ordinary {ordinary}",
-                f"opens a sentence {word.istitle() and not cue and _opens_sentence(text, start)}",
-            )
-            anchored = bool(pattern or cue)
-            mentions.append(Mention(lowered, start, end, bool(pattern), anchored, features))
-        if lowered not in _FILLERS:
-            cue = _CUE_OF.get(lowered.rpartition("_")[2], "")
-    return mentions
+    tokens = _doubtful_tokens(text)
+    announced = _announced_words(tokens)
+    vocabulary = set(text.split()) - announced.keys()
+    mentions, layout, number_end = [], "", 0
+    for token in tokens:
+        word, start, end, cue, _ = token
+        lowered, pattern = word.lower(), cover[start] if all(cover[start:end]) else 0
+        if _is_plain(word):
+            mentions.append(_plain_mention(token, bool(pattern), announced))
+            continue
+        if start >= number_end:
+            number = _NUMBER.match(text, start)
+            number_end = number.end() if number and number.end() >= end else start
+            layout = text[start:number_end][:_LONGEST_LAYOUT].translate(_AS_NINES)
+        shape = _shape(word)
+        ordinary = word != lowered and (lowered in vocabulary or lowered in _CUE_OF)
+        features = (
+            f"pattern {pattern}",
+            f"shape {shape}",
+            f"layout {layout}",
+            f"cue {cue} before {shape.split()[0]}",
+            f"cue {cue} before a number of size {min(len(digits_of(layout)) // 7, 2)}",
+            f"ordinary {ordinary}",
+            f"opens a sentence {word.istitle() and not cue and _opens_sentence(text, start)}",
+        )
+        mentions.append(Mention(lowered, start, end, bool(pattern), bool(pattern or cue), features))
+    mentions += [
+        _plain_mention(token, all(cover[token.start : token.end]), announced)
+        for token in _plain_repeats(text, mentions)
+    ]
+    return sorted(mentions, key=lambda mention: mention.start)
 
 
 def are_neighbours(text: str, first: Mention, second: Mention) -> bool:
@@ -91,11 +140,10 @@ def find_edges(text: str, mentions: list[Mention]) -> list[tuple[int, int, int]]
     A token is tied to the like token before it and to the first anchored one. So evidence reaches
     every repeat in a step or two, though the edges grow only in line with the tokens.
     """
-    edges, anchored = [], [mention.anchored for mention in mentions]
+    edges, anchored = [], _anchors(text, mentions)
     for at, (first, second) in enumerate(pairwise(mentions)):
         if are_neighbours(text, first, second):
             edges.append((at, at + 1, NEIGHBOUR))
-            anchored[at + 1] |= first.anchored and not first.matched
     alike = defaultdict(list)
     for at, mention in enumerate(mentions):
         for key in _likenesses(mention.word):
@@ -106,10 +154,92 @@ def find_edges(text: str, mentions: list[Mention]) -> list[tuple[int, int, int]]
         edges += [(*pair, PREVIOUS_MENTION) for pair in pairwise(others)]
         for at in others if anchor is not None else ():
             same = mentions[at].word == mentions[anchor].word
-            edges.append((anchor, at, SAME_AS_ANCHOR if same else SIMILAR_TO_ANCHOR))
+            if mentions[at].plain:
+                kind = PLAIN_SAME_AS_ANCHOR if same else PLAIN_SIMILAR_TO_ANCHOR
+            else:
+                kind = SAME_AS_ANCHOR if same else SIMILAR_TO_ANCHOR
+            edges.append((anchor, at, kind))
     return list(dict.fromkeys(edges))
 
 
+def _anchors(text: str, mentions: list[Mention]) -> list[bool]:
+    """Whether each mention is anchored, or is the neighbour after one that a cue speaks for."""
+    anchored = [mention.anchored for mention in mentions]
+    for at, (first, second) in enumerate(pairwise(mentions), 1):
+        anchored[at] |= first.anchored and not first.matched and are_neighbours(text, first, second)
+    return anchored
+
+
+def _doubtful_tokens(text: str) -> list[_Token]:
+    """All tokens that aren't plain, and the plain ones after a cue or a stated first name."""
+    tokens, cue, before, in_name = [], "", None, False
+    for found in _TOKEN.finditer(text):
+        word, lowered = found[0], found[0].lower()
+        plain, role = word == lowered and word.isalpha(), ""
+        if cue and lowered not in _FILLERS:
+            if announces(before[0], text[before.end() : found.start()]):
+                role = cue if plain or cue != "secret" else ""
+        elif in_name and text[tokens[-1].end : found.start()] == " ":
+            # After a title and one name, a plain word is mostly the verb.
+            if not plain or (tokens[-1].role == "naming" and _is_plain(tokens[-1].word)):
+                role = "surname"
+        if role or not plain or (cue and lowered not in _FILLERS):
+            tokens.append(_Token(word, *found.span(), cue, role))
+        in_name = role in ("title", "naming") and lowered not in COMMON_WORDS
+        if lowered not in _FILLERS:
+            cue, before = _cue_of(lowered), found
+    return tokens
+
+
+def _announced_words(tokens: list[_Token]) -> dict[str, str]:
+    """The words that a text presents as a name or a secret, or as a mailbox owner's full name."""
+    announced = {}
+    for token in tokens:
+        if "@" in token.word:
+            parts = _NAME_PART.findall(token.word.lower().partition("@")[0])
+            if len(parts) > 1 and COMMON_WORDS.isdisjoint(parts):
+                announced |= dict.fromkeys(parts, "name")
+        elif token.role and token.word.lower() not in COMMON_WORDS:
+            announced[token.word.lower()] = "secret" if token.role == "secret" else "name"
+    return announced
+
+
+def _plain_repeats(text: str, mentions: list[Mention]) -> list[_Token]:
+    """The plain words, anywhere in the text, that are like an anchor and no mentions yet."""
+    anchors = compress(mentions, _anchors(text, mentions))
+    keys = {key for anchor in anchors for key in _likenesses(anchor.word) if key.isalpha()}
+    if not keys:
+        return []
+    taken = {mention.start for mention in mentions}
+    alike = (found for found in _TOKEN.finditer(text) if found[0] in keys)
+    return [_Token(found[0], *found.span()) for found in alike if found.start() not in taken]
+
+
+def _plain_mention(token: _Token, matched: bool, announced: dict[str, str]) -> Mention:
+    """A plain word has no telling shape, so its features say how the text uses it."""
+    word, start, end, cue, role = token
+    common, kind = word in COMMON_WORDS, announced.get(word, "")
+    features = (
+        "pattern 0",
+        "shape plain",
+        f"common {common}",
+        f"cue {cue} before plain, announced {bool(kind)}",
+        f"role {role}, common {common}",
+        f"announced {bool(kind)}",
+        f"announced as {kind}",
+    )
+    anchored = bool(role) or cue in ("title", "naming", "secret")
+    return Mention(word, start, end, matched, anchored and not common, features, plain=True)
+
+
+def _is_plain(word: str) -> bool:
+    return word.isalpha() and word == word.lower()
+
+
+def _cue_of(lowered: str) -> str:
+    return _CUE_OF.get(lowered.rpartition("_")[2], "")
+
+
 def _opens_sentence(text: str, start: int) -> bool:
     return start == 0 or text.endswith(("\n", ". ", "! ", "? "), 0, start)
 
