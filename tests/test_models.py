@@ -80,6 +80,20 @@ def test_purchases_far_apart_in_a_history_influence_one_another(spark, tmp_path)
     assert {("user40", 200), ("user41", 201)} <= set(rows_of(best, "email", "product_id"))
 
 
+def test_recommendations_are_the_same_when_the_input_counts_as_large(spark, skewed, tmp_path):
+    source = export(
+        tmp_path,
+        products=[(at, str(at), Decimal(1)) for at in range(23)],
+        shop_orders=[(at, "COMPLETE", Decimal(1), START, f"user{at}", "") for at in range(12)],
+        order_product=[(at, at % 12, 5 * at % 23, 1) for at in range(48)],
+    )
+    skewed.conf.set("spark.sql.shuffle.partitions", "4")
+    job = JOBS["product_recommendations"]
+    expected = rows_of(job(spark, source))
+    assert len(expected) == 120
+    assert_rows(job(skewed, source), expected)
+
+
 def test_a_word_votes_for_every_category_that_it_is_seen_in(spark, tmp_path):
     names = ["Plain"] * 240 + ["Rare"] * 30
     source = export(
