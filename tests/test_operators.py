@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, local_path, rows_of
-from tillhouse.operators import claims as claiming
+from tillhouse.operators import claims as claiming, typos
 from tillhouse.operators.claims import granted_claims
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ordering import (
@@ -256,3 +256,21 @@ def test_near_duplicates_equal_comparing_all_pairs(skewed, crowded):
     ]
     products = frame(skewed, list(enumerate(names)), "id long, name string")
     assert_rows(find_near_duplicates(products), expected)
+
+
+def test_names_of_one_template_are_varied_only_where_they_differ(spark, monkeypatch):
+    varied, vary = [], typos._deletion_variants
+
+    def watched(*arguments):
+        variants = vary(*arguments)
+        varied.append(variants.count())
+        return variants
+
+    monkeypatch.setattr(typos, "_deletion_variants", watched)
+    random = Random(3)
+    codes = ["".join(random.choices("abcdefghijklmnop", k=8)) for _ in range(100)]
+    codes += [codes[0][1:], codes[1] + "xy", "x" + codes[2][1:-1] + "y"]
+    names = [f"one long template {code}" for code in codes]
+    found = find_near_duplicates(frame(spark, list(enumerate(names)), "id long, name string"))
+    assert rows_of(found, "id_a", "id_b", "distance") == [(0, 100, 1), (1, 101, 2), (2, 102, 2)]
+    assert 0 < sum(varied) < 80 * len(names)

@@ -1,12 +1,15 @@
 """What Spark knows about a frame's size before running it. Unknown sizes count as large."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import shuffle_partitions
 
 # Inputs below this many stored bytes can't overload a task, and are neither probed nor pruned.
 MIN_INPUT_BYTES = "spark.tillhouse.skew.minInputBytes"
 _DEFAULT_MIN_INPUT_BYTES = 8 << 20
+# Steps that hold their rows in memory take as many tasks as give each about this many.
+TASK_ROWS = "spark.tillhouse.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -29,3 +32,8 @@ def useful_partitions(*frames: DataFrame) -> int:
     if all(map(is_small, frames)):
         return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return shuffle_partitions(spark)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks in which none holds more than about :data:`TASK_ROWS` of the rows."""
+    return rows // int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))) + 1

@@ -1,18 +1,21 @@
 """Finding all pairs of texts that are at most two edits apart, exactly.
 
 Two edits spoil at most two of a text's six segments, so two close texts agree on the other four.
-Texts meet only when they agree in this way. Where very many do, as with names made from one
-template, they meet instead on what is left after deleting up to two characters, which is about as
-selective as the distance itself. Every pair that meets is then measured.
+Texts meet only when they agree in this way, and the *rest*, their other two segments, is compared
+on the spot. Where very many agree, as with names made from one template, they meet instead on what
+is left of the rest after deleting up to two characters, which is about as selective as the distance
+itself. Every pair that remains is then measured.
 """
 
 from itertools import combinations
+from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merging import union_all
-from tillhouse.operators.skew import lookup, spread, tiled_join
+from tillhouse.operators.sizes import tasks_for, useful_partitions
+from tillhouse.operators.skew import spread, tiled_join
 from tillhouse.scratch import materialize
 
 MAX_EDITS = 2
@@ -23,18 +26,25 @@ _CROWD = 64
 def close_pairs(texts: DataFrame) -> DataFrame:
     """``text_a, text_b, distance``, once for each close pair among distinct ``id, text`` rows."""
     keys = _segment_keys(texts)
-    own = keys.where("is_own").select("key", F.col("id").alias("other_id"))
+    tasks = _tasks(texts, texts.count() * comb(_SEGMENTS, MAX_EDITS))
+    own = keys.where("is_own").selectExpr("key", "id AS other_id", "rest AS other_rest")
     crowds = materialize(own.groupBy("key").count().where(F.col("count") > _CROWD))
+
+    def uncrowded(side: DataFrame) -> DataFrame:
+        return side.join(crowds, "key", "left_anti").repartition(tasks, "key")
+
+    # Two texts that both own a key would meet on it twice.
+    once = (F.col("id") < F.col("other_id")) | (F.col("id") > F.col("other_id")) & ~F.col("is_own")
     # Spark would take the keys for no larger than the texts, and broadcast them on that guess.
-    uncrowded = own.join(crowds, "key", "left_anti").hint("shuffle_hash")
     candidates = (
-        keys.join(crowds, "key", "left_anti")
-        .join(uncrowded, "key")
-        .where(F.col("id") != F.col("other_id"))
+        uncrowded(keys)
+        .join(uncrowded(own).hint("shuffle_hash"), "key")
+        .where(once & (F.levenshtein("rest", "other_rest", MAX_EDITS) >= 0))
     )
     if not crowds.isEmpty():
-        in_a_crowd = keys.join(crowds, "key", "left_semi").select("id").distinct()
-        candidates = union_all(candidates, _deletion_meetings(texts.join(in_a_crowd, "id")))
+        crowded = keys.join(crowds, "key", "left_semi")
+        rests = crowded.selectExpr("id", "key AS crowd", "rest AS text").distinct()
+        candidates = union_all(candidates, _deletion_meetings(materialize(rests)))
 
     pairs = candidates.select(
         F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b")
@@ -47,6 +57,10 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
+def _tasks(source: DataFrame, rows: int) -> int:
+    return max(useful_partitions(source), tasks_for(source.sparkSession, rows))
+
+
 def _alignments() -> Column:
     """The ways in which a text can differ from a close one that is no longer than itself.
 
@@ -65,7 +79,7 @@ def _alignments() -> Column:
 
 
 def _segment_keys(texts: DataFrame) -> DataFrame:
-    """``id, key, is_own``: hashes of four segments, as cut in the text itself or in a close one."""
+    """``id, key, rest, is_own``: hashes of four segments, as cut in the text or in a close one."""
     first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
     length = F.col("length") - growth
 
@@ -80,6 +94,10 @@ def _segment_keys(texts: DataFrame) -> DataFrame:
         piece(start(first + 1), start(second), shift),
         piece(start(second + 1), length, growth),
     )
+    rest = F.concat(
+        piece(start(first), start(first + 1) + shift, 0),
+        piece(start(second) + shift, start(second + 1) + growth, 0),
+    )
     return (
         spread(texts, "id")
         .withColumn("length", F.length("text"))
@@ -88,33 +106,40 @@ def _segment_keys(texts: DataFrame) -> DataFrame:
         .select(
             "id",
             F.xxhash64(length, first, second, *unedited).alias("key"),
+            rest.alias("rest"),
             ((growth == 0) & (shift == 0)).alias("is_own"),
         )
     )
 
 
-def _deletion_variants(texts: DataFrame) -> DataFrame:
-    """``key, id``: a hash of each way in which a text can lose up to two characters."""
+def _deletion_variants(texts: DataFrame, *within: str) -> DataFrame:
+    """``key, id``: a hash of ``within`` and each way for a text to lose up to two characters."""
 
     def without(text: str, at: str) -> Column:
         return F.concat(F.substring(text, 1, F.col(at) - 1), F.substr(text, F.col(at) + 1))
 
     # Deleting the place after the end deletes nothing.
-    return materialize(
+    return (
         spread(texts, "id")
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
         .withColumn("shorter", without("text", "first"))
         .withColumn("second", F.explode(F.sequence("first", F.length("shorter") + 1)))
-        .select(F.xxhash64(without("shorter", "second")).alias("key"), "id")
-        .distinct()
+        .select(F.xxhash64(*within, without("shorter", "second")).alias("key"), "id")
     )
 
 
 def _deletion_meetings(texts: DataFrame) -> DataFrame:
-    """``id, other_id`` of texts that become equal when each loses at most two characters."""
-    variants = _deletion_variants(texts)
-    repeated = variants.groupBy("key").count().where(F.col("count") > 1)
-    shared = materialize(lookup(variants, repeated, "key", "left_semi"))
+    """``id, other_id`` of a ``crowd``'s texts that become equal by losing up to two characters."""
+    length, same_key = F.length("text").cast("bigint"), Window.partitionBy("key")
+    rows = texts.agg(F.sum((length + 1) * (length + 2))).first()[0] // 2
+    shared = materialize(
+        _deletion_variants(texts, "crowd")
+        .repartition(_tasks(texts, rows), "key")
+        .withColumn("is_shared", F.min("id").over(same_key) < F.max("id").over(same_key))
+        .where("is_shared")
+        .select("key", "id")
+        .distinct()
+    )
     meetings = tiled_join(shared, shared.withColumnRenamed("id", "other_id"), "key")
     return meetings.where(F.col("id") < F.col("other_id")).select("id", "other_id")
 
@@ -128,7 +153,7 @@ def close_words(typed: DataFrame, known: DataFrame) -> DataFrame:
         near = F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)).alias("length")
         texts = words.toDF("text").withColumns({"id": F.col("text"), "length": F.length("text")})
         fitting = texts.join(others.select(near).distinct(), "length", "left_semi")
-        return _deletion_variants(fitting).toDF("key", name)
+        return materialize(_deletion_variants(fitting).distinct()).toDF("key", name)
 
     return (
         tiled_join(variants(typed, known, "typed"), variants(known, typed, "known"), "key")
