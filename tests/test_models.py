@@ -7,10 +7,12 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from tests.support import START, assert_rows, export, query_rows, rows_of, supplied_tables
 from tillhouse.jobs import JOBS
 from tillhouse.model import SCHEMAS
+from tillhouse.plans.models import recommendations
 from tillhouse.plans.models.demand import continue_series
 
 
@@ -94,6 +96,21 @@ def test_recommendations_are_the_same_when_the_input_counts_as_large(spark, skew
     assert_rows(job(skewed, source), expected)
 
 
+def test_more_purchases_train_in_more_tasks_to_the_same_factors(spark, monkeypatch):
+    tasks, fit = [], ALS.fit
+
+    def watched(als, ratings):
+        tasks.append(als.getNumItemBlocks())
+        return fit(als, ratings)
+
+    monkeypatch.setattr(ALS, "fit", watched)
+    purchases = spark.range(48).selectExpr("string(id % 12) AS email", "5 * id % 23 AS product_id")
+    expected = list(map(rows_of, recommendations.factorize(purchases, 2)))
+    monkeypatch.setattr(recommendations, "_BLOCK_PURCHASES", 10)
+    assert list(map(rows_of, recommendations.factorize(purchases, 2))) == expected
+    assert tasks == [2, 5]
+
+
 def test_a_word_votes_for_every_category_that_it_is_seen_in(spark, tmp_path):
     names = ["Plain"] * 240 + ["Rare"] * 30
     source = export(
