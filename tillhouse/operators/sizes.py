@@ -10,6 +10,9 @@ _DEFAULT_MIN_INPUT_BYTES = 8 << 20
 # Steps that hold their rows in memory take as many tasks as give each about this many.
 TASK_ROWS = "spark.tillhouse.taskRows"
 _DEFAULT_TASK_ROWS = 500_000
+# Spark goes by stored bytes, and a stored key takes some thirty times as many in a hash table.
+_MOST_BROADCAST_BYTES = 1 << 20
+_MOST_SPLIT_BYTES = 16 << 20
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -37,3 +40,23 @@ def useful_partitions(*frames: DataFrame) -> int:
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """The number of tasks in which none holds more than about :data:`TASK_ROWS` of the rows."""
     return rows // int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))) + 1
+
+
+def bulk_session(spark: SparkSession, tasks: int = 1) -> SparkSession:
+    """A copy of the session for joins between large tables. The caller's own isn't changed.
+
+    It broadcasts only small tables, reads in small splits, and shuffles into ``tasks`` or more.
+    """
+    session, own = spark.newSession(), spark._jsparkSession.sessionState().conf()
+    broadcast_bytes = min(own.autoBroadcastJoinThreshold(), _MOST_BROADCAST_BYTES)
+    settings = spark.conf.getAll | {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_bytes,
+        "spark.sql.files.maxPartitionBytes": min(own.filesMaxPartitionBytes(), _MOST_SPLIT_BYTES),
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
+    }
+    if tasks > 1:
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

@@ -11,17 +11,27 @@ from tillhouse.functions.money import escrow_amount, line_amount
 from tillhouse.functions.statuses import is_complete, status_step
 from tillhouse.model import COMPLETE, CREATED, PENDING, ROLES, STATUSES, Tables
 from tillhouse.operators.merging import rows_from, union_all
+from tillhouse.operators.sizes import bulk_session, is_small, tasks_for
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.catalog.upkeep import examine_links
 from tillhouse.plans.fulfilment.timeline import known_changes
 from tillhouse.plans.orders.lines import examine_lines
 from tillhouse.plans.relations import by_order_id, products_of
-from tillhouse.sources.snapshots import open_draft, publish, read_snapshot
+from tillhouse.sources.snapshots import open_draft, publish, read_published, read_snapshot
 
 # The longest names that the operational database can hold.
 MAX_PRODUCT_NAME = 45
 MAX_CATEGORY_NAME = 25
 
+_AUDITED = (
+    "order_product",
+    "category_product",
+    "products",
+    "categories",
+    "shop_orders",
+    "shop_users",
+)
+
 
 class TableRules(NamedTuple):
     """A table's rows with what its rules need to know, and the condition that breaks each rule."""
@@ -191,11 +201,16 @@ def compare_status_feed(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 def store_integrity_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish every violation of the schema's rules in a snapshot, and a count for each rule."""
-    rules = integrity_rules(read_snapshot(spark, source))
-    draft = open_draft(spark, target)
+    shop = read_snapshot(spark, source)
+    sizes = (shop[name].count() for name in _AUDITED if not is_small(shop[name]))
+    tasks = tasks_for(spark, max(sizes, default=0))
+    session = bulk_session(spark, tasks) if tasks > 1 else spark
+    rules = integrity_rules(read_snapshot(session, source, shop.version))
+    draft = open_draft(session, target)
     draft.write(violations=find_violations(rules))
     draft.write(violation_counts=count_violations(draft["violations"], rules))
-    return draft.commit()["violations"]
+    published = draft.commit()
+    return read_published(spark, published.folder, published.version)["violations"]
 
 
 def order_total_audit(spark: SparkSession, source: str) -> DataFrame:
