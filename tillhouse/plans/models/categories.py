@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.model import Tables
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.regression import log_size
+from tillhouse.operators.sizes import tasks_for, useful_partitions
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.models.saved import saved_model
 from tillhouse.plans.relations import memberships, products_of
@@ -46,9 +47,20 @@ def train_suggester(draft: Draft, products: DataFrame, labels: DataFrame) -> Non
 
 
 def suggest_categories(model: Snapshot, products: DataFrame) -> DataFrame:
-    """The three likeliest categories for rows of ``product_id, name, price``."""
+    """The three likeliest categories for rows of ``product_id, name, price``.
+
+    Every product has a tally for every category, so that number decides how many tasks count.
+    """
+    votes = model["category_votes"]
+    rows = products.count() * votes.where(F.col("clue") == _ANY_PRODUCT).count()
+    tasks = max(useful_partitions(products), tasks_for(products.sparkSession, rows))
+    ballots = materialize(
+        votes.groupBy("clue").agg(F.collect_list(F.struct("category_id", "weight")).alias("votes"))
+    )
     tallies = (
-        lookup(products.select("product_id", _clues()), model["category_votes"], "clue")
+        lookup(products.select("product_id", _clues()), ballots, "clue")
+        .repartition(tasks, "product_id")
+        .select("product_id", F.inline("votes"))
         .groupBy("product_id", "category_id")
         .agg((F.sum("weight") / _UNIT).alias("score"))
     )
