@@ -10,6 +10,7 @@ from pyarrow.dataset import dataset
 
 from tests.support import (
     assert_matches_sql,
+    assert_rows,
     export,
     local_path,
     query_rows,
@@ -18,6 +19,7 @@ from tests.support import (
 )
 from tillhouse import read_snapshot
 from tillhouse.definitions import sql_definitions
+from tillhouse.operators import network as item_network
 from tillhouse.operators.similarity import similar_baskets
 from tillhouse.plans.baskets import affinity, network
 from tillhouse.scratch import scratch_path, scratch_scope
@@ -80,6 +82,25 @@ def test_overlapping_bulk_orders_store_no_pairs(spark, tmp_path, job):
         assert max(dataset(table).count_rows() for table in tables) <= len(lines)
 
 
+def test_scores_travel_between_blocks_and_not_in_a_row_per_item(spark, tmp_path, monkeypatch):
+    random = Random(1)
+    lines = lines_of([random.sample(range(200), size) for size in [3] * 90 + [20, 150]])
+    source = export(tmp_path, order_product=lines)
+    baskets = affinity.order_baskets(read_snapshot(spark, source)["order_product"], 8)
+    stored, store = [], item_network.materialize
+
+    def watched(rows):
+        table = store(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(item_network, "materialize", watched)
+    scores = item_network.page_rank(baskets, 20, network.DAMPING, block_rows=200)
+    expected = query_rows(source, DEFINITIONS["product_centrality"])
+    assert_rows(scores, [(item, score) for item, _, score in expected])
+    assert sum(rows >= len(expected) for rows in stored) == 3
+
+
 def test_similar_orders_of_every_length(skewed, tmp_path):
     random = Random(1)
 

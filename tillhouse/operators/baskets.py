@@ -91,16 +91,6 @@ class Baskets:
         )
         return spread(distinct, "basket")
 
-    def tiles(self) -> DataFrame:
-        """``basket, size, items`` of all baskets with two or more items; bulk ones in many rows."""
-        tile = F.pmod(F.xxhash64("item", "basket"), F.ceil(F.col("size") / self.largest_ordinary))
-        return (
-            self.members.where(F.col("size") > 1)
-            .groupBy("basket", "size", tile.alias("tile"))
-            .agg(F.collect_list("item").alias("items"))
-            .drop("tile")
-        )
-
     @cached_property
     def bulk_members(self) -> DataFrame:
         """``basket, item`` of the bulk baskets."""

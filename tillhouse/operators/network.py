@@ -1,52 +1,129 @@
 """The network in which items are tied by the baskets that they share."""
 
+import sys
+from functools import partial
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import total
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.merging import rows_from, union_all
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.blocks import BLOCK_ROWS, Block, Blocks, Sendings, rows_in
+from tillhouse.operators.merging import rows_from
 from tillhouse.scratch import discard, materialize
 
+# Executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The scores are stored after this many iterations, which keeps Spark's plans short.
+_STORED_EVERY = 4
+
 
-def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    baskets: Baskets, iterations: int, damping: float, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """``item, score`` for the items with a neighbour, each tie weighing the baskets in common.
 
     The ties are never listed. What flows to an item through a basket is what all its items put in,
     less the item's own part, so an iteration is linear in the baskets' sizes.
+
+    Baskets stay in blocks of about ``block_rows`` members, and an iteration shuffles one number
+    each way for every distinct item of a block. The members of bulk baskets lie with their items.
     """
-    tiles = materialize(baskets.tiles())
-    members = tiles.select("basket", "size", F.explode("items").alias("item"))
+    members = materialize(baskets.members.where(F.col("size") > 1).dropna(subset="item"))
     items = materialize(
         members.groupBy("item").agg(
             F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight")
         )
     )
-    even_share = 1 / max(items.count(), 1)
-    items = items.withColumn("score", F.lit(even_share))
-    per_tie = F.col("score") / F.col("weight")
-
-    for iteration in range(iterations):
-        pooled = (
-            lookup(members, items.select("item", per_tie.alias("flow")), "item")
-            .groupBy("basket")
-            .agg(F.sum("flow").alias("flow"))
+    item_count, size = items.agg(F.count("*"), total("baskets")).first()
+    even_share, blocks = 1 / max(item_count, 1), Blocks(items.sparkSession, size, block_rows)
+    holder = F.when(F.col("size") > baskets.largest_ordinary, F.col("item"))
+    blocks.keep(
+        blocks.pack(
+            partial(_arrange, baskets.largest_ordinary, even_share),
+            members=members.select("*", blocks.home(holder.otherwise(F.col("basket")))),
+            items=items.select("*", blocks.home("item")),
         )
-        received = lookup(tiles, pooled, "basket").select(F.explode("items").alias("item"), "flow")
-        own_part = items.withColumn("flow", -F.col("baskets") * per_tie)
-        earlier = items
-        items = materialize(
-            union_all(own_part, received)
-            .groupBy("item")
-            .agg(
-                F.max("baskets").alias("baskets"),
-                F.max("weight").alias("weight"),
-                ((1 - damping) * even_share + damping * F.sum("flow")).alias("score"),
-            )
+    )
+    discard(members)
+    discard(items)
+
+    rescore = partial(_scores, (1 - damping) * even_share, damping)
+    scores = blocks.kept("scores")
+    for done in range(0, iterations, _STORED_EVERY):
+        earlier = scores
+        for _ in range(min(_STORED_EVERY, iterations - done)):
+            flows = blocks.step(partial(_put_in, rescore), scores, "items", "routes", "bulk")
+            scores = blocks.step(_pool, flows, "members")
+        scores = materialize(
+            blocks.step(partial(_keep_scores, rescore), scores, "items", "routes", "bulk")
         )
-        if iteration:
+        if done:
             discard(earlier)
-    return items.select("item", "score")
+    listed = blocks.step(_list_scores, scores, "items")
+    ranks = materialize(rows_in(listed, "item bigint, score double"))
+    blocks.release()
+    return ranks
+
+
+def _arrange(largest_ordinary: int, even_share: float, block: Block) -> Sendings:
+    """Name items by their ``slot`` here, and what is asked of other blocks by its ``place``."""
+    items = block["items"].astype(np.int64).sort_values("item")
+    members = block["members"].sort_values(["basket", "item"])
+    is_bulk = members["size"] > largest_ordinary
+    ordinary, bulk = members[~is_bulk], members[is_bulk]
+    wanted, places = block.listed(ordinary["item"])
+    yield "items", block.number, items
+    yield "scores", block.number, {"score": np.full(len(items), even_share)}
+    yield "routes", block.home(wanted), {"item": wanted}
+    yield "members", block.number, {"basket": ordinary.basket.factorize()[0], "place": places}
+    slots, (_, places) = items["item"].searchsorted(bulk["item"]), block.listed(bulk.basket)
+    yield "bulk", block.number, {"basket": bulk.basket, "slot": slots, "place": places}
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, count: int = 0) -> np.ndarray:
+    return np.bincount(groups, values, count).astype(float)
+
+
+def _scores(base: float, damping: float, block: Block) -> np.ndarray:
+    """The scores of the block's items: as stored, or else from what has just flowed to them."""
+    if "scores" in block:
+        return block["scores"].score.to_numpy()
+    items, bulk = block["items"]["item"], block["bulk"]
+    received = _sums(items.searchsorted(block["routes"]["item"]), block["flows"].flow, len(items))
+    received += _sums(bulk.slot, block["bulk_flows"].flow.to_numpy()[bulk.place], len(items))
+    return base + damping * (received - block["own_parts"].flow.to_numpy())
+
+
+def _put_in(rescore: partial, block: Block) -> Sendings:
+    """Send what flows along each tie of an item to the blocks of the item's baskets."""
+    items, routes, bulk = block["items"], block["routes"], block["bulk"]
+    per_tie = rescore(block) / items.weight.to_numpy()
+    in_bulk = bulk.assign(flow=per_tie[bulk.slot]).groupby("place")
+    in_bulk = in_bulk.agg({"basket": "first", "flow": "sum"})
+    yield "flows", routes.sender, {"flow": per_tie[items["item"].searchsorted(routes["item"])]}
+    yield "bulk_flows", block.home(in_bulk.basket), in_bulk
+    yield "own_parts", block.number, {"flow": items.baskets * per_tie}
+
+
+def _pool(block: Block) -> Sendings:
+    """Add up what was put into each basket, and send that back to all its items."""
+    members, flows, in_bulk = block["members"], block["flows"], block["bulk_flows"]
+    pooled = _sums(members.basket, flows.flow.to_numpy()[members.place])
+    yield "flows", flows.sender, {"flow": _sums(members.place, pooled[members.basket])}
+    yield "bulk_flows", in_bulk.sender, {"flow": in_bulk.groupby("basket").flow.transform("sum")}
+    yield "own_parts", block.number, block["own_parts"]
+
+
+def _keep_scores(rescore: partial, block: Block) -> Sendings:
+    yield "scores", block.number, {"score": rescore(block)}
+
+
+def _list_scores(block: Block) -> Sendings:
+    yield "ranks", block.number, {"item": block["items"]["item"], "score": block["scores"].score}
 
 
 def basket_ties(baskets: Baskets) -> DataFrame:
