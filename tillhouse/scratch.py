@@ -71,6 +71,11 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return table
 
 
+def reopen(table: DataFrame, spark: SparkSession) -> DataFrame:
+    """Read a table from :func:`materialize` in another session."""
+    return spark.read.schema(table.schema).parquet(_table_paths[table])
+
+
 def discard(table: DataFrame) -> None:
     """Free a table from :func:`materialize` that nothing will read again, as in an iteration."""
     TemporaryFolder(table.sparkSession, _table_paths.pop(table)).remove()

@@ -77,7 +77,9 @@ def update_guessing_alerts(draft: Draft, batch: DataFrame) -> None:
     replace_rows(draft, ALERTS, alerts.select("seq"), alerts, day_label("ts"))
 
 
-PASSWORD_GUESSING = StreamJob("login_attempts", ALERTS, update_guessing_alerts)
+PASSWORD_GUESSING = StreamJob(
+    "login_attempts", ALERTS, update_guessing_alerts, shuffles_large_batches=True
+)
 
 
 def password_guessing_stream(

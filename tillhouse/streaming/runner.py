@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.files import Location
 from tillhouse.model import LOG_KEYS, SCHEMAS
-from tillhouse.operators.sizes import useful_partitions
-from tillhouse.scratch import materialize, scratch_path, scratch_scope
+from tillhouse.operators.sizes import bulk_session, is_small, useful_partitions
+from tillhouse.scratch import materialize, reopen, scratch_path, scratch_scope
 from tillhouse.session import using_settings
 from tillhouse.sources.snapshots import Draft, open_draft, read_published, read_snapshot
 
@@ -49,7 +49,8 @@ class StreamJob:
 
     ``select`` keeps the entries and columns that the job needs, the log's key among them. ``track``
     is any part for which Spark keeps state. ``apply`` brings the rows that come out of these in one
-    batch into a draft of the target.
+    batch into a draft of the target. A job that joins on its batch's keys again and again sets
+    ``shuffles_large_batches``, so that Spark doesn't collect and broadcast them every time.
     """
 
     log: str
@@ -57,6 +58,7 @@ class StreamJob:
     apply: Callable[[Draft, DataFrame], object]
     select: Callable[[DataFrame], DataFrame] = _unchanged
     track: Callable[[DataFrame], DataFrame] = _unchanged
+    shuffles_large_batches: bool = False
 
     def start(
         self, entries: DataFrame, source: str, target: str, every: str | None = None
@@ -129,10 +131,12 @@ class StreamJob:
             with scratch_scope(spark):
                 # Even a batch that is already committed must run once, for Spark to save its state.
                 rows = materialize(batch, spark)
-                draft = open_draft(spark, target)
+                if self.shuffles_large_batches and not is_small(rows):
+                    rows = reopen(rows, bulk_session(spark))
+                draft = open_draft(rows.sparkSession, target)
                 if batch_id <= draft.notes.get(checkpoint, -1):
                     return
-                draft.inherit(read_snapshot(spark, source))
+                draft.inherit(read_snapshot(draft.spark, source))
                 self.apply(draft, rows)
                 draft.notes[checkpoint] = batch_id
                 draft.commit()
