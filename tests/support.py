@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,6 +55,41 @@ def selected_cases(request, test: Callable) -> list[tuple]:
     return [tuple(item.callspec.params.values()) for item in items if item.function is test]
 
 
+class Scan(NamedTuple):
+    """A scan of stored files, with the filters that Parquet applies to it."""
+
+    folders: str
+    columns: list[str]
+    filters: str
+
+
+def watch_scans(spark: SparkSession, monkeypatch) -> list[Scan]:
+    """A list that from now on gets the file scans in the plan of every action."""
+    scans = []
+
+    def note(rows: DataFrame) -> None:
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in (leaves.apply(index) for index in range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+                folders = leaf.relation().location().rootPaths().mkString(" ")
+                columns = list(leaf.requiredSchema().fieldNames())
+                scans.append(Scan(folders, columns, leaf.metadata().apply("PushedFilters")))
+
+    def watch(kind: type, name: str, rows_in: Callable) -> None:
+        action = getattr(kind, name)
+
+        def watched(self, *arguments, **options):
+            note(rows_in(self))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(kind, name, watched)
+
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        watch(type(spark.range(0)), name, lambda rows: rows)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return scans
+
+
 def local_path(location: str) -> Path:
     """The local path behind a ``file:`` location."""
     return Path(location.removeprefix("file:"))

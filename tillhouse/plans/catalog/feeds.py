@@ -102,7 +102,7 @@ def judge_in_sequence(feeds: DataFrame, lines: DataFrame, products: DataFrame) -
     An accepted feed takes its names from all later ones. A rejected feed leaves them free.
     """
     clashing = _clashing_lines(lines, products)
-    faults = _own_faults(lines, clashing)
+    faults = materialize(_own_faults(lines, clashing))
     sound = lookup(clashing, faults.select("feed_id").distinct(), "feed_id", "left_anti")
     held = granted_claims(sound.select("feed_id", "name_key").toDF("claimant", "item"))
     beaten = lookup(clashing, held.withColumnRenamed("item", "name_key"), "name_key").where(

@@ -55,15 +55,14 @@ def plan_import(uploads: Uploads, draft: Draft) -> CatalogImport:
     accepted = verdicts.where("accepted").select("feed_id")
     loaded = lookup(lines.select(*_LINE, "name", "price", "categories"), accepted, "feed_id")
 
-    stored = _first_by_name(draft["categories"].withColumn("name_key", F.lower("name")), "id")
-    unseen = _first_by_name(_mentions(loaded), *_MENTION).join(stored, "name_key", "left_anti")
     counted = loaded.withColumn("link_count", F.size("categories"))
     so_far = {"links_so_far": "link_count"}
-    products, created = together(
-        draft.spark,
-        lambda: with_position(counted, _LINE, "id", after=last_product, running=so_far),
-        lambda: with_position(unseen, _MENTION, "id", after=last_category),
-    )
+    products = with_position(counted, _LINE, "id", after=last_product, running=so_far)
+
+    # Numbering has stored the loaded lines, so they needn't be joined to their verdicts again.
+    stored = _first_by_name(draft["categories"].withColumn("name_key", F.lower("name")), "id")
+    unseen = _first_by_name(_mentions(products), *_MENTION).join(stored, "name_key", "left_anti")
+    created = with_position(unseen, _MENTION, "id", after=last_category)
 
     known = union_all(stored, created).select(
         "name_key",
