@@ -274,3 +274,38 @@ def test_names_of_one_template_are_varied_only_where_they_differ(spark, monkeypa
     found = find_near_duplicates(frame(spark, list(enumerate(names)), "id long, name string"))
     assert rows_of(found, "id_a", "id_b", "distance") == [(0, 100, 1), (1, 101, 2), (2, 102, 2)]
     assert 0 < sum(varied) < 80 * len(names)
+
+
+def test_keys_that_no_other_text_has_are_never_shuffled(skewed):
+    random = Random(4)
+    words = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=30)) for _ in range(200)]
+    words.append(words[0][1:])
+    texts = frame(skewed, list(enumerate(words)), "id long, text string")
+    assert set(rows_of(typos._keys_that_may_meet(texts, len(words)), "id")) == {(0,), (200,)}
+    thirds = typos._thirds(texts)
+    plan = typos._shared_keys(thirds, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(third" in plan
+    assert thirds.count() == 12 * len(words)
+
+
+@pytest.mark.parametrize("common", [20, 10_000])
+def test_near_duplicates_dont_depend_on_which_thirds_are_common(spark, monkeypatch, common):
+    monkeypatch.setattr(typos, "_COMMON_THIRD", common)
+    random = Random(5)
+    names = ["".join(random.choices("abc", k=random.randint(0, 9))) for _ in range(200)]
+    names += [with_typos(random, "one garden rake") for _ in range(60)]
+    expected = [
+        (a, b, name_a, name_b, distance)
+        for (a, name_a), (b, name_b) in combinations(enumerate(names), 2)
+        if (distance := edit_distance(name_a.lower(), name_b.lower())) <= 2
+    ]
+    products = frame(spark, list(enumerate(names)), "id long, name string")
+    assert_rows(find_near_duplicates(products), expected)
+
+
+def test_near_duplicates_among_null_empty_and_repeated_rows(spark):
+    rows = [(1, None), (2, None), (3, ""), (4, "a"), (5, "Spade"), (5, "Spade"), (6, "spades")]
+    products = frame(spark, [*rows, (None, "Spada")], "id long, name string")
+    found = rows_of(find_near_duplicates(products), "id_a", "id_b", "distance")
+    assert found == [(3, 4, 1), (5, 6, 1), (5, 6, 1)]
+    assert find_near_duplicates(products.limit(0)).isEmpty()

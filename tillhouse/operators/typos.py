@@ -5,8 +5,13 @@ Texts meet only when they agree in this way, and the *rest*, their other two seg
 on the spot. Where very many agree, as with names made from one template, they meet instead on what
 is left of the rest after deleting up to two characters, which is about as selective as the distance
 itself. Every pair that remains is then measured.
+
+A text has dozens of such keys, and shares hardly any. The four segments always include a whole
+third of the text, so texts are shuffled by their thirds, and keys are made where they arrive. Only
+those that turn out to be shared are shuffled themselves.
 """
 
+from collections.abc import Iterable
 from itertools import combinations
 from math import comb
 
@@ -15,18 +20,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.merging import union_all
 from tillhouse.operators.sizes import tasks_for, useful_partitions
-from tillhouse.operators.skew import spread, tiled_join
+from tillhouse.operators.skew import lookup, spread, tiled_join
 from tillhouse.scratch import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 6
 _CROWD = 64
+# A third that occurs more often than this isn't sent to one task.
+_COMMON_THIRD = 10_000
+# Whole thirds fill tasks unevenly, so a task is sized for this many times its even share.
+_HEADROOM = 4
 
 
 def close_pairs(texts: DataFrame) -> DataFrame:
     """``text_a, text_b, distance``, once for each close pair among distinct ``id, text`` rows."""
-    keys = _segment_keys(texts)
-    tasks = _tasks(texts, texts.count() * comb(_SEGMENTS, MAX_EDITS))
+    count = texts.count()
+    keys = _keys_that_may_meet(texts, count)
+    tasks = _tasks(texts, count * comb(_SEGMENTS, MAX_EDITS))
     own = keys.where("is_own").selectExpr("key", "id AS other_id", "rest AS other_rest")
     crowds = materialize(own.groupBy("key").count().where(F.col("count") > _CROWD))
 
@@ -61,49 +71,113 @@ def _tasks(source: DataFrame, rows: int) -> int:
     return max(useful_partitions(source), tasks_for(source.sparkSession, rows))
 
 
-def _alignments() -> Column:
+def _keys_that_may_meet(texts: DataFrame, count: int) -> DataFrame:
+    """The segment keys of ``count`` texts: those that are shared, and all of a common third."""
+    spread_thirds = _thirds(spread(texts, "id"))
+    uses = spread_thirds.groupBy("third").count()
+    common = materialize(uses.where(F.col("count") > _COMMON_THIRD).select("third"))
+    # A task that shuffles into very many others holds all of its rows in memory until it ends.
+    thirds = _thirds(texts.repartition(_tasks(texts, count * len(_places())), "id"))
+    tasks = _tasks(texts, count * len(_alignments()) * _HEADROOM)
+    if common.isEmpty():
+        return materialize(_shared_keys(thirds, tasks))
+    return union_all(
+        materialize(_shared_keys(lookup(thirds, common, "third", "left_anti"), tasks)),
+        _segment_keys(lookup(spread_thirds, common, "third", "left_semi")).drop("third"),
+    )
+
+
+def _shared_keys(thirds: DataFrame, tasks: int) -> DataFrame:
+    """The keys that have an owner and occur again. Equal keys come from equal thirds."""
+    same_key = Window.partitionBy("key", "third")
+    is_shared = (F.count("*").over(same_key) > 1) & F.bool_or("is_own").over(same_key)
+    return (
+        _segment_keys(thirds.repartition(tasks, "third"))
+        .withColumn("is_shared", is_shared)
+        .where("is_shared")
+        .drop("third", "is_shared")
+    )
+
+
+def _alignments() -> list[tuple[int, int, int, int]]:
     """The ways in which a text can differ from a close one that is no longer than itself.
 
     ``first`` and ``second`` are the shorter text's edited segments, ``growth`` is the difference in
     length, and ``shift`` is the part of it that arises in the first of the two.
     """
     shifts_by_growth = {0: (0, -1, 1), 1: (0, 1), 2: (1,)}
-    rows = (
-        f"struct({first} AS first, {second} AS second, {growth} AS growth, {shift} AS shift)"
+    return [
+        (first, second, growth, shift)
         for first, second in combinations(range(_SEGMENTS), 2)
         for growth, shifts in shifts_by_growth.items()
         # Nothing lies between neighbouring segments, so one shift stands for all.
         for shift in (shifts if second > first + 1 else shifts[:1])
-    )
-    return F.expr(f"array({', '.join(rows)})")
+    ]
 
 
-def _segment_keys(texts: DataFrame) -> DataFrame:
-    """``id, key, rest, is_own``: hashes of four segments, as cut in the text or in a close one."""
-    first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
-    length = F.col("length") - growth
+def _unedited_third(first: int, second: int, growth: int, shift: int) -> tuple[int, int, int]:
+    """``segment, growth, moved``: where a third begins that an alignment leaves as it is."""
+    if first >= 2:
+        return 0, growth, 0
+    if second < 4:
+        return 4, growth, growth
+    return 2, growth, shift
+
+
+def _places() -> list[tuple[int, int, int]]:
+    """The few places of an unedited third that all alignments come down to."""
+    return sorted({_unedited_third(*alignment) for alignment in _alignments()})
 
-    def start(segment: Column) -> Column:
-        return F.floor(segment * length / _SEGMENTS).cast("int")
 
-    def piece(begin: Column, end: Column, moved: Column | int) -> Column:
-        return F.substring("text", begin + moved + 1, end - begin)
+def _each_of(rows: Iterable[tuple[int, ...]], *names: str) -> Column:
+    return F.inline(F.expr(f"array({', '.join(f'struct{row}' for row in rows)})")).alias(*names)
 
+
+def _shorter_length() -> Column:
+    return F.col("length") - F.col("growth")
+
+
+def _start(segment: Column) -> Column:
+    return F.floor(segment * _shorter_length() / _SEGMENTS).cast("int")
+
+
+def _piece(begin: Column, end: Column, moved: Column | int) -> Column:
+    return F.substring("text", begin + moved + 1, end - begin)
+
+
+def _thirds(texts: DataFrame) -> DataFrame:
+    """``id, text, place, third``: a hash of what each text has in each of the :func:`_places`."""
+    segment = F.col("segment")
+    third = _piece(_start(segment), _start(segment + 2), F.col("moved"))
+    numbered = ((number, *place) for number, place in enumerate(_places()))
+    return (
+        texts.withColumn("length", F.length("text"))
+        .select("*", _each_of(numbered, "place", "segment", "growth", "moved"))
+        .where(_shorter_length() >= 0)
+        .select("id", "text", "place", F.hash(segment, third).alias("third"))
+    )
+
+
+def _segment_keys(thirds: DataFrame) -> DataFrame:
+    """``third, id, key, rest, is_own``: hashes of four segments, as cut here or in a close text."""
+    first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
+    length, places = _shorter_length(), _places()
+    placed = ((*way, places.index(_unedited_third(*way))) for way in _alignments())
     unedited = (
-        piece(F.lit(0), start(first), 0),
-        piece(start(first + 1), start(second), shift),
-        piece(start(second + 1), length, growth),
+        _piece(F.lit(0), _start(first), 0),
+        _piece(_start(first + 1), _start(second), shift),
+        _piece(_start(second + 1), length, growth),
     )
     rest = F.concat(
-        piece(start(first), start(first + 1) + shift, 0),
-        piece(start(second) + shift, start(second + 1) + growth, 0),
+        _piece(_start(first), _start(first + 1) + shift, 0),
+        _piece(_start(second) + shift, _start(second + 1) + growth, 0),
     )
     return (
-        spread(texts, "id")
-        .withColumn("length", F.length("text"))
-        .select("*", F.inline(_alignments()))
-        .where(length >= 0)
+        thirds.withColumn("length", F.length("text"))
+        .select("*", _each_of(placed, "first", "second", "growth", "shift", "unedited_place"))
+        .where(F.col("place") == F.col("unedited_place"))
         .select(
+            "third",
             "id",
             F.xxhash64(length, first, second, *unedited).alias("key"),
             rest.alias("rest"),

@@ -40,8 +40,11 @@ def find_near_duplicates(products: DataFrame) -> DataFrame:
         F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("distance")
     )
     pairs = materialize(union_all(close_pairs(texts), alike))
+    # Most products are in no pair, and are left out before the joins for each side.
+    in_pairs = pairs.select(F.explode(F.array("text_a", "text_b")).alias("text")).distinct()
+    paired = materialize(lookup(named, materialize(in_pairs), "text", "left_semi"))
     for side in ("a", "b"):
-        bearers = named.select(
+        bearers = paired.select(
             F.col("text").alias(f"text_{side}"), F.struct("id", "name").alias(side)
         )
         pairs = tiled_join(bearers, pairs, f"text_{side}")
