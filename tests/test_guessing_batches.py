@@ -1,11 +1,24 @@
-"""A large batch of login attempts is joined on the executors."""
+"""What a batch of login attempts reads and broadcasts, and how it meets the batches before it."""
 
 from dataclasses import replace
 
-from tests.support import assert_matches_sql, skewed_session
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    export,
+    frame,
+    skewed_session,
+    watch_scans,
+)
 from tillhouse.definitions import sql_definitions
 from tillhouse.operators.sizes import will_be_broadcast
-from tillhouse.streaming.guessing import PASSWORD_GUESSING
+from tillhouse.scratch import materialize
+from tillhouse.sources.snapshots import open_draft, read_snapshot
+from tillhouse.streaming.guessing import ALERTS, PASSWORD_GUESSING, TRIES
+
+# The e-mail, the password and the attempts in this file are made up for the tests.
+ANN = "ann@example.com"
 
 
 def test_a_large_batch_broadcasts_only_small_tables(spark, awkward):
@@ -21,3 +34,34 @@ def test_a_large_batch_broadcasts_only_small_tables(spark, awkward):
     assert_matches_sql(alerts, sql_definitions()["password_guessing_stream"], awkward)
     assert broadcast == [[True, False]] * 2
     assert will_be_broadcast(session.range(1_000_000))
+
+
+def deliver_failures(draft, *failures: tuple) -> None:
+    attempts = [(*failure, True, False) for failure in failures]
+    PASSWORD_GUESSING.apply(draft, materialize(frame(draft.spark, attempts, "login_attempts")))
+
+
+def test_a_batch_reads_the_accounts_and_its_own_tries_once(spark, tmp_path, monkeypatch):
+    source = export(
+        tmp_path,
+        shop_users=[(1, ANN, "Ann", "Lee", "customer")],
+        user_requests=[(1, at(), "register_customer", ANN, "Ann", "Lee", "not-a-password")],
+    )
+    draft = open_draft(spark, None, base=read_snapshot(spark, source))
+    scans = watch_scans(spark, monkeypatch)
+    deliver_failures(draft, *((seq, at(minutes=seq), ANN) for seq in range(6)))
+    for table in ("shop_users.parquet", "user_requests.parquet", TRIES):
+        assert sum(table in scan.folders for scan in scans) == 1, table
+    assert_rows(draft[ALERTS].select("seq", "recent_failures"), [(5, 5)])
+
+
+def test_counts_carry_across_batches_with_late_repeated_and_null_entries(spark, tmp_path):
+    draft = open_draft(spark, None, base=read_snapshot(spark, export(tmp_path)))
+    deliver_failures(draft)
+    burst = [(seq, at(minutes=5 + seq), ANN) for seq in range(5)]
+    timeless = [(seq, None, ANN) for seq in range(20, 27)]
+    deliver_failures(draft, *burst, *timeless, (30, at(minutes=9), None), (31, at(minutes=9), ""))
+    deliver_failures(draft, *burst, *[(5, at(minutes=15), ANN.upper())] * 2)
+    assert_rows(draft[ALERTS].select("seq", "recent_failures"), [(5, 5)])
+    deliver_failures(draft, (6, at(minutes=6), ANN))
+    assert_rows(draft[ALERTS].select("seq", "recent_failures"), [(4, 5), (5, 6)])
